@@ -51,7 +51,9 @@ def odd_source(odd_inputs, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def _started_cases() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+def _started_cases(tmp_path_factory) -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    # Several threads must not be the first to ask for a temporary folder at once.
+    tmp_path_factory.getbasetemp()
     pool = ThreadPoolExecutor(6)
     yield pool, {}
     pool.shutdown(cancel_futures=True)

@@ -81,12 +81,13 @@ ORDER_DETAIL_BOUNDED_JOIN = f"""
     LEFT JOIN {_latest_near(_COUPONS, "id")} c ON true"""
 
 DWD_TRADE_ORDER_CANCEL = f"""
-    SELECT id, {_SUBJECT}, {shop_date("cancel_ms")} AS date_id, {shop_time("cancel_ms")} AS cancel_time,
-        {_PRICING}, split_total_amount, commit_ms AS ts_ms
-    FROM ({DWD_TRADE_ORDER_DETAIL}) JOIN (
+    WITH cancellations AS MATERIALIZED (
         SELECT {field("id")} AS order_id, {time_field("operate_time")} AS cancel_ms, commit_ms
         FROM {_moves_to("order_info", "order_status", "1003")}
-        WHERE {text("old_row", "order_status")} = '1001' {latest("order_id")}) USING (order_id)"""
+        WHERE {text("old_row", "order_status")} = '1001' {latest("order_id")})
+    SELECT id, {_SUBJECT}, {shop_date("cancel_ms")} AS date_id, {shop_time("cancel_ms")} AS cancel_time,
+        {_PRICING}, split_total_amount, commit_ms AS ts_ms
+    FROM ({DWD_TRADE_ORDER_DETAIL}) JOIN cancellations USING (order_id)"""
 
 DWD_TRADE_ORDER_PAYMENT_SUCCESS = f"""
     SELECT id AS order_detail_id, {_SUBJECT}, payment_type_code,
@@ -376,12 +377,13 @@ ORDER_CHANNEL_ATTRIBUTION = f"""
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, v.msg_seq DESC) = 1"""
 
 WAREHOUSE_TRADE_DAILY = f"""
+    WITH cancelled_lines AS MATERIALIZED (SELECT id, split_total_amount AS cancelled FROM ({DWD_TRADE_ORDER_CANCEL})),
+    paid_lines AS MATERIALIZED (
+        SELECT order_detail_id AS id, split_payment_amount AS paid FROM ({DWD_TRADE_ORDER_PAYMENT_SUCCESS})),
+    categories AS MATERIALIZED (SELECT sku_id, category1_id, category1_name FROM ({SKU_DIM_SNOWFLAKE}))
     SELECT {shop_date("ts_ms")} AS cur_date, category1_id, category1_name, count(DISTINCT order_id) AS order_count,
         count(DISTINCT user_id) AS buyer_count, {money_total("split_total_amount")} AS order_amount,
         {money_total("cancelled")} AS cancelled_amount, {money_total("paid")} AS paid_amount
     FROM ({DWD_TRADE_ORDER_DETAIL})
-    LEFT JOIN (SELECT sku_id, category1_id, category1_name FROM ({SKU_DIM_SNOWFLAKE})) USING (sku_id)
-    LEFT JOIN (SELECT id, split_total_amount AS cancelled FROM ({DWD_TRADE_ORDER_CANCEL})) USING (id)
-    LEFT JOIN (SELECT order_detail_id AS id, split_payment_amount AS paid FROM ({DWD_TRADE_ORDER_PAYMENT_SUCCESS}))
-        USING (id)
+    LEFT JOIN categories USING (sku_id) LEFT JOIN cancelled_lines USING (id) LEFT JOIN paid_lines USING (id)
     GROUP BY ALL"""

@@ -21,7 +21,7 @@ _VISITOR = "mid, uid, is_new, vc, ch, ar"
 def _elements(array: str) -> str:
     return f"""(
         SELECT *, unnest(elements) AS element, (generate_subscripts(elements, 1) - 1)::INT AS element_no
-        FROM (SELECT *, json_extract({member("body", array)}, '$[*]') AS elements FROM {PAGE_VIEWS}))"""
+        FROM (SELECT *, json_extract({member("body", array, "ARRAY")}, '$[*]') AS elements FROM {PAGE_VIEWS}))"""
 
 
 DWD_TRAFFIC_PAGE = f"""
