@@ -1,12 +1,14 @@
 """The raw inputs: their declared schemas, and reading them as tables or as streams.
 
 A source folder holds each input as `<name>.parquet`, either one file or a folder that keeps receiving files.
+The session's settings can move any input elsewhere, as `connectors` describes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.connectors import Connector
 from tillhouse.sources.folders import Folders
 
 SCHEMAS = {
@@ -44,6 +46,8 @@ _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input as it stands now."""
+    if connector := Connector.of_input(spark, name):
+        return connector.read(spark, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
@@ -53,6 +57,8 @@ def stream_table(spark: SparkSession, source: str, name: str, *, whole_backlog:
     A backlog is worked off in micro-batches sized to the cluster. Files needn't be in message order, so
     a job that depends on that order asks for the `whole_backlog` in one batch.
     """
+    if connector := Connector.of_input(spark, name):
+        return connector.read(spark, SCHEMAS[name], streaming=True)
     path = f"{source}/{name}.parquet"
     if Folders(spark, source).is_file(path):
         # The file source takes a folder or a pattern, but no single file.
@@ -73,7 +79,7 @@ def read_topic(spark: SparkSession, source: str, name: str) -> DataFrame:
 def stream_topic(spark: SparkSession, source: str, name: str, *, whole_backlog: bool = False) -> DataFrame:
     """A message topic as a stream, ready for decoding."""
     stream = stream_table(spark, source, name, whole_backlog=whole_backlog)
-    return _spread(stream, read_table(spark, source, name))
+    return stream if Connector.of_input(spark, name) else _spread(stream, read_table(spark, source, name))
 
 
 def _spread(messages: DataFrame, stored: DataFrame) -> DataFrame:

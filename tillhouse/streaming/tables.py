@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.folds import Fold, last_by
 from tillhouse.operators.joins import matching
+from tillhouse.session import cached
 from tillhouse.sources.folders import Folders
 from tillhouse.sources.warehouse import clustered
 
 _SEGMENT = "segment"
-_SCHEMA_FILE = "_schema.json"
+_DESCRIPTION_FILE = "_table.json"
 _VERSION_DIGITS = 10
 # A version that is a multiple of one of these first rewrites that many versions before it as one segment.
 _COMPACTION_SPANS = (512, 64, 8)
@@ -107,7 +108,8 @@ class VersionedTable:
         if self._partition_by:
             writer = clustered(rows, self._partition_by).write.partitionBy(self._partition_by)
         writer.format(self._format).save(staging)
-        self._folders.write_text(f"{staging}/{_SCHEMA_FILE}", rows.schema.json())
+        description = {"kind": type(self).__name__, "layout": self._layout(), "schema": rows.schema.jsonValue()}
+        self._folders.write_text(f"{staging}/{_DESCRIPTION_FILE}", json.dumps(description))
         self._folders.rename(staging, f"{self.path}/{segment.name}")
 
     def _fold(self, stored: DataFrame) -> DataFrame:
@@ -149,13 +151,19 @@ class VersionedTable:
                 live.append(segment)
         return live
 
+    def _layout(self) -> dict[str, Any]:
+        """The arguments with which the table is opened."""
+        return {"partition_by": self._partition_by, "file_format": self._format}
+
+    def _description(self) -> dict[str, Any]:
+        segments = self._segments()
+        if not segments:
+            raise FileNotFoundError(f"no streaming job has written a table to {self.path}")
+        return json.loads(self._folders.read_text(f"{self.path}/{max(segments).name}/{_DESCRIPTION_FILE}"))
+
     def _schema(self) -> StructType:
         if self._known_schema is None:
-            segments = self._segments()
-            if not segments:
-                raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-            text = self._folders.read_text(f"{self.path}/{max(segments).name}/{_SCHEMA_FILE}")
-            self._known_schema = StructType.fromJson(json.loads(text))
+            self._known_schema = StructType.fromJson(self._description()["schema"])
         return self._known_schema
 
     def _file_schema(self) -> StructType:
@@ -197,9 +205,15 @@ class KeyedTable(VersionedTable):
         segments = self._live(before)
         return (self._scan(segments) if wanted is None else self._search(segments, wanted)).drop(_SEGMENT)
 
+    def _layout(self) -> dict[str, Any]:
+        return {**super()._layout(), "keys": self.keys}
+
 
 class StateTable(KeyedTable):
-    """A keyed table whose rows are combined by `fold`, so that their order of arrival doesn't matter."""
+    """A job's own keyed rows, combined by `fold` so that their order of arrival doesn't matter.
+
+    It serves where Spark's state store doesn't: to join with the state, or to see what a batch replaced.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold: Fold, **layout: str) -> None:
         super().__init__(spark, path, keys, **layout)
@@ -248,8 +262,26 @@ class UpsertTable(KeyedTable):
             rows = last_by("_wins")(rows_first, self.keys).select(rows.columns)
         self._commit(version, rows)
 
+    def merge(self, version: int, rows: DataFrame, fold: Fold) -> None:
+        """Fold `rows` into the stored rows of their keys."""
+        if not self.has_history(version):
+            self.upsert(version, fold(rows, self.keys))
+            return
+        with cached(rows):
+            stored = self.lookup(rows.select(self.keys), version)
+            self.upsert(version, fold(rows.unionByName(stored), self.keys))
+
     def _fold(self, stored: DataFrame) -> DataFrame:
         return last_by(_SEGMENT)(stored, self.keys)
 
     def _resolve(self, stored: DataFrame, segment_count: int) -> DataFrame:
         return super()._resolve(stored, segment_count).where("deleted IS NULL").drop("deleted")
+
+
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
+    """An output table of any job, for reading or following. Its segments say what kind it is."""
+    description = VersionedTable(spark, path)._description()
+    for kind in (AppendTable, SnapshotTable, UpsertTable):
+        if kind.__name__ == description["kind"]:
+            return kind(spark, path, **description["layout"])
+    raise ValueError(f"{path} is the state of a job, which only that job can read")
