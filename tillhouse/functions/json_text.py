@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +52,14 @@ def member_json(text: Column, name: str) -> Column:
     return F.regexp_replace(member, '"\ufdd0([-+.eE0-9]+)"', "$1")
 
 
-def may_mention(text: Column, words: Iterable[str]) -> Column:
-    """A cheap test on unparsed JSON: false only if none of `words` can be a name or a value in it."""
-    words = list(words)
-    if not all(re.fullmatch(r"\w+", word, re.ASCII) for word in words):
-        return F.lit(True)
-    return reduce(or_, [text.contains(word) for word in words], text.contains("\\u00"))
+def may_mention(text: Column, *choices: Sequence[str]) -> Column:
+    """A cheap test on unparsed JSON: false only if it lacks all the words of one of `choices`.
+
+    Words may include the quotes about them. Text in which an escape could hide a word always passes.
+    """
+    tests = [
+        reduce(or_, map(text.contains, words), F.lit(False))
+        for words in choices
+        if all(re.fullmatch(r'"?\w+"?', word, re.ASCII) for word in words)
+    ]
+    return reduce(and_, tests, F.lit(True)) | text.contains("\\u00")

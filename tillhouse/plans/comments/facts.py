@@ -15,7 +15,7 @@ from tillhouse.sources.tables import stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.joins import IntervalPairs
-from tillhouse.streaming.tables import AppendTable, StateTable
+from tillhouse.streaming.tables import AppendTable, UpsertTable
 
 # The codes of the ratings that buyers give: good, fair and bad.
 RATINGS = ("1201", "1202", "1203")
@@ -51,13 +51,13 @@ class CommentFacts(StreamJob):
     def __init__(self, warehouse: Warehouse, store: Loader) -> None:
         super().__init__(warehouse)
         self._store = store
-        self.fact = StateTable(self.spark, self.output_path(), COMMENTS.keys, latest_change)
+        self.fact = UpsertTable(self.spark, self.output_path(), COMMENTS.keys)
 
     def decode(self, stream: DataFrame) -> DataFrame:
         return COMMENTS.every(stream)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.fact.merge(version, rated_comments(batch, self._store()))
+        self.fact.merge(version, rated_comments(batch, self._store()), latest_change)
 
     def result(self) -> DataFrame:
         return self.fact.read().drop("position")
@@ -69,6 +69,39 @@ def dwd_interaction_comment_info(spark: SparkSession, source: str, output: str |
     return job.catch_up(stream_topic(spark, source, "topic_db"))
 
 
+def comment_messages(decoded: DataFrame) -> DataFrame:
+    """Every written version of a comment, with the text of its order's id as `order_key`."""
+    return decoded.where("source_table = 'comment_info' AND op != 'd'").select(
+        field("order_id").alias("order_key"),
+        F.col("msg_seq").alias("comment_seq"),
+        "op",
+        "ts_ms",
+        *(whole_number(field(name)).alias(name) for name in ("id", "user_id", "sku_id", "spu_id", "order_id")),
+        *fields("nick_name", "appraise", "comment_txt"),
+        time_field(field("create_time")).alias("create_time"),
+        partition_date("ts_ms").alias("ds"),
+    )
+
+
+def order_messages(decoded: DataFrame) -> DataFrame:
+    """Every change of an order with its whole image, and the text of its id as `order_key`."""
+    return decoded.where("source_table = 'order_info'").selectExpr(
+        "image.id AS order_key", "msg_seq AS order_seq", "op AS info_op", "ts_ms AS info_tm_ms", "image"
+    )
+
+
+def pair_records(pairs: DataFrame, store: DataFrame) -> DataFrame:
+    """Each pair as a JSON `record`, with the rating's name and every field of the order under `info_`."""
+    named = with_code_name(pairs.drop("order_key"), store, "appraise", "dic_name")
+    return named.select(_with_prefixed_image(named, "info_").alias("record"))
+
+
+def decoded_pairs(records: DataFrame) -> DataFrame:
+    """The records of `pair_records` as typed columns."""
+    pairs = records.select(F.inline(F.array(F.from_json("record", _PAIR_SCHEMA))))
+    return pairs.withColumn("info_total_amount", money("info_total_amount"))
+
+
 class CommentsWithOrders(StreamJob):
     """Appends a JSON record for each pair of a comment message and a message of its order close in time."""
 
@@ -86,26 +119,11 @@ class CommentsWithOrders(StreamJob):
         return changes(stream, "comment_info", "order_info").select("msg_seq", "source_table", "op", "ts_ms", "image")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        comments = batch.where("source_table = 'comment_info' AND op != 'd'").select(
-            field("order_id").alias("order_key"),
-            F.col("msg_seq").alias("comment_seq"),
-            "op",
-            "ts_ms",
-            *(whole_number(field(name)).alias(name) for name in ("id", "user_id", "sku_id", "spu_id", "order_id")),
-            *fields("nick_name", "appraise", "comment_txt"),
-            time_field(field("create_time")).alias("create_time"),
-            partition_date("ts_ms").alias("ds"),
-        )
-        orders = batch.where("source_table = 'order_info'").selectExpr(
-            "image.id AS order_key", "msg_seq AS order_seq", "op AS info_op", "ts_ms AS info_tm_ms", "image"
-        )
-        pairs = self._join.new_pairs(version, comments, orders).drop("order_key")
-        named = with_code_name(pairs, self._store(), "appraise", "dic_name")
-        self.records.append(version, named.select(_with_prefixed_image(named, "info_").alias("record")))
+        pairs = self._join.new_pairs(version, comment_messages(batch), order_messages(batch))
+        self.records.append(version, pair_records(pairs, self._store()))
 
     def result(self) -> DataFrame:
-        pairs = self.records.read().select(F.inline(F.array(F.from_json("record", _PAIR_SCHEMA))))
-        return pairs.withColumn("info_total_amount", money("info_total_amount"))
+        return decoded_pairs(self.records.read())
 
 
 def _with_prefixed_image(rows: DataFrame, prefix: str) -> Column:

@@ -12,12 +12,7 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.session import cached, concurrently
 from tillhouse.sources.changes import changes, of_shop
 from tillhouse.sources.dimensions import Loader, table_loader
-from tillhouse.sources.rules import (
-    DIMENSION_RULE_KEYS,
-    dimension_rule_changes,
-    possibly_routed,
-    with_rule_in_force,
-)
+from tillhouse.sources.rules import DIMENSION_RULE_KEYS, dimension_rule_changes, may_be_routed, with_rule_in_force
 from tillhouse.sources.tables import stream_table, stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
@@ -91,7 +86,7 @@ class DimensionLoader(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         rule_changes = dimension_rule_changes(self._config()).where("source_table != '' AND sink_table != ''")
-        writes = cell_writes(changes(possibly_routed(batch, rule_changes)), rule_changes)
+        writes = cell_writes(changes(batch.where(may_be_routed(rule_changes))), rule_changes)
         is_first = not self._writes.has_history(version)
         if is_first:
             before_all = F.expr("named_struct('ts_ms', -1L, 'msg_seq', -1L)")

@@ -10,7 +10,7 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.dimensions.loader import ROW_KEYS, load_dimensions
 from tillhouse.sources.changes import changes, of_shop, primary_key
 from tillhouse.sources.dimensions import sku_catalogue
-from tillhouse.sources.rules import possibly_routed
+from tillhouse.sources.rules import may_be_routed
 from tillhouse.sources.tables import read_table, read_topic
 from tillhouse.sources.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ def dim_bulk_delete(spark: SparkSession, source: str, output: str | None = None)
     """Purge the rows that the database has deleted from a copy of the store, and count rows per table."""
     store = read_table(spark, source, "dim_store")
     stored_tables = store.select(F.expr("substring(dim_table, length('dim_') + 1)").alias("source_table"))
-    decoded = of_shop(changes(possibly_routed(read_topic(spark, source, "topic_db"), stored_tables)))
+    decoded = of_shop(changes(read_topic(spark, source, "topic_db").where(may_be_routed(stored_tables))))
     keyed = decoded.select(
         F.concat(F.lit("dim_"), "source_table").alias("dim_table"), primary_key().alias("row_key"), "op", "position"
     )

@@ -19,8 +19,7 @@ def cdc_decode(spark: SparkSession, source: str) -> DataFrame:
         F.array_union(F.map_keys(before), F.map_keys(after)), lambda name: ~before[name].eqNullSafe(after[name])
     )
     altered = F.when(F.col("shape") == "change", differing).otherwise(F.array_distinct(F.map_keys("old")))
-    decoded = messages(read_topic(spark, source, "topic_db")).where("shape IN ('change', 'flat')")
-    return decoded.select(
+    return messages(read_topic(spark, source, "topic_db")).select(
         "msg_seq",
         "shape",
         "source_db",

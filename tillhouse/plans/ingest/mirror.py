@@ -11,19 +11,18 @@ from tillhouse.sources.changes import changes, of_shop, primary_key
 from tillhouse.sources.tables import stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.tables import StateTable
+from tillhouse.streaming.tables import UpsertTable
 
 
 class SourceMirror(StreamJob):
-    """The latest change of every row. Deletes stay stored, so that an older message can't revive a row."""
+    """The latest change of every row. Deletes stay in the state, so that an older message can't revive a row."""
 
     name = "cdc_current_rows"
+    reuses_batch = True
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        fold = last_by("ts_ms", "msg_seq", change_count=F.sum)
-        keys = ["source_table", "row_id"]
-        self.rows = StateTable(self.spark, self.output_path(), keys, fold, partition_by="source_table")
+        self.rows = UpsertTable(self.spark, self.output_path(), ["source_table", "row_id"], partition_by="source_table")
 
     def decode(self, stream: DataFrame) -> DataFrame:
         payload = F.col("payload")
@@ -37,14 +36,13 @@ class SourceMirror(StreamJob):
             F.lit(1).alias("change_count"),
             row_json.otherwise(member_json(payload, "before")).alias("row_json"),
         )
-        return rows.where("row_id IS NOT NULL")
+        return last_by("ts_ms", "msg_seq", change_count=F.sum)(rows.where("row_id IS NOT NULL"), self.rows.keys)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.rows.merge(version, batch)
+        self.rows.upsert(version, batch, unless=F.col("op") == "d")
 
     def result(self) -> DataFrame:
-        current = self.rows.read().where("op != 'd'")
-        return current.select("source_table", "row_id", "op", "ts_ms", "msg_seq", "change_count", "row_json")
+        return self.rows.read().select("source_table", "row_id", "op", "ts_ms", "msg_seq", "change_count", "row_json")
 
 
 def cdc_current_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.folds import latest_change
 from tillhouse.session import concurrently
-from tillhouse.sources.changes import messages
+from tillhouse.sources.changes import broken_messages, messages
 from tillhouse.sources.dimensions import Loader, table_loader
 from tillhouse.sources.rules import (
     DIMENSION_RULE_KEYS,
     FACT_RULE_KEYS,
     dimension_rule_changes,
     fact_rule_changes,
+    may_be_routed,
     with_rule_in_force,
 )
 from tillhouse.sources.tables import read_table, read_topic, stream_topic
@@ -24,9 +25,11 @@ from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.tables import AppendTable
 
 
-def routed_records(decoded: DataFrame, config: DataFrame) -> DataFrame:
+def routed_records(topic: DataFrame, config: DataFrame) -> DataFrame:
     """Each message that has a rule: its output `sink_table`, and in `data` the rule's fields and `ts`."""
-    ruled = with_rule_in_force(decoded, fact_rule_changes(config), FACT_RULE_KEYS)
+    rule_changes = fact_rule_changes(config)
+    decoded = messages(topic.where(may_be_routed(rule_changes)))
+    ruled = with_rule_in_force(decoded, rule_changes, FACT_RULE_KEYS)
     names = F.array_remove(F.array_intersect("sink_columns", F.coalesce(F.map_keys("data"), F.array())), "ts")
     texts = F.transform(names, lambda name: F.col("data")[name])
     data = F.map_from_arrays(F.array_append(names, "ts"), F.array_append(texts, F.col("ts_ms").cast("string")))
@@ -40,7 +43,6 @@ class FactRouter(StreamJob):
     """
 
     name = "dwd_base_db"
-    reuses_batch = True
 
     def __init__(self, warehouse: Warehouse, config: Loader, strict: bool = False) -> None:
         super().__init__(warehouse)
@@ -49,12 +51,8 @@ class FactRouter(StreamJob):
         self.outputs = AppendTable(self.spark, self.output_path(), partition_by="sink_table", file_format="json")
         self.rejected = AppendTable(self.spark, self.output_path("rejected"))
 
-    def decode(self, stream: DataFrame) -> DataFrame:
-        broken_payload = F.when(F.col("shape") == "broken", F.col("payload")).alias("broken_payload")
-        return messages(stream, ["payload"]).select("msg_seq", *FACT_RULE_KEYS, "ts_ms", "data", broken_payload)
-
     def process(self, batch: DataFrame, version: int) -> None:
-        broken = batch.select("msg_seq", F.col("broken_payload").alias("payload")).where("payload IS NOT NULL")
+        broken = broken_messages(batch).select("msg_seq", "payload")
         if self._strict and (example := broken.first()):
             raise ValueError(f"message {example.msg_seq} is not a JSON object")
         concurrently(
@@ -77,7 +75,7 @@ def dwd_base_db(spark: SparkSession, source: str, output: str | None = None, str
 def routing_rule_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Count messages per source table and change type, beside today's rules, so unrouted data stands out."""
     config = read_table(spark, source, "config_changes")
-    decoded = messages(read_topic(spark, source, "topic_db")).where("shape IN ('change', 'flat')")
+    decoded = messages(read_topic(spark, source, "topic_db"), with_rows=False)
     coverage = decoded.groupBy(*FACT_RULE_KEYS).agg(F.count("*").alias("message_count"))
     for kind, rule_changes, keys in [
         ("dim", dimension_rule_changes(config), DIMENSION_RULE_KEYS),

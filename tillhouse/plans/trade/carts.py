@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import SECOND_MS, partition_date, shop_date, time_field
+from tillhouse.functions.clock import SECOND_MS, partition_date, time_field
 from tillhouse.functions.values import ratio, whole_number
-from tillhouse.operators.folds import aggregating, latest_change
+from tillhouse.operators.folds import latest_change
 from tillhouse.sources.changes import changes, field, fields
 from tillhouse.sources.tables import read_topic, stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.summaries import SummaryJob, Windows
-from tillhouse.streaming.tables import AppendTable, StateTable
+from tillhouse.streaming.summaries import DailyFirstsJob, Windows
+from tillhouse.streaming.tables import AppendTable, UpsertTable
 
 _CART_DAY = ["id", "ds"]
 _CART_STATE = ("is_ordered", "sku_num", "create_time", "user_id", "sku_id", "sku_name", "operate_time")
@@ -25,7 +23,7 @@ def cart_additions(topic: DataFrame) -> DataFrame:
     """Cart inserts, and updates that don't lower the quantity, each with the quantity `sku_num` it added."""
     before, after = (whole_number(f"{side}.sku_num") for side in ("before", "after"))
     is_insert = F.col("op") == "c"
-    adds = changes(topic, "cart_info").where(is_insert | ((F.col("op") == "u") & (after >= before)))
+    adds = changes(topic, "cart_info", ops="cu").where(is_insert | (after >= before))
     additions = adds.select(
         "msg_seq",
         *fields("id", "user_id", "sku_id"),
@@ -44,14 +42,14 @@ class CartAdditions(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.log = AppendTable(self.spark, self.output_path())
-        self.latest = StateTable(self.spark, self.output_path("latest"), ["id"], latest_change)
+        self.latest = UpsertTable(self.spark, self.output_path("latest"), ["id"])
 
     def decode(self, stream: DataFrame) -> DataFrame:
         return cart_additions(stream)
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.log.append(version, batch)
-        self.latest.merge(version, self.log.written_by(version))
+        self.latest.merge(version, self.log.written_by(version), latest_change)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("position")
@@ -69,24 +67,18 @@ def dwd_trade_cart_add_latest(spark: SparkSession, source: str, output: str | No
     return job.latest.read().drop("position")
 
 
-class CartUserSummary(SummaryJob):
+class CartUserSummary(DailyFirstsJob):
     """Users who add to a cart, counted in the two seconds of their first addition of the day."""
 
     name = "dws_trade_cart_add_uu_window"
+    keys = ("user_id",)
     windows = Windows(2 * SECOND_MS, (), {"cart_add_uu_ct": "bigint"})
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        keys = ["cur_date", "user_id"]
-        self._firsts = self.state("first_additions", keys, aggregating(ts=F.min), partition_by="cur_date")
-
-    def decode(self, stream: DataFrame) -> DataFrame:
-        additions = cart_additions(stream).dropna(subset=["user_id", "ts_ms"])
-        return additions.select(shop_date("ts_ms").alias("cur_date"), "user_id", F.col("ts_ms").alias("ts"))
+    def occurrences(self, stream: DataFrame) -> DataFrame:
+        return cart_additions(stream).selectExpr("user_id", "ts_ms AS ts").dropna()
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        self._firsts.merge(version, batch)
-        self.add(version, self._firsts.revisions(version).withColumn("cart_add_uu_ct", F.lit(1)))
+    def counts(self) -> dict[str, Column]:
+        return {"cart_add_uu_ct": F.lit(1)}
 
 
 def dws_trade_cart_add_uu_window(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -94,14 +86,13 @@ def dws_trade_cart_add_uu_window(spark: SparkSession, source: str, output: str |
     return CartUserSummary(Warehouse(spark, output)).catch_up(stream_topic(spark, source, "topic_db"))
 
 
-def cart_states(topic: DataFrame) -> DataFrame:
-    """Cart inserts and updates as partial rows. `set_at` holds the position of each value that is known."""
+def cart_days(topic: DataFrame) -> DataFrame:
+    """One row per cart and day. Each column has its value in the day's latest insert or update that had one."""
 
     def number(name: str, data_type: str) -> Column:
         return F.zeroifnull(whole_number(field(name), data_type)).alias(name)
 
-    rows = changes(topic, "cart_info").where("op IN ('c', 'u')")
-    rows = rows.select(
+    rows = changes(topic, "cart_info", ops="cu").select(
         number("id", "bigint"),
         partition_date("ts_ms").alias("ds"),
         "ts_ms",
@@ -112,16 +103,9 @@ def cart_states(topic: DataFrame) -> DataFrame:
         *(time_field(field(name)).alias(name) for name in ("create_time", "operate_time")),
         "position",
     )
-    set_at = F.struct(*(F.when(F.isnotnull(name), F.col("position")).alias(name) for name in _CART_STATE))
-    return rows.select(*_CART_DAY, "ts_ms", *_CART_STATE, set_at.alias("set_at"))
-
-
-def latest_known_values(states: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fold of the lake table: each column keeps the value of the latest change that had one."""
-    return states.groupBy(*keys).agg(
+    return rows.groupBy(*_CART_DAY).agg(
         F.max("ts_ms").alias("ts_ms"),
-        *(F.max_by(name, f"set_at.{name}").alias(name) for name in _CART_STATE),
-        F.struct(*(F.max(f"set_at.{name}").alias(name) for name in _CART_STATE)).alias("set_at"),
+        *(F.max_by(name, F.when(F.isnotnull(name), F.col("position"))).alias(name) for name in _CART_STATE),
     )
 
 
@@ -129,19 +113,20 @@ class CartLake(StreamJob):
     """Keeps one row per cart and day. A late, older change fills gaps but never overwrites a newer value."""
 
     name = "dwd_trade_cart_lake"
+    reuses_batch = True
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = StateTable(self.spark, self.output_path(), _CART_DAY, latest_known_values, partition_by="ds")
+        self.table = UpsertTable(self.spark, self.output_path(), _CART_DAY, partition_by="ds")
 
     def decode(self, stream: DataFrame) -> DataFrame:
-        return cart_states(stream)
+        return cart_days(stream)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.table.merge(version, batch)
+        self.table.upsert(version, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("set_at")
+        return self.table.read()
 
 
 def cart_lake_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -151,7 +136,7 @@ def cart_lake_merge(spark: SparkSession, source: str, output: str | None = None)
 
 def cart_conversion(spark: SparkSession, source: str) -> DataFrame:
     """Show per SKU how many carts were ordered on their first day, on a later day, or never."""
-    lake = latest_known_values(cart_states(read_topic(spark, source, "topic_db")), _CART_DAY)
+    lake = cart_days(read_topic(spark, source, "topic_db"))
     carts = lake.groupBy("id").agg(
         F.min_by("sku_id", "ds").alias("sku_id"),
         F.min("ds").alias("first_day"),

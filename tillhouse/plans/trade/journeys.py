@@ -9,8 +9,8 @@ from tillhouse.functions.clock import DAY_MS, MINUTE_MS, shop_date, window_start
 from tillhouse.operators.folds import last_by
 from tillhouse.operators.joins import as_of_join
 from tillhouse.plans.trade.carts import cart_additions
-from tillhouse.sources.changes import changes
-from tillhouse.sources.events import mentioning, page_views
+from tillhouse.sources.changes import changes, field
+from tillhouse.sources.events import mentioning, page_views, views_of
 from tillhouse.sources.extracts import ORDERS, PAYMENT_SUCCEEDED
 from tillhouse.sources.tables import read_topic
 
@@ -41,18 +41,14 @@ def funnel_progress(acts: DataFrame, stages: int) -> DataFrame:
 def conversion_funnel_daily(spark: SparkSession, source: str) -> DataFrame:
     """Count per day the users who go from home page to product page, cart, order and payment, in that order."""
     log, topic = (read_topic(spark, source, name) for name in ("topic_log", "topic_db"))
-    views = page_views(mentioning(mentioning(log, "uid"), "home", "good_detail"), "uid", "page_id").selectExpr(
-        "uid AS user_id", "ts", "CASE page_id WHEN 'home' THEN 1 WHEN 'good_detail' THEN 2 END AS stage"
+    views = views_of(mentioning(log, "uid"), "home", "good_detail", columns=["uid"]).selectExpr(
+        "uid AS user_id", "ts", "if(page_id = 'home', 1, 2) AS stage"
     )
     carts = cart_additions(topic).selectExpr("user_id", "ts_ms", "3")
-    purchases = changes(topic, "order_info", "payment_info").selectExpr(
-        "image.user_id",
-        "commit_ms",
-        "CASE WHEN source_table = 'order_info' AND op = 'c' THEN 4 "
-        f"WHEN source_table = 'payment_info' AND op = 'u' AND image.payment_status = '{PAYMENT_SUCCEEDED}' "
-        "THEN 5 END",
-    )
-    acts = views.union(carts).union(purchases).dropna().where("user_id != ''")
+    orders = changes(topic, "order_info", ops="c").selectExpr("image.user_id", "commit_ms", "4")
+    successes = changes(topic, "payment_info", ops="u").where(field("payment_status") == PAYMENT_SUCCEEDED)
+    payments = successes.selectExpr("image.user_id", "commit_ms", "5")
+    acts = views.union(carts).union(orders).union(payments).dropna().where("user_id != ''")
     days = (
         funnel_progress(acts, len(_FUNNEL))
         .groupBy("cur_date")

@@ -28,7 +28,7 @@ _BEFORE_ALL_MESSAGES = -(2**63)
 
 def line_versions(topic: DataFrame) -> DataFrame:
     """Every insert and update of an order line, redeliveries included. `ts_ms` is its commit time."""
-    written = changes(topic, "order_detail", keep=["append_ms"]).where("op IN ('c', 'u') AND image.id IS NOT NULL")
+    written = changes(topic, "order_detail", ops="cu", keep=["append_ms"]).where("image.id IS NOT NULL")
     return written.select(
         "msg_seq",
         "append_ms",

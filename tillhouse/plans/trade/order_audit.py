@@ -35,8 +35,8 @@ _LOOKUPS = (
 
 def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Count per day the orders, and the messages, that move from one status to another."""
-    moves = changes(read_topic(spark, source, "topic_db"), "order_info").where(
-        "op = 'u' AND image.id IS NOT NULL AND after.order_status IS NOT NULL "
+    moves = changes(read_topic(spark, source, "topic_db"), "order_info", ops="u").where(
+        "image.id IS NOT NULL AND after.order_status IS NOT NULL "
         "AND before.order_status IS DISTINCT FROM after.order_status"
     )
     return moves.groupBy(
@@ -118,7 +118,7 @@ def order_amount_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def dimension_lookup_misses(spark: SparkSession, source: str) -> DataFrame:
     """Show the codes and keys that facts use but the dimension store lacks, since they lose or blank rows."""
     tables = dict.fromkeys(table for table, _, _ in _LOOKUPS)
-    facts = changes(read_topic(spark, source, "topic_db"), *tables).where("op != 'd' AND image.id IS NOT NULL")
+    facts = changes(read_topic(spark, source, "topic_db"), *tables, ops="cur").where("image.id IS NOT NULL")
     lookups = ", ".join(f"'{table}', '{name}', '{target}', image.{name}" for table, name, target in _LOOKUPS)
     uses = facts.selectExpr(
         "source_table",

@@ -35,6 +35,11 @@ LINE_PRICING = ("sku_num", "split_original_amount", "split_activity_amount", "sp
 LINE_INPUTS = (LINES, ORDERS, LINE_ACTIVITIES, LINE_COUPONS)
 
 
+def original_amount() -> Column:
+    """What a line costs before any reduction."""
+    return (F.col("sku_num") * F.col("order_price")).cast(MONEY_TOTAL)
+
+
 def assemble_lines(lines: DataFrame, orders: DataFrame, activities: DataFrame, coupons: DataFrame) -> DataFrame:
     """Each line whose order is known, with its activity and coupon if it has any. `ts_ms` is its commit time."""
     promoted = lines.join(activities.drop("position"), "id", "left").join(coupons.drop("position"), "id", "left")
@@ -42,7 +47,7 @@ def assemble_lines(lines: DataFrame, orders: DataFrame, activities: DataFrame, c
     derived = {
         "date_id": shop_date("create_ms"),
         "create_time": shop_time("create_ms"),
-        "split_original_amount": (F.col("sku_num") * F.col("order_price")).cast(MONEY_TOTAL),
+        "split_original_amount": original_amount(),
         "ts_ms": F.col("commit_ms"),
     }
     return joined.withColumns(derived).select(
@@ -50,9 +55,9 @@ def assemble_lines(lines: DataFrame, orders: DataFrame, activities: DataFrame, c
     )
 
 
-def order_lines(topic: DataFrame) -> DataFrame:
-    """The order-line fact, computed in one go from a whole topic."""
-    return assemble_lines(*(extract.latest(topic) for extract in LINE_INPUTS))
+def order_lines(records: DataFrame) -> DataFrame:
+    """The order-line fact, computed in one go from all records of `LINE_INPUTS`."""
+    return assemble_lines(*(extract.latest_of(extract.among(records)) for extract in LINE_INPUTS))
 
 
 class OrderLines(JoinedFactJob):

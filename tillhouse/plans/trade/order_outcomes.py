@@ -14,7 +14,7 @@ from tillhouse.operators.folds import aggregating, latest_change
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.trade.order_lines import LINE_PRICING, LINE_SUBJECT, maintained_order_lines
 from tillhouse.session import cached, concurrently
-from tillhouse.sources.changes import changes, field
+from tillhouse.sources.changes import changes, field, may_be_change, with_change_header
 from tillhouse.sources.dimensions import Loader, table_loader, with_known_code
 from tillhouse.sources.extracts import (
     CANCELLATIONS,
@@ -165,7 +165,7 @@ class TimelyPayments(StreamJob):
             "position.msg_seq AS payment_seq", "order_id", "payment_type_code", "commit_ms AS pay_ms"
         )
         # A line pairs by its order, so here it counts even without an id of its own.
-        lines = batch.select(f"{LINES.table}.*").where("order_id IS NOT NULL")
+        lines = batch.select(f"{LINES.name}.*").where("order_id IS NOT NULL")
         lines = lines.selectExpr(
             "position.msg_seq AS line_seq",
             "order_id",
@@ -223,13 +223,17 @@ class UnpaidOrderAlerts(StreamJob):
         places = F.expr("source_table = 'order_info' AND op = 'c'")
         cancels = F.expr(f"source_table = 'order_info' AND op = 'u' AND image.order_status = '{ORDER_CANCELLED}'")
         pays = F.expr(f"source_table = 'payment_info' AND op = 'u' AND image.payment_status = '{PAYMENT_SUCCEEDED}'")
-        return changes(stream).select(
+        concerns_orders = may_be_change(["order_info", "payment_info"])
+        order_changes = changes(stream.where(concerns_orders)).select(
             F.when(places | cancels, field("id")).when(pays, field("order_id")).alias("order_id"),
             F.when(places, F.struct("position", field("user_id"), *amounts("total_amount"))).alias("placed"),
             F.when(places, time + self._timeout_ms).alias("deadline_ms"),
             F.when(cancels | pays, time).alias("settled_ms"),
             "ts_ms",
         )
+        # Of all other changes only the time is needed, to move the clock.
+        ticks = with_change_header(stream.where(~concerns_orders)).select("ts_ms")
+        return order_changes.unionByName(ticks, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, version: int) -> None:
         has_history = self._clock.has_history(version)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import shop_date, shop_time, time_field
 from tillhouse.functions.values import money
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.changes import field, fields
+from tillhouse.sources.changes import ALL_OPS, field, fields
 from tillhouse.sources.dimensions import Loader, table_loader, with_known_code
 from tillhouse.sources.extracts import (
     ORDER_REFUNDED,
@@ -83,15 +83,12 @@ class PaidRefunds(JoinedFactJob):
     name = "dwd_trade_refund_payment_success"
 
     def __init__(self, warehouse: Warehouse, ops: str = "r") -> None:
-        if not ops or not set(ops) <= set("cudr"):
+        if not ops or not set(ops) <= set(ALL_OPS):
             raise ValueError(f"ops must be some of the letters c, u, d and r, not {ops!r}")
 
-        def with_status(name: str, code: str) -> str:
-            return f"contains('{ops}', op) AND image.{name} = '{code}'"
-
         payments = Extract(
             "refund_payment",
-            with_status("refund_status", PAYMENT_SUCCEEDED),
+            ops,
             ["id"],
             lambda: [
                 *fields("id", "order_id", "sku_id"),
@@ -99,18 +96,21 @@ class PaidRefunds(JoinedFactJob):
                 time_field(field("callback_time")).alias("callback_time"),
                 money(field("total_amount")).alias("refund_amount"),
             ],
+            status=("image.refund_status", PAYMENT_SUCCEEDED),
         )
         requests = Extract(
             "order_refund_info",
-            with_status("refund_status", REFUND_APPROVED),
+            ops,
             ["order_id", "sku_id"],
             lambda: [*fields("order_id", "sku_id"), quantity("refund_num")],
+            status=("image.refund_status", REFUND_APPROVED),
         )
         orders = Extract(
             "order_info",
-            with_status("order_status", ORDER_REFUNDED),
+            ops,
             ["order_id"],
             lambda: [field("id").alias("order_id"), *fields("user_id", "province_id")],
+            status=("image.order_status", ORDER_REFUNDED),
         )
         super().__init__(warehouse, payments, requests, orders)
 

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import shop_date
 from tillhouse.functions.values import money_total, ratio, total
-from tillhouse.operators.folds import aggregating, latest_change
+from tillhouse.operators.folds import aggregating
 from tillhouse.plans.comments.facts import GOOD_RATING, rated_comments
-from tillhouse.plans.trade.order_lines import order_lines
+from tillhouse.plans.trade.order_lines import LINE_INPUTS, order_lines
 from tillhouse.plans.trade.order_outcomes import paid_lines, with_payment_type
 from tillhouse.plans.trade.refunds import refund_facts, with_refund_names
 from tillhouse.sources.dimensions import dimension, with_dimension, with_province_name
-from tillhouse.sources.extracts import COMMENTS, PAYMENTS, REFUND_REQUESTS, REFUNDING_ORDERS
+from tillhouse.sources.extracts import COMMENTS, PAYMENTS, REFUND_REQUESTS, REFUNDING_ORDERS, stored_records
 from tillhouse.sources.tables import read_table, read_topic
 
 
 def _dated_lines(spark: SparkSession, source: str) -> DataFrame:
-    lines = order_lines(read_topic(spark, source, "topic_db"))
+    lines = order_lines(stored_records(read_topic(spark, source, "topic_db"), *LINE_INPUTS))
     return lines.where("ts_ms IS NOT NULL").withColumn("cur_date", shop_date("ts_ms"))
 
 
@@ -83,12 +83,13 @@ def promotion_subsidy_daily(spark: SparkSession, source: str) -> DataFrame:
 def trademark_refunds_and_reviews(spark: SparkSession, source: str) -> DataFrame:
     """Compare trademarks by paid amount, refund rate and share of good ratings; unknown ones form one row."""
     topic, store = read_topic(spark, source, "topic_db"), read_table(spark, source, "dim_store")
-    payments = latest_change(with_payment_type(PAYMENTS.every(topic), store), PAYMENTS.keys)
-    requests = latest_change(with_refund_names(REFUND_REQUESTS.every(topic), store), REFUND_REQUESTS.keys)
-    comments = latest_change(rated_comments(COMMENTS.every(topic), store), COMMENTS.keys)
+    records = stored_records(topic, *LINE_INPUTS, PAYMENTS, REFUND_REQUESTS, REFUNDING_ORDERS, COMMENTS)
+    payments = PAYMENTS.latest_of(with_payment_type(PAYMENTS.among(records), store))
+    requests = REFUND_REQUESTS.latest_of(with_refund_names(REFUND_REQUESTS.among(records), store))
+    comments = COMMENTS.latest_of(rated_comments(COMMENTS.among(records), store))
 
-    paid = paid_lines(order_lines(topic), payments).selectExpr("sku_id", "split_payment_amount AS paid_amount")
-    refunds = refund_facts(requests, REFUNDING_ORDERS.latest(topic))
+    paid = paid_lines(order_lines(records), payments).selectExpr("sku_id", "split_payment_amount AS paid_amount")
+    refunds = refund_facts(requests, REFUNDING_ORDERS.latest_of(REFUNDING_ORDERS.among(records)))
     facts = paid.unionByName(
         refunds.selectExpr("sku_id", "1 AS refund_count", "refund_amount"), allowMissingColumns=True
     ).unionByName(

@@ -37,7 +37,7 @@ def _moves_to(table: str, status: str, code: str) -> str:
     return changes_of(table, f"op = 'u' AND {moved}")
 
 
-_LINES = _inserts(
+LINE_INSERTS = _inserts(
     "order_detail",
     f"""{fields("id", "order_id", "sku_id", "sku_name")}, {time_field("create_time")} AS create_ms,
         {whole(field("sku_num"), "INT")} AS sku_num,
@@ -59,7 +59,7 @@ DWD_TRADE_ORDER_DETAIL = f"""
     SELECT id, {_SUBJECT}, {shop_date("create_ms")} AS date_id, {shop_time("create_ms")} AS create_time, sku_num,
         (sku_num * order_price::DECIMAL(26, 2))::DECIMAL(26, 2) AS split_original_amount,
         split_activity_amount, split_coupon_amount, split_total_amount, l.commit_ms AS ts_ms
-    FROM (FROM {_LINES} {latest("id")}) l
+    FROM (FROM {LINE_INSERTS} {latest("id")}) l
     JOIN (FROM {_ORDERS} {latest("order_id")}) USING (order_id)
     LEFT JOIN (FROM {_ACTIVITIES} {latest("id")}) USING (id)
     LEFT JOIN (FROM {_COUPONS} {latest("id")}) USING (id)"""
@@ -75,7 +75,7 @@ def _latest_near(partners: str, key: str) -> str:
 
 ORDER_DETAIL_BOUNDED_JOIN = f"""
     SELECT l.id, l.order_id, sku_id, user_id, province_id, activity_id, coupon_id, split_total_amount
-    FROM (FROM {_LINES} {latest("id")}) l
+    FROM (FROM {LINE_INSERTS} {latest("id")}) l
     JOIN {_latest_near(_ORDERS, "order_id")} o ON true
     LEFT JOIN {_latest_near(_ACTIVITIES, "id")} a ON true
     LEFT JOIN {_latest_near(_COUPONS, "id")} c ON true"""
@@ -101,7 +101,7 @@ DWD_TRADE_ORDER_PAYMENT_SUCCESS = f"""
 PAYMENT_ORDER_INTERVAL_JOIN = f"""
     SELECT p.msg_seq AS payment_seq, l.msg_seq AS line_seq, order_id, id AS order_detail_id, payment_type_code,
         p.commit_ms AS pay_ms, l.commit_ms AS line_ms, split_total_amount AS split_payment_amount
-    FROM {_PAYMENTS} p JOIN {_LINES} l USING (order_id)
+    FROM {_PAYMENTS} p JOIN {LINE_INSERTS} l USING (order_id)
     WHERE line_ms BETWEEN pay_ms - 1800000 AND pay_ms + 5000"""
 
 UNPAID_ORDER_TIMEOUTS = f"""
@@ -197,16 +197,20 @@ CART_CONVERSION = f"""
         FROM ({CART_LAKE_MERGE}) GROUP BY id)
     GROUP BY sku_id"""
 
-_SKU_WINDOWS = f"""
-    SELECT {window("ts_ms", 10)}, sku_id, {money_total("split_original_amount")} AS original_amount,
-        {money_total("split_activity_amount")} AS activity_reduce_amount,
-        {money_total("split_coupon_amount")} AS coupon_reduce_amount,
-        {money_total("split_total_amount")} AS order_amount
-    FROM {_TIMED_LINES} GROUP BY ALL"""
 
-DWS_TRADE_SKU_ORDER_WINDOW = f"""
-    SELECT COLUMNS(lambda name: name NOT LIKE '%amount'), COLUMNS('.*amount')
-    FROM ({with_sku_attributes(_SKU_WINDOWS, "dim_store")})"""
+def sku_windows(lines: str) -> str:
+    sums = f"""
+        SELECT {window("ts_ms", 10)}, sku_id, {money_total("split_original_amount")} AS original_amount,
+            {money_total("split_activity_amount")} AS activity_reduce_amount,
+            {money_total("split_coupon_amount")} AS coupon_reduce_amount,
+            {money_total("split_total_amount")} AS order_amount
+        FROM ({lines}) WHERE ts_ms IS NOT NULL GROUP BY ALL"""
+    return f"""
+        SELECT COLUMNS(lambda name: name NOT LIKE '%amount'), COLUMNS('.*amount')
+        FROM ({with_sku_attributes(sums, "dim_store")})"""
+
+
+DWS_TRADE_SKU_ORDER_WINDOW = sku_windows(DWD_TRADE_ORDER_DETAIL)
 
 _LINES_WITH_PROVINCE = f"""(
     SELECT *, coalesce({cell("dim_base_province", "province_id", "name")}, '') AS province_name FROM {_TIMED_LINES})"""

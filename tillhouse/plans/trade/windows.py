@@ -23,7 +23,7 @@ from tillhouse.streaming.summaries import SummaryJob, Windows
 from tillhouse.streaming.tables import UpsertTable
 
 # The amounts of the SKU summary, and the column of the line that each adds up.
-_SKU_AMOUNTS = {
+SKU_AMOUNTS = {
     "original_amount": "split_original_amount",
     "activity_reduce_amount": "split_activity_amount",
     "coupon_reduce_amount": "split_coupon_amount",
@@ -48,16 +48,23 @@ class _CountedLines:
         return self._lines.revisions(version).where("ts IS NOT NULL")
 
 
+def described_skus(window_rows: DataFrame, store: DataFrame) -> DataFrame:
+    """Put the SKU's name, product, trademark and categories between a window row's keys and its measures."""
+    keys = ["stt", "edt", "cur_date", "sku_id"]
+    described = join_lookup(window_rows, sku_catalogue(store), ["sku_id"], "left")
+    return described.select(*keys, "sku_name", *SKU_ATTRIBUTES, *window_rows.drop(*keys).columns)
+
+
 class SkuSummary(SummaryJob):
     """Order amounts per ten seconds and SKU, with the dimensions as they stand when a window is written."""
 
     name = "dws_trade_sku_order_window"
-    windows = Windows(10 * SECOND_MS, ["sku_id"], dict.fromkeys(_SKU_AMOUNTS, MONEY_TOTAL))
+    windows = Windows(10 * SECOND_MS, ["sku_id"], dict.fromkeys(SKU_AMOUNTS, MONEY_TOTAL))
 
     def __init__(self, warehouse: Warehouse, store: Loader) -> None:
         super().__init__(warehouse)
         self._store = store
-        amounts = [f"{column} AS {name}" for name, column in _SKU_AMOUNTS.items()]
+        amounts = [f"{column} AS {name}" for name, column in SKU_AMOUNTS.items()]
         self._lines = _CountedLines(self, ["sku_id", *amounts])
 
     def decode(self, stream: DataFrame) -> DataFrame:
@@ -67,10 +74,7 @@ class SkuSummary(SummaryJob):
         self.add(version, self._lines.signed(version, batch))
 
     def describe(self, window_rows: DataFrame) -> DataFrame:
-        described = join_lookup(window_rows, sku_catalogue(self._store()), ["sku_id"], "left")
-        return described.select(
-            "stt", "edt", "cur_date", "sku_id", "sku_name", *SKU_ATTRIBUTES, *_SKU_AMOUNTS, "input_ct"
-        )
+        return described_skus(window_rows, self._store())
 
 
 class ProvinceSummary(SummaryJob):

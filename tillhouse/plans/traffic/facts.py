@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import shop_date
 from tillhouse.functions.values import epoch_ms
 from tillhouse.plans.traffic.new_visitors import NewVisitorRepair, first_events, repaired
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, materialize
 from tillhouse.sources.events import events, mentioning, validated
 from tillhouse.sources.tables import read_topic, stream_topic
 from tillhouse.sources.warehouse import Warehouse
@@ -152,15 +152,17 @@ def dwd_base_log(spark: SparkSession, source: str, output: str | None = None) ->
     return LogSplitter(Warehouse(spark, output)).catch_up(stream_topic(spark, source, "topic_log"))
 
 
-def rebuilt(branch: Branch, log: DataFrame, section: str | None = None) -> DataFrame:
+def rebuilt(branch: Branch, log: DataFrame, section: str) -> DataFrame:
     """One fact table from the whole log. Only messages that mention `section` are parsed in full."""
-    candidates = events(mentioning(log, section) if section else log, *VISITOR, *branch.needs)
+    candidates = events(mentioning(log, section), *VISITOR, *branch.needs)
     return branch.rows(repaired(candidates, first_events(events(log, "is_new"))))
 
 
 def dwd_traffic_page(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rebuild the page-view facts, replacing the dates that the log covers."""
-    pages = dated(rebuilt(PAGES, read_topic(spark, source, "topic_log")))
+    # Nearly all events are page views, so storing them parsed is cheaper than a second pass for first events.
+    parsed = materialize(events(read_topic(spark, source, "topic_log"), *VISITOR, *PAGES.needs), "parsed-log")
+    pages = dated(PAGES.rows(repaired(parsed, first_events(parsed))))
     return Warehouse(spark, output).replace_partitions(PAGES.table, pages, "cur_date").drop("cur_date")
 
 

@@ -10,7 +10,7 @@ from tillhouse.functions.values import non_empty, ratio, total
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.traffic.facts import DISPLAYS, VISITOR, dated
 from tillhouse.sources.changes import changes, field, of_shop
-from tillhouse.sources.events import events, logins, mentioning, page_views
+from tillhouse.sources.events import events, logins, mentioning, page_views, views_of
 from tillhouse.sources.tables import read_topic
 from tillhouse.sources.warehouse import Warehouse
 
@@ -66,7 +66,7 @@ def display_click_through(spark: SparkSession, source: str, within_ms: int = MIN
     log = read_topic(spark, source, "topic_log")
     displays = DISPLAYS.rows(events(mentioning(log, "displays"), *VISITOR, *DISPLAYS.needs))
     shown = displays.where("item_type = 'sku_id' AND item IS NOT NULL")
-    opens = page_views(mentioning(log, "good_detail"), "page_id", "item").where("page_id = 'good_detail'")
+    opens = views_of(log, "good_detail", columns=["item"])
 
     # With time in bands as long as the limit, only the last open of a display's own band and the first of
     # the next can decide. One row per band holds both, so displays and opens are never paired one by one.
@@ -91,7 +91,7 @@ def display_click_through(spark: SparkSession, source: str, within_ms: int = MIN
 
 def registration_retention(spark: SparkSession, source: str, days: int = 14) -> DataFrame:
     """Show how many of each day's newly registered users log in on that day and each of the next `days`."""
-    inserts = of_shop(changes(read_topic(spark, source, "topic_db"), "user_info")).where("op = 'c'")
+    inserts = of_shop(changes(read_topic(spark, source, "topic_db"), "user_info", ops="c"))
     users = inserts.groupBy(field("id").alias("uid")).agg(shop_day(F.min("ts_ms")).alias("registered")).dropna()
     login_days = logins(read_topic(spark, source, "topic_log")).select("uid", shop_day("ts").alias("day"))
     # A user's distinct days are bounded by the calendar, however often they log in.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SECOND_MS
@@ -12,10 +12,10 @@ from tillhouse.operators.folds import aggregating, first_by
 from tillhouse.plans.traffic.facts import dated
 from tillhouse.plans.traffic.new_visitors import NewVisitorRepair
 from tillhouse.session import concurrently
-from tillhouse.sources.events import EVENT_ORDER, events, is_entry, logins, mentioning, page_views
+from tillhouse.sources.events import EVENT_ORDER, events, is_entry, logins, views_of
 from tillhouse.sources.tables import stream_topic
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.summaries import SummaryJob, Windows, added
+from tillhouse.streaming.summaries import DailyFirstsJob, SummaryJob, Windows, added
 
 WINDOW_MS = 10 * SECOND_MS
 RETURN_AFTER_DAYS = 8
@@ -75,26 +75,19 @@ class AudienceSummary(SummaryJob):
         self.add(version, _audience_counts(views, self._first_views.revisions(version)))
 
 
-class HomeDetailSummary(SummaryJob):
+class HomeDetailSummary(DailyFirstsJob):
     """Each day's first visitors of the home page, and separately of product pages."""
 
     name = "dws_traffic_home_detail_window"
     pages = ("home", "good_detail")
+    keys = ("mid", "page_id")
     windows = Windows(WINDOW_MS, (), {f"{page}_uv_ct": "bigint" for page in pages})
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        keys = [*_DEVICE_DAY, "page_id"]
-        self._first_views = self.state("first_views", keys, aggregating(ts=F.min), partition_by="cur_date")
+    def occurrences(self, stream: DataFrame) -> DataFrame:
+        return views_of(stream, *self.pages)
 
-    def decode(self, stream: DataFrame) -> DataFrame:
-        views = page_views(mentioning(stream, *self.pages), "page_id")
-        return dated(views.where(F.col("page_id").isin(*self.pages))).drop("msg_seq")
-
-    def process(self, batch: DataFrame, version: int) -> None:
-        self._first_views.merge(version, batch)
-        counts = {f"{page}_uv_ct": (F.col("page_id") == page).cast("int") for page in self.pages}
-        self.add(version, self._first_views.revisions(version).withColumns(counts))
+    def counts(self) -> dict[str, Column]:
+        return {f"{page}_uv_ct": (F.col("page_id") == page).cast("int") for page in self.pages}
 
 
 class LoginSummary(SummaryJob):

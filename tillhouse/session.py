@@ -13,11 +13,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # All streams share one class loader, so code generated for one of them needn't be compiled again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,12 +33,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have streams keep their state in RocksDB rather than on the heap, unless the session names a store."""
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path inside the shared folder that the cluster names in `spark.checkpoint.dir`."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()

@@ -18,6 +18,7 @@ from tillhouse.functions.json_text import keep_number_text, may_mention, with_pa
 from tillhouse.functions.values import epoch_ms, read_as
 
 SHOP_DB = "shop"
+ALL_OPS = "cudr"
 
 _ROW = "MAP<STRING, STRING>"
 _HEADER = "op STRING, ts_ms STRING, source STRUCT<db STRING, `table` STRING, ts_ms STRING>"
@@ -26,18 +27,16 @@ _FLAT = f"`table` STRING, type STRING, ts STRING, data {_ROW}, old {_ROW}"
 _IMAGE = "if(size(message.after) > 0, message.after, message.before)"
 
 
-def changes(topic: DataFrame, *tables: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The changes of the given source tables, or of all. `keep` names topic columns to carry along.
+def changes(topic: DataFrame, *tables: str, ops: str = ALL_OPS, keep: Sequence[str] = ()) -> DataFrame:
+    """The changes of the given source tables, or of all, whose op is one of the letters in `ops`.
 
-    Columns: msg_seq, source_db, source_table, op, ts_ms, commit_ms, before, after, image, position.
-    Messages that can't concern `tables` are dropped before they are parsed.
+    Columns: msg_seq, source_db, source_table, op, ts_ms, commit_ms, before, after, image, position, and
+    the columns of the topic that `keep` names.
     """
-    payload = F.col("payload")
-    if tables:
-        topic = topic.where(may_mention(payload, tables))
-    parsed = with_parsed_object(topic, keep_number_text(payload), f"{_HEADER}, {_IMAGES}", "message")
+    candidates = topic.where(may_be_change(tables, ops))
+    parsed = with_parsed_object(candidates, keep_number_text(F.col("payload")), f"{_HEADER}, {_IMAGES}", "message")
     ts_ms = epoch_ms("message.ts_ms")
-    decoded = parsed.where(_is_change()).select(
+    decoded = parsed.where(_is_change(ops)).select(
         "msg_seq",
         *keep,
         F.col("message.source.db").alias("source_db"),
@@ -53,6 +52,25 @@ def changes(topic: DataFrame, *tables: str, keep: Sequence[str] = ()) -> DataFra
     return decoded.where(F.col("source_table").isin(*tables)) if tables else decoded
 
 
+def may_be_change(tables: Sequence[str], ops: str = ALL_OPS, value: str | None = None) -> Column:
+    """False for a message that can't be a change of `tables` with one of `ops`, or can't hold `value`.
+
+    Parsing is most of the cost of a job, and this test spares it for the bulk of a topic.
+    """
+    choices = [
+        [f'{table}"' for table in tables],
+        [f'"{op}"' for op in ops] if ops != ALL_OPS else [],
+        [value] if value else [],
+    ]
+    return may_mention(F.col("payload"), *filter(None, choices))
+
+
+def broken_messages(topic: DataFrame) -> DataFrame:
+    """The non-null messages that are no JSON objects. Nothing is built of the others."""
+    parsed = with_parsed_object(topic.where("payload IS NOT NULL"), F.col("payload"), "op STRING", "message")
+    return parsed.where("message IS NULL").drop("message")
+
+
 def with_change_header(topic: DataFrame) -> DataFrame:
     """Add source_table, op and ts_ms, all null for a message that is no change. Images aren't built."""
     header = F.struct(
@@ -64,48 +82,45 @@ def with_change_header(topic: DataFrame) -> DataFrame:
     return parsed.withColumn("message", F.when(_is_change(), header)).select(*topic.columns, "message.*")
 
 
-def messages(topic: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every non-null message in one form, whatever its shape.
+def messages(topic: DataFrame, *, with_rows: bool = True) -> DataFrame:
+    """The changes and the flat messages in one form, with `shape` 'change' or 'flat'.
 
-    `shape` is 'change', 'flat', 'other' (some other JSON object) or 'broken'. For the first two, the rest
-    is: source_db, source_table, change_type (insert, update, delete), ts_ms, commit_ms, data (the image
-    or the flat data), before, after and old.
+    Further columns: msg_seq, source_db, source_table, change_type (insert, update, delete), ts_ms, commit_ms,
+    and, unless `with_rows` is off to save time, data (the image or the flat data), before, after and old.
     """
     payload = F.col("payload")
+    schema = f"{_HEADER}, {_IMAGES}, {_FLAT}"
     parsed = with_parsed_object(
-        topic.where(payload.isNotNull()), keep_number_text(payload), f"{_HEADER}, {_IMAGES}, {_FLAT}", "message"
+        topic.where(payload.isNotNull()),
+        keep_number_text(payload),
+        schema if with_rows else schema.replace(_ROW, "STRUCT<>"),
+        "message",
     )
     flat_ms = read_as("message.ts", r"\d{1,10}", "bigint") * SECOND_MS
     is_flat = F.expr("message.table != '' AND message.type != '' AND message.data IS NOT NULL")
-    shape = (
-        F.when(F.isnull("message"), "broken")
-        .when(_is_change(), "change")
-        .when(is_flat & flat_ms.isNotNull(), "flat")
-        .otherwise("other")
-    )
+    shape = F.when(_is_change(), "change").when(is_flat & flat_ms.isNotNull(), "flat")
 
     def by_shape(of_change: Column, of_flat: Column | None = None) -> Column:
-        return F.when(F.expr("shape = 'change'"), of_change).when(F.expr("shape = 'flat'"), of_flat)
+        return F.when(F.col("shape") == "change", of_change).otherwise(of_flat)
 
     change_type = F.expr("CASE message.op WHEN 'u' THEN 'update' WHEN 'd' THEN 'delete' ELSE 'insert' END")
-    return parsed.withColumn("shape", shape).select(
+    data = by_shape(F.expr(_IMAGE), F.col("message.data")).alias("data")
+    rows = [data, "message.before", "message.after", "message.old"] if with_rows else []
+    known = parsed.withColumn("shape", shape).where("shape IS NOT NULL")
+    return known.select(
         "msg_seq",
-        *keep,
         "shape",
         by_shape(F.col("message.source.db")).alias("source_db"),
         by_shape(F.col("message.source.table"), F.col("message.table")).alias("source_table"),
         by_shape(change_type, F.col("message.type")).alias("change_type"),
         by_shape(epoch_ms("message.ts_ms"), flat_ms).alias("ts_ms"),
         by_shape(epoch_ms("message.source.ts_ms")).alias("commit_ms"),
-        by_shape(F.expr(_IMAGE), F.col("message.data")).alias("data"),
-        "message.before",
-        "message.after",
-        "message.old",
+        *rows,
     )
 
 
-def _is_change() -> Column:
-    has_op_and_table = F.expr("message.op IN ('c', 'u', 'd', 'r') AND message.source.table != ''")
+def _is_change(ops: str = ALL_OPS) -> Column:
+    has_op_and_table = F.col("message.op").isin(*ops) & (F.col("message.source.table") != "")
     return has_op_and_table & epoch_ms("message.ts_ms").isNotNull()
 
 

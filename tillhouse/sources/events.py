@@ -8,6 +8,7 @@ columns they need, and only those are built while parsing. Everything here works
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,11 @@ def page_views(log: DataFrame, *columns: str) -> DataFrame:
     return events(log, "is_start", *columns).where("NOT is_start").drop("is_start")
 
 
+def views_of(log: DataFrame, *pages: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The views of some pages, with their `page_id`."""
+    return page_views(mentioning(log, *pages), "page_id", *columns).where(F.col("page_id").isin(*pages))
+
+
 def searches(log: DataFrame, *columns: str) -> DataFrame:
     """The views of search results, with the search text in `item`."""
     views = page_views(mentioning(log, "keyword"), "last_page_id", "item_type", "item", *columns)

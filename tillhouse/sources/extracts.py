@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import time_field
 from tillhouse.functions.values import money, whole_number
 from tillhouse.operators.folds import latest_change
-from tillhouse.sources.changes import changes, field, fields
+from tillhouse.session import materialize
+from tillhouse.sources.changes import ALL_OPS, changes, field, fields, may_be_change
 
 # Status codes of orders, payments and refund requests in the shop's database.
 ORDER_UNPAID = "1001"
@@ -26,36 +29,59 @@ REFUND_APPROVED = "0705"
 
 @dataclass(frozen=True)
 class Extract:
-    """The changes of `table` that meet `condition` (SQL), as `columns`. Per `keys` the latest counts."""
+    """Some changes of `table` as `columns`. Per `keys` the latest counts.
+
+    A change is taken if its op is among `ops`, it meets `condition` (SQL), and it has `status`: the name of
+    a field and its code.
+    """
 
     table: str
-    condition: str
+    ops: str
     keys: Sequence[str]
     columns: Callable[[], list[Column | str]]
+    status: tuple[str, str] | None = None
+    condition: str = "true"
+
+    @property
+    def name(self) -> str:
+        return f"{self.table}_{self.status[1]}" if self.status else self.table
+
+    def may_take(self) -> Column:
+        """False for a raw message that needn't be parsed."""
+        return may_be_change([self.table], self.ops, self.status[1] if self.status else None)
+
+    def takes(self) -> Column:
+        """Whether a decoded change belongs to this extract."""
+        chosen = (F.col("source_table") == self.table) & F.col("op").isin(*self.ops) & F.expr(self.condition)
+        return chosen & (F.col(self.status[0]) == self.status[1]) if self.status else chosen
 
     def every(self, topic: DataFrame) -> DataFrame:
         """All records in a topic or stream, with their `position`. Those with a null key are skipped."""
-        chosen = changes(topic, self.table).where(self.condition)
+        chosen = changes(topic.where(self.may_take())).where(self.takes())
         return chosen.select(*self.columns(), "position").dropna(subset=list(self.keys))
 
     def among(self, records: DataFrame) -> DataFrame:
         """This extract's share of what `records_of` returns."""
-        return records.select(f"{self.table}.*").dropna(subset=list(self.keys))
+        return records.select(f"{self.name}.*").dropna(subset=list(self.keys))
 
     def latest(self, topic: DataFrame) -> DataFrame:
-        """The latest record of each key."""
-        return latest_change(self.every(topic), self.keys)
+        """The latest record of each key in a topic."""
+        return self.latest_of(self.every(topic))
+
+    def latest_of(self, records: DataFrame) -> DataFrame:
+        return latest_change(records, self.keys)
 
 
 def records_of(topic: DataFrame, *extracts: Extract) -> DataFrame:
-    """The records of several tables in one pass: a struct column per table, of which a row fills at most one."""
-    structs = [
-        F.when(
-            F.expr(f"source_table = '{each.table}' AND ({each.condition})"), F.struct(*each.columns(), "position")
-        ).alias(each.table)
-        for each in extracts
-    ]
-    return changes(topic, *(each.table for each in extracts)).select(*structs)
+    """The records of several extracts in one pass: a struct column for each, null in the rows of the others."""
+    candidates = topic.where(reduce(or_, (each.may_take() for each in extracts)))
+    structs = [F.when(each.takes(), F.struct(*each.columns(), "position")).alias(each.name) for each in extracts]
+    return changes(candidates).select(*structs)
+
+
+def stored_records(topic: DataFrame, *extracts: Extract) -> DataFrame:
+    """`records_of` for a batch job, which then reads narrow columns instead of the topic for each extract."""
+    return materialize(records_of(topic, *extracts), "records")
 
 
 def amounts(*names: str) -> list[Column]:
@@ -70,13 +96,13 @@ def quantity(name: str) -> Column:
 
 ORDERS = Extract(
     "order_info",
-    "op = 'c'",
+    "c",
     ["order_id"],
     lambda: [field("id").alias("order_id"), *fields("user_id", "province_id"), *amounts("total_amount")],
 )
 LINES = Extract(
     "order_detail",
-    "op = 'c'",
+    "c",
     ["id"],
     lambda: [
         *fields("id", "order_id", "sku_id", "sku_name"),
@@ -88,25 +114,27 @@ LINES = Extract(
 )
 LINE_ACTIVITIES = Extract(
     "order_detail_activity",
-    "op = 'c'",
+    "c",
     ["id"],
     lambda: [field("order_detail_id").alias("id"), *fields("activity_id", "activity_rule_id")],
 )
 LINE_COUPONS = Extract(
     "order_detail_coupon",
-    "op = 'c'",
+    "c",
     ["id"],
     lambda: [field("order_detail_id").alias("id"), field("coupon_id")],
 )
 CANCELLATIONS = Extract(
     "order_info",
-    f"op = 'u' AND before.order_status = '{ORDER_UNPAID}' AND after.order_status = '{ORDER_CANCELLED}'",
+    "u",
     ["order_id"],
     lambda: [field("id").alias("order_id"), time_field(field("operate_time")).alias("cancel_ms"), "commit_ms"],
+    status=("after.order_status", ORDER_CANCELLED),
+    condition=f"before.order_status = '{ORDER_UNPAID}'",
 )
 PAYMENTS = Extract(
     "payment_info",
-    f"op = 'u' AND before.payment_status IS NOT NULL AND after.payment_status = '{PAYMENT_SUCCEEDED}'",
+    "u",
     ["order_id"],
     lambda: [
         field("order_id"),
@@ -114,10 +142,12 @@ PAYMENTS = Extract(
         time_field(field("callback_time")).alias("callback_ms"),
         "commit_ms",
     ],
+    status=("after.payment_status", PAYMENT_SUCCEEDED),
+    condition="before.payment_status IS NOT NULL",
 )
 REFUND_REQUESTS = Extract(
     "order_refund_info",
-    "op = 'c'",
+    "c",
     ["id"],
     lambda: [
         *fields("id", "user_id", "order_id", "sku_id", "refund_reason_txt"),
@@ -131,13 +161,15 @@ REFUND_REQUESTS = Extract(
 )
 REFUNDING_ORDERS = Extract(
     "order_info",
-    f"op = 'u' AND before.order_status IS NOT NULL AND after.order_status = '{ORDER_REFUND_ASKED}'",
+    "u",
     ["order_id"],
     lambda: [field("id").alias("order_id"), field("province_id")],
+    status=("after.order_status", ORDER_REFUND_ASKED),
+    condition="before.order_status IS NOT NULL",
 )
 COMMENTS = Extract(
     "comment_info",
-    "true",
+    ALL_OPS,
     ["id"],
     lambda: [
         *fields("id", "user_id", "sku_id", "appraise", "comment_txt"),

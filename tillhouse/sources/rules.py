@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import may_mention
@@ -48,9 +48,10 @@ def with_rule_in_force(rows: DataFrame, rule_changes: DataFrame, keys: Sequence[
     return join_lookup(rows, rules, keys, "inner").where(in_force).drop("_from_ms", "_until_ms")
 
 
-def possibly_routed(topic: DataFrame, rule_changes: DataFrame) -> DataFrame:
-    """Drop, without parsing them, the messages that name no table for which there has been a rule."""
+def may_be_routed(rule_changes: DataFrame) -> Column:
+    """A test that needs no parsing: false for a message that names no table for which there has been a rule."""
     tables = rule_changes.select("source_table").dropna().distinct().take(_MAX_TABLES_IN_TEXT_FILTER + 1)
-    if len(tables) > _MAX_TABLES_IN_TEXT_FILTER:
-        return topic
-    return topic.where(may_mention(F.col("payload"), (row.source_table for row in tables)))
+    names = [row.source_table for row in tables]
+    if len(names) > _MAX_TABLES_IN_TEXT_FILTER or any('"' in name for name in names):
+        return F.lit(True)
+    return may_mention(F.col("payload"), names)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.operators.folds import Fold
-from tillhouse.session import cached, concurrently
+from tillhouse.session import cached, concurrently, keep_state_on_disk
 from tillhouse.sources.folders import Folders
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.tables import StateTable
@@ -25,7 +25,8 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    # Set by jobs whose `process` runs several actions on the batch, which is then decoded only once.
+    # Set by jobs whose `process` runs several actions on the batch, or whose `decode` keeps state. The batch
+    # is then computed exactly once, even if it is a replay that the tables no longer need.
     reuses_batch: ClassVar[bool] = False
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -33,7 +34,10 @@ class StreamJob(ABC):
         self.spark = warehouse.spark
 
     def decode(self, stream: DataFrame) -> DataFrame:
-        """The stateless part: narrow the input stream to what `process` needs."""
+        """Narrow the input stream to what `process` needs.
+
+        If this aggregates, Spark keeps the groups in its state store, and a batch has those that it touched.
+        """
         return stream
 
     @abstractmethod
@@ -50,7 +54,8 @@ class StreamJob(ABC):
         folders = Folders(self.spark, checkpoint)
         if folders.exists(self.output_path()) and not folders.exists(checkpoint):
             raise RuntimeError(f"{self.output_path()} has lost its checkpoint; start in a new warehouse folder")
-        writer = self.decode(stream).writeStream.foreachBatch(self._on_batch)
+        keep_state_on_disk(self.spark)
+        writer = self.decode(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         return triggered(writer, every).option("checkpointLocation", checkpoint).start()
 
     def run(self, stream: DataFrame) -> None:

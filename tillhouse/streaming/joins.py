@@ -55,7 +55,7 @@ class JoinedFactJob(StreamJob):
     def __init__(self, warehouse: Warehouse, main: Extract, *sides: Extract) -> None:
         super().__init__(warehouse)
         self._extracts = (main, *sides)
-        self._inputs = [self.state(extract.table, extract.keys, latest_change) for extract in self._extracts]
+        self._inputs = [self.state(extract.name, extract.keys, latest_change) for extract in self._extracts]
         self.fact = UpsertTable(self.spark, self.output_path(), main.keys)
 
     @abstractmethod

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import window_labels, window_start
+from tillhouse.functions.clock import shop_date, window_labels, window_start
 from tillhouse.functions.values import total
+from tillhouse.operators.folds import aggregating
 from tillhouse.session import cached
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
@@ -73,6 +75,31 @@ class SummaryJob(StreamJob):
         return self.table.read().drop("input_ct")
 
 
+class DailyFirstsJob(SummaryJob):
+    """A summary that counts each value of `keys` once a day, in the window of its earliest occurrence."""
+
+    keys: ClassVar[Sequence[str]]
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self._firsts = self.state("firsts", ["cur_date", *self.keys], aggregating(ts=F.min), partition_by="cur_date")
+
+    @abstractmethod
+    def occurrences(self, stream: DataFrame) -> DataFrame:
+        """The rows to count, with `keys` and the time `ts`."""
+
+    @abstractmethod
+    def counts(self) -> dict[str, Column]:
+        """What a first occurrence adds to each measure, in terms of `keys`."""
+
+    def decode(self, stream: DataFrame) -> DataFrame:
+        return self.occurrences(stream).select(shop_date("ts").alias("cur_date"), *self.keys, "ts")
+
+    def process(self, batch: DataFrame, version: int) -> None:
+        self._firsts.merge(version, batch)
+        self.add(version, self._firsts.revisions(version).withColumns(self.counts()))
+
+
 def added(rows: DataFrame) -> DataFrame:
     """Rows as additions to a summary."""
     return rows.withColumn("sign", F.lit(1))
