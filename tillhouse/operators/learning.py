@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -44,7 +45,7 @@ class SavedClassifier:
         seen = sorted(examples.where(F.col("label").isin(*labels)).agg(F.collect_set("label")).first()[0])
         if seen:
             numbered = examples.withColumn("label", F.array_position(F.lit(seen), F.col("label")) - 1)
-            model = NaiveBayes().fit(numbered.where("label >= 0"))
+            model = NaiveBayes(smoothing=_smoothing(examples)).fit(numbered.where("label >= 0"))
             model.write().overwrite().save(self._warehouse.path(self._folder, "model"))
         one_row = self._warehouse.spark.range(1, numPartitions=1)
         self._warehouse.replace(
@@ -80,3 +81,12 @@ class SavedClassifier:
         )
         self._warehouse.replace(f"{self._folder}/accuracy", accuracy)
         return scores
+
+
+def _smoothing(examples: DataFrame) -> float:
+    """One pseudo-count per feature that occurs, spread over all hash slots.
+
+    A whole one for every slot, though most are empty, would drown the evidence of the rarer labels.
+    """
+    slot_totals = examples.agg(Summarizer.sum(F.col("features"))).first()[0]
+    return max(slot_totals.numNonzeros(), 1) / len(slot_totals)

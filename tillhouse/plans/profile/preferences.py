@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import ratio, total
+from tillhouse.functions.values import MONEY, ratio, total
 from tillhouse.operators.folds import aggregating
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.quantiles import upper_median
@@ -22,6 +22,7 @@ SOCIAL_EVENTS = ("comment", "share", "live")
 _USER_CATEGORY = ["user_id", "category_id"]
 # An estimated median is off by at most one part in this many of the rows.
 _MEDIAN_ACCURACY = 1_000
+_MID_RANGE_PRICE = 5 * 10**13
 
 
 def behavior_counts(behavior: DataFrame, time_slots: DataFrame, tags: DataFrame) -> DataFrame:
@@ -121,12 +122,17 @@ def dws_user_behavior_agg(spark: SparkSession, source: str, output: str | None =
     )
 
 
+def _estimated_median(price: str) -> Column:
+    """One of the prices. The sketch keeps doubles, which hold every price exactly as cents from mid-range."""
+    cents = ((F.col(price) - _MID_RANGE_PRICE) * 100).cast("bigint")
+    median_cents = F.percentile_approx(cents, 0.5, _MEDIAN_ACCURACY).cast("decimal(18,0)")
+    return (median_cents / 100 + _MID_RANGE_PRICE).cast(MONEY)
+
+
 def approx_price_sensitivity(spark: SparkSession, source: str) -> DataFrame:
     """Score how often each user buys below the estimated median price of a category."""
     items = priced_items(read_table(spark, source, "ods_order_info")).where("category_id != ''")
-    estimates = items.groupBy("category_id").agg(
-        F.percentile_approx("price", 0.5, _MEDIAN_ACCURACY).alias("median_price")
-    )
+    estimates = items.groupBy("category_id").agg(_estimated_median("price").alias("median_price"))
     # An estimate depends on row order. Storing it makes sure that a retried task compares with the same one.
     counts = (
         join_lookup(items, materialize(estimates, "category-medians"), ["category_id"], "inner")
