@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import importlib
+import io
 import json
 import math
+from collections import Counter, defaultdict
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,7 +33,7 @@ def run_sql(statement: str, source: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(source, f"{name}.parquet")
-            if path.exists():
+            if path.is_file() or any(path.glob("*.parquet")):
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
@@ -40,6 +43,34 @@ def sql_rows(statement: str, source: str | Path) -> list[dict]:
     return run_sql(statement, source).to_pylist()
 
 
+def rows_of(result: DataFrame, *columns: str) -> Counter:
+    """How often each row occurs, as a tuple of `columns` or of all."""
+    return Counter(map(tuple, result.select(*columns or ["*"]).collect()))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, which is final once the result has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def components_of(links: list[tuple]) -> list[set]:
+    """The sets of nodes that `links` connect, found by a plain walk."""
+    neighbours = defaultdict(set)
+    for one, other in links:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    components = []
+    while neighbours:
+        component, frontier = set(), {next(iter(neighbours))}
+        while frontier:
+            component |= frontier
+            frontier = set().union(*map(neighbours.pop, frontier)) - component
+        components.append(component)
+    return components
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Equal columns, types and rows. Doubles may differ in their last digits, JSON in spacing and order."""
     got = actual.toArrow()

@@ -14,9 +14,17 @@ from tillhouse.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def shared_folder(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("shared"))
+
+
+@pytest.fixture(scope="session")
+def spark(shared_folder) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": shared_folder,
         "spark.driver.memory": "8g",
+        # The tests run many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Neither UTC nor the shop's zone, and with daylight saving: no result may depend on it.

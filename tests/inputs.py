@@ -35,8 +35,10 @@ def write_inputs(source: Path, **rows_by_input: list[tuple]) -> str:
         if name in rows_by_input:
             schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in re.findall(r"(\w+) (\S+[^, ])", ddl))
             rows = [dict(zip(schema.names, row, strict=True)) for row in rows_by_input[name]]
-            file = folder / f"part-{len(list(folder.iterdir())):04}.parquet"
-            pq.write_table(pa.Table.from_pylist(rows, schema), file)
+            # A running stream must not see half a file, and it skips names that start with an underscore.
+            unfinished = folder / "_arriving"
+            pq.write_table(pa.Table.from_pylist(rows, schema), unfinished)
+            unfinished.rename(folder / f"part-{len(list(folder.iterdir())):04}.parquet")
     return str(source)
 
 
