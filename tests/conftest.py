@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests import made_up_shop
 from tests.inputs import Shop, write_inputs
-from tillhouse.session import build_session
+from tillhouse.session import LOCAL_DISK_SETTINGS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,7 @@ def shared_folder(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def spark(shared_folder) -> Iterator[SparkSession]:
     settings = {
+        **LOCAL_DISK_SETTINGS,
         "spark.checkpoint.dir": shared_folder,
         "spark.driver.memory": "8g",
         # The tests run many tiny jobs, for which the JVM's optimising compiler costs more than it saves.

@@ -7,6 +7,7 @@ import pytest
 from tests.comparing import JOBS, rows_of
 from tests.inputs import SECOND, change, event
 from tillhouse.cli import main
+from tillhouse.streaming.tables import SnapshotTable
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -36,6 +37,14 @@ def test_a_jobs_table_can_be_shown_and_published(spark, shop, tmp_path, capsys):
     assert rows_of(spark.read.json(sink), "id", "sku_name") == Counter([(1, "teapot")])
 
 
+def test_only_folders_that_no_replay_needs_are_listed_as_superseded(spark, tmp_path, capsys):
+    table = SnapshotTable(spark, str(tmp_path))
+    for version in (1, 2, 3):
+        table.replace(version, spark.range(version, numPartitions=1))
+    main(["superseded", table.path])
+    assert capsys.readouterr().out.split() == [f"{table.path}/segment=0000000001"]
+
+
 def test_repeating_a_job_needs_a_warehouse_to_resume_from(shop):
     with pytest.raises(SystemExit, match="--output"):
         main(["run", "dim_load", "--source", shop.source, "--every", "5"])

@@ -1,10 +1,15 @@
 """Every job whose result can be stated exactly returns what its SQL statement does."""
 
+import re
+
 import pytest
 
 from tests.comparing import JOBS, STATEMENTS, assert_same_rows, run_sql
 from tests.inputs import write_inputs
 
+# Joins without a key, and Python that is called row by row.
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_shop(spark, sample, side_by_side, name):
@@ -19,7 +24,9 @@ def test_on_odd_rows(spark, odd_source, side_by_side, name):
 def _compare(spark, name, source):
     expected = run_sql(STATEMENTS[name], source)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, source), expected)
+    result = JOBS[name](spark, source)
+    assert_same_rows(result, expected)
+    assert not UNSCALABLE.search(spark.sql("EXPLAIN SELECT * FROM {result}", result=result).first().plan)
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, look at a table, or pass a table on to another system."""
+"""The command line: listing and running jobs, and showing, publishing and tidying their tables."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from tillhouse.catalogue import Job, all_jobs
 from tillhouse.session import build_session
 from tillhouse.sources.connectors import Connector
 from tillhouse.streaming.publishing import start_publishing
-from tillhouse.streaming.tables import open_table
+from tillhouse.streaming.tables import open_table, superseded_folders
 
 _SHOWN_ROWS = 20
 _HELP = {"output": "the warehouse folder; a streaming job resumes from it (default: a new scratch folder)"}
@@ -62,6 +62,13 @@ def _publish(options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    spark = build_session()
+    for table in options.tables:
+        for folder in superseded_folders(spark, table):
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A streaming warehouse for an online shop.")
     commands = parser.add_subparsers(required=True)
@@ -87,6 +94,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--topic-column", help="for Kafka: the column that names each row's topic")
     publish.add_argument("--value-column", help="for Kafka: the column to send instead of the whole row")
     publish.set_defaults(command=_publish)
+
+    superseded = commands.add_parser("superseded", help="list the folders that such tables no longer need")
+    superseded.add_argument("tables", nargs="+", help="the tables' folders")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 

@@ -20,9 +20,9 @@ def last_by(*order: str, **aggregates: Aggregate) -> Fold:
     return _picking(F.max_by, order, aggregates)
 
 
-def first_by(*order: str) -> Fold:
-    """Keep the first row in `order`."""
-    return _picking(F.min_by, order, {})
+def first_by(*order: str, **aggregates: Aggregate) -> Fold:
+    """Keep the first row in `order`, except for the columns that are given an aggregate of their own."""
+    return _picking(F.min_by, order, aggregates)
 
 
 def aggregating(**aggregates: Aggregate) -> Fold:

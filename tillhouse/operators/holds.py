@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,13 +44,15 @@ def _slot_walker(hold_ms: int) -> Callable[[Batches], Batches]:
         current_key = start = None
         for batch in batches:
             earlier, latest = [], []
-            for key, slot, offsets in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            keys, slots, offset_lists = batch.columns
+            offsets, bounds = offset_lists.values.to_numpy(), pairwise(offset_lists.offsets.to_pylist())
+            for key, slot, (first, end) in zip(keys.to_pylist(), slots.to_pylist(), bounds, strict=True):
                 if key != current_key:
                     current_key, start = key, None
                 earlier.append(start)
-                opener = 0 if start is None else bisect_left(offsets, start + hold_ms - slot)
-                if opener < len(offsets):
-                    start = slot + offsets[opener]
+                opener = first if start is None else bisect_left(offsets, start + hold_ms - slot, first, end)
+                if opener < end:
+                    start = slot + int(offsets[opener])
                 latest.append(start)
             yield (
                 batch.select([0, 1])

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import MINUTE_MS, partition_date, time_field
 from tillhouse.functions.values import money, whole_number
 from tillhouse.operators.folds import latest_change
+from tillhouse.plans.dimensions.maintenance import dim_hashed_key_export, with_exported_cell
 from tillhouse.sources.changes import changes, field, fields
 from tillhouse.sources.dimensions import Loader, table_loader, with_code_name, with_known_code
 from tillhouse.sources.extracts import COMMENTS
-from tillhouse.sources.tables import stream_topic
+from tillhouse.sources.tables import read_topic, stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.joins import IntervalPairs
@@ -69,6 +70,13 @@ def dwd_interaction_comment_info(spark: SparkSession, source: str, output: str |
     return job.catch_up(stream_topic(spark, source, "topic_db"))
 
 
+def comment_rating_lookup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Name each current comment's rating from today's dictionary, found in the export under its hashed key."""
+    comments = current_comments(read_topic(spark, source, "topic_db")).select("id", "sku_id", "appraise")
+    export = dim_hashed_key_export(spark, source, output)
+    return with_exported_cell(comments, export, "dim_base_dic", "appraise", "dic_name")
+
+
 def comment_messages(decoded: DataFrame) -> DataFrame:
     """Every written version of a comment, with the text of its order's id as `order_key`."""
     return decoded.where("source_table = 'comment_info' AND op != 'd'").select(

@@ -1,5 +1,6 @@
 """What the comment jobs return, stated in DuckDB's SQL over the raw inputs."""
 
+from tillhouse.plans.dimensions.sql import DIM_LOAD
 from tillhouse.sources.sql import (
     SENSITIVE_WORDS,
     cell,
@@ -64,3 +65,8 @@ COMMENT_MODERATION = f"""
         END AS masked_txt,
         coalesce(len(places), 0)::INT AS masked_count, places IS NOT NULL AS flagged
     FROM {CURRENT_COMMENTS} LEFT JOIN covered USING (id)"""
+
+COMMENT_RATING_LOOKUP = f"""
+    WITH store AS MATERIALIZED ({DIM_LOAD})
+    SELECT id, sku_id, appraise, coalesce({cell("dim_base_dic", "appraise", "dic_name", "store")}, 'N/A') AS dic_name
+    FROM {CURRENT_COMMENTS}"""

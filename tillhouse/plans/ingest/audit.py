@@ -1,16 +1,19 @@
-"""Looking into the change stream: what each message says, and whether any are missing."""
+"""Looking into the topics: what each change says, whether any are missing, and how late messages come."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import partition_date, shop_time
+from tillhouse.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, partition_date, shop_date, shop_time
 from tillhouse.functions.text import fingerprint
 from tillhouse.operators.ordered import sliced_by_time, with_previous
-from tillhouse.sources.changes import changes, field, messages, of_shop
+from tillhouse.sources.changes import changes, field, messages, of_shop, with_change_header
+from tillhouse.sources.events import events
 from tillhouse.sources.tables import read_topic
 
+_LAG_COUNTS = {"over_3s_count": 3 * SECOND_MS, "over_minute_count": MINUTE_MS, "over_hour_count": HOUR_MS}
+
 
 def cdc_decode(spark: SparkSession, source: str) -> DataFrame:
     """Decode both shapes of message into one typed row each, with the fields that an update altered."""
@@ -71,6 +74,20 @@ def cdc_gap_check(spark: SparkSession, source: str) -> DataFrame:
     return checked.where("problem IS NOT NULL")
 
 
+def delivery_lag_daily(spark: SparkSession, source: str) -> DataFrame:
+    """Count per topic and day of arrival how long after their own time messages come, to choose waits by."""
+    log = events(read_topic(spark, source, "topic_log"), "append_ms")
+    database = with_change_header(read_topic(spark, source, "topic_db")).where("ts_ms IS NOT NULL")
+    lags = log.selectExpr("'topic_log' AS topic", "append_ms", "append_ms - ts AS lag_ms").union(
+        database.selectExpr("'topic_db'", "append_ms", "append_ms - ts_ms")
+    )
+    return lags.groupBy("topic", shop_date("append_ms").alias("cur_date")).agg(
+        F.count("*").alias("message_count"),
+        *(F.count_if(F.col("lag_ms") > limit_ms).alias(name) for name, limit_ms in _LAG_COUNTS.items()),
+        F.max("lag_ms").alias("max_lag_ms"),
+    )
+
+
 def _content(row: Column) -> Column:
     """A fingerprint of a row that ignores field order, and treats null fields as absent."""
     filled = F.filter(F.map_entries(row), lambda entry: entry["value"].isNotNull())

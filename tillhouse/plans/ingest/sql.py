@@ -1,12 +1,14 @@
 """What the ingest jobs return, stated in DuckDB's SQL over the raw inputs."""
 
 from tillhouse.sources.sql import (
+    LOG,
     MESSAGES,
     changes,
     field,
     fields,
     latest,
     partition_date,
+    shop_date,
     shop_ms,
     shop_time,
 )
@@ -97,3 +99,13 @@ CDC_GAP_CHECK = f"""
         previous_seq
     FROM chained
     WHERE op IN ('u', 'd') AND problem IS NOT NULL"""
+
+DELIVERY_LAG_DAILY = f"""
+    SELECT topic, {shop_date("append_ms")} AS cur_date, count(*) AS message_count,
+        count(*) FILTER (append_ms > ts + 3000) AS over_3s_count,
+        count(*) FILTER (append_ms > ts + 60000) AS over_minute_count,
+        count(*) FILTER (append_ms > ts + 3600000) AS over_hour_count, max(append_ms - ts) AS max_lag_ms
+    FROM (
+        SELECT 'topic_log' AS topic, append_ms, ts FROM {LOG} WHERE reason IS NULL
+        UNION ALL SELECT 'topic_db', append_ms, ts_ms FROM {changes()})
+    GROUP BY ALL"""

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import MINUTE_MS, shop_day, window_start
 from tillhouse.functions.values import non_empty, ratio, total
+from tillhouse.operators.folds import first_by
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.traffic.facts import DISPLAYS, VISITOR, dated
+from tillhouse.plans.traffic.new_visitors import first_events, repaired
+from tillhouse.session import materialize
 from tillhouse.sources.changes import changes, field, of_shop
-from tillhouse.sources.events import events, logins, mentioning, page_views, views_of
+from tillhouse.sources.events import EVENT_ORDER, events, logins, mentioning, page_views, views_of
 from tillhouse.sources.tables import read_topic
 from tillhouse.sources.warehouse import Warehouse
 
@@ -61,6 +64,25 @@ def app_version_health(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def new_visitor_corrections(spark: SparkSession, source: str) -> DataFrame:
+    """Count per day and app version the wrong claims to be a new visitor, which betray lost local data."""
+    rows = dated(events(read_topic(spark, source, "topic_log"), "vc", "is_new")).withColumn("event_count", F.lit(1))
+    # A device's events of one day with the same flag share their verdict, so one stands for all.
+    alike = first_by(*EVENT_ORDER, event_count=F.sum)(rows, ["mid", "cur_date", "vc", "is_new"])
+    alike = materialize(alike, "device-days")
+    is_corrected = F.col("is_new") == "0"
+    days = (
+        repaired(alike.where("is_new = '1'"), first_events(alike))
+        .groupBy("cur_date", "vc")
+        .agg(
+            total("event_count").alias("claim_count"),
+            total(F.when(is_corrected, F.col("event_count"))).alias("corrected_count"),
+            F.count_if(is_corrected).alias("corrected_device_count"),
+        )
+    )
+    return days.withColumn("corrected_rate", ratio("corrected_count", "claim_count"))
+
+
 def display_click_through(spark: SparkSession, source: str, within_ms: int = MINUTE_MS) -> DataFrame:
     """Measure per page, slot and SKU how often the device opens a shown SKU within the next minute."""
     log = read_topic(spark, source, "topic_log")

@@ -158,3 +158,9 @@ SORTED_DWELL_TIMES = f"""
     FROM {PAGE_VIEWS} WHERE page_id != '' AND during_time >= 0 GROUP BY ALL"""
 
 DEVICE_USER_LINKS = f"SELECT DISTINCT mid, nullif(uid, '') AS uid FROM {EVENTS}"
+
+NEW_VISITOR_CORRECTIONS = f"""
+    SELECT cur_date, vc, count(*) AS claim_count, count(*) FILTER (is_new = '0') AS corrected_count,
+        count(DISTINCT mid) FILTER (is_new = '0') AS corrected_device_count,
+        {ratio("corrected_count", "claim_count")} AS corrected_rate
+    FROM {EVENTS} WHERE claims_new = '1' GROUP BY cur_date, vc"""

@@ -25,6 +25,14 @@ _SETTINGS = {
     # Recording a Python call site for every column expression slows down planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# For a session that writes to a local disk. Without its native library, Hadoop starts a process for each file,
+# checksum file and rename there; these settings leave only the first.
+LOCAL_DISK_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

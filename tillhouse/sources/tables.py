@@ -42,13 +42,14 @@ SCHEMAS = {
 }
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+_LEAST_BYTES_PER_CORE = 3 * 2**20
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input as it stands now."""
     if connector := Connector.of_input(spark, name):
         return connector.read(spark, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_location(source, name))
 
 
 def stream_table(spark: SparkSession, source: str, name: str, *, whole_backlog: bool = False) -> DataFrame:
@@ -59,8 +60,8 @@ def stream_table(spark: SparkSession, source: str, name: str, *, whole_backlog:
     """
     if connector := Connector.of_input(spark, name):
         return connector.read(spark, SCHEMAS[name], streaming=True)
-    path = f"{source}/{name}.parquet"
-    if Folders(spark, source).is_file(path):
+    path = _location(source, name)
+    if Folders(spark, source).file_size(path) is not None:
         # The file source takes a folder or a pattern, but no single file.
         path = f"{source}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -72,17 +73,22 @@ def stream_table(spark: SparkSession, source: str, name: str, *, whole_backlog:
 
 def read_topic(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A message topic as it stands now, ready for decoding."""
-    topic = read_table(spark, source, name)
-    return _spread(topic, topic)
+    return _spread(read_table(spark, source, name), source, name)
 
 
 def stream_topic(spark: SparkSession, source: str, name: str, *, whole_backlog: bool = False) -> DataFrame:
     """A message topic as a stream, ready for decoding."""
-    stream = stream_table(spark, source, name, whole_backlog=whole_backlog)
-    return stream if Connector.of_input(spark, name) else _spread(stream, read_table(spark, source, name))
+    return _spread(stream_table(spark, source, name, whole_backlog=whole_backlog), source, name)
 
 
-def _spread(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Parsing costs more than shuffling, so a topic too small to keep every core busy is spread first."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return messages.repartition(cores, "msg_seq") if 2 * stored.rdd.getNumPartitions() <= cores else messages
+def _spread(messages: DataFrame, source: str, name: str) -> DataFrame:
+    """Parsing costs more than shuffling, so a lone file too small to keep every core busy is spread first."""
+    spark = messages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = Folders(spark, source).file_size(_location(source, name))
+    is_small = size is not None and size < cores * _LEAST_BYTES_PER_CORE
+    return messages.repartition(cores, "msg_seq") if is_small else messages
+
+
+def _location(source: str, name: str) -> str:
+    return f"{source}/{name}.parquet"

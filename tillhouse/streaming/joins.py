@@ -40,7 +40,8 @@ def refresh_fact(
     links = {side: [key for key in side.keys if key in main_columns] for side in sides}
     affected = (main.written_by(version) if changed is None else changed).select(main.keys)
     for side, link in links.items():
-        affected = affected.union(main.past_rows(side.written_by(version).select(link)).select(main.keys))
+        touched = side.written_by(version).select(link)
+        affected = affected.union(touched if link == main.keys else main.past_rows(touched).select(main.keys))
 
     with cached(affected.distinct()) as keys, cached(main.lookup(keys)) as rows:
         partners = [side.lookup(rows.select(link)) for side, link in links.items()]

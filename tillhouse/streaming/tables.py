@@ -87,8 +87,9 @@ class VersionedTable:
         return rows.select(*self._schema().names, F.col(_SEGMENT).cast("bigint").alias("version"))
 
     def superseded_folders(self) -> list[str]:
-        """Segments that reads no longer use. They may be expired once every stream has passed them."""
-        return [f"{self.path}/{segment.name}" for segment in sorted({*self._segments()} - {*self._live()})]
+        """Segments that neither a read nor a replay needs. They may be removed once every stream has passed them."""
+        needed = {*self._live(), *self._live(self.next_version() - 1)}
+        return [f"{self.path}/{segment.name}" for segment in sorted({*self._segments()} - needed)]
 
     def _commit(self, version: int, rows: DataFrame) -> None:
         if version < self.next_version():
@@ -285,3 +286,10 @@ def open_table(spark: SparkSession, path: str) -> VersionedTable:
         if kind.__name__ == description["kind"]:
             return kind(spark, path, **description["layout"])
     raise ValueError(f"{path} is the state of a job, which only that job can read")
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that an output table or a state table no longer needs."""
+    table = VersionedTable(spark, path)
+    is_state = table._description()["kind"] == StateTable.__name__
+    return (table if is_state else open_table(spark, path)).superseded_folders()
