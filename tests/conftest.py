@@ -23,10 +23,12 @@ def spark(shared_folder) -> Iterator[SparkSession]:
     settings = {
         **LOCAL_DISK_SETTINGS,
         "spark.checkpoint.dir": shared_folder,
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "8g",
         # The tests run many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Neither UTC nor the shop's zone, and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",

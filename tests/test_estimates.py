@@ -1,17 +1,17 @@
 """The approximate jobs stay within their error bounds of the exact values."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
 
 import pytest
 
 from tests.comparing import sql_rows
 from tests.inputs import search
 from tillhouse.plans.profile.preferences import approx_price_sensitivity
+from tillhouse.plans.profile.sql import PRICED_CATEGORY_ITEMS
 from tillhouse.plans.search.keywords import approx_hot_keywords
 from tillhouse.plans.search.sql import EXACT_KEYWORD_COUNTS
 from tillhouse.plans.traffic.reports import approx_channel_visitors, approx_dwell_quantiles
-from tillhouse.sources.sql import PAGE_VIEWS
+from tillhouse.plans.traffic.sql import EXACT_CHANNEL_VISITORS, SORTED_DWELL_TIMES
 from tillhouse.streaming.tables import open_table
 
 
@@ -44,20 +44,18 @@ def assert_hot_keywords(result, source):
 
 
 def test_visitor_counts_are_within_five_percent(spark, source):
-    devices = grouped(sql_rows(f"SELECT cur_date, ch, mid FROM {PAGE_VIEWS}", source), ["cur_date", "ch"], "mid")
+    truth = {(row["cur_date"], row["ch"]): row for row in sql_rows(EXACT_CHANNEL_VISITORS, source)}
     rows = approx_channel_visitors(spark, source).collect()
-    assert Counter((row.cur_date, row.ch) for row in rows) == Counter(devices.keys())
+    assert Counter((row.cur_date, row.ch) for row in rows) == Counter(truth.keys())
     for row in rows:
-        assert row.pv_ct == len(devices[row.cur_date, row.ch])
-        for estimate, days in [(row.uv_1d, 1), (row.uv_7d, 7)]:
-            dates = [str(date.fromisoformat(row.cur_date) - timedelta(back)) for back in range(days)]
-            exact = len({mid for day in dates for mid in devices.get((day, row.ch), [])})
-            assert abs(estimate - exact) <= max(2, 0.05 * exact)
+        exact = truth[row.cur_date, row.ch]
+        assert row.pv_ct == exact["pv_ct"]
+        for estimate in ("uv_1d", "uv_7d"):
+            assert abs(row[estimate] - exact[estimate]) <= max(2, 0.05 * exact[estimate])
 
 
 def test_dwell_quantiles_are_within_half_a_percent_in_rank(spark, source):
-    views = f"SELECT cur_date, page_id, during_time FROM {PAGE_VIEWS} WHERE page_id != '' AND during_time >= 0"
-    times = grouped(sql_rows(views, source), ["cur_date", "page_id"], "during_time")
+    times = {(row["cur_date"], row["page_id"]): row["dwell_times"] for row in sql_rows(SORTED_DWELL_TIMES, source)}
     rows = approx_dwell_quantiles(spark, source).collect()
     assert Counter((row.cur_date, row.page_id) for row in rows) == Counter(times.keys())
     for row in rows:
@@ -69,9 +67,7 @@ def test_dwell_quantiles_are_within_half_a_percent_in_rank(spark, source):
 
 
 def test_price_sensitivity_is_exact_for_a_median_within_one_percent_in_rank(spark, source):
-    items = sql_rows(
-        "SELECT DISTINCT * FROM ods_order_info WHERE user_id IS NOT NULL AND category_id != '' AND price > 0", source
-    )
+    items = sql_rows(PRICED_CATEGORY_ITEMS, source)
     of_category, of_user = grouped(items, ["category_id"], "price"), grouped(items, ["user_id", "category_id"], "price")
     rows = approx_price_sensitivity(spark, source).collect()
     assert Counter((row.user_id, row.category_id) for row in rows) == Counter(of_user.keys())

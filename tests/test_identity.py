@@ -6,14 +6,14 @@ import pytest
 
 from tests.comparing import components_of, rows_of, sql_rows
 from tillhouse.plans.traffic.identity import visitor_identity_graph
-from tillhouse.sources.sql import EVENTS
+from tillhouse.plans.traffic.sql import DEVICE_USER_LINKS
 
 
 @pytest.mark.parametrize("shop_name", ["sample", "odd_source"])
 def test_visitors_match_a_walk_of_the_graph(spark, request, shop_name):
     source = request.getfixturevalue(shop_name)
     links = []
-    for row in sql_rows(f"SELECT DISTINCT mid, uid FROM {EVENTS}", source):
+    for row in sql_rows(DEVICE_USER_LINKS, source):
         device = ("device", row["mid"])
         links.append((device, ("user", row["uid"]) if row["uid"] else device))
 

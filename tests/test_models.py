@@ -1,5 +1,7 @@
 """The learnt tags are accurate on held-out rows, repeatable, and blind to the held-out labels."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from tests.comparing import rows_of, run_sql, sql_rows
 from tests.inputs import change, write_inputs
 from tillhouse.plans.comments.rating_model import comment_appraise_model
 from tillhouse.plans.profile.models import age_band_model, gender_model, user_segments
-from tillhouse.plans.profile.sql import DWD_USER_BEHAVIOR
+from tillhouse.plans.profile.sql import DWD_USER_BEHAVIOR, LABELLED_ACTIVE_USERS
 
 CATEGORY_EVENTS = f"SELECT user_id, category_id FROM ({DWD_USER_BEHAVIOR}) WHERE category_id IS NOT NULL"
 
@@ -42,10 +44,9 @@ def test_every_active_user_is_scored_whatever_held_out_users_state(
     spark, odd_inputs, odd_source, tmp_path, job, label
 ):
     scores = job(spark, odd_source)
-    active = sql_rows(f"SELECT user_id FROM ods_user_profile SEMI JOIN ({CATEGORY_EVENTS}) USING (user_id)", odd_source)
-    rows = scores.collect()
-    assert sorted(row.user_id for row in rows) == sorted(row["user_id"] for row in active)
-    for user_id, fold, stated, predicted, probability in rows:
+    active = Counter((row["user_id"], row[f"stated_{label}"]) for row in sql_rows(LABELLED_ACTIVE_USERS, odd_source))
+    assert rows_of(scores, "user_id", f"stated_{label}") == active
+    for user_id, fold, stated, predicted, probability in scores.collect():
         assert fold == ("unlabelled" if stated is None else "train" if user_id % 5 else "test")
         assert predicted is not None
         assert 0 <= probability <= 1

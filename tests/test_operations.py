@@ -21,6 +21,7 @@ from tillhouse.plans.dimensions.maintenance import dim_hashed_key_export, with_e
 from tillhouse.plans.ingest.landing import ods_cdc_relay, ods_snapshot_publish
 from tillhouse.plans.ingest.routing import FactRouter, dwd_base_db
 from tillhouse.plans.profile.cleaning import dwd_user_behavior
+from tillhouse.plans.profile.sql import PROFILE_TAGS_WITHOUT_TIME
 from tillhouse.plans.profile.tags import ads_user_profile_tag
 from tillhouse.plans.trade.carts import cart_lake_merge
 from tillhouse.plans.trade.daily import check_total
@@ -251,11 +252,7 @@ def test_tags_that_fail_their_check_are_not_published(spark, shop):
 
 
 def test_published_tags_are_those_of_the_single_jobs(spark, odd_source):
-    parts = ["profile_age_tag", "profile_gender_tag", "profile_body_resolution", "profile_constellation"]
-    joins = " ".join(f"JOIN ({STATEMENTS[part]}) USING (user_id)" for part in parts[1:])
-    expected = f"""
-        SELECT user_id, age_tag, gender_tag, height, weight, constellation, TIMESTAMP '2025-04-01' AS update_time
-        FROM ({STATEMENTS[parts[0]]}) {joins}"""
+    expected = f"SELECT *, TIMESTAMP '2025-04-01' AS update_time FROM ({PROFILE_TAGS_WITHOUT_TIME})"
     tags = ads_user_profile_tag(spark, odd_source, update_time="2025-04-01 00:00:00")
     assert_same_rows(tags, run_sql(expected, odd_source))
 

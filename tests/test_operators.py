@@ -53,6 +53,18 @@ def test_looking_back_crosses_slices(spark, slicing):
     assert rows_of(with_running(sliced, ["key"], ["time"], results)) == Counter(running)
 
 
+def test_looking_back_leaves_a_hot_key_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sliced = sliced_by_time(session.range(80_000).selectExpr("id % 1 AS key", "id * 100 AS time"), "time")
+    for result in (
+        with_previous(sliced, ["key"], ["time"], "time"),
+        with_running(sliced, ["key"], ["time"], {"previous": running_max("time")}),
+    ):
+        per_task = result.select("previous", F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+        assert per_task.max() < per_task.sum() / 4
+
+
 def test_as_of_join_finds_the_last_version_that_is_not_later(spark):
     facts, versions = timeline(2), timeline(3, 60)
 

@@ -40,16 +40,20 @@ def with_parsed_object(rows: DataFrame, text: Column, fields: str, name: str) ->
     )
 
 
-def keep_number_text(text: Column, tag: str = "") -> Column:
+def keep_number_text(text: Column) -> Column:
     """Put quotes about fractions where parsing could alter them, so that they are read as written."""
-    quoted = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{tag}$2"')
-    return F.when(text.rlike(_FRAGILE_NUMBER), quoted).otherwise(text)
+    return F.when(text.rlike(_FRAGILE_NUMBER), _quote_fractions(text)).otherwise(text)
 
 
 def member_json(text: Column, name: str) -> Column:
     """The JSON text of a top-level member, with its numbers as written."""
-    member = F.get_json_object(keep_number_text(text, _NUMBER_TAG), f"$.{name}")
-    return F.regexp_replace(member, '"\ufdd0([-+.eE0-9]+)"', "$1")
+    tagged = F.get_json_object(_quote_fractions(text, _NUMBER_TAG), f"$.{name}")
+    unquoted = F.regexp_replace(tagged, '"\ufdd0([-+.eE0-9]+)"', "$1")
+    return F.when(text.rlike(_FRAGILE_NUMBER), unquoted).otherwise(F.get_json_object(text, f"$.{name}"))
+
+
+def _quote_fractions(text: Column, tag: str = "") -> Column:
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{tag}$2"')
 
 
 def may_mention(text: Column, *choices: Sequence[str]) -> Column:

@@ -250,7 +250,8 @@ ORDER_DETAIL_TIMED_DEDUP = f"""
     SELECT id, hold_start_ms, count(*) OVER (PARTITION BY id, hold_start_ms) AS version_count, msg_seq,
         split_total_amount, commit_ms AS ts_ms
     FROM held
-    QUALIFY row_number() OVER (PARTITION BY id, hold_start_ms ORDER BY commit_ms DESC NULLS LAST, arrival_no DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY id, hold_start_ms ORDER BY commit_ms DESC NULLS LAST, arrival_no DESC) = 1"""
 
 ORDER_STATUS_TRANSITIONS = f"""
     SELECT cur_date, from_status, to_status, count(DISTINCT id) AS order_count, count(*) AS change_count

@@ -91,7 +91,8 @@ VISIT_SESSIONS = f"""
 
 LOG_REDELIVERY_DEDUP = f"""
     SELECT msg_seq, append_ms, mid, ts FROM {EVENTS}
-    QUALIFY coalesce(append_ms - lag(append_ms) OVER (PARTITION BY payload ORDER BY append_ms, msg_seq) >= 10000, true)"""
+    QUALIFY coalesce(
+        append_ms - lag(append_ms) OVER (PARTITION BY payload ORDER BY append_ms, msg_seq) >= 10000, true)"""
 
 LATE_PAGE_VIEWS = f"""
     SELECT *, window_end_ms <= high_ts - 3000 AS late_after_wait

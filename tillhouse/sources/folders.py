@@ -16,10 +16,12 @@ class Folders:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def file_size(self, path: str) -> int | None:
-        """The length of a file in bytes; None for a folder, or if there is nothing."""
-        file = self._path(path)
-        return self._files.getFileStatus(file).getLen() if self._files.isFile(file) else None
+    def is_file(self, path: str) -> bool:
+        return self._files.isFile(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
 
     def names(self, path: str) -> list[str]:
         """The names of a folder's entries; none if it doesn't exist."""

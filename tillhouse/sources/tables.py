@@ -61,7 +61,7 @@ def stream_table(spark: SparkSession, source: str, name: str, *, whole_backlog:
     if connector := Connector.of_input(spark, name):
         return connector.read(spark, SCHEMAS[name], streaming=True)
     path = _location(source, name)
-    if Folders(spark, source).file_size(path) is not None:
+    if Folders(spark, source).is_file(path):
         # The file source takes a folder or a pattern, but no single file.
         path = f"{source}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -82,11 +82,12 @@ def stream_topic(spark: SparkSession, source: str, name: str, *, whole_backlog:
 
 
 def _spread(messages: DataFrame, source: str, name: str) -> DataFrame:
-    """Parsing costs more than shuffling, so a lone file too small to keep every core busy is spread first."""
+    """Parsing costs more than shuffling, so a topic too small to keep every core busy is spread first."""
     spark = messages.sparkSession
+    if Connector.of_input(spark, name):
+        return messages
     cores = spark.sparkContext.defaultParallelism
-    size = Folders(spark, source).file_size(_location(source, name))
-    is_small = size is not None and size < cores * _LEAST_BYTES_PER_CORE
+    is_small = Folders(spark, source).size(_location(source, name)) < cores * _LEAST_BYTES_PER_CORE
     return messages.repartition(cores, "msg_seq") if is_small else messages
 
 

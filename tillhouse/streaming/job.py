@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -16,6 +18,8 @@ from tillhouse.sources.folders import Folders
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.tables import StateTable
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job that folds each micro-batch into tables of the warehouse.
@@ -86,12 +90,14 @@ class StreamJob(ABC):
         concurrently(self.spark, *(partial(table.merge, version, rows) for table, rows in rows_by_table.items()))
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.reuses_batch:
-            self.process(batch, batch_id + 1)
-            return
-        with cached(batch):
-            batch.count()
-            self.process(batch, batch_id + 1)
+        version, started = batch_id + 1, time.monotonic()
+        if self.reuses_batch:
+            with cached(batch):
+                batch.count()
+                self.process(batch, version)
+        else:
+            self.process(batch, version)
+        _log.info("%s committed version %d in %.1f s", self.name, version, time.monotonic() - started)
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
