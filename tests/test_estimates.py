@@ -33,8 +33,7 @@ def assert_quantile(estimate, values, share, tolerance):
     assert sum(value <= estimate for value in values) >= (share - tolerance) * len(values) - 1
 
 
-def assert_hot_keywords(result, source):
-    truth = Counter({row["keyword"]: row["keyword_count"] for row in sql_rows(EXACT_KEYWORD_COUNTS, source)})
+def assert_hot_keywords(result, truth):
     total, rows = truth.total(), result.collect()
     assert {row.keyword for row in rows} >= {keyword for keyword, count in truth.items() if count >= 0.005 * total}
     for row in rows:
@@ -83,12 +82,15 @@ def test_price_sensitivity_is_exact_for_a_median_within_one_percent_in_rank(spar
 
 
 def test_hot_keywords_are_all_found(spark, source):
-    assert_hot_keywords(approx_hot_keywords(spark, source), source)
+    truth = Counter({row["keyword"]: row["keyword_count"] for row in sql_rows(EXACT_KEYWORD_COUNTS, source)})
+    assert_hot_keywords(approx_hot_keywords(spark, source), truth)
 
 
 def test_the_keyword_summary_stays_bounded_across_runs(spark, shop):
+    truth = Counter()
     for run in range(3):
-        rare = " ".join(f"rare{run}x{number}" for number in range(3_000))
-        shop.send("topic_log", search(rare), search("tea " * 20), search(f"fad{run} " * 30))
-        assert_hot_keywords(approx_hot_keywords(spark, shop.source, shop.output), shop.source)
+        words = [f"rare{run}x{number}" for number in range(3_000)] + ["tea"] * 20 + [f"fad{run}"] * 30
+        truth.update(words)
+        shop.send("topic_log", search(" ".join(words)))
+        assert_hot_keywords(approx_hot_keywords(spark, shop.source, shop.output), truth)
     assert open_table(spark, f"{shop.output}/ads_hot_keywords").read().count() <= 2_001
