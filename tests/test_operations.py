@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
+from tests.comparing import JOBS, STATEMENTS, assert_same_rows, rows_of, run_sql
 from tests.inputs import DAY, MIDNIGHT, SECOND, change, event, write_inputs
 from tillhouse.plans.comments.facts import CommentFacts, comment_order_fact
 from tillhouse.plans.comments.moderation import comment_moderation, sensitive_word_load
@@ -27,6 +27,7 @@ from tillhouse.plans.trade.carts import cart_lake_merge
 from tillhouse.plans.trade.daily import check_total
 from tillhouse.plans.trade.order_lines import order_detail_bounded_join
 from tillhouse.plans.trade.refunds import dwd_trade_refund_payment_success
+from tillhouse.plans.trade.windows import dws_trade_province_order_window
 from tillhouse.plans.traffic.daily import warehouse_traffic_daily
 from tillhouse.plans.traffic.facts import BRANCHES, dwd_base_log
 from tillhouse.plans.traffic.windows import dws_user_login_window
@@ -103,6 +104,29 @@ def test_a_running_router_takes_up_rules_and_sets_broken_messages_aside(spark, s
     assert rows_of(router.rejected.read(), "payload") == Counter([("{cut",)])
 
 
+def test_a_job_can_follow_tables_that_other_jobs_keep(spark, shop):
+    def windows():
+        tables = {"lines": f"{shop.output}/dwd_trade_order_detail", "dimensions": f"{shop.output}/dim_tables"}
+        summary = dws_trade_province_order_window(spark, shop.source, shop.output, **tables)
+        return rows_of(summary, "province_name", "order_amount")
+
+    rule = {"source_table": "province", "sink_table": "dim_base_province", "sink_row_key": "id", "sink_columns": "name"}
+    shop.send("config_changes", change("table_process_dim", "r", 0, rule))
+    shop.send(
+        "topic_db",
+        change("province", "c", 0, {"id": 3, "name": "North"}),
+        change("order_info", "c", 0, {"id": 1, "province_id": 3}),
+        change("order_detail", "c", 0, {"id": 1, "order_id": 1, "split_total_amount": 5}),
+    )
+    for name in ("dim_load", "dwd_trade_order_detail"):
+        JOBS[name](spark, shop.source, shop.output)
+    shop.send("topic_db", change("order_detail", "c", 0, {"id": 2, "order_id": 1, "split_total_amount": 2}))
+    assert windows() == Counter([("North", 5)])
+
+    JOBS["dwd_trade_order_detail"](spark, shop.source, shop.output)
+    assert windows() == Counter([("North", 7)])
+
+
 def test_strict_routing_fails_on_a_broken_message(spark, shop):
     shop.send("topic_db", "{}", None)
     dwd_base_db(spark, shop.source, shop.output, strict=True)
@@ -257,6 +281,11 @@ def test_published_tags_are_those_of_the_single_jobs(spark, odd_source):
     assert_same_rows(tags, run_sql(expected, odd_source))
 
 
+def test_the_layered_trade_job_can_share_a_warehouse_with_the_single_jobs(spark, odd_source, tmp_path):
+    for name in ("dwd_trade_order_detail", "warehouse_trade_daily", "dwd_trade_order_cancel"):
+        assert_same_rows(JOBS[name](spark, odd_source, str(tmp_path)), run_sql(STATEMENTS[name], odd_source))
+
+
 def test_a_report_that_loses_money_is_refused(spark):
     with pytest.raises(ValueError, match="adds up to 9.99"):
         check_total(spark.sql("SELECT 9.99 AS order_amount"), spark.sql("SELECT 10 AS split_total_amount"))

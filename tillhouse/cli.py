@@ -16,7 +16,11 @@ from tillhouse.streaming.publishing import start_publishing
 from tillhouse.streaming.tables import open_table, superseded_folders
 
 _SHOWN_ROWS = 20
-_HELP = {"output": "the warehouse folder; a streaming job resumes from it (default: a new scratch folder)"}
+_HELP = {
+    "output": "the warehouse folder; a streaming job resumes from it (default: a new scratch folder)",
+    "lines": "an order-line fact that another process keeps current (default: update the warehouse's first)",
+    "dimensions": "the tables that dim_load keeps current (default: the source's dim_store)",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

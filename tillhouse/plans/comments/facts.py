@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import MINUTE_MS, partition_date, time_field
 from tillhouse.functions.values import money, whole_number
 from tillhouse.operators.folds import latest_change
+from tillhouse.plans.dimensions.loader import store_loader
 from tillhouse.plans.dimensions.maintenance import dim_hashed_key_export, with_exported_cell
 from tillhouse.sources.changes import changes, field, fields
-from tillhouse.sources.dimensions import Loader, table_loader, with_code_name, with_known_code
+from tillhouse.sources.dimensions import Loader, with_code_name, with_known_code
 from tillhouse.sources.extracts import COMMENTS
 from tillhouse.sources.tables import read_topic, stream_topic
 from tillhouse.sources.warehouse import Warehouse
@@ -64,9 +65,12 @@ class CommentFacts(StreamJob):
         return self.fact.read().drop("position")
 
 
-def dwd_interaction_comment_info(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dwd_interaction_comment_info(
+    spark: SparkSession, source: str, output: str | None = None, dimensions: str | None = None
+) -> DataFrame:
     """Maintain the comment fact, with each rating's name from the dictionary."""
-    job = CommentFacts(Warehouse(spark, output), table_loader(spark, source, "dim_store"))
+    warehouse = Warehouse(spark, output)
+    job = CommentFacts(warehouse, store_loader(warehouse, source, dimensions))
     return job.catch_up(stream_topic(spark, source, "topic_db"))
 
 
@@ -149,7 +153,10 @@ def _members(value: Column) -> Column:
     return F.regexp_replace(F.to_json(value), r"\A\{|\}\z", "")
 
 
-def comment_order_fact(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def comment_order_fact(
+    spark: SparkSession, source: str, output: str | None = None, dimensions: str | None = None
+) -> DataFrame:
     """Enrich each comment with its rating's name and with its order's changes within one minute of it."""
-    job = CommentsWithOrders(Warehouse(spark, output), table_loader(spark, source, "dim_store"))
+    warehouse = Warehouse(spark, output)
+    job = CommentsWithOrders(warehouse, store_loader(warehouse, source, dimensions))
     return job.catch_up(stream_topic(spark, source, "topic_db"))

@@ -16,6 +16,7 @@ from tillhouse.functions.text import lower_ascii
 from tillhouse.operators.folds import latest_change
 from tillhouse.operators.word_search import with_word_spans
 from tillhouse.plans.comments.facts import current_comments
+from tillhouse.plans.dimensions.loader import store_loader
 from tillhouse.session import cached
 from tillhouse.sources.dimensions import Loader, table_loader, with_code_name
 from tillhouse.sources.extracts import COMMENTS
@@ -118,8 +119,11 @@ class CommentModeration(StreamJob):
         return self.published.read()
 
 
-def comment_moderation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def comment_moderation(
+    spark: SparkSession, source: str, output: str | None = None, dimensions: str | None = None
+) -> DataFrame:
     """Publish comments as they arrive with sensitive words masked, and queue the flagged ones."""
-    word_files, store = (table_loader(spark, source, name) for name in ("word_files", "dim_store"))
-    job = CommentModeration(Warehouse(spark, output), word_files, store)
+    warehouse = Warehouse(spark, output)
+    word_files = table_loader(spark, source, "word_files")
+    job = CommentModeration(warehouse, word_files, store_loader(warehouse, source, dimensions))
     return job.catch_up(stream_topic(spark, source, "topic_db"))

@@ -16,7 +16,7 @@ from tillhouse.sources.rules import DIMENSION_RULE_KEYS, dimension_rule_changes,
 from tillhouse.sources.tables import stream_table, stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.tables import SnapshotTable, UpsertTable
+from tillhouse.streaming.tables import SnapshotTable, UpsertTable, open_table
 
 ROW_KEYS = ["dim_table", "row_key"]
 
@@ -113,7 +113,18 @@ class DimensionLoader(StreamJob):
 
     def result(self) -> DataFrame:
         """The stored tables as a dimension store. Passed as a loader, it feeds other jobs' lookups."""
-        return self.tables.read().select(*ROW_KEYS, F.explode("cells").alias("qualifier", "cell_text"))
+        return _as_store(self.tables.read())
+
+
+def _as_store(rows: DataFrame) -> DataFrame:
+    return rows.select(*ROW_KEYS, F.explode("cells").alias("qualifier", "cell_text"))
+
+
+def store_loader(warehouse: Warehouse, source: str, dimensions: str | None = None) -> Loader:
+    """What a job looks things up in: the source's store, or the folder `dimensions` that a loader keeps current."""
+    if dimensions:
+        return lambda: _as_store(open_table(warehouse.spark, dimensions).read())
+    return table_loader(warehouse.spark, source, "dim_store")
 
 
 def with_rule_signals(topic: DataFrame, config_stream: DataFrame) -> DataFrame:

@@ -51,8 +51,9 @@ def warehouse_trade_daily(spark: SparkSession, source: str, output: str | None =
 
     Each layer follows what the one before has stored, with a checkpoint of its own. So a rerun, also after
     a failure, does only the work that is left. The report is checked before it replaces the earlier one.
+    All of it lies in the subfolder `trade_daily`, apart from the jobs that read the topic directly.
     """
-    warehouse = Warehouse(spark, output)
+    warehouse = Warehouse(spark, Warehouse(spark, output).path("trade_daily"))
     landed = stream_landed(spark, land_changes(warehouse, source))
 
     def folders_of(*extracts: Extract) -> DataFrame:

@@ -72,8 +72,13 @@ class OrderLines(JoinedFactJob):
         return assemble_lines(*inputs)
 
 
-def maintained_order_lines(warehouse: Warehouse, source: str) -> UpsertTable:
-    """Bring the warehouse's order-line fact up to date, and return it for other jobs to read or follow."""
+def maintained_order_lines(warehouse: Warehouse, source: str, lines: str | None = None) -> UpsertTable:
+    """The order-line fact, for other jobs to read or follow.
+
+    It is the table `lines` if another process keeps that current, and otherwise is brought up to date first.
+    """
+    if lines:
+        return UpsertTable(warehouse.spark, lines, LINES.keys)
     job = OrderLines(warehouse)
     job.run(stream_topic(warehouse.spark, source, "topic_db"))
     return job.fact

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import MINUTE_MS, SECOND_MS, shop_date, shop_time
 from tillhouse.operators.folds import aggregating, latest_change
 from tillhouse.operators.joins import join_lookup
+from tillhouse.plans.dimensions.loader import store_loader
 from tillhouse.plans.trade.order_lines import LINE_PRICING, LINE_SUBJECT, maintained_order_lines
 from tillhouse.session import cached, concurrently
 from tillhouse.sources.changes import changes, field, may_be_change, with_change_header
-from tillhouse.sources.dimensions import Loader, table_loader, with_known_code
+from tillhouse.sources.dimensions import Loader, with_known_code
 from tillhouse.sources.extracts import (
     CANCELLATIONS,
     LINES,
@@ -131,17 +132,22 @@ class PaidLines(_LineOutcome):
         return paid_lines(lines, outcomes)
 
 
-def dwd_trade_order_cancel(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dwd_trade_order_cancel(
+    spark: SparkSession, source: str, output: str | None = None, lines: str | None = None
+) -> DataFrame:
     """Maintain the fact of order lines that were cancelled before payment."""
     warehouse = Warehouse(spark, output)
-    job = CancelledLines(warehouse, maintained_order_lines(warehouse, source))
+    job = CancelledLines(warehouse, maintained_order_lines(warehouse, source, lines))
     return job.catch_up(stream_topic(spark, source, "topic_db"))
 
 
-def dwd_trade_order_payment_success(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dwd_trade_order_payment_success(
+    spark: SparkSession, source: str, output: str | None = None, lines: str | None = None, dimensions: str | None = None
+) -> DataFrame:
     """Maintain the fact of paid order lines, with the name of the payment method."""
     warehouse = Warehouse(spark, output)
-    job = PaidLines(warehouse, maintained_order_lines(warehouse, source), table_loader(spark, source, "dim_store"))
+    store = store_loader(warehouse, source, dimensions)
+    job = PaidLines(warehouse, maintained_order_lines(warehouse, source, lines), store)
     return job.catch_up(stream_topic(spark, source, "topic_db"))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import shop_date, shop_time, time_field
 from tillhouse.functions.values import money
 from tillhouse.operators.joins import join_lookup
+from tillhouse.plans.dimensions.loader import store_loader
 from tillhouse.sources.changes import ALL_OPS, field, fields
-from tillhouse.sources.dimensions import Loader, table_loader, with_known_code
+from tillhouse.sources.dimensions import Loader, with_known_code
 from tillhouse.sources.extracts import (
     ORDER_REFUNDED,
     PAYMENT_SUCCEEDED,
@@ -68,9 +69,12 @@ class RefundRequests(JoinedFactJob):
         return refund_facts(*inputs)
 
 
-def dwd_trade_order_refund(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dwd_trade_order_refund(
+    spark: SparkSession, source: str, output: str | None = None, dimensions: str | None = None
+) -> DataFrame:
     """Maintain the fact of refund requests, with the province and the names of type and reason."""
-    job = RefundRequests(Warehouse(spark, output), table_loader(spark, source, "dim_store"))
+    warehouse = Warehouse(spark, output)
+    job = RefundRequests(warehouse, store_loader(warehouse, source, dimensions))
     return job.catch_up(stream_topic(spark, source, "topic_db"))
 
 

@@ -15,8 +15,9 @@ from tillhouse.functions.clock import MINUTE_MS, SECOND_MS, shop_date, shop_time
 from tillhouse.functions.values import MONEY_TOTAL, money_total, total
 from tillhouse.operators.folds import aggregating, last_by
 from tillhouse.operators.joins import join_lookup
+from tillhouse.plans.dimensions.loader import store_loader
 from tillhouse.plans.trade.order_lines import maintained_order_lines
-from tillhouse.sources.dimensions import SKU_ATTRIBUTES, Loader, sku_catalogue, table_loader, with_province_name
+from tillhouse.sources.dimensions import SKU_ATTRIBUTES, Loader, sku_catalogue, with_province_name
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.summaries import SummaryJob, Windows
@@ -169,21 +170,27 @@ class OrderBoard(StreamJob):
         return self.board.read().drop("line_ct")
 
 
-def dws_trade_sku_order_window(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dws_trade_sku_order_window(
+    spark: SparkSession, source: str, output: str | None = None, lines: str | None = None, dimensions: str | None = None
+) -> DataFrame:
     """Sum order amounts per ten seconds and SKU, with product, trademark and categories attached."""
     warehouse = Warehouse(spark, output)
-    job = SkuSummary(warehouse, table_loader(spark, source, "dim_store"))
-    return job.catch_up(maintained_order_lines(warehouse, source).stream())
+    job = SkuSummary(warehouse, store_loader(warehouse, source, dimensions))
+    return job.catch_up(maintained_order_lines(warehouse, source, lines).stream())
 
 
-def dws_trade_province_order_window(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dws_trade_province_order_window(
+    spark: SparkSession, source: str, output: str | None = None, lines: str | None = None, dimensions: str | None = None
+) -> DataFrame:
     """Count orders and sum their amounts per four seconds and province."""
     warehouse = Warehouse(spark, output)
-    job = ProvinceSummary(warehouse, table_loader(spark, source, "dim_store"))
-    return job.catch_up(maintained_order_lines(warehouse, source).stream())
+    job = ProvinceSummary(warehouse, store_loader(warehouse, source, dimensions))
+    return job.catch_up(maintained_order_lines(warehouse, source, lines).stream())
 
 
-def running_daily_order_amount(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def running_daily_order_amount(
+    spark: SparkSession, source: str, output: str | None = None, lines: str | None = None
+) -> DataFrame:
     """Feed a live board with the day's order amount, orders and buyers so far, minute by minute."""
     warehouse = Warehouse(spark, output)
-    return OrderBoard(warehouse).catch_up(maintained_order_lines(warehouse, source).stream())
+    return OrderBoard(warehouse).catch_up(maintained_order_lines(warehouse, source, lines).stream())
