@@ -4,6 +4,7 @@ The comments, word lists and broken messages here are made up for the tests.
 """
 
 import json
+import os
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -142,6 +143,24 @@ def test_the_relay_files_messages_from_a_given_position(spark, shop):
     assert folders == {"source_table=cart_info/ds=20250228", "source_table=_other/ds=20250301"}
 
 
+def test_a_restored_file_is_read_however_old_its_date(spark, shop):
+    shop.send("topic_db", change("cart_info", "c", 0))
+    ods_cdc_relay(spark, shop.source, shop.output)
+    shop.send("topic_db", change("cart_info", "c", 0))
+    os.utime(max(files_under(shop.source, "*.parquet")), (1, 1))
+    assert ods_cdc_relay(spark, shop.source, shop.output).first().message_count == 2
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, shop):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    settings = session.conf.getAll
+    shop.send("topic_db", change("cart_info", "c", 0, {"id": 1}))
+    JOBS["cdc_current_rows"](session, shop.source, shop.output)
+    assert len(files_under(shop.output, "*.changelog")) == spark.sparkContext.defaultParallelism
+    assert session.conf.getAll == settings
+
+
 def test_a_snapshot_replaces_the_earlier_one(spark, shop):
     shop.add(ods_order_info=[(1, None, 2**60, "茶", datetime(2025, 3, 1, microsecond=1_999), Decimal("5.10"))])
     for snapshot_ms in (1, 2):

@@ -3,6 +3,7 @@
 Each job has a function `(spark, source, ...)` that reads the raw inputs in the folder `source` and returns
 the job's result. Jobs that write tables also take `output`, the warehouse folder. Calling a streaming job
 again with the same `output` resumes it; without `output` it starts afresh in the shared scratch space.
+With `lines` or `dimensions`, a job uses the order-line fact or the dimension tables that another process keeps.
 
 Each subject's `sql` module states the same results a second time in plain SQL, for the tests.
 """

@@ -18,7 +18,7 @@ class SourceMirror(StreamJob):
     """The latest change of every row. Deletes stay in the state, so that an older message can't revive a row."""
 
     name = "cdc_current_rows"
-    reuses_batch = True
+    aggregates_stream = True
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

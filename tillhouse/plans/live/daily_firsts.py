@@ -20,7 +20,7 @@ from tillhouse.streaming.watermarks import first_of_day, watermarked
 class _Forgetting(DailyFirstsJob):
     """Finds the day's firsts in Spark's state store, instead of a state table that keeps every day."""
 
-    reuses_batch = True
+    aggregates_stream = True
 
     def __init__(self, warehouse: Warehouse, wait_ms: int = WAIT_MS) -> None:
         super().__init__(warehouse)

@@ -18,7 +18,7 @@ from tillhouse.plans.search.keywords import KeywordSummary, keywords
 from tillhouse.plans.trade.order_lines import original_amount
 from tillhouse.plans.trade.windows import SKU_AMOUNTS, SkuSummary, described_skus
 from tillhouse.plans.traffic.delivery import WAIT_MS
-from tillhouse.session import keep_state_on_disk
+from tillhouse.session import state_store_defaults
 from tillhouse.sources.changes import changes
 from tillhouse.sources.events import searches
 from tillhouse.sources.extracts import LINES
@@ -66,7 +66,8 @@ def _feed(
     warehouse: Warehouse, name: str, stream: DataFrame, trigger: str | None, file_format: str = "json"
 ) -> DataFrame:
     """Append `stream` exactly once to the table `name`, and return the stored table."""
-    keep_state_on_disk(warehouse.spark)
     writer = triggered(stream.writeStream, trigger).format(file_format)
-    writer.start(warehouse.path(name), checkpointLocation=warehouse.path("jobs", name, "checkpoint")).awaitTermination()
+    with state_store_defaults(warehouse.spark):
+        query = writer.start(warehouse.path(name), checkpointLocation=warehouse.path("jobs", name, "checkpoint"))
+    query.awaitTermination()
     return warehouse.spark.read.load(warehouse.path(name), file_format, stream.schema)

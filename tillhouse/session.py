@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,7 +14,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +25,12 @@ _SETTINGS = {
     # Recording a Python call site for every column expression slows down planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # For a session that writes to a local disk. Without its native library, Hadoop starts a process for each file,
 # checksum file and rename there; these settings leave only the first.
 LOCAL_DISK_SETTINGS = {
@@ -34,6 +40,8 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results don't depend on them, nor on its time zone."""
@@ -41,11 +49,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Have streams keep their state in RocksDB rather than on the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+@contextmanager
+def state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give a stream started in the block its state on disk, in a partition per core, unless the session says how.
+
+    Left alone, Spark keeps state on the heap and in 200 partitions, a number that can't be changed later.
+    """
+    defaults = {**_STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

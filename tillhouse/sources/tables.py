@@ -43,6 +43,8 @@ SCHEMAS = {
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 _LEAST_BYTES_PER_CORE = 3 * 2**20
+# By default Spark silently skips a new file that is dated a week before the newest, as a restored one may be.
+_ANY_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -64,7 +66,7 @@ def stream_table(spark: SparkSession, source: str, name: str, *, whole_backlog:
     if Folders(spark, source).is_file(path):
         # The file source takes a folder or a pattern, but no single file.
         path = f"{source}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
     if not whole_backlog:
         batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

@@ -6,6 +6,7 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 from typing import ClassVar
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.operators.folds import Fold
-from tillhouse.session import cached, concurrently, keep_state_on_disk
+from tillhouse.session import cached, concurrently, state_store_defaults
 from tillhouse.sources.folders import Folders
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.tables import StateTable
@@ -24,24 +25,23 @@ _log = logging.getLogger(__name__)
 class StreamJob(ABC):
     """A job that folds each micro-batch into tables of the warehouse.
 
-    There is no watermark: however late a row comes, it corrects what is stored. The checkpoint and the
+    Without a watermark, however late a row comes, it corrects what is stored. The checkpoint and the
     job's state live in `jobs/<name>`, so a job on the same warehouse resumes where the last one stopped.
     """
 
     name: ClassVar[str]
-    # Set by jobs whose `process` runs several actions on the batch, or whose `decode` keeps state. The batch
-    # is then computed exactly once, even if it is a replay that the tables no longer need.
+    # Set by jobs whose `process` runs several actions on the batch, which is then decoded only once.
     reuses_batch: ClassVar[bool] = False
+    # Set by jobs whose `decode` aggregates. Spark keeps the groups in its state store, and a batch has those
+    # that it touched. Computing the batch commits the store, so that is done once even for a replay.
+    aggregates_stream: ClassVar[bool] = False
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
 
     def decode(self, stream: DataFrame) -> DataFrame:
-        """Narrow the input stream to what `process` needs.
-
-        If this aggregates, Spark keeps the groups in its state store, and a batch has those that it touched.
-        """
+        """Narrow the input stream to what `process` needs."""
         return stream
 
     @abstractmethod
@@ -58,9 +58,9 @@ class StreamJob(ABC):
         folders = Folders(self.spark, checkpoint)
         if folders.exists(self.output_path()) and not folders.exists(checkpoint):
             raise RuntimeError(f"{self.output_path()} has lost its checkpoint; start in a new warehouse folder")
-        keep_state_on_disk(self.spark)
         writer = self.decode(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
-        return triggered(writer, every).option("checkpointLocation", checkpoint).start()
+        with state_store_defaults(self.spark) if self.aggregates_stream else nullcontext():
+            return triggered(writer, every).option("checkpointLocation", checkpoint).start()
 
     def run(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run."""
@@ -91,7 +91,7 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         version, started = batch_id + 1, time.monotonic()
-        if self.reuses_batch:
+        if self.reuses_batch or self.aggregates_stream:
             with cached(batch):
                 batch.count()
                 self.process(batch, version)
