@@ -1,7 +1,8 @@
 from __future__ import annotations
 
+import inspect
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 from tests import made_up_shop
 from tests.inputs import Shop, write_inputs
 from tillhouse.session import LOCAL_DISK_SETTINGS, build_session
+from tillhouse.streaming.tables import VersionedTable
+
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -62,29 +66,61 @@ def odd_source(odd_inputs, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def _started_cases(tmp_path_factory) -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
-    # Several threads must not be the first to ask for a temporary folder at once.
-    tmp_path_factory.getbasetemp()
-    pool = ThreadPoolExecutor(6)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
+def empty_source(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def side_by_side(request, spark, _started_cases) -> Callable[[Callable[..., None]], None]:
-    """Run a check with this test's parameters. The test's other selected cases start too, to save time."""
-    pool, started = _started_cases
+@pytest.fixture(scope="session")
+def failing_warehouses():
+    """A set of warehouse folders in which a job dies each time that it has committed to one more table."""
+    folders = set()
+    publish = VersionedTable._publish
 
-    def run(check: Callable[..., None]) -> None:
-        for item in request.session.items:
-            if getattr(item, "function", None) is request.function and item.nodeid not in started:
-                started[item.nodeid] = pool.submit(check, **item.callspec.params)
-        started[request.node.nodeid].result()
+    def publish_then_fail(table, segment, rows):
+        publish(table, segment, rows)
+        if table.path.startswith(tuple(folders)):
+            raise RuntimeError("power cut")
 
-    return run
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "_publish", publish_then_fail)
+        yield folders
 
 
 @pytest.fixture
 def shop(tmp_path) -> Shop:
     """An empty shop, to which a test sends messages step by step."""
     return Shop(tmp_path)
+
+
+def _runs_side_by_side(item: pytest.Item) -> bool:
+    return item.get_closest_marker("side_by_side") is not None
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_runs_side_by_side)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def _start_side_by_side(request) -> Iterator[None]:
+    """Start the tests marked `side_by_side` in threads, since one tiny Spark job leaves most cores idle."""
+
+    def arguments(item: pytest.Function) -> dict[str, object]:
+        given = item.callspec.params
+        names = inspect.signature(item.function).parameters
+        return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
+
+    calls = {item: arguments(item) for item in request.session.items if _runs_side_by_side(item)}
+    pool = ThreadPoolExecutor(6)
+    for item, values in calls.items():
+        item.stash[_OUTCOME] = pool.submit(item.function, **values)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Wait for a test that has been started in a thread, instead of calling it again."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

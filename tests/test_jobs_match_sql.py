@@ -5,20 +5,21 @@ import re
 import pytest
 
 from tests.comparing import JOBS, STATEMENTS, assert_same_rows, run_sql
-from tests.inputs import write_inputs
+
+pytestmark = pytest.mark.side_by_side
 
 # Joins without a key, and Python that is called row by row.
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_shop(spark, sample, side_by_side, name):
-    side_by_side(lambda name: _compare(spark, name, sample))
+def test_on_the_sample_shop(spark, sample, name):
+    _compare(spark, name, sample)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_source, side_by_side, name):
-    side_by_side(lambda name: _compare(spark, name, odd_source))
+def test_on_odd_rows(spark, odd_source, name):
+    _compare(spark, name, odd_source)
 
 
 def _compare(spark, name, source):
@@ -29,14 +30,6 @@ def _compare(spark, name, source):
     assert not UNSCALABLE.search(spark.sql("EXPLAIN SELECT * FROM {result}", result=result).first().plan)
 
 
-@pytest.fixture(scope="module")
-def empty_source(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_no_input_gives_no_rows(spark, empty_source, side_by_side, name):
-    def check(name):
-        assert JOBS[name](spark, empty_source).collect() == []
-
-    side_by_side(check)
+def test_no_input_gives_no_rows(spark, empty_source, name):
+    assert JOBS[name](spark, empty_source).collect() == []

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import JOBS, STATEMENTS, assert_same_rows, run_sql
 from tests.inputs import write_inputs
-from tillhouse.streaming.tables import VersionedTable
+
+pytestmark = pytest.mark.side_by_side
 
 STREAMS = ("topic_log", "topic_db", "ods_user_behavior_log")
 
@@ -63,53 +64,29 @@ def deliveries(inputs, name, shares):
 
 
 @pytest.mark.parametrize("name", IN_ANY_ORDER + IN_ARRIVAL_ORDER)
-def test_every_run_catches_up_with_what_has_arrived(spark, odd_inputs, tmp_path_factory, side_by_side, name):
-    def check(name):
-        folder = tmp_path_factory.mktemp(name)
-        for delivery in deliveries(odd_inputs, name, [10, 50, 1, 39]):
-            source = write_inputs(folder / "source", **delivery)
-            result = JOBS[name](spark, source, str(folder / "warehouse"))
-            assert_same_rows(result, run_sql(STATEMENTS[name], source))
-
-    side_by_side(check)
-
-
-@pytest.fixture(scope="module")
-def failing_warehouses():
-    """A set of warehouse folders in which a job dies each time that it has committed to one more table."""
-    folders = set()
-    publish = VersionedTable._publish
-
-    def publish_then_fail(table, segment, rows):
-        publish(table, segment, rows)
-        if table.path.startswith(tuple(folders)):
-            raise RuntimeError("power cut")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(VersionedTable, "_publish", publish_then_fail)
-        yield folders
+def test_every_run_catches_up_with_what_has_arrived(spark, odd_inputs, tmp_path_factory, name):
+    folder = tmp_path_factory.mktemp(name)
+    for delivery in deliveries(odd_inputs, name, [10, 50, 1, 39]):
+        source = write_inputs(folder / "source", **delivery)
+        result = JOBS[name](spark, source, str(folder / "warehouse"))
+        assert_same_rows(result, run_sql(STATEMENTS[name], source))
 
 
 @pytest.mark.parametrize("name", [name for name in IN_ANY_ORDER + IN_ARRIVAL_ORDER if name != "ods_cdc_relay"])
-def test_a_batch_that_fails_halfway_is_finished_once(
-    spark, odd_inputs, tmp_path_factory, failing_warehouses, side_by_side, name
-):
-    def check(name):
-        folder = tmp_path_factory.mktemp(name)
-        output = str(folder / "warehouse")
-        first, second = deliveries(odd_inputs, name, [1, 1])
-        JOBS[name](spark, write_inputs(folder / "source", **first), output)
-
-        source = write_inputs(folder / "source", **second)
-        failing_warehouses.add(output)
-        for failures in range(20):
-            try:
-                result = JOBS[name](spark, source, output)
-            except StreamingQueryException as error:
-                assert "power cut" in str(error)
-            else:
-                assert failures > 0
-                return assert_same_rows(result, run_sql(STATEMENTS[name], source))
-        pytest.fail("the job makes no progress from one attempt to the next")
-
-    side_by_side(check)
+def test_a_batch_that_fails_halfway_is_finished_once(spark, odd_inputs, tmp_path_factory, failing_warehouses, name):
+    folder = tmp_path_factory.mktemp(name)
+    output = str(folder / "warehouse")
+    first, second = deliveries(odd_inputs, name, [1, 1])
+    JOBS[name](spark, write_inputs(folder / "source", **first), output)
+
+    source = write_inputs(folder / "source", **second)
+    failing_warehouses.add(output)
+    for failures in range(20):
+        try:
+            result = JOBS[name](spark, source, output)
+        except StreamingQueryException as error:
+            assert "power cut" in str(error)
+        else:
+            assert failures > 0
+            return assert_same_rows(result, run_sql(STATEMENTS[name], source))
+    pytest.fail("the job makes no progress from one attempt to the next")
