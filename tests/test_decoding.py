@@ -78,6 +78,18 @@ def test_numbers_are_read_as_they_are_written(spark):
     ]
 
 
+def test_numbers_in_the_log_are_read_as_they_are_written(spark):
+    messages = topic(
+        spark,
+        '{"common":{"mid":1e2,"vc":"v1.0"},"ts":1}',
+        '{"common":{"mid":7,"vc":2.10},"ts":1}',
+        '{"common":{"mid":7},"displays":[{"item":1.50}],"ts":1}',
+    )
+    first_item = F.get_json_object(F.col("displays")[0], "$.item")
+    read = column_of(validated(messages, "vc", "displays"), F.array("mid", "vc", first_item, "reason"))
+    assert read == [["1e2", "v1.0", None, None], ["7", "2.10", None, None], ["7", None, "1.50", None]]
+
+
 def test_the_image_is_before_unless_after_has_a_field(spark):
     afters = [{"id": 2}, {"other": None}, {}, None, "text"]
     decoded = changes(topic(spark, *(change("cart_info", "u", 0, after, {"id": 1}) for after in afters)))

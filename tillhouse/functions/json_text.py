@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -24,17 +24,29 @@ _NEXT_FRACTION = (
 _NUMBER_TAG = r"\\ufdd0"
 
 
-def with_parsed_object(rows: DataFrame, text: Column, fields: str, name: str) -> DataFrame:
+def with_parsed_object(
+    rows: DataFrame, text: Column, fields: str, name: str, has_fraction: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Add the struct `name` with the `fields` (DDL) of a JSON text; null unless it is one whole object.
 
     A field of the wrong type is null and leaves the others intact. `from_json` alone would accept
     trailing text and some broken objects, so the text is framed and the end of the frame must be reached.
     The result passes through a generator, or Catalyst would repeat the parse in every later filter.
+
+    An object that `has_fraction` is parsed again, with its numbers as written. Where fractions are rare,
+    that is cheaper than `keep_number_text`.
     """
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
-    frame = F.from_json(framed, f"objects ARRAY<STRUCT<{fields}>>, complete BOOLEAN", _STRICT)
+
+    def parse(json: Column) -> Column:
+        framed = F.concat(F.lit('{"objects":['), json, F.lit('],"complete":true}'))
+        return F.from_json(framed, f"objects ARRAY<STRUCT<{fields}>>, complete BOOLEAN", _STRICT)
+
+    def as_written(frame: Column) -> Column:
+        return F.when(has_fraction(F.get(frame["objects"], 0)), parse(_quote_fractions(text))).otherwise(frame)
+
+    frames = F.array(parse(text))
     return (
-        rows.withColumn("_frame", F.explode(F.array(frame)))
+        rows.withColumn("_frame", F.explode(F.transform(frames, as_written) if has_fraction else frames))
         .withColumn(name, F.expr("if(_frame.complete AND size(_frame.objects) = 1, _frame.objects[0], NULL)"))
         .drop("_frame")
     )

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +48,9 @@ _ARRAYS = ("displays", "actions")
 
 def validated(log: DataFrame, *columns: str) -> DataFrame:
     """Every non-null message: msg_seq, mid, ts, `columns`, and the `reason` why it is no event, if any."""
-    parsed = with_parsed_object(log.where("payload IS NOT NULL"), F.col("payload"), _schema(columns), "event")
+    parsed = with_parsed_object(
+        log.where("payload IS NOT NULL"), F.col("payload"), _schema(columns), "event", partial(_has_fraction, columns)
+    )
     ts = epoch_ms("event.ts")
     reason = (
         F.when(F.isnull("event"), "not_object")
@@ -106,6 +110,14 @@ def _schema(columns: tuple[str, ...]) -> str:
     return ", ".join(["ts STRING", *structs, *arrays])
 
 
+def _has_fraction(columns: tuple[str, ...], event: Column) -> Column:
+    """Whether one of the wanted values may have been sent as a number with a fraction or an exponent."""
+    values = [event[section][name] for section, name in filter(None, map(_FIELDS.get, ("mid", *columns)))]
+    tests = [value.contains(".") & value.rlike(r"\A-?\d+\.\d+(E-?\d+)?\z") for value in values]
+    tests += [F.exists(event[name], lambda element: element.contains(".")) for name in columns if name in _ARRAYS]
+    return reduce(or_, tests)
+
+
 def _column(name: str) -> Column:
     if name in _SECTION_FLAGS:
         return F.expr(f"event.{_SECTION_FLAGS[name][0]} IS NOT NULL AS {name}")
