@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
-from tillhouse.session import materialize
+from tillhouse.session import Scratch, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,11 +17,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
-    edges = materialize(edges.distinct(), "components")
-    while True:
-        edges = materialize(_small_star(_large_star(edges.select("high", "low"))), "components")
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with Scratch(links.sparkSession, "components") as scratch:
+        edges = scratch.store(edges.distinct())
+        while True:
+            edges = scratch.store(_small_star(_large_star(edges.select("high", "low"))))
+            if edges.where("moved").isEmpty():
+                return materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("root")), "roots")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

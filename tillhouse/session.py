@@ -14,6 +14,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folders import Folders
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -40,6 +42,8 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _settings_lock = threading.Lock()
 
 
@@ -56,15 +60,20 @@ def state_store_defaults(spark: SparkSession) -> Iterator[None]:
     Left alone, Spark keeps state on the heap and in 200 partitions, a number that can't be changed later.
     """
     defaults = {**_STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _settings_lock:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    with _settings_lock, _unless_set(spark, defaults):
+        yield
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
         for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+            spark.conf.unset(name)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -81,11 +90,37 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of `rows` with a table in the shared folder, which outlives any executor."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one job, in a new subfolder of the shared folder that goes when the block ends.
+
+    A stored step's shuffle files are released as soon as it is written, so a job of many steps needs the disk
+    of its largest step, not of all. What must outlive the block is passed to `materialize` instead.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        Folders(self._spark, self._folder).remove(self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Cut the lineage of `rows` with a table that outlives any executor."""
+        with _unless_set(rows.sparkSession, _SHUFFLE_CLEANUP):
+            return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. Lineage stays, so lost blocks are recomputed."""

@@ -34,6 +34,10 @@ class Folders:
         if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
             raise OSError(f"could not rename {path} to {new_path}")
 
+    def remove(self, path: str) -> None:
+        """Delete a scratch folder that the caller has just made, with all that is in it."""
+        self._files.delete(self._path(path), True)
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that doesn't exist yet."""
         stream = self._files.create(self._path(path), False)
