@@ -8,9 +8,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
+from tillhouse.llm.arrays import binary_array, flat_bytes, list_array
 
 _MEMORY_BYTES = 48 * 2**20
 
@@ -37,31 +36,21 @@ class ChunkEncoder:
         is_cut[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_offsets] = True
         chunk_offsets = np.flatnonzero(is_cut)
-        chunks = binary_array(data, chunk_offsets).dictionary_encode()
-        places, chosen = self._places(chunks.dictionary), chunks.indices.to_numpy()
-        starts = self._offsets[places]
-        counts = (self._offsets[places + 1] - starts).take(chosen)
-        ids = self._ids.take(ranges(starts.take(chosen), counts))
-        return list_array(ids, offsets_of(counts)[np.searchsorted(chunk_offsets, text_offsets)])
+        places = self._places(binary_array(data, chunk_offsets))
+        ids, offsets = flat_bytes(self._ids.take(places))
+        return list_array(ids.view(np.int32), offsets[np.searchsorted(chunk_offsets, text_offsets)] // 4)
 
-    def _places(self, chunks: pa.Array) -> np.ndarray:
-        """Where different chunks are in the memory, after adding the new ones."""
-        if self._known.nbytes + self._ids.nbytes + self._offsets.nbytes > _MEMORY_BYTES:
+    def _places(self, chunks: pa.Array) -> pa.Array:
+        """Where the chunks are in the memory, after adding the new ones."""
+        if self._known.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        among_chunks = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
-        wanted = np.flatnonzero(among_chunks >= 0)
-        places = np.full(len(chunks), -1)
-        places[among_chunks[wanted]] = wanted
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            places[new] = len(self._known) + np.arange(len(new))
-            chunks = chunks.take(new)
-            ids, offsets = self._encode(chunks)
-            self._known = pa.concat_arrays([self._known, chunks])
-            self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
-            self._ids = np.concatenate([self._ids, ids], dtype=np.int32)
-        return places
+        known = len(self._known)
+        numbered = pa.chunked_array([self._known, chunks]).dictionary_encode().combine_chunks()
+        if len(numbered.dictionary) > known:
+            ids, offsets = self._encode(numbered.dictionary[known:])
+            self._known = numbered.dictionary
+            self._ids = pa.concat_arrays([self._ids, binary_array(ids.astype(np.int32), 4 * offsets)])
+        return numbered.indices[known:]
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._known = self._ids = pa.array([], pa.large_binary())

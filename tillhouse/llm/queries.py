@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.chunks import tokenizer_file
 from tillhouse.llm.decontamination import benchmark_matches
+from tillhouse.llm.embedding_dedup import embedding_components
+from tillhouse.llm.language_id import fit_language_model, identify_languages
 from tillhouse.llm.line_templates import drop_template_lines
+from tillhouse.llm.minhash_dedup import near_duplicate_components
 from tillhouse.llm.sentence_pieces import decoded_pieces, encode_pieces
+from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.tables import read_corpus_table, valid_text
+from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.toxicity import fit_toxicity_model, score_toxicity
+from tillhouse.session import Scratch, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+TOXIC_SCORE = 0.3
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
@@ -31,12 +41,62 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Per vector, its number of links at a cosine of 0.9 or more, and the group that these connect it with."""
+    return embedding_components(read_corpus_table(spark, source, "embeddings"), threshold=0.9)
+
+
+def minhash_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its group of near copies: four-word shingles with a Jaccard similarity of 0.8 or more."""
+    return near_duplicate_components(read_corpus_table(spark, source, "documents"), shingle_words=4, threshold=0.8)
+
+
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the lines whose template recurs in five or more different texts."""
     cleaned = drop_template_lines(read_corpus_table(spark, source, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
 
 
+def token_file_index(
+    spark: SparkSession, source: str, *, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write all documents as range-coded token ids, and read back each one's place, length and checksum."""
+    path = output or scratch_folder(spark, "token-files")
+    documents = read_corpus_table(spark, source, "documents")
+    write_token_files(documents, path, tokenizer_file(BYTE_TOKENIZER, tokenizers), end_id=END_OF_DOCUMENT)
+    return read_token_files(spark, path, with_ids=False)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's toxicity, by a model that hasn't seen the labels of the held-out quarter."""
+    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    labels = read_corpus_table(spark, source, "labels").where(~_held_out()).groupBy("doc_id")
+    with Scratch(spark, "labelled-texts") as scratch:
+        model = fit_toxicity_model(scratch.store(documents.join(labels.agg(F.max("toxic").alias("toxic")), "doc_id")))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's language, by a model that hasn't seen the held-out quarter."""
+    documents = read_corpus_table(spark, source, "documents")
+    identified = identify_languages(documents.select("doc_id", "text"), fit_language_model(documents.where(~_held_out())))
+    return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, how much of it lies in 100-byte strings that also start earlier, and a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    removed = F.aggregate("removed_spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_corpus_table(spark, source, "documents"), min_bytes=100).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        removed.cast("long").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def sentence_piece_ids(spark: SparkSession, source: str, *, tokenizers: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     return piece_ids_with_round_trip(read_corpus_table(spark, source, "documents"), tokenizers)
@@ -51,3 +111,8 @@ def piece_ids_with_round_trip(documents: DataFrame, tokenizers: str | None = Non
         F.size("piece_ids").cast("long").alias("n_tokens"),
         (decoded_pieces("piece_ids", model) == valid_text()).alias("round_trip"),
     )
+
+
+def _held_out() -> Column:
+    """A quarter of the ids, chosen by their checksum. A null id isn't held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
