@@ -9,9 +9,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import binary_array, flat_bytes, list_array
+from tillhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
 
-_MEMORY_BYTES = 48 * 2**20
+_KEY_BYTES = 24
+_SLOT_BITS = 22
+_MEMORY_CHUNKS = 3 * 2**19
+_MEMORY_IDS = 2**23
+# For each length, the mask that keeps so many bytes of a key.
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, 32, -1, np.uint8) * 255).view(np.uint64)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -20,10 +25,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class ChunkEncoder:
-    """Gives texts the ids that `encode` gives their chunks. It forgets what it has seen when its memory is full.
+    """Gives UTF-8 texts the ids that `encode` gives their chunks.
 
     `cuts[a, b]` says that a text may be cut between the bytes a and b. `encode` takes chunks as a binary array and
-    returns their ids and the offsets of these.
+    returns their ids and the offsets of these. A short chunk is looked up by all its bytes, in the one slot that its
+    hash names. Everything is forgotten when the memory is full.
     """
 
     def __init__(self, cuts: np.ndarray, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> None:
@@ -33,24 +39,53 @@ class ChunkEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = flat_bytes(texts)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_offsets] = True
         chunk_offsets = np.flatnonzero(is_cut)
-        places = self._places(binary_array(data, chunk_offsets))
-        ids, offsets = flat_bytes(self._ids.take(places))
-        return list_array(ids.view(np.int32), offsets[np.searchsorted(chunk_offsets, text_offsets)] // 4)
+        spans = self._spans(data, chunk_offsets)
+        counts = spans & 2**32 - 1
+        ids = self._ids.take(ranges(spans >> 32, counts), mode="clip")
+        return list_array(ids, offsets_of(counts)[np.searchsorted(chunk_offsets, text_offsets)])
 
-    def _places(self, chunks: pa.Array) -> pa.Array:
-        """Where the chunks are in the memory, after adding the new ones."""
-        if self._known.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+    def _spans(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where each chunk's ids are in the memory, as start times 2^32 plus count, after adding those not found."""
+        if self._n_entries > _MEMORY_CHUNKS or self._n_ids > _MEMORY_IDS:
             self._forget()
-        known = len(self._known)
-        numbered = pa.chunked_array([self._known, chunks]).dictionary_encode().combine_chunks()
-        if len(numbered.dictionary) > known:
-            ids, offsets = self._encode(numbered.dictionary[known:])
-            self._known = numbered.dictionary
-            self._ids = pa.concat_arrays([self._ids, binary_array(ids.astype(np.int32), 4 * offsets)])
-        return numbered.indices[known:]
+        lengths = np.diff(offsets)
+        # UTF-8 has no byte 255, so adding one leaves 0 free to mark a key's end.
+        windows = np.ndarray(len(data), "V32", np.pad(data + 1, (0, 32)), strides=1)
+        wanted = windows[offsets[:-1]].view(np.uint64).reshape(-1, 4)
+        wanted &= _KEY_MASKS.take(lengths, axis=0, mode="clip")
+        hashes = np.zeros(len(wanted), np.uint64)
+        for column in wanted.T[:3]:
+            hashes = ((hashes >> 29) + hashes + column) * 0x9E3779B97F4A7C15
+        slots = (hashes >> 64 - _SLOT_BITS).view(np.int64)
+
+        first, second, third, spans = (self._entries.take(self._slots.take(slots), axis=0) ^ wanted).view(np.int64).T
+        missing = np.flatnonzero((first | second | third != 0) | (lengths >= _KEY_BYTES))
+        if len(missing):
+            new = binary_array(data, offsets).take(missing).dictionary_encode()
+            ids, id_offsets = self._encode(new.dictionary)
+            spans[missing] = (self._n_ids + id_offsets[:-1] << 32 | np.diff(id_offsets))[new.indices.to_numpy()]
+            wanted[missing, 3] = spans[missing]
+            self._slots[slots[missing]] = self._n_entries + np.arange(len(missing))
+            self._entries = _written(self._entries, self._n_entries, wanted[missing])
+            self._ids = _written(self._ids, self._n_ids, ids)
+            self._n_entries, self._n_ids = self._n_entries + len(missing), self._n_ids + len(ids)
+        return spans
 
     def _forget(self) -> None:
-        self._known = self._ids = pa.array([], pa.large_binary())
+        """An entry is three words of key and a span. Only entry 0 is left, the empty chunk, which no chunk equals."""
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self._entries, self._n_entries = np.zeros((1, 4), np.uint64), 1
+        self._ids, self._n_ids = np.zeros(0, np.int32), 0
+
+
+def _written(store: np.ndarray, start: int, rows: np.ndarray) -> np.ndarray:
+    """`store` with `rows` from `start` on, moved to an array of twice the size if they don't fit."""
+    if start + len(rows) > len(store):
+        larger = np.empty((2 * (start + len(rows)), *store.shape[1:]), store.dtype)
+        larger[:start] = store[:start]
+        store = larger
+    store[start : start + len(rows)] = rows
+    return store

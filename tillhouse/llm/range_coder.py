@@ -138,21 +138,22 @@ class _Mixer:
     """Orders 1 and 2, in rows 0 and 1, and the mixture: on a scale of 2^28, order 0's part, then 1's, then 2's."""
 
     def __init__(self, lanes: int) -> None:
-        tables = np.arange(2 * lanes).reshape(2, lanes)
-        # Per order and lane, a hash table of contexts. An entry holds more bits of the hash, a record from 1 to 3 of
-        # how often in a row the same id has followed, and that id.
-        self._contexts, self._context_tables = np.zeros(tables.size << _SLOT_BITS, np.int32), tables << _SLOT_BITS
+        # Each order and lane has tables of its own. They are interleaved, which keeps common entries in the cache.
+        self._tables = np.arange(2 * lanes, dtype=np.int32).reshape(2, lanes)
+        # A hash table of contexts. An entry holds more bits of the hash, a record from 1 to 3 of how often in a row
+        # the same id has followed, and that id.
+        self._contexts = np.zeros(self._tables.size << _SLOT_BITS, np.int32)
         self._hashes = np.zeros((2, lanes), np.int32)
-        # Per order, lane and pair of records, how often the prediction has come true.
-        self._all_rates, self._rate_tables = np.full(tables.size << 4, 1 << _RATE_BITS - 3, np.int32), tables << 4
+        # For each pair of records, how often the prediction has come true.
+        self._all_rates = np.full(self._tables.size << 4, 1 << _RATE_BITS - 3, np.int32)
 
     def predict(self) -> None:
-        self._slots = self._context_tables + (self._hashes.view(np.uint32) >> 32 - _SLOT_BITS)
+        self._slots = self._places(self._hashes >> 32 - _SLOT_BITS & (1 << _SLOT_BITS) - 1)
         self._checks = self._hashes << _ID_BITS + 2
         entries = self._contexts.take(self._slots, mode="clip") ^ self._checks
         entries *= (entries >> _ID_BITS + 2 == 0).astype(np.int32)
         self._records, self._predicted = entries >> _ID_BITS, entries & (1 << _ID_BITS) - 1
-        self._states = self._rate_tables + (self._records[0] << 2 | self._records[1]).astype(np.int64)
+        self._states = self._places(self._records[0] << 2 | self._records[1])
         self._rates = self._all_rates.take(self._states, mode="clip")
         # Order 2 takes its share of the weight, order 1 its share of the rest, and order 0 what remains.
         rates = self._rates & -self._records >> 31
@@ -185,6 +186,9 @@ class _Mixer:
         self._hashes[0] = ids * 0x61C88647
         return _chosen(missed, self._stretch * own_start, start), width | self._stretch * own_width & missed
 
+    def _places(self, rows: np.ndarray) -> np.ndarray:
+        return (rows * self._tables.size + self._tables).astype(np.intp)
+
 
 class _Output:
     """The encoding ends of the lanes. What a lane writes after its last id is ignored."""

@@ -46,7 +46,7 @@ def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
             prefixed = pc.binary_replace_slice(texts, 0, 0, vocabulary.prefix)
             yield [encoder(pc.if_else(pc.equal(texts, ""), texts, prefixed))]
 
-    return with_text_fields(documents, piece_ids, "piece_ids ARRAY<INT>", batch_bytes=2**22)
+    return with_text_fields(documents, piece_ids, "piece_ids ARRAY<INT>")
 
 
 def decoded_pieces(piece_ids: Column | str, model_file: str | Path) -> Column:

@@ -8,10 +8,7 @@ documents' doc_ids and lengths, and their ids in the checksummed blocks of `rang
 from __future__ import annotations
 
 import itertools
-import json
 import math
-import os
-import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
@@ -22,17 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
-from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import binary_array, byte_lengths, flat_bytes, flat_lists, list_array, offsets_of, slices
-from tillhouse.llm.chunks import ChunkEncoder
+from tillhouse.llm.arrays import byte_lengths, flat_lists, list_array, offsets_of, slices
 from tillhouse.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks, ids_crc32
 from tillhouse.llm.tables import valid_text
+from tillhouse.llm.word_tokenizer import WordTokenizer
 
 _FRAMES = "shard INT, position BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, blocks ARRAY<BINARY>"
 _FRAME_IDS = 64 * BLOCK_IDS
-_BLOCKS_IN_STEP = 3000
-_TEXT_BYTES_AT_ONCE = 2**23
+_BLOCKS_IN_STEP = 2000
+_TEXT_BYTES_AT_ONCE = 2**18
 
 Item = TypeVar("Item")
 
@@ -44,7 +40,7 @@ class _Frame(NamedTuple):
 
 
 def write_token_files(
-    documents: DataFrame, path: str, tokenizer_file: str | Path, *, end_id: int, shard_bytes: int = 2**26
+    documents: DataFrame, path: str, tokenizer_file: str | Path, *, end_id: int, shard_bytes: int = 2**28
 ) -> None:
     """Tokenise `documents` (doc_id, text) and write their ids, each document's followed by `end_id`, to a new folder.
 
@@ -85,7 +81,7 @@ def read_token_files(spark: SparkSession, path: str, *, with_ids: bool = True) -
 
 
 def _written_frames(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = _WordTokenizer(definition)
+    tokenizer = WordTokenizer(definition)
     vocabulary = max(tokenizer.vocabulary, end_id + 1)
 
     def frames() -> Iterator[_Frame]:
@@ -144,53 +140,3 @@ def _in_step(frames: Iterable[Item], count_blocks: Callable[[Item], int]) -> Ite
             group, blocks = [], 0
     if group:
         yield group
-
-
-class _WordTokenizer:
-    """A tokenizer of the tokenizers library. If it is plain byte-level BPE, it sees each different word only once."""
-
-    def __init__(self, definition: str) -> None:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        ids = tokenizer.get_vocab()
-        self.vocabulary = max(ids.values()) + 1
-        self._token_bytes = np.zeros(self.vocabulary, np.int64)
-        self._token_bytes[list(ids.values())] = list(map(len, ids))
-        self._cuts = _byte_level_cuts(tokenizer)
-        self.encode = self._encode_whole if self._cuts is None else ChunkEncoder(self._cuts, self._encode_chunks)
-
-    def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [np.array(encode([text])[0].ids, np.int32) for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Calls are dear, so chunks stay joined, up to 64 of them, wherever the tokenizer will part them again."""
-        data, offsets = flat_bytes(chunks)
-        is_parted = np.ones(len(offsets), bool)
-        is_parted[1:-1] = ~self._cuts[data[offsets[1:-1] - 1], data[offsets[1:-1]]]
-        is_parted[::64] = True
-        ids = self._encode_whole(binary_array(data, offsets[is_parted]).cast(pa.large_string())).flatten().to_numpy()
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-
-
-def _byte_level_cuts(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The pairs of bytes that the byte-level split pattern always parts; None for any other kind of tokenizer."""
-    splitting = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    added = tokenizer.get_added_tokens_decoder().values()
-    if (
-        tokenizer.normalizer
-        or not splitting.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
-        or any(token.lstrip or token.rstrip or token.single_word or not token.content.isascii() for token in added)
-    ):
-        return None
-    last_of_white_space = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
-    cuts = np.zeros((256, 256), bool)
-    cuts[np.ix_(sorted(set(range(256)) - last_of_white_space), list(b" \n"))] = True
-    cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-    for token in added:
-        cuts[list(token.content[:-1].encode()), list(token.content[1:].encode())] = False
-    return cuts
