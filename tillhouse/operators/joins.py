@@ -21,9 +21,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     Adaptive execution splits a hot key only if both sides come straight out of a shuffle, and a lookup
     that was just grouped by the key would skip its shuffle. Joining on the keys' hash too rules that out.
     """
-    key_hash = F.hash(*keys)
-    hashed = facts.withColumn("_key_hash", key_hash)
-    return hashed.join(lookup.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how).drop("_key_hash")
+    name, taken = "_key_hash", {column.lower() for column in facts.columns}
+    while name in taken:
+        name += "_"
+    hashed = facts.withColumn(name, F.hash(*keys))
+    return hashed.join(lookup.withColumn(name, F.hash(*keys)), [*keys, name], how).drop(name)
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
