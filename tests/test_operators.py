@@ -159,8 +159,8 @@ def test_merged_summaries_stay_small_and_within_their_error(spark):
     assert all(0 <= count - counters.get(item, 0) <= truth.total() / (capacity + 1) for item, count in truth.items())
 
 
-@pytest.mark.parametrize("max_broadcast_words", [100, 0], ids=["broadcast", "joined"])
-def test_word_search_finds_every_occurrence(spark, max_broadcast_words):
+@pytest.mark.parametrize("block_chars", [100, 4], ids=["one block", "several blocks"])
+def test_word_search_finds_every_occurrence(spark, block_chars):
     make = random.Random(10)
     words = ["a", "aa", "aba", ".*", "茶😀", "b a", "\n"]
     texts = [None, "", "a" * 3_000, *("".join(make.choices("aab .*茶😀\n", k=make.randint(1, 40))) for _ in range(60))]
@@ -176,6 +176,6 @@ def test_word_search_finds_every_occurrence(spark, max_broadcast_words):
         lambda text, spans: str(sorted(spans)),
         pa.string(),
         "spans",
-        max_broadcast_words,
+        block_chars,
     )
     assert rows_of(found) == Counter((text, None if text is None else occurrences(text)) for text in texts)

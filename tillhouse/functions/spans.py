@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark import cloudpickle
 
@@ -31,7 +31,16 @@ _UNITS = (
 
 _SMALLEST_TOKEN = re.compile(f"[a-z0-9]+|{HAN}")
 _LATIN_TOKEN = re.compile(r"[a-z0-9]+(?:(?<=[0-9])\.[0-9][a-z0-9]*)*")
-_QUANTITY = re.compile(rf"(?:[0-9]+(?:\.[0-9]+)?|[{_HAN_NUMERALS}]{{1,16}})(?:{'|'.join(_UNITS)})")
+
+
+def quantity_pattern(units: Iterable[str]) -> re.Pattern:
+    """A number in digits or Han numerals, however long, and the longest of `units` that follows it."""
+    longest_first = sorted(filter(None, units), key=lambda unit: (-len(unit), unit))
+    any_unit = "|".join(map(re.escape, longest_first)) or "(?!)"
+    return re.compile(rf"(?:[0-9]+(?:\.[0-9]+)?|[{_HAN_NUMERALS}]+)(?:{any_unit})")
+
+
+_QUANTITY = quantity_pattern(_UNITS)
 
 
 def longest_match(text: str, spans: list[Span]) -> list[str]:
@@ -44,7 +53,7 @@ def longest_match(text: str, spans: list[Span]) -> list[str]:
     return keywords
 
 
-def smart(text: str, spans: list[Span]) -> list[str]:
+def smart(text: str, spans: list[Span], quantity: re.Pattern = _QUANTITY) -> list[str]:
     """Choose the best cut of the whole text, and keep decimals and numbers with their units in one piece.
 
     The best cut leaves the fewest Han characters outside words, then has the fewest keywords, then the
@@ -61,7 +70,7 @@ def smart(text: str, spans: list[Span]) -> list[str]:
             best[start] = (best[start + 1][0], start + 1)
             continue
         continues_latin = start > 0 and _LATIN_TOKEN.fullmatch(text, start - 1, start + 1)
-        patterns = () if continues_latin else (_LATIN_TOKEN, _QUANTITY)
+        patterns = () if continues_latin else (_LATIN_TOKEN, quantity)
         ends = word_ends[start] | {match.end() for each in patterns if (match := each.match(text, start))}
         pieces = [(end, 0) for end in ends]
         if continues_latin or not text[start].isascii():

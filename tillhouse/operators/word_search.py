@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.functions.spans import Span
-from tillhouse.functions.text import fingerprint
-from tillhouse.operators.joins import join_lookup
+from tillhouse.session import materialize
 
-MAX_BROADCAST_WORDS = 500_000
-MAX_BROADCAST_WORD_LENGTH = 100
+BLOCK_CHARS = 2_000_000
 
 SpanReader = Callable[[str, list[Span]], Any]
 
+_SPANS = pa.list_(pa.list_(pa.int32()))
+
 
 def with_word_spans(
     rows: DataFrame,
@@ -28,70 +28,49 @@ def with_word_spans(
     read_spans: SpanReader,
     result_type: pa.DataType,
     name: str,
-    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Add as `name` what `read_spans` makes of each text and the spans at which `words` occur in it.
 
-    Words (the column `word`) are literal, and overlapping occurrences all count. Null text gives null.
-    A list that is found to be within the broadcast limits becomes an automaton that reads each text once,
-    without a shuffle. A larger list stays distributed and is joined with the texts' substrings.
+    Words (the column `word`) are literal, and overlapping occurrences all count. Null text gives null. The list
+    goes to the tasks in blocks of about `block_chars` characters. Each becomes an automaton that reads every text
+    once, without a shuffle, and adds to the spans that the blocks before have stored. `rows` can't be a stream.
     """
-    word = F.col("word")
-    probe = words.select(F.when(F.length(word) <= MAX_BROADCAST_WORD_LENGTH, word))
-    listed = [row[0] for row in probe.take(max_broadcast_words + 1)]
-    if len(listed) <= max_broadcast_words and None not in listed:
-        return rows.withColumn(name, _automaton_udf(rows.sparkSession, listed, read_spans, result_type)(text))
-
-    @F.arrow_udf(from_arrow_type(result_type))
-    def read(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        results = [
-            None if text is None else read_spans(text, [tuple(span) for span in found or []])
-            for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-        ]
-        return pa.array(results, result_type)
-
-    spans = _spans_by_join(rows.select(text.alias("text")).distinct(), words)
-    joined = join_lookup(rows.withColumn("_text_key", fingerprint(text)), spans, ["_text_key"], "left")
-    return joined.select(*rows.columns, read(text, "_spans").alias(name))
-
-
-def _automaton_udf(
-    spark: SparkSession, words: list[str], read_spans: SpanReader, result_type: pa.DataType
-) -> Callable[[Column], Column]:
+    blocks = _blocks(words, block_chars)
+    block, searched = next(blocks), rows.withColumn("_spans", F.lit(None).cast(from_arrow_type(_SPANS)))
+    for following in blocks:
+        found = _search(block, lambda _, spans: spans, _SPANS)(text, "_spans")
+        block, searched = following, materialize(searched.withColumn("_spans", found), "word-spans")
+    return searched.withColumn(name, _search(block, read_spans, result_type)(text, "_spans")).drop("_spans")
+
+
+def _blocks(words: DataFrame, block_chars: int) -> Iterator[list[str]]:
+    """The different words in at least one block, each of at most `block_chars` characters or a single word."""
+    block, size = [], 0
+    for (word,) in words.select("word").distinct().toLocalIterator():
+        if block and size + len(word) > block_chars:
+            yield block
+            block, size = [], 0
+        block.append(word)
+        size += len(word)
+    yield block
+
+
+def _search(words: list[str], read_spans: SpanReader, result_type: pa.DataType) -> Callable[[Column, str], Column]:
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for word in words:
         automaton.add_word(word)
     automaton.make_automaton()
-    shared = spark.sparkContext.broadcast(automaton)
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def search(texts: pa.Array) -> pa.Array:
-        matcher = shared.value
-        encoded = texts.dictionary_encode()
-        results = []
-        for text in encoded.dictionary.to_pylist():
-            hits = matcher.iter(text) if len(matcher) else []
-            results.append(read_spans(text, [(last + 1 - length, last + 1) for last, length in hits]))
-        return pa.array(results, result_type).take(encoded.indices)
+    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        results = {None: None}
+        texts = texts.to_pylist()
+        for text, known in zip(texts, earlier, strict=True):
+            if text not in results:
+                hits = automaton.iter(text) if len(automaton) else []
+                spans = [*map(tuple, known.as_py() or []), *((last + 1 - length, last + 1) for last, length in hits)]
+                results[text] = read_spans(text, spans)
+        return pa.array([results[text] for text in texts], result_type)
 
     return search
-
-
-def _spans_by_join(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """Per text, the spans of those substrings that have the length of some word and equal one."""
-    lengths = words.agg(F.collect_set(F.length("word"))).scalar()
-    substrings = (
-        texts.where("text != ''")
-        .select(fingerprint("text").alias("_text_key"), F.split("text", "").alias("letters"))
-        .withColumn("lengths", lengths)
-        .withColumn("length", F.explode("lengths"))
-        .where("length <= size(letters)")
-        .withColumn("start", F.explode(F.expr("sequence(0, size(letters) - length)")))
-        .select(
-            "_text_key",
-            F.expr("array_join(slice(letters, start + 1, length), '')").alias("word"),
-            F.expr("array(start, start + length)").alias("span"),
-        )
-    )
-    found = join_lookup(substrings, words.distinct(), ["word"], "left_semi")
-    return found.groupBy("_text_key").agg(F.collect_list("span").alias("_spans"))
