@@ -1,6 +1,7 @@
 """The learnt tags are accurate on held-out rows, repeatable, and blind to the held-out labels."""
 
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -98,3 +99,21 @@ def test_segments_are_tight_and_repeatable(spark, sample, tmp_path):
 def test_segments_of_odd_rows_are_consistent(spark, odd_source):
     to_segments, to_mean = segment_distances(user_segments(spark, odd_source), odd_source)
     assert to_segments < to_mean
+
+
+@pytest.mark.parametrize(
+    "categories",
+    [["c1"], ["c1", "c2", "c3"], ["c1", "c2", "c3"] * 40, ["c94", "c155", "c1", "c2", "c3", "c4"] * 20],
+    ids=["one user", "three users", "three vectors", "six vectors"],
+)
+def test_users_of_one_category_each_get_a_segment_per_category(spark, shop, categories):
+    shop.add(
+        ods_user_behavior_log=[
+            (user_id, datetime(2025, 3, day), "view", None, category, *[None] * 4)
+            for user_id, category in enumerate(categories)
+            for day in range(1, 6)
+        ]
+    )
+    users = user_segments(spark, shop.source).collect()
+    assert len(users) == len(categories) and all(user.squared_distance == pytest.approx(0) for user in users)
+    assert {user.segment for user in users} == set(range(len(set(categories))))

@@ -8,19 +8,26 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.values import ratio
+from tillhouse.operators.joins import join_lookup
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
-def hashed_vectors(rows: DataFrame, key: str, feature: str, weight: str, size: int) -> DataFrame:
-    """Per key, the sparse vector `features` of its weights. Hashing bounds it to `size` entries."""
-    slots = rows.groupBy(key, F.pmod(F.hash(feature), F.lit(size)).alias("slot"))
-    entries = slots.agg(F.sum(weight).cast("double").alias("weight"))
+def feature_slots(rows: DataFrame, feature: str) -> DataFrame:
+    """Each different value of `feature` with a `slot` of its own, from 0. It has as many rows as a model has weights."""
+    return rows.select(feature).distinct().withColumn("slot", F.row_number().over(Window.orderBy(feature)) - 1)
+
+
+def sparse_vectors(rows: DataFrame, key: str, weight: str, slots: DataFrame) -> DataFrame:
+    """Per key, the sparse vector `features` of its weights, at the places that the stored `slots` give them."""
+    size = max(slots.count(), 1)
+    placed = join_lookup(rows, slots, slots.drop("slot").columns, "inner")
+    entries = placed.groupBy(key, "slot").agg(F.sum(weight).cast("double").alias("weight"))
     listed = entries.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries"))
     # No SQL function builds a sparse vector, but Spark reads one from JSON, which keeps Python out of it.
     stored_form = F.expr(f"named_struct('type', 0, 'size', {size}, 'indices', entries.slot, 'values', entries.weight)")
@@ -52,6 +59,11 @@ class SavedClassifier:
             f"{self._folder}/labels", one_row.select(F.lit(seen).cast("array<string>").alias("labels"))
         )
 
+    def vectors(self, rows: DataFrame, key: str, feature: str, weight: str) -> DataFrame:
+        """`sparse_vectors` over all values of `feature`, whose slots are saved with the model."""
+        slots = self._warehouse.replace(f"{self._folder}/slots", feature_slots(rows, feature))
+        return sparse_vectors(rows, key, weight, slots)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace `features` with the map `probabilities` by label, and the likeliest label as `predicted`.
 
@@ -84,7 +96,7 @@ class SavedClassifier:
 
 
 def _smoothing(examples: DataFrame) -> float:
-    """One pseudo-count per feature that occurs, spread over all hash slots.
+    """One pseudo-count per feature that occurs, spread over all slots.
 
     A whole one for every slot, though most are empty, would drown the evidence of the rarer labels.
     """

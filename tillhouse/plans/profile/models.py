@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import ratio, total
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.learning import SavedClassifier, fold_of, hashed_vectors
+from tillhouse.operators.learning import SavedClassifier, feature_slots, fold_of, sparse_vectors
 from tillhouse.plans.profile.cleaning import category_counts, read_behavior, read_profiles
 from tillhouse.plans.profile.tags import AGE_BANDS, AS_OF_YEAR, adult_band
 from tillhouse.session import cached, materialize
 from tillhouse.sources.warehouse import Warehouse
 
-_CATEGORY_SLOTS = 2**13
 _MIN_SEGMENT_EVENTS = 5
 _SEGMENT_SEED = 1
 
@@ -51,7 +50,7 @@ def _learn_from_categories(
 ) -> DataFrame:
     """Predict a profile's `label` from the user's events per category. Every fifth user is held out."""
     counts = category_counts(read_behavior(spark, source))
-    features = hashed_vectors(counts, "user_id", "category_id", "event_count", _CATEGORY_SLOTS)
+    features = model.vectors(counts, "user_id", "category_id", "event_count")
     fold = fold_of(label, F.col("user_id") % 5 == 0)
     users = read_profiles(spark, source).select("user_id", fold.alias("fold"), label.alias("label"))
     return model.train_and_score(users.join(features, "user_id"), labels)
@@ -120,12 +119,13 @@ def user_segments(spark: SparkSession, source: str, output: str | None = None, s
 
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
-    """Each user's `segment`."""
-    if shares.isEmpty():
-        return shares.select("user_id", F.lit(0).alias("segment"))
-    vectors = hashed_vectors(shares, "user_id", "category_id", "share", _CATEGORY_SLOTS)
+    """Each user's `segment`. There are no more segments than different vectors."""
+    vectors = sparse_vectors(shares, "user_id", "share", materialize(feature_slots(shares, "category_id"), "slots"))
     # The seeded start samples partition by partition, so a fixed layout makes the grouping repeatable.
     cores = shares.sparkSession.sparkContext.defaultParallelism
     with cached(vectors.repartition(cores, "user_id").sortWithinPartitions("user_id")) as ordered:
-        model = KMeans(k=segments, seed=_SEGMENT_SEED, maxIter=50, tol=2e-3, predictionCol="segment").fit(ordered)
+        centres = ordered.select("features").distinct().limit(segments).count()
+        if centres < 2:
+            return vectors.select("user_id", F.lit(0).alias("segment"))
+        model = KMeans(k=centres, seed=_SEGMENT_SEED, maxIter=50, tol=2e-3, predictionCol="segment").fit(ordered)
     return model.transform(vectors).select("user_id", "segment")
