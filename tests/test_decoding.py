@@ -57,6 +57,8 @@ def test_the_day_turns_at_the_shops_midnight(spark):
 def test_only_one_whole_object_is_a_message(spark):
     good = event("phone", 0)
     broken = [good[:-1], good + "x", good + good, f"{good},{good}", f"[{good}]", good.replace('"', "'"), "", "null"]
+    broken += [good + tail for tail in ('],"x":[1', '],"complete":true} junk', ',{}],"x":[1', ",", "]")]
+    broken += [good[:-1] + ',"x":[1']
     payloads = [good, f" {good}\n", "{}", '{"common":{"mid":1},"ts":1.5}', *broken]
     reasons = column_of(validated(topic(spark, *payloads)), "reason")
     assert reasons == [None, None, "no_device", "no_time", *["not_object"] * len(broken)]

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import any_of
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A member name that no sender can know.
+_SEAL = f"_{uuid.uuid4().hex[-15:]}"
+
 # Spark reads a JSON fraction into text by way of a double. These are the numbers whose text that may
 # alter: eight digits before the point, four after it, a trailing zero, or an exponent.
 _FRAGILE_NUMBER = r"[.eE](?<=\d.)(?:(?<=\d{8}\.)|(?<=[eE])[-+\d]|\d{4}|\d\d?0)"
@@ -30,7 +36,8 @@ def with_parsed_object(
     """Add the struct `name` with the `fields` (DDL) of a JSON text; null unless it is one whole object.
 
     A field of the wrong type is null and leaves the others intact. `from_json` alone would accept
-    trailing text and some broken objects, so the text is framed and the end of the frame must be reached.
+    trailing text and some broken objects, so the text is framed: it must be the only element before a seal
+    that it can't forge, in an array that it can't open again, and the end of the frame must be reached.
     The result passes through a generator, or Catalyst would repeat the parse in every later filter.
 
     An object that `has_fraction` is parsed again, with its numbers as written. Where fractions are rare,
@@ -38,16 +45,17 @@ def with_parsed_object(
     """
 
     def parse(json: Column) -> Column:
-        framed = F.concat(F.lit('{"objects":['), json, F.lit('],"complete":true}'))
-        return F.from_json(framed, f"objects ARRAY<STRUCT<{fields}>>, complete BOOLEAN", _STRICT)
+        framed = F.concat(F.lit(f'{{"{_SEAL}":['), json, F.lit(f',{{"{_SEAL}":true}}],"complete":true}}'))
+        return F.from_json(framed, f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL} BOOLEAN>>, complete BOOLEAN", _STRICT)
 
     def as_written(frame: Column) -> Column:
-        return F.when(has_fraction(F.get(frame["objects"], 0)), parse(_quote_fractions(text))).otherwise(frame)
+        return F.when(has_fraction(F.get(frame[_SEAL], 0)), parse(_quote_fractions(text))).otherwise(frame)
 
-    frames = F.array(parse(text))
+    frames, objects = F.array(parse(text)), f"_frame.{_SEAL}"
+    is_whole = f"_frame.complete AND size({objects}) = 2 AND get({objects}, 1).{_SEAL}"
     return (
         rows.withColumn("_frame", F.explode(F.transform(frames, as_written) if has_fraction else frames))
-        .withColumn(name, F.expr("if(_frame.complete AND size(_frame.objects) = 1, _frame.objects[0], NULL)"))
+        .withColumn(name, F.expr(f"if({is_whole}, get({objects}, 0), NULL)"))
         .drop("_frame")
     )
 
@@ -74,7 +82,7 @@ def may_mention(text: Column, *choices: Sequence[str]) -> Column:
     Words may include the quotes about them. Text in which an escape could hide a word always passes.
     """
     tests = [
-        reduce(or_, map(text.contains, words), F.lit(False))
+        any_of([text.contains(word) for word in words])
         for words in choices
         if all(re.fullmatch(r'"?\w+"?', word, re.ASCII) for word in words)
     ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,3 +55,10 @@ def money_total(amount: Column | str) -> Column:
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """`part / whole` as a double, null when `whole` is 0."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+
+
+def any_of(tests: Sequence[Column]) -> Column:
+    """The OR of any number of tests, as a balanced tree, which unlike a chain can't get too deep to plan."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return any_of(tests[: len(tests) // 2]) | any_of(tests[len(tests) // 2 :])
