@@ -4,10 +4,12 @@ import json
 from collections import Counter
 from datetime import UTC, datetime
 
+import pytest
+
 from tests.comparing import rows_of
 from tests.inputs import change, to_json
 from tillhouse.plans.trade.carts import cart_conversion, dwd_trade_cart_add
-from tillhouse.sources.connectors import Connector, kafka_records, messages_from_kafka
+from tillhouse.sources.connectors import Connector, kafka_records, messages_from_kafka, of_one_partition
 from tillhouse.streaming.publishing import start_publishing
 from tillhouse.streaming.tables import UpsertTable
 
@@ -34,6 +36,17 @@ def test_kafka_records_become_messages_with_unique_positions(spark):
     )
 
 
+def test_jobs_that_go_by_arrival_refuse_a_topic_of_several_partitions(spark):
+    def in_order(*places):
+        rows = [(None, b"%d" % n, *place, datetime(2025, 3, 1, 0, n, tzinfo=UTC)) for n, place in enumerate(places)]
+        records = spark.createDataFrame(rows, "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP")
+        return [row.payload for row in of_one_partition(messages_from_kafka(records)).orderBy("msg_seq").collect()]
+
+    assert in_order((0, 5), (0, 900), (0, 901)) == ["0", "1", "2"]
+    with pytest.raises(Exception, match="goes by arrival order"):
+        in_order((0, 900), (1, 5), (0, 901))
+
+
 def test_removed_keys_become_tombstones(spark):
     rows = spark.createDataFrame([("1", 5, None), ("2", None, True)], "id STRING, amount INT, deleted BOOLEAN")
     assert rows_of(kafka_records(rows, ["id"]), "key", "value") == Counter(

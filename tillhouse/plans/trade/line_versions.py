@@ -87,7 +87,7 @@ class LineRetractions(StreamJob):
 
 def order_detail_retract(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn the versions of order lines into a signed stream that later jobs can simply add up."""
-    topic = stream_topic(spark, source, "topic_db", whole_backlog=True)
+    topic = stream_topic(spark, source, "topic_db", in_arrival_order=True)
     return LineRetractions(Warehouse(spark, output)).catch_up(topic)
 
 
@@ -138,5 +138,5 @@ def order_detail_timed_dedup(
     spark: SparkSession, source: str, output: str | None = None, hold_ms: int = HOLD_MS
 ) -> DataFrame:
     """Hold each order line for five seconds, and pass on only its version with the latest commit time."""
-    topic = stream_topic(spark, source, "topic_db", whole_backlog=True)
+    topic = stream_topic(spark, source, "topic_db", in_arrival_order=True)
     return LineHolds(Warehouse(spark, output), hold_ms).catch_up(topic)

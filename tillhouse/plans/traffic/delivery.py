@@ -68,7 +68,7 @@ def log_redelivery_dedup(
     spark: SparkSession, source: str, output: str | None = None, memory_ms: int = MEMORY_MS
 ) -> DataFrame:
     """Drop redelivered events from the log stream, remembering each payload for only ten seconds."""
-    log = stream_topic(spark, source, "topic_log", whole_backlog=True)
+    log = stream_topic(spark, source, "topic_log", in_arrival_order=True)
     return RedeliveryFilter(Warehouse(spark, output), memory_ms).catch_up(log)
 
 
@@ -80,7 +80,7 @@ def late_page_views(
     `high_ts` is the greatest time among the views that arrived before. `late_after_wait` tells whether the
     view is lost even if windows stay open for `wait_ms` longer.
     """
-    views = page_views(read_topic(spark, source, "topic_log"))
+    views = page_views(read_topic(spark, source, "topic_log", in_arrival_order=True))
     sliced = sliced_evenly(views, "msg_seq", like=read_table(spark, source, "topic_log"))
     window_end = window_start("ts", window_ms) + window_ms
     late = with_running(sliced, [], ["msg_seq"], {"high_ts": running_max("ts")}).where(window_end <= F.col("high_ts"))

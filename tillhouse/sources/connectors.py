@@ -60,6 +60,12 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def of_one_partition(messages: DataFrame) -> DataFrame:
+    """Fail on a Kafka message outside partition 0. Kafka doesn't order the messages of different partitions."""
+    refusal = F.raise_error("this job goes by arrival order, which only a Kafka topic of one partition has")
+    return messages.where(F.when(F.col("msg_seq") % _MAX_PARTITIONS == 0, True).otherwise(refusal))
+
+
 def kafka_records(
     rows: DataFrame, keys: Sequence[str] = (), topic_column: str | None = None, value_column: str | None = None
 ) -> DataFrame:

@@ -19,10 +19,6 @@ class Folders:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
-
     def names(self, path: str) -> list[str]:
         """The names of a folder's entries; none if it doesn't exist."""
         if not self.exists(path):

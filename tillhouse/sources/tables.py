@@ -1,14 +1,15 @@
 """The raw inputs: their declared schemas, and reading them as tables or as streams.
 
 A source folder holds each input as `<name>.parquet`, either one file or a folder that keeps receiving files.
-The session's settings can move any input elsewhere, as `connectors` describes.
+The session's settings can move any input elsewhere, as `connectors` describes. Where a topic has fewer files or
+partitions than the cluster has cores, `spark.tillhouse.decode.partitions` spreads its messages before they are parsed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.connectors import Connector
+from tillhouse.sources.connectors import KAFKA, Connector, of_one_partition
 from tillhouse.sources.folders import Folders
 
 SCHEMAS = {
@@ -17,6 +18,8 @@ SCHEMAS = {
     "config_changes": "msg_seq BIGINT, append_ms BIGINT, payload STRING",
     "dim_store": "dim_table STRING, row_key STRING, qualifier STRING, cell_text STRING",
     "word_files": "object_name STRING, object_text STRING",
+    "search_texts": "msg_seq BIGINT, item STRING",
+    "unit_words": "unit STRING",
     "ods_user_behavior_log": (
         "user_id BIGINT, event_time TIMESTAMP_NTZ, event_type STRING, item_id BIGINT, category_id STRING, "
         "brand_id STRING, search_keywords STRING, device_type STRING, os_version STRING"
@@ -41,8 +44,9 @@ SCHEMAS = {
     "constellation": "sign_name STRING, start_month INT, start_day INT, end_month INT, end_day INT",
 }
 
+DECODE_PARTITIONS = "spark.tillhouse.decode.partitions"
+
 _BATCH_BYTES_PER_CORE = 256 * 2**20
-_LEAST_BYTES_PER_CORE = 3 * 2**20
 # By default Spark silently skips a new file that is dated a week before the newest, as a restored one may be.
 _ANY_AGE = "36500d"
 
@@ -73,24 +77,29 @@ def stream_table(spark: SparkSession, source: str, name: str, *, whole_backlog:
     return reader.parquet(path)
 
 
-def read_topic(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A message topic as it stands now, ready for decoding."""
-    return _spread(read_table(spark, source, name), source, name)
+def read_topic(spark: SparkSession, source: str, name: str, *, in_arrival_order: bool = False) -> DataFrame:
+    """A message topic as it stands now, ready for decoding. See `stream_topic` on `in_arrival_order`."""
+    return _for_decoding(read_table(spark, source, name), name, in_arrival_order)
+
 
+def stream_topic(
+    spark: SparkSession, source: str, name: str, *, whole_backlog: bool = False, in_arrival_order: bool = False
+) -> DataFrame:
+    """A message topic as a stream, ready for decoding.
 
-def stream_topic(spark: SparkSession, source: str, name: str, *, whole_backlog: bool = False) -> DataFrame:
-    """A message topic as a stream, ready for decoding."""
-    return _spread(stream_table(spark, source, name, whole_backlog=whole_backlog), source, name)
+    A job that needs `msg_seq` to order all messages asks for them `in_arrival_order`. It gets the whole backlog
+    at once, and fails on an input that has no such order.
+    """
+    messages = stream_table(spark, source, name, whole_backlog=whole_backlog or in_arrival_order)
+    return _for_decoding(messages, name, in_arrival_order)
 
 
-def _spread(messages: DataFrame, source: str, name: str) -> DataFrame:
-    """Parsing costs more than shuffling, so a topic too small to keep every core busy is spread first."""
+def _for_decoding(messages: DataFrame, name: str, in_arrival_order: bool) -> DataFrame:
     spark = messages.sparkSession
-    if Connector.of_input(spark, name):
-        return messages
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Folders(spark, source).size(_location(source, name)) < cores * _LEAST_BYTES_PER_CORE
-    return messages.repartition(cores, "msg_seq") if is_small else messages
+    if in_arrival_order and (connector := Connector.of_input(spark, name)) and connector.format == KAFKA:
+        messages = of_one_partition(messages)
+    partitions = spark.conf.get(DECODE_PARTITIONS, None)
+    return messages.repartition(int(partitions), "msg_seq") if partitions else messages
 
 
 def _location(source: str, name: str) -> str:
