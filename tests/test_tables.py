@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tillhouse.operators.folds import aggregating
-from tillhouse.streaming.tables import AppendTable, SnapshotTable, StateTable, UpsertTable, open_table
+from tillhouse.streaming.tables import SNAPSHOT_EVERY, AppendTable, SnapshotTable, StateTable, UpsertTable, open_table
 
 ADD_UP = aggregating(amount=F.sum)
 
@@ -54,8 +54,10 @@ def test_revisions_show_touched_rows_before_and_after(spark, tmp_path, amounts):
     assert rows_of(table.revisions(2), "sign", "key", "amount") == Counter([(-1, "a", 1), (1, "a", 3), (1, "c", 2)])
 
 
-def test_compaction_keeps_the_rows_and_is_not_streamed_again(spark, tmp_path, amounts):
-    table = UpsertTable(spark, str(tmp_path / "table"), ["key"], partition_by="key")
+def test_a_snapshot_keeps_the_rows_and_is_not_streamed_again(spark, tmp_path, amounts):
+    session = spark.newSession()
+    session.conf.set(SNAPSHOT_EVERY, "8")
+    table = UpsertTable(session, str(tmp_path / "table"), ["key"], partition_by="key")
     writes = [("gone", 1), ("old", 2), ("gone", 0), *(("007", version) for version in range(4, 10))]
     for version, row in enumerate(writes, 1):
         table.upsert(version, amounts(row), unless=F.col("amount") == 0)
@@ -81,3 +83,33 @@ def test_outputs_can_be_opened_by_path_but_state_cannot(spark, tmp_path, amounts
     state.merge(1, amounts(("a", 1)))
     with pytest.raises(ValueError, match="state of a job"):
         open_table(spark, state.path)
+
+
+def test_a_lookup_reads_as_much_of_a_long_history_as_of_a_short_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def rows_read(history: int) -> int:
+        table = StateTable(session, str(tmp_path / str(history)), ["key"], ADD_UP)
+        table.merge(1, session.range(history).selectExpr("md5(string(id)) AS key", "id AS amount"))
+        found = table.lookup(session.range(20).selectExpr("md5(string(id)) AS key"))
+        assert sorted(row.amount for row in found.collect()) == list(range(20))
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(300_000) < 2 * rows_read(30_000) < 10_000
+
+
+def test_a_lookup_finds_more_keys_than_it_can_list(spark, tmp_path, amounts):
+    table = StateTable(spark, str(tmp_path), ["key"], ADD_UP)
+    rows = [(None, 0), *((str(number), number) for number in range(1000))]
+    table.merge(1, amounts(*rows))
+    assert rows_of(table.lookup(amounts(*rows[::3]).select("key"))) == Counter(rows[::3])
+
+
+def test_any_text_can_be_a_partition_value(spark, tmp_path, amounts):
+    table = UpsertTable(spark, str(tmp_path), ["key"], partition_by="key")
+    rows = [(key, 1) for key in ("x" * 300, "x" * 301, "", "../茶", "__HIVE_DEFAULT_PARTITION__", None, "plain")]
+    table.upsert(1, amounts(*rows))
+    table.merge(2, amounts(*rows[:3]), ADD_UP)
+    assert rows_of(table.read()) == Counter([*((key, 2) for key, _ in rows[:3]), *rows[3:]])

@@ -53,7 +53,7 @@ class CommentFacts(StreamJob):
     def __init__(self, warehouse: Warehouse, store: Loader) -> None:
         super().__init__(warehouse)
         self._store = store
-        self.fact = UpsertTable(self.spark, self.output_path(), COMMENTS.keys)
+        self.fact = UpsertTable(self.spark, self.output_path(), COMMENTS.keys, internal=["position"])
 
     def decode(self, stream: DataFrame) -> DataFrame:
         return COMMENTS.every(stream)
@@ -62,7 +62,7 @@ class CommentFacts(StreamJob):
         self.fact.merge(version, rated_comments(batch, self._store()), latest_change)
 
     def result(self) -> DataFrame:
-        return self.fact.read().drop("position")
+        return self.fact.read()
 
 
 def dwd_interaction_comment_info(
@@ -81,7 +81,7 @@ def comment_rating_lookup(spark: SparkSession, source: str, output: str | None =
     return with_exported_cell(comments, export, "dim_base_dic", "appraise", "dic_name")
 
 
-def comment_messages(decoded: DataFrame) -> DataFrame:
+def comment_messages(decoded: DataFrame, *keep: str) -> DataFrame:
     """Every written version of a comment, with the text of its order's id as `order_key`."""
     return decoded.where("source_table = 'comment_info' AND op != 'd'").select(
         field("order_id").alias("order_key"),
@@ -92,13 +92,14 @@ def comment_messages(decoded: DataFrame) -> DataFrame:
         *fields("nick_name", "appraise", "comment_txt"),
         time_field(field("create_time")).alias("create_time"),
         partition_date("ts_ms").alias("ds"),
+        *keep,
     )
 
 
-def order_messages(decoded: DataFrame) -> DataFrame:
+def order_messages(decoded: DataFrame, *keep: str) -> DataFrame:
     """Every change of an order with its whole image, and the text of its id as `order_key`."""
     return decoded.where("source_table = 'order_info'").selectExpr(
-        "image.id AS order_key", "msg_seq AS order_seq", "op AS info_op", "ts_ms AS info_tm_ms", "image"
+        "image.id AS order_key", "msg_seq AS order_seq", "op AS info_op", "ts_ms AS info_tm_ms", "image", *keep
     )
 
 

@@ -10,14 +10,14 @@ from tillhouse.functions.clock import partition_date, to_epoch_ms
 from tillhouse.functions.values import money, whole_number
 from tillhouse.sources.changes import SHOP_DB, changes, field, with_change_header
 from tillhouse.sources.tables import SCHEMAS, read_table, stream_topic
-from tillhouse.sources.warehouse import Warehouse, clustered
+from tillhouse.sources.warehouse import WHOLE_NAME, Warehouse, clustered, with_folder_key
 from tillhouse.streaming.job import triggered
 
 LANDED_TABLE = "ods_changes"
 UNFILED = "_other"
 SNAPSHOT_MS = 1_739_980_800_000
 
-_LANDED_SCHEMA = f"{SCHEMAS['topic_db']}, op STRING, source_table STRING, ds STRING"
+_LANDED_SCHEMA = f"{SCHEMAS['topic_db']}, op STRING, {WHOLE_NAME} STRING, source_table STRING, ds STRING"
 
 
 def start_relay(
@@ -37,18 +37,24 @@ def start_relay(
         F.coalesce("source_table", F.lit(UNFILED)).alias("source_table"),
         partition_date(F.coalesce("ts_ms", "append_ms")).alias("ds"),
     )
+    filed = with_folder_key(filed, "source_table")
     writer = clustered(filed, "source_table", "ds").writeStream.partitionBy("source_table", "ds")
     return triggered(writer, every).format("parquet").option("checkpointLocation", checkpoint).start(landed)
 
 
 def read_landed(spark: SparkSession, landed: str) -> DataFrame:
-    """The landed messages. A filter on source_table or ds reads only those folders."""
-    return spark.read.schema(_LANDED_SCHEMA).parquet(landed)
+    """The landed messages. A filter on ds or on `folder`, a plain source_table's name, reads only those folders."""
+    return _named(spark.read.schema(_LANDED_SCHEMA).parquet(landed))
 
 
 def stream_landed(spark: SparkSession, landed: str) -> DataFrame:
     """The landed messages as a stream, which every job accepts in place of the topic."""
-    return spark.readStream.schema(_LANDED_SCHEMA).parquet(landed)
+    return _named(spark.readStream.schema(_LANDED_SCHEMA).parquet(landed))
+
+
+def _named(stored: DataFrame) -> DataFrame:
+    names = {"folder": F.col("source_table"), "source_table": F.coalesce(WHOLE_NAME, "source_table")}
+    return stored.withColumns(names).drop(WHOLE_NAME)
 
 
 def land_changes(

@@ -122,7 +122,7 @@ class OrderBoard(StreamJob):
         self._members = self.state("members", ["cur_date", "kind", "member", "minute"], aggregating(line_ct=total))
         sums = aggregating(line_ct=total, minute_amount=money_total, new_orders=total, new_buyers=total)
         self._minutes = self.state("minutes", ["cur_date", "minute"], sums)
-        self.board = UpsertTable(self.spark, self.output_path(), ["stt"])
+        self.board = UpsertTable(self.spark, self.output_path(), ["stt"], internal=["line_ct"])
 
     def decode(self, stream: DataFrame) -> DataFrame:
         return self._lines.narrow(stream)
@@ -167,7 +167,7 @@ class OrderBoard(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.board.read().drop("line_ct")
+        return self.board.read()
 
 
 def dws_trade_sku_order_window(

@@ -76,7 +76,7 @@ class SessionAssembler(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._views = self.state("page_views", ["mid", "ts", "delivery"], first_by("msg_seq"))
-        self.table = UpsertTable(self.spark, self.output_path(), ["first_seq"])
+        self.table = UpsertTable(self.spark, self.output_path(), ["first_seq"], internal=["last_seq"])
 
     def decode(self, stream: DataFrame) -> DataFrame:
         views = page_views(stream, "uid", "ch", "page_id", "last_page_id", "during_time", "payload")
@@ -120,7 +120,7 @@ class SessionAssembler(StreamJob):
         return spanned.where(place.between(F.col("span_start"), F.col("span_end")))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("last_seq")
+        return self.table.read()
 
 
 def visit_sessions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

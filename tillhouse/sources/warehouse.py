@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.session import scratch_folder
+from tillhouse.sources.folders import Folders
+
+# The column that keeps a partition's value in the files, where the folder's name can't.
+WHOLE_NAME = "_whole_name"
 
 
 class Warehouse:
@@ -24,19 +31,48 @@ class Warehouse:
         return self._write(name, rows, file_format, partition_by, "static")
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, file_format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str,
+        file_format: str = "parquet",
+        covering: Callable[[str], bool] | None = None,
     ) -> DataFrame:
-        """Rewrite only the partitions of table `name` that `rows` cover, and return the stored table."""
-        return self._write(name, rows, file_format, partition_by, "dynamic")
+        """Rewrite only the partitions of table `name` that `rows` have, and return the stored table.
+
+        If `rows` are all there is for the values that `covering` accepts, the others of these are left empty.
+        """
+        folders, table, prefix = Folders(self.spark, self.root), self.path(name), f"{partition_by}="
+        values = [each.removeprefix(prefix) for each in folders.names(table) if covering and each.startswith(prefix)]
+        before = {path: folders.names(path) for path in (f"{table}/{prefix}{value}" for value in filter(covering, values))}
+        stored = self._write(name, rows, file_format, partition_by, "dynamic")
+        untouched = [path for path, files in before.items() if set(files) & set(folders.names(path))]
+        for path in untouched:
+            rows.drop(partition_by).limit(0).write.save(path, file_format, "overwrite")
+        return self._read(name, rows, file_format) if untouched else stored
 
     def _write(
         self, name: str, rows: DataFrame, file_format: str, partition_by: str | None, overwrite_mode: str
     ) -> DataFrame:
         writer = clustered(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         writer.save(self.path(name), file_format, "overwrite", partitionOverwriteMode=overwrite_mode)
-        return self.spark.read.load(self.path(name), file_format, rows.schema).select(rows.columns)
+        return self._read(name, rows, file_format)
+
+    def _read(self, name: str, like: DataFrame, file_format: str) -> DataFrame:
+        return self.spark.read.load(self.path(name), file_format, like.schema).select(like.columns)
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows for a partitioned write: small partitions share a task, large ones are split."""
     return rows.hint("rebalance", *columns)
+
+
+def folder_key(column: str) -> Column:
+    """A text as a folder's name: itself if it is short and plain, and otherwise its digest."""
+    is_plain = F.col(column).rlike(r"\A(?!__HIVE_)[\w.-]{1,100}\z")
+    return F.when(is_plain, F.col(column)).otherwise(F.concat(F.lit("~"), F.sha2(column, 256)))
+
+
+def with_folder_key(rows: DataFrame, column: str) -> DataFrame:
+    """Make a text column safe to partition by. A value that this changes is kept in `WHOLE_NAME`."""
+    return rows.withColumns({column: folder_key(column), WHOLE_NAME: F.nullif(column, folder_key(column))})

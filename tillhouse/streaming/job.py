@@ -64,11 +64,14 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run."""
-        self.start(stream).awaitTermination()
+        self.wait_for(self.start(stream))
         if not Folders(self.spark, self.warehouse.root).exists(self.output_path()):
             # No input has come yet. Version 0 is kept for this case: it creates the tables, empty.
             self.process(self.spark.createDataFrame([], self.decode(stream).schema), 0)
 
+    def wait_for(self, query: StreamingQuery) -> None:
+        query.awaitTermination()
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Run, and return the result."""
         self.run(stream)

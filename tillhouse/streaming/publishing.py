@@ -33,5 +33,5 @@ def start_publishing(
             rows = kafka_records(rows.drop("version"), keys, topic_column, value_column)
         sink.append(rows)
 
-    writer = table.stream().writeStream.foreachBatch(send)
+    writer = table.stream().drop(*table.internal).writeStream.foreachBatch(send)
     return triggered(writer, every).option("checkpointLocation", checkpoint).start()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from functools import partial
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import shop_date, window_labels, window_start
 from tillhouse.functions.values import total
 from tillhouse.operators.folds import aggregating
-from tillhouse.session import cached
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.tables import UpsertTable
@@ -27,52 +27,81 @@ class Windows:
     groups: Sequence[str]
     measures: Mapping[str, str]
 
+    @property
+    def keys(self) -> list[str]:
+        return ["start_ms", *self.groups]
+
     def summarise(self, signed: DataFrame) -> DataFrame:
-        """Add up rows by their time `ts`; a row with `sign` -1 takes back an earlier one.
+        """The labelled windows of signed rows, computed in one go."""
+        return self.labelled(self.add_up(self.terms(signed), self.keys))
+
+    def terms(self, signed: DataFrame) -> DataFrame:
+        """What each row adds to the window of its time `ts`; a row with `sign` -1 takes back an earlier one.
 
-        `input_ct` is the number of rows that stand, which tells an empty window from one that sums to 0.
+        `input_ct` adds up to the number of rows that stand, which tells an empty window from one that sums to 0.
         """
-        sums = [total(F.col("sign") * F.col(name), kind).alias(name) for name, kind in self.measures.items()]
-        windows = signed.groupBy(window_start("ts", self.length_ms).alias("start_ms"), *self.groups)
+        amounts = [(F.col("sign") * F.col(name)).alias(name) for name in self.measures]
+        start = window_start("ts", self.length_ms).alias("start_ms")
+        return signed.select(start, *self.groups, *amounts, F.col("sign").alias("input_ct"))
+
+    def add_up(self, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The fold of `terms`."""
+        sums = {name: partial(total, data_type=kind) for name, kind in self.measures.items()}
+        return aggregating(**sums, input_ct=total)(terms, keys)
+
+    def labelled(self, sums: DataFrame) -> DataFrame:
         labels = window_labels("start_ms", self.length_ms)
-        return windows.agg(*sums, F.sum("sign").alias("input_ct")).select(
-            *(label.alias(name) for name, label in labels.items()), *self.groups, *self.measures, "input_ct"
-        )
+        return sums.withColumns(labels).select(*labels, *self.groups, *self.measures, "input_ct")
 
 
 class SummaryJob(StreamJob):
-    """A job whose output is a summary table of JSON rows. A batch rewrites only the windows it changes."""
+    """A job whose output is a summary table of JSON rows. A batch rewrites only the windows it changes.
+
+    The running sums are state of the job; the JSON is never read back to correct a window.
+    """
 
     windows: ClassVar[Windows]
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         keys = ["cur_date", "stt", *self.windows.groups]
+        self._sums = self.state("sums", self.windows.keys, self.windows.add_up)
         self.table = UpsertTable(self.spark, self.output_path(), keys, partition_by="cur_date", file_format="json")
+        self._publishes = False
 
     def describe(self, window_rows: DataFrame) -> DataFrame:
         """Attach dimensions to the window rows that are about to be written."""
         return window_rows
 
+    def publishing(self) -> Self:
+        """Also keep `published/<name>`, plain JSON lines by date that any tool can read as they are.
+
+        It has one line per current row and nothing else, so a batch rewrites the dates that it touches.
+        """
+        self._publishes = True
+        return self
+
+    def published(self) -> DataFrame:
+        """Each published line as `value`."""
+        return self.spark.read.text(self.warehouse.path("published", self.name)).select("value")
+
     def add(self, version: int, signed: DataFrame) -> None:
         """Apply signed rows to their windows. A window that nothing supports any more is removed."""
-        deltas = self.windows.summarise(signed)
-        if not self.table.has_history(version):
-            self.table.upsert(version, self.describe(deltas))
-            return
-
-        sums = {**self.windows.measures, "input_ct": "bigint"}
-        with cached(deltas.where(" OR ".join(f"{name} != 0" for name in sums))) as changed:
-            keys = changed.select(self.table.keys)
-            corrected = (
-                changed.unionByName(self.table.lookup(keys, version).select(changed.columns))
-                .groupBy("stt", "edt", "cur_date", *self.windows.groups)
-                .agg(*(total(name, kind).alias(name) for name, kind in sums.items()))
-            )
-            self.table.upsert(version, self.describe(corrected), unless=F.col("input_ct") == 0)
+        deltas = self.windows.add_up(self.windows.terms(signed), self.windows.keys)
+        self._sums.merge(version, deltas.where(" OR ".join(f"{n} != 0" for n in [*self.windows.measures, "input_ct"])))
+        rows = self.describe(self.windows.labelled(self._sums.touched_by(version)))
+        rows = rows.withColumn("deleted", F.col("input_ct") == 0).drop("input_ct")
+        self.table.upsert(version, rows, unless=F.col("deleted"))
+        if self._publishes:
+            self._publish(self._sums.written_by(version).select(shop_date("start_ms").alias("cur_date")).distinct())
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("input_ct")
+        return self.table.read()
+
+    def _publish(self, dates: DataFrame) -> None:
+        lines = self.table.lookup(dates).select(F.to_json(F.struct("*")).alias("value"), "cur_date")
+        touched = {date for (date,) in dates.collect()}
+        self.warehouse.replace_partitions(f"published/{self.name}", lines, "cur_date", "text", touched.__contains__)
 
 
 class DailyFirstsJob(SummaryJob):
@@ -82,7 +111,7 @@ class DailyFirstsJob(SummaryJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._firsts = self.state("firsts", ["cur_date", *self.keys], aggregating(ts=F.min), partition_by="cur_date")
+        self._firsts = self.state("firsts", ["cur_date", *self.keys], aggregating(ts=F.min))
 
     @abstractmethod
     def occurrences(self, stream: DataFrame) -> DataFrame:

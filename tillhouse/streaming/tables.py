@@ -3,7 +3,11 @@
 A table is a folder with one subfolder, or *segment*, per version; a micro-batch is a version. A segment is
 written aside and then renamed into place, so readers never see half of one and a replayed batch finds its
 work done. Keyed tables fold their segments when read, so a batch writes its own rows and never the table.
-Runs of old segments are rewritten as one to keep reads short. Nothing is ever deleted here.
+Every `spark.tillhouse.snapshotEvery` versions, 64 by default, a keyed table is written out as one segment, so
+that reads needn't go further back. Logs are never rewritten, and nothing is ever deleted here.
+
+A keyed segment is sorted by its keys and has small Parquet pages. A lookup hands the batch's keys to the reader,
+which skips the pages that hold none of them, so a small batch reads about as much of a long history as of a short one.
 
 Like Spark's own streaming checkpoints, this needs a single writer and a file system with atomic renames.
 """
@@ -13,23 +17,27 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.functions.values import any_of
 from tillhouse.operators.folds import Fold, last_by
 from tillhouse.operators.joins import matching
-from tillhouse.session import cached
+from tillhouse.session import cached, concurrently
 from tillhouse.sources.folders import Folders
-from tillhouse.sources.warehouse import clustered
+from tillhouse.sources.warehouse import WHOLE_NAME, clustered, folder_key, with_folder_key
+
+SNAPSHOT_EVERY = "spark.tillhouse.snapshotEvery"
 
 _SEGMENT = "segment"
 _DESCRIPTION_FILE = "_table.json"
 _VERSION_DIGITS = 10
-# A version that is a multiple of one of these first rewrites that many versions before it as one segment.
-_COMPACTION_SPANS = (512, 64, 8)
+_SMALL_PAGES = {"parquet.page.row.count.limit": "128"}
+_LISTED_KEYS = 128
 
 
 class _Segment(NamedTuple):
@@ -47,13 +55,23 @@ class _Segment(NamedTuple):
 
 
 class VersionedTable:
-    """What all kinds of table share. `before` limits a read to the versions before that one."""
+    """What all kinds of table share. `before` limits a read to the versions before that one.
+
+    The `internal` columns are for the jobs that keep or follow the table, and aren't shown to its readers.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, *, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        internal: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
+        self.internal = list(internal)
         self._partition_by = partition_by
         self._format = file_format
         self._folders = Folders(spark, path)
@@ -69,7 +87,7 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows."""
         segments = self._live(before)
-        return self._resolve(self._scan(segments), len(segments))
+        return self._resolve(self._scan(segments), len(segments)).drop(*self.internal)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match a row of `wanted`, whose columns must be keys if the table has keys."""
@@ -84,7 +102,7 @@ class VersionedTable:
         """What each version contributes, as a stream for later jobs, with the column `version`."""
         reader = self.spark.readStream.schema(self._file_schema()).format(self._format)
         rows = reader.option("basePath", self.path).load(f"{self.path}/{_SEGMENT}={'?' * _VERSION_DIGITS}")
-        return rows.select(*self._schema().names, F.col(_SEGMENT).cast("bigint").alias("version"))
+        return self._named(rows).select(*self._schema().names, F.col(_SEGMENT).cast("bigint").alias("version"))
 
     def superseded_folders(self) -> list[str]:
         """Segments that neither a read nor a replay needs. They may be removed once every stream has passed them."""
@@ -94,25 +112,19 @@ class VersionedTable:
     def _commit(self, version: int, rows: DataFrame) -> None:
         if version < self.next_version():
             return
-        self._compact(version)
         self._publish(_Segment(version, version), rows)
 
-    def _compact(self, version: int) -> None:
-        span = next((span for span in _COMPACTION_SPANS if version % span == 0), 0)
-        run = [segment for segment in self._live(version) if segment.first >= version - span] if span else []
-        if len(run) > 1:
-            self._publish(_Segment(run[0].first, run[-1].last), self._fold(self._scan(run)).drop(_SEGMENT))
-
     def _publish(self, segment: _Segment, rows: DataFrame) -> None:
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        writer = rows.write
-        if self._partition_by:
-            writer = clustered(rows, self._partition_by).write.partitionBy(self._partition_by)
-        writer.format(self._format).save(staging)
+        filed = with_folder_key(rows, self._partition_by) if self._has_text_folders(rows.schema) else rows
+        self._writer(filed).save(staging, self._format, partitionBy=self._partition_by)
         description = {"kind": type(self).__name__, "layout": self._layout(), "schema": rows.schema.jsonValue()}
         self._folders.write_text(f"{staging}/{_DESCRIPTION_FILE}", json.dumps(description))
         self._folders.rename(staging, f"{self.path}/{segment.name}")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (clustered(rows, self._partition_by) if self._partition_by else rows).write
+
     def _fold(self, stored: DataFrame) -> DataFrame:
         """Reduce the rows of several segments to those of one."""
         return stored
@@ -122,23 +134,31 @@ class VersionedTable:
         return (self._fold(stored) if segment_count > 1 else stored).select(self._schema().names)
 
     def _search(self, segments: list[_Segment], wanted: DataFrame) -> DataFrame:
-        """Semi-join with `wanted`, reading only the partitions and value ranges in which it can match."""
-        extents = wanted.agg(
-            *(
-                F.collect_set(column) if column == self._partition_by else F.array(F.min(column), F.max(column))
-                for column in wanted.columns
-            )
-        ).first()
-        stored = self._scan(segments)
-        for name, extent in zip(wanted.columns, extents, strict=True):
-            column = F.col(name)
-            inside = column.isin(extent) if name == self._partition_by else column.between(*extent)
-            stored = stored.where(inside | column.isNull())
-        return matching(stored, wanted)
-
-    def _scan(self, segments: list[_Segment]) -> DataFrame:
+        """Semi-join with `wanted`, reading only the folders and pages that its first two columns can match."""
+
+        def may_match(name: str) -> Column:
+            in_folders = name == self._partition_by and self._has_text_folders(wanted.schema)
+            values = wanted.select((folder_key(name) if in_folders else F.col(name)).alias(name)).dropna().distinct()
+            return _may_be_among(F.col(name), [value for (value,) in values.orderBy(name).take(_LISTED_KEYS)])
+
+        tests = concurrently(wanted.sparkSession, *(partial(may_match, name) for name in wanted.columns[:2]))
+        return matching(self._scan(segments, *tests), wanted)
+
+    def _scan(self, segments: list[_Segment], *tests: Column) -> DataFrame:
         reader = self.spark.read.schema(self._file_schema()).format(self._format).option("basePath", self.path)
-        return reader.load([f"{self.path}/{segment.name}" for segment in segments])
+        stored = reader.load([f"{self.path}/{segment.name}" for segment in segments])
+        for test in tests:
+            stored = stored.where(test)
+        return self._named(stored)
+
+    def _has_text_folders(self, schema: StructType) -> bool:
+        return self._partition_by is not None and schema[self._partition_by].dataType == StringType()
+
+    def _named(self, stored: DataFrame) -> DataFrame:
+        """Put back the partition values that were unfit for a folder's name."""
+        if WHOLE_NAME not in stored.columns:
+            return stored
+        return stored.withColumn(self._partition_by, F.coalesce(WHOLE_NAME, self._partition_by)).drop(WHOLE_NAME)
 
     def _segments(self) -> list[_Segment]:
         names = self._folders.names(self.path)
@@ -154,7 +174,7 @@ class VersionedTable:
 
     def _layout(self) -> dict[str, Any]:
         """The arguments with which the table is opened."""
-        return {"partition_by": self._partition_by, "file_format": self._format}
+        return {"partition_by": self._partition_by, "file_format": self._format, "internal": self.internal}
 
     def _description(self) -> dict[str, Any]:
         segments = self._segments()
@@ -170,6 +190,8 @@ class VersionedTable:
     def _file_schema(self) -> StructType:
         """The columns as Spark's readers return them: those named by folders come last."""
         in_files = [field for field in self._schema() if field.name != self._partition_by]
+        if self._has_text_folders(self._schema()):
+            in_files.append(StructField(WHOLE_NAME, StringType()))
         in_folders = [field for field in self._schema() if field.name == self._partition_by]
         return StructType([*in_files, StructField(_SEGMENT, StringType()), *in_folders])
 
@@ -187,6 +209,10 @@ class SnapshotTable(VersionedTable):
     def replace(self, version: int, rows: DataFrame) -> None:
         self._commit(version, rows)
 
+    def added_by(self, version: int) -> DataFrame:
+        """The rows of `version` that the version before didn't have."""
+        return self.written_by(version).subtract(self.read(version))
+
     def _live(self, before: int | None = None) -> list[_Segment]:
         return super()._live(before)[-1:]
 
@@ -194,7 +220,7 @@ class SnapshotTable(VersionedTable):
 class KeyedTable(VersionedTable):
     """A table with one row per key. A partition column must be one of the keys."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout: Any) -> None:
         super().__init__(spark, path, **layout)
         self.keys = list(keys)
 
@@ -206,9 +232,25 @@ class KeyedTable(VersionedTable):
         segments = self._live(before)
         return (self._scan(segments) if wanted is None else self._search(segments, wanted)).drop(_SEGMENT)
 
+    def keys_changed_by(self, version: int) -> DataFrame:
+        """The keys that `version` wrote or removed."""
+        return self._scan([_Segment(version, version)]).select(self.keys)
+
     def _layout(self) -> dict[str, Any]:
         return {**super()._layout(), "keys": self.keys}
 
+    def _commit(self, version: int, rows: DataFrame) -> None:
+        if version % int(self.spark.conf.get(SNAPSHOT_EVERY, "64")) == 0 and len(live := self._live(version)) > 1:
+            self._publish(_Segment(live[0].first, live[-1].last), self._fold(self._scan(live)).drop(_SEGMENT))
+        super()._commit(version, rows)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._partition_by:
+            ordered = clustered(rows, self._partition_by).sortWithinPartitions(self._partition_by, *self.keys)
+        else:
+            ordered = rows.repartitionByRange(*self.keys).sortWithinPartitions(self.keys)
+        return ordered.write.options(**_SMALL_PAGES)
+
 
 class StateTable(KeyedTable):
     """A job's own keyed rows, combined by `fold` so that their order of arrival doesn't matter.
@@ -216,7 +258,7 @@ class StateTable(KeyedTable):
     It serves where Spark's state store doesn't: to join with the state, or to see what a batch replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold: Fold, **layout: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold: Fold, **layout: Any) -> None:
         super().__init__(spark, path, keys, **layout)
         self._combine = fold
 
@@ -279,6 +321,15 @@ class UpsertTable(KeyedTable):
         return super()._resolve(stored, segment_count).where("deleted IS NULL").drop("deleted")
 
 
+def _may_be_among(column: Column, least: list) -> Column:
+    """True for null, for each of the `least` wanted values and, if there may be more, for all above them.
+
+    Spark's Parquet reader checks a long IN list only by its extremes, but each branch of an OR by itself.
+    """
+    beyond = [column > least[-1]] if len(least) == _LISTED_KEYS else []
+    return any_of([*beyond, column.isNull(), *(column == value for value in least)])
+
+
 def open_table(spark: SparkSession, path: str) -> VersionedTable:
     """An output table of any job, for reading or following. Its segments say what kind it is."""
     description = VersionedTable(spark, path)._description()
