@@ -35,6 +35,7 @@ def test_a_jobs_table_can_be_shown_and_published(spark, shop, tmp_path, capsys):
 
     main(["publish", table, "--format", "json", "--option", "path", sink, "--checkpoint", str(tmp_path / "sent")])
     assert rows_of(spark.read.json(sink), "id", "sku_name") == Counter([(1, "teapot")])
+    assert "set_at" not in spark.read.json(sink).columns
 
 
 def test_only_folders_that_no_replay_needs_are_listed_as_superseded(spark, tmp_path, capsys):

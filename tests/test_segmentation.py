@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import sql_rows
 from tests.inputs import search
 from tillhouse.functions.spans import longest_match, smart
-from tillhouse.plans.search.keywords import keyword_smart_segmentation, keyword_tokens
+from tillhouse.plans.search.keywords import keyword_smart_segmentation, keyword_tokens, kiosk_search_keywords
 from tillhouse.plans.search.sql import KEYWORD_TOKENS
 
 DICTIONARY = ["研究", "研究生", "生命", "起源", "红茶", "茶杯", "杯子", "米粉", "牛奶"]
@@ -51,3 +51,10 @@ def test_any_segmenter_can_be_plugged_in(spark, shop):
     shop.send("topic_log", search("ＡBcde"))
     tokens = keyword_tokens(spark, shop.source, segmenter=lambda text, spans: re.findall("..?", text))
     assert [row.keyword for row in tokens.orderBy("token_no").collect()] == ["ab", "cd", "e"]
+
+
+def test_kiosk_searches_join_numbers_of_any_length_with_the_listed_units(spark, shop):
+    numeral = "一二三" * 10
+    shop.add(unit_words=[("磅",), ("㎏",)], search_texts=[(1, f"{numeral}磅 2.5㎏ 3克"), (2, None)])
+    cut = kiosk_search_keywords(spark, shop.source).orderBy("token_no")
+    assert [row.keyword for row in cut.collect()] == [f"{numeral}磅", "2.5㎏", "3", "克"]

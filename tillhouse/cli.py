@@ -19,6 +19,10 @@ _SHOWN_ROWS = 20
 _HELP = {
     "output": "the warehouse folder; a streaming job resumes from it (default: a new scratch folder)",
     "lines": "an order-line fact that another process keeps current (default: update the warehouse's first)",
+    "pages": "the page fact that dwd_base_log keeps current (default: parse the source's log)",
+    "additions": "the log that dwd_trade_cart_add keeps current (default: parse the source's changes)",
+    "lake": "the table that cart_lake_merge keeps current (default: update the warehouse's first)",
+    "database": "the source database whose changes are applied (default: shop)",
     "dimensions": "the tables that dim_load keeps current (default: the source's dim_store)",
 }
 

@@ -161,7 +161,8 @@ def ads_user_profile_tag(
     """Run the profile layers from the raw tables to one row of tags per user.
 
     The tags are checked first and then published in one step, so a failed run leaves the earlier ones as
-    they were. They are stamped with `update_time` (yyyy-MM-dd HH:mm:ss), by default the shop's time now.
+    they were. Users who no longer have a profile lose their tags. All are stamped with `update_time`
+    (yyyy-MM-dd HH:mm:ss), by default the shop's time now.
     """
     warehouse = Warehouse(spark, output)
     behavior, profiles = concurrently(
@@ -182,5 +183,6 @@ def ads_user_profile_tag(
     table = UpsertTable(spark, warehouse.path("ads_user_profile_tag"), ["user_id"])
     with cached(tags):
         check_one_row_per_user(tags, profiles)
-        table.upsert(table.next_version(), tags)
+        version = table.next_version()
+        table.upsert(version, tags, replacing=table.read().select("user_id") if version else None)
     return table.read()

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SECOND_MS, shop_date
-from tillhouse.functions.spans import HAN, Segmenter, longest_match, smart
+from tillhouse.functions.spans import HAN, Segmenter, longest_match, quantity_pattern, smart
 from tillhouse.functions.text import fold_width_and_case, trim
 from tillhouse.operators import heavy_hitters
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.word_search import with_word_spans
+from tillhouse.plans.traffic.facts import page_stream
 from tillhouse.sources.dimensions import Loader, table_loader
 from tillhouse.sources.events import searches
 from tillhouse.sources.tables import read_table, read_topic, stream_topic
@@ -44,6 +47,14 @@ def keyword_smart_segmentation(spark: SparkSession, source: str) -> DataFrame:
     return keyword_tokens(spark, source, segmenter=smart)
 
 
+def kiosk_search_keywords(spark: SparkSession, source: str) -> DataFrame:
+    """Cut the searches typed at kiosks in smart mode, joining numbers with the units that the shop has listed."""
+    units = read_table(spark, source, "unit_words").select(fold_width_and_case("unit")).collect()
+    segmenter = partial(smart, quantity=quantity_pattern(unit for (unit,) in units))
+    cut = keywords(read_table(spark, source, "search_texts"), read_table(spark, source, "word_files"), segmenter)
+    return cut.select("msg_seq", "token_no", "keyword")
+
+
 def keyword_daily_top(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
     """Rank each day's most searched keywords; of two with equal counts the lesser comes first."""
     rows = searches(read_topic(spark, source, "topic_log"), "append_ms")
@@ -83,10 +94,12 @@ class KeywordSummary(SummaryJob):
         self.add(version, added(keywords(batch, self._word_files()).withColumn("keyword_count", F.lit(1))))
 
 
-def dws_traffic_keyword_window(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dws_traffic_keyword_window(
+    spark: SparkSession, source: str, output: str | None = None, pages: str | None = None
+) -> DataFrame:
     """Count searched keywords per ten seconds."""
     job = KeywordSummary(Warehouse(spark, output), table_loader(spark, source, "word_files"))
-    return job.catch_up(stream_topic(spark, source, "topic_log"))
+    return job.catch_up(page_stream(spark, source, pages))
 
 
 class HotKeywords(StreamJob):

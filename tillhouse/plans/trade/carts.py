@@ -11,27 +11,28 @@ from tillhouse.functions.clock import SECOND_MS, partition_date, time_field
 from tillhouse.functions.values import ratio, whole_number
 from tillhouse.operators.folds import latest_change
 from tillhouse.sources.changes import changes, field, fields
-from tillhouse.sources.tables import read_topic, stream_topic
+from tillhouse.sources.tables import stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.summaries import DailyFirstsJob, Windows
-from tillhouse.streaming.tables import AppendTable, UpsertTable
+from tillhouse.streaming.tables import AppendTable, UpsertTable, open_table
 
 _CART_DAY = ["id", "ds"]
 _CART_STATE = ("is_ordered", "sku_num", "create_time", "user_id", "sku_id", "sku_name", "operate_time")
 
 
-def cart_additions(topic: DataFrame) -> DataFrame:
+def cart_additions(topic: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cart inserts, and updates that don't lower the quantity, each with the quantity `sku_num` it added."""
     before, after = (whole_number(f"{side}.sku_num") for side in ("before", "after"))
     is_insert = F.col("op") == "c"
-    adds = changes(topic, "cart_info", ops="cu").where(is_insert | (after >= before))
+    adds = changes(topic, "cart_info", ops="cu", keep=keep).where(is_insert | (after >= before))
     additions = adds.select(
         "msg_seq",
         *fields("id", "user_id", "sku_id"),
         F.when(is_insert, after).otherwise(F.try_subtract(after, before)).try_cast("int").alias("sku_num"),
         F.col("commit_ms").alias("ts_ms"),
         "position",
+        *keep,
     )
     return additions.where("id IS NOT NULL")
 
@@ -43,8 +44,8 @@ class CartAdditions(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.log = AppendTable(self.spark, self.output_path())
-        self.latest = UpsertTable(self.spark, self.output_path("latest"), ["id"])
+        self.log = AppendTable(self.spark, self.output_path(), internal=["position"])
+        self.latest = UpsertTable(self.spark, self.output_path("latest"), ["id"], internal=["position"])
 
     def decode(self, stream: DataFrame) -> DataFrame:
         return cart_additions(stream)
@@ -54,7 +55,7 @@ class CartAdditions(StreamJob):
         self.latest.merge(version, self.log.written_by(version), latest_change)
 
     def result(self) -> DataFrame:
-        return self.log.read().drop("position")
+        return self.log.read()
 
 
 def dwd_trade_cart_add(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def dwd_trade_cart_add_latest(spark: SparkSession, source: str, output: str | No
     """Keep the latest addition of each cart: the log of additions collapsed by its primary key."""
     job = CartAdditions(Warehouse(spark, output))
     job.run(stream_topic(spark, source, "topic_db"))
-    return job.latest.read().drop("position")
+    return job.latest.read()
 
 
 class CartUserSummary(DailyFirstsJob):
@@ -77,15 +78,20 @@ class CartUserSummary(DailyFirstsJob):
     windows = Windows(2 * SECOND_MS, (), {"cart_add_uu_ct": "bigint"})
 
     def occurrences(self, stream: DataFrame) -> DataFrame:
-        return cart_additions(stream).selectExpr("user_id", "ts_ms AS ts").dropna()
+        """The additions in the change stream, or in the stream of their stored log."""
+        additions = cart_additions(stream, ["append_ms"]) if "payload" in stream.columns else stream
+        return additions.withColumnRenamed("ts_ms", "ts").dropna(subset=["user_id", "ts"])
 
     def counts(self) -> dict[str, Column]:
         return {"cart_add_uu_ct": F.lit(1)}
 
 
-def dws_trade_cart_add_uu_window(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dws_trade_cart_add_uu_window(
+    spark: SparkSession, source: str, output: str | None = None, additions: str | None = None
+) -> DataFrame:
     """Count per two seconds the users who make their first cart addition of the day."""
-    return CartUserSummary(Warehouse(spark, output)).catch_up(stream_topic(spark, source, "topic_db"))
+    stream = open_table(spark, additions).stream() if additions else stream_topic(spark, source, "topic_db")
+    return CartUserSummary(Warehouse(spark, output)).catch_up(stream)
 
 
 def cart_states(topic: DataFrame) -> DataFrame:
@@ -125,7 +131,7 @@ class CartLake(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = UpsertTable(self.spark, self.output_path(), _CART_DAY, partition_by="ds")
+        self.table = UpsertTable(self.spark, self.output_path(), _CART_DAY, partition_by="ds", internal=["set_at"])
 
     def decode(self, stream: DataFrame) -> DataFrame:
         return cart_states(stream)
@@ -134,7 +140,7 @@ class CartLake(StreamJob):
         self.table.merge(version, batch, latest_known_values)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("set_at")
+        return self.table.read()
 
 
 def cart_lake_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -142,10 +148,10 @@ def cart_lake_merge(spark: SparkSession, source: str, output: str | None = None)
     return CartLake(Warehouse(spark, output)).catch_up(stream_topic(spark, source, "topic_db"))
 
 
-def cart_conversion(spark: SparkSession, source: str) -> DataFrame:
+def cart_conversion(spark: SparkSession, source: str, output: str | None = None, lake: str | None = None) -> DataFrame:
     """Show per SKU how many carts were ordered on their first day, on a later day, or never."""
-    lake = latest_known_values(cart_states(read_topic(spark, source, "topic_db")), _CART_DAY)
-    carts = lake.groupBy("id").agg(
+    days = open_table(spark, lake).read() if lake else cart_lake_merge(spark, source, output)
+    carts = days.groupBy("id").agg(
         F.min_by("sku_id", "ds").alias("sku_id"),
         F.min("ds").alias("first_day"),
         F.min(F.when(F.col("is_ordered") == 1, F.col("ds"))).alias("order_day"),

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import shop_date
 from tillhouse.functions.values import ratio, total
 from tillhouse.plans.traffic.facts import BRANCHES, PAGES, dated, dirty_messages, parsed_for_split, valid_events
-from tillhouse.plans.traffic.new_visitors import first_events, repaired
+from tillhouse.plans.traffic.new_visitors import FIRST_EVENT, first_events, repaired
 from tillhouse.plans.traffic.windows import audience_windows
-from tillhouse.session import concurrently, materialize
+from tillhouse.session import Scratch, concurrently
 from tillhouse.sources.tables import read_topic
 from tillhouse.sources.warehouse import Warehouse
 
@@ -37,20 +37,29 @@ def warehouse_traffic_daily(
     """Build the traffic layers from the raw log, and return the daily report per channel.
 
     Each layer reads what the one before has stored. Only the dates from `first_date` to `last_date`
-    (yyyy-MM-dd; by default all) are rewritten, though the whole log decides which devices are new.
+    (yyyy-MM-dd; by default all) are rewritten, or emptied if they have no input. The whole log decides
+    which devices are new, so of other dates the few columns that tell a first event are kept meanwhile.
     """
     warehouse = Warehouse(spark, output)
-    chosen = F.col("cur_date").between(first_date or "0001-01-01", last_date or "9999-12-31")
+    first_date, last_date = first_date or "0001-01-01", last_date or "9999-12-31"
+    chosen = F.col("cur_date").between(first_date, last_date)
 
     def store(table: str, rows: DataFrame) -> DataFrame:
-        return warehouse.replace_partitions(table, rows.where(chosen), "cur_date")
-
-    parsed = materialize(parsed_for_split(read_topic(spark, source, "topic_log")), "parsed-log")
-    valid = valid_events(parsed)
-    fixed = repaired(valid.where(chosen), materialize(first_events(valid), "first-events"))
-    tables = {branch.table: dated(branch.rows(fixed)) for branch in BRANCHES}
-    tables["dwd_traffic_dirty"] = dirty_messages(parsed).withColumn("cur_date", shop_date("append_ms"))
-    stored = concurrently(spark, *(partial(store, table, rows) for table, rows in tables.items()))
+        return warehouse.replace_partitions(
+            table, rows.where(chosen), "cur_date", covering=lambda date: first_date <= date <= last_date
+        )
+
+    parsed = parsed_for_split(read_topic(spark, source, "topic_log"))
+    filed_ms = F.when(F.isnull("reason"), F.col("ts")).otherwise(F.col("append_ms"))
+    is_wanted = shop_date(filed_ms).between(first_date, last_date)
+    details = {name: F.when(is_wanted, F.col(name)) for name in parsed.drop(*FIRST_EVENT, "reason").columns}
+    with Scratch(spark, "parsed-log") as scratch:
+        parsed = scratch.store(parsed.withColumns(details))
+        valid = valid_events(parsed)
+        fixed = repaired(valid.where(chosen), scratch.store(first_events(valid)))
+        tables = {branch.table: dated(branch.rows(fixed)) for branch in BRANCHES}
+        tables["dwd_traffic_dirty"] = dirty_messages(parsed).withColumn("cur_date", shop_date("append_ms"))
+        stored = concurrently(spark, *(partial(store, table, rows) for table, rows in tables.items()))
     pages = dict(zip(tables, stored, strict=True))[PAGES.table]
 
     windows = store("dws_traffic_audience", audience_windows(pages.where(chosen)))

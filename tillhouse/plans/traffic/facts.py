@@ -21,7 +21,7 @@ from tillhouse.sources.events import events, mentioning, validated
 from tillhouse.sources.tables import read_topic, stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.tables import AppendTable, UpsertTable
+from tillhouse.streaming.tables import AppendTable, UpsertTable, open_table
 
 VISITOR = ("uid", "is_new", "vc", "ch", "ar")
 _PAGE = ("page_id", "last_page_id", "item", "item_type", "during_time")
@@ -35,6 +35,7 @@ class Branch:
     """One fact table: the events that meet `condition`, or the elements of their `array`.
 
     `needs` are the event columns that it is made from, and `details` its columns beyond the visitor's.
+    A streamed table also has the event columns `for_followers`.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Branch:
     needs: Sequence[str]
     details: Callable[[], Sequence[Column | str]]
     array: str | None = None
+    for_followers: Sequence[str] = ()
 
     @property
     def table(self) -> str:
@@ -51,15 +53,17 @@ class Branch:
     def keys(self) -> list[str]:
         return ["msg_seq", "element_no"] if self.array else ["msg_seq"]
 
-    def rows(self, repaired_events: DataFrame) -> DataFrame:
+    def rows(self, repaired_events: DataFrame, *further: str) -> DataFrame:
         rows = repaired_events.where(self.condition)
         if self.array:
             rows = rows.select("*", F.posexplode(self.array).alias("element_no", "element"))
             rows = rows.withColumn("element", F.from_json("element", "MAP<STRING, STRING>"))
-        return rows.select(*self.keys, "mid", *VISITOR, *self.details(), "ts")
+        return rows.select(*self.keys, "mid", *VISITOR, *self.details(), "ts", *further)
 
 
-PAGES = Branch("page", "NOT is_start", ("is_start", *_PAGE), lambda: _PAGE)
+PAGES = Branch(
+    "page", "NOT is_start", ("is_start", *_PAGE), lambda: _PAGE, for_followers=("append_ms", "is_correction")
+)
 STARTS = Branch("start", "is_start", ("is_start", *_START), lambda: _START)
 ERRORS = Branch("err", "has_error", ("has_error", *_ERROR), lambda: _ERROR)
 DISPLAYS = Branch(
@@ -98,7 +102,7 @@ def parsed_for_split(log: DataFrame) -> DataFrame:
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
-    return dated(parsed.where("reason IS NULL").drop("reason", *_RAW_MESSAGE))
+    return dated(parsed.where("reason IS NULL").drop("reason", "device_key", "payload"))
 
 
 def dirty_messages(parsed: DataFrame) -> DataFrame:
@@ -121,6 +125,7 @@ class LogSplitter(StreamJob):
                 f"{self.output_path()}/{branch.name}",
                 ["cur_date", *branch.keys],
                 partition_by="cur_date",
+                internal=branch.for_followers,
             )
             for branch in BRANCHES
         }
@@ -129,15 +134,15 @@ class LogSplitter(StreamJob):
         return parsed_for_split(stream)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        valid = valid_events(batch)
-        self._repair.remember_first_events(version, valid)
-        current = self._repair.signed_events(version, valid).where("sign = 1")
-        concurrently(
-            self.spark,
-            partial(self._repair.remember_claims, version, valid),
-            partial(self.dirty.append, version, dirty_messages(batch)),
-            *(partial(table.upsert, version, dated(branch.rows(current))) for branch, table in self.facts.items()),
-        )
+        with self._repair.applied(version, valid_events(batch)) as judged:
+            concurrently(
+                self.spark,
+                partial(self.dirty.append, version, dirty_messages(batch)),
+                *(
+                    partial(table.upsert, version, dated(branch.rows(judged, *branch.for_followers)))
+                    for branch, table in self.facts.items()
+                ),
+            )
 
     def result(self) -> DataFrame:
         outputs = [self.dirty.read().select(F.lit("dirty").alias("branch"), "msg_seq")]
@@ -147,6 +152,11 @@ class LogSplitter(StreamJob):
         return records.fillna({"element_no": 0}).select("branch", "msg_seq", "element_no", "mid", "is_new", "ts")
 
 
+def page_stream(spark: SparkSession, source: str, pages: str | None = None) -> DataFrame:
+    """What a traffic summary follows: the page fact that another job keeps in the folder `pages`, or else the log."""
+    return open_table(spark, pages).stream() if pages else stream_topic(spark, source, "topic_log")
+
+
 def dwd_base_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Validate, repair and split the log as a stream; returns one row per record in any of its outputs."""
     return LogSplitter(Warehouse(spark, output)).catch_up(stream_topic(spark, source, "topic_log"))

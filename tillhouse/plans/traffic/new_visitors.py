@@ -6,27 +6,32 @@ date of the device's first event, and only if that event said '1' too; otherwise
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import shop_date
 from tillhouse.operators.folds import first_by
 from tillhouse.operators.joins import join_lookup
+from tillhouse.session import cached, concurrently
 from tillhouse.sources.events import EVENT_ORDER
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.tables import AppendTable
 
-_FIRST_EVENT = ("mid", *EVENT_ORDER, "is_new")
+FIRST_EVENT = ("mid", *EVENT_ORDER, "is_new")
 
 
 def first_events(events: DataFrame) -> DataFrame:
     """Each device's first event."""
-    return first_by(*EVENT_ORDER)(events.select(*_FIRST_EVENT), ["mid"])
+    return first_by(*EVENT_ORDER)(events.select(*FIRST_EVENT), ["mid"])
 
 
 def repaired(events: DataFrame, firsts: DataFrame) -> DataFrame:
     """`events` with `is_new` repaired according to `firsts`, the first events of their devices."""
-    extra = [column for column in firsts.columns if column not in _FIRST_EVENT]
+    extra = [column for column in firsts.columns if column not in FIRST_EVENT]
     new_on = firsts.select("mid", F.when(F.col("is_new") == "1", shop_date("ts")).alias("_new_on"), *extra)
     is_wrong = (F.col("is_new") == "1") & ~shop_date("ts").eqNullSafe(F.col("_new_on"))
     judged = join_lookup(events, new_on, ["mid"], "inner")
@@ -44,23 +49,27 @@ class NewVisitorRepair:
         self._firsts = job.state("first_events", ["mid"], first_by(*EVENT_ORDER))
         self._claims = AppendTable(job.spark, job.state_path("new_visitor_claims"), partition_by="cur_date")
 
-    def remember_first_events(self, version: int, events: DataFrame) -> None:
-        """Take note of a batch's first events. This comes before the other two calls, which are independent."""
-        self._firsts.merge(version, events.select(*_FIRST_EVENT))
-
-    def remember_claims(self, version: int, events: DataFrame) -> None:
-        """Take note of the batch's events, with their `cur_date`, whose verdict may yet change."""
-        first_dates = self._firsts.touched_by(version).select("mid", shop_date("ts").alias("cur_date"))
-        claims = join_lookup(events.where("is_new = '1'"), first_dates, ["mid", "cur_date"], "left_semi")
-        self._claims.append(version, claims)
-
-    def signed_events(self, version: int, events: DataFrame) -> DataFrame:
-        """The batch's events, repaired, with `sign` 1; and earlier events that are judged anew, as they were
-        with `sign` -1 and as they are with `sign` 1."""
-        firsts = self._firsts.revisions(version)
-        fresh = repaired(events, firsts.where("sign = 1"))
-        if not self._claims.has_history(version):
-            return fresh
-        net = firsts.groupBy(*_FIRST_EVENT).agg(F.sum("sign").alias("sign"))
+    @contextmanager
+    def applied(self, version: int, events: DataFrame) -> Iterator[DataFrame]:
+        """Repair a batch of events with their `cur_date`, once for all actions inside the block.
+
+        With them come, marked by `is_correction`, the earlier events whose flag now flips between '0' and '1'.
+        """
+        self._firsts.merge(version, events.select(*FIRST_EVENT))
+        with cached(self._firsts.revisions(version)) as revisions:
+            firsts = revisions.where("sign = 1").drop("sign")
+            first_dates = firsts.select("mid", shop_date("ts").alias("cur_date"))
+            claims = join_lookup(events.where("is_new = '1'"), first_dates, ["mid", "cur_date"], "left_semi")
+            judged = repaired(events, firsts).withColumn("is_correction", F.lit(False))
+            if self._claims.has_history(version):
+                judged = judged.unionByName(self._flipped(version, revisions).withColumn("is_correction", F.lit(True)))
+            with cached(judged):
+                concurrently(events.sparkSession, judged.count, partial(self._claims.append, version, claims))
+                yield judged
+
+    def _flipped(self, version: int, revisions: DataFrame) -> DataFrame:
+        net = revisions.groupBy(*FIRST_EVENT).agg(F.sum("sign").alias("sign"))
         displaced = net.where("sign = -1").select("mid", shop_date("ts").alias("cur_date"))
-        return fresh.unionByName(repaired(self._claims.lookup(displaced, version), firsts))
+        both_ways = repaired(self._claims.lookup(displaced, version), revisions)
+        verdicts = both_ways.groupBy(both_ways.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+        return verdicts.where("sign = 1").drop("sign")

@@ -1,19 +1,18 @@
-"""Ten-second traffic summaries. A visitor or user counts in the window of their first visit of the day."""
+"""Ten-second traffic summaries. A visitor or user counts in the window of their first visit of the day.
 
-from __future__ import annotations
+Each follows the log or, without parsing anything again, the page fact in the folder `pages`.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SECOND_MS
 from tillhouse.operators.folds import aggregating, first_by
-from tillhouse.plans.traffic.facts import dated
+from tillhouse.plans.traffic.facts import dated, page_stream
 from tillhouse.plans.traffic.new_visitors import NewVisitorRepair
-from tillhouse.session import concurrently
-from tillhouse.sources.events import EVENT_ORDER, events, is_entry, logins, views_of
-from tillhouse.sources.tables import stream_topic
+from tillhouse.sources.events import EVENT_ORDER, events, is_entry, is_page_fact, logins, views_of
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.summaries import DailyFirstsJob, SummaryJob, Windows, added
 
@@ -54,25 +53,28 @@ class AudienceSummary(SummaryJob):
         self._repair = NewVisitorRepair(self)
         # A view comes again when its flag is judged anew; `staleness` then prefers the newer copy.
         fold = first_by(*EVENT_ORDER, "staleness")
-        self._first_views = self.state("first_views", _DEVICE_DAY, fold, partition_by="cur_date")
+        self._first_views = self.state("first_views", _DEVICE_DAY, fold)
 
     def decode(self, stream: DataFrame) -> DataFrame:
-        """Page views, and the app starts too, because a device's first event may be one."""
-        return dated(events(stream, *_AUDIENCE, "is_start", "last_page_id", "during_time"))
+        """Page views. Of the log, whose flags need repair, the app starts too: a device's first event may be one."""
+        needed = [*_AUDIENCE, "last_page_id", "during_time"]
+        if is_page_fact(stream):
+            return stream.select(*_DEVICE_DAY, *EVENT_ORDER, *needed, "is_correction", "version")
+        return dated(events(stream, *needed, "is_start"))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self._repair.remember_first_events(version, batch)
-        raw_views = batch.where("NOT is_start")
-        views = self._repair.signed_events(version, raw_views)
-        candidates = views.where("sign = 1").select(
-            *_DEVICE_DAY, *EVENT_ORDER, *_AUDIENCE, F.lit(-version).alias("staleness")
-        )
-        concurrently(
-            self.spark,
-            partial(self._repair.remember_claims, version, raw_views),
-            partial(self._first_views.merge, version, candidates),
-        )
-        self.add(version, _audience_counts(views, self._first_views.revisions(version)))
+        if is_page_fact(batch):
+            self._count(version, batch)
+            return
+        with self._repair.applied(version, batch) as judged:
+            self._count(version, judged.where("NOT is_start").withColumn("version", F.lit(version)))
+
+    def _count(self, version: int, views: DataFrame) -> None:
+        candidates = views.select(*_DEVICE_DAY, *EVENT_ORDER, *_AUDIENCE, (-F.col("version")).alias("staleness"))
+        self._first_views.merge(version, candidates)
+        as_counted = {"sign": F.lit(-1), "is_new": F.when(F.col("is_new") == "1", "0").otherwise("1")}
+        signed = added(views).unionByName(views.where("is_correction").withColumns(as_counted))
+        self.add(version, _audience_counts(signed, self._first_views.revisions(version)))
 
 
 class HomeDetailSummary(DailyFirstsJob):
@@ -84,7 +86,7 @@ class HomeDetailSummary(DailyFirstsJob):
     windows = Windows(WINDOW_MS, (), {f"{page}_uv_ct": "bigint" for page in pages})
 
     def occurrences(self, stream: DataFrame) -> DataFrame:
-        return views_of(stream, *self.pages)
+        return views_of(stream, *self.pages, columns=["append_ms"])
 
     def counts(self) -> dict[str, Column]:
         return {f"{page}_uv_ct": (F.col("page_id") == page).cast("int") for page in self.pages}
@@ -114,16 +116,22 @@ class LoginSummary(SummaryJob):
         self.add(version, days.withColumns({"back_ct": is_back.cast("int"), "uu_ct": F.lit(1)}))
 
 
-def dws_traffic_vc_ch_ar_is_new_window(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dws_traffic_vc_ch_ar_is_new_window(
+    spark: SparkSession, source: str, output: str | None = None, pages: str | None = None
+) -> DataFrame:
     """Summarise traffic per ten seconds, app version, channel, area and new-visitor flag."""
-    return AudienceSummary(Warehouse(spark, output)).catch_up(stream_topic(spark, source, "topic_log"))
+    return AudienceSummary(Warehouse(spark, output)).catch_up(page_stream(spark, source, pages))
 
 
-def dws_traffic_home_detail_window(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dws_traffic_home_detail_window(
+    spark: SparkSession, source: str, output: str | None = None, pages: str | None = None
+) -> DataFrame:
     """Count per ten seconds the devices that see the home page, or a product page, first that day."""
-    return HomeDetailSummary(Warehouse(spark, output)).catch_up(stream_topic(spark, source, "topic_log"))
+    return HomeDetailSummary(Warehouse(spark, output)).catch_up(page_stream(spark, source, pages))
 
 
-def dws_user_login_window(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dws_user_login_window(
+    spark: SparkSession, source: str, output: str | None = None, pages: str | None = None
+) -> DataFrame:
     """Count per ten seconds the users who log in first that day, and those back after eight days or more."""
-    return LoginSummary(Warehouse(spark, output)).catch_up(stream_topic(spark, source, "topic_log"))
+    return LoginSummary(Warehouse(spark, output)).catch_up(page_stream(spark, source, pages))

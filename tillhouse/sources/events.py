@@ -3,6 +3,7 @@
 An *event* is a JSON object with a device (`common.mid`) and a time (`ts`). It is an app start if it has a
 `start` object, and a *page view* otherwise. Events are ordered by time, then arrival. Callers name the
 columns they need, and only those are built while parsing. Everything here works on tables and on streams.
+The functions that select page views take, in place of the log, also the stream of the stored page fact.
 """
 
 from __future__ import annotations
@@ -67,8 +68,14 @@ def events(log: DataFrame, *columns: str) -> DataFrame:
     return validated(log, *columns).where("reason IS NULL").drop("reason")
 
 
+def is_page_fact(log: DataFrame) -> bool:
+    return "is_correction" in log.columns
+
+
 def page_views(log: DataFrame, *columns: str) -> DataFrame:
-    """The events that aren't app starts."""
+    """The events that aren't app starts, each once."""
+    if is_page_fact(log):
+        return log.where("NOT is_correction").select("msg_seq", "mid", "ts", *columns)
     return events(log, "is_start", *columns).where("NOT is_start").drop("is_start")
 
 
@@ -92,7 +99,7 @@ def logins(log: DataFrame) -> DataFrame:
 
 def mentioning(log: DataFrame, *words: str) -> DataFrame:
     """Drop, without parsing them, the messages in which none of `words` can occur."""
-    return log.where(may_mention(F.col("payload"), words))
+    return log if is_page_fact(log) else log.where(may_mention(F.col("payload"), words))
 
 
 def is_entry() -> Column:
