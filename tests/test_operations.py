@@ -17,7 +17,7 @@ from tests.comparing import JOBS, STATEMENTS, assert_same_rows, rows_of, run_sql
 from tests.inputs import DAY, MIDNIGHT, SECOND, change, event, write_inputs
 from tillhouse.plans.comments.facts import CommentFacts, comment_order_fact
 from tillhouse.plans.comments.moderation import comment_moderation, sensitive_word_load
-from tillhouse.plans.dimensions.loader import DimensionLoader, with_rule_signals
+from tillhouse.plans.dimensions.loader import DimensionLoader
 from tillhouse.plans.dimensions.maintenance import dim_hashed_key_export, with_exported_cell
 from tillhouse.plans.ingest.landing import ods_cdc_relay, ods_snapshot_publish
 from tillhouse.plans.ingest.routing import FactRouter, dwd_base_db
@@ -34,6 +34,7 @@ from tillhouse.plans.traffic.facts import BRANCHES, dwd_base_log
 from tillhouse.plans.traffic.windows import dws_user_login_window
 from tillhouse.session import scratch_folder
 from tillhouse.sources.dimensions import table_loader
+from tillhouse.sources.rules import with_rule_signals
 from tillhouse.sources.tables import stream_table, stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.tables import open_table
@@ -72,8 +73,8 @@ def test_a_running_job_takes_up_dictionary_updates(spark, shop, running):
 
 
 def test_a_running_loader_creates_recreates_and_drops_tables(spark, shop, running):
-    config, store = (table_loader(spark, shop.source, name) for name in ("config_changes", "dim_store"))
-    loader = DimensionLoader(Warehouse(spark, shop.output), config, store)
+    inputs = (table_loader(spark, shop.source, name) for name in ("config_changes", "dim_store", "topic_db"))
+    loader = DimensionLoader(Warehouse(spark, shop.output), *inputs)
     streams = (stream_table(spark, shop.source, name) for name in ("topic_db", "config_changes"))
     wait = running(loader, with_rule_signals(*streams))
     rule = {"source_table": "user_info", "sink_table": "dim_user", "sink_row_key": "id", "sink_columns": "name"}
@@ -91,7 +92,8 @@ def test_a_running_loader_creates_recreates_and_drops_tables(spark, shop, runnin
 
 
 def test_a_running_router_takes_up_rules_and_sets_broken_messages_aside(spark, shop, running):
-    router = FactRouter(Warehouse(spark, shop.output), table_loader(spark, shop.source, "config_changes"))
+    inputs = (table_loader(spark, shop.source, name) for name in ("config_changes", "topic_db"))
+    router = FactRouter(Warehouse(spark, shop.output), *inputs)
     wait = running(router, stream_topic(spark, shop.source, "topic_db"))
     shop.send("topic_db", change("favor_info", "c", 0, {"id": 1}), "{cut", "{}", None)
     wait()

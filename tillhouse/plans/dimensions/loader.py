@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.folds import latest_change
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_lookup, matching
 from tillhouse.session import cached, concurrently
-from tillhouse.sources.changes import changes, of_shop
+from tillhouse.sources.changes import SHOP_DB, changes, of_shop
 from tillhouse.sources.dimensions import Loader, table_loader
-from tillhouse.sources.rules import DIMENSION_RULE_KEYS, dimension_rule_changes, may_be_routed, with_rule_in_force
+from tillhouse.sources.rules import (
+    DIMENSION_RULE_KEYS,
+    dimension_rule_changes,
+    may_be_routed,
+    with_rule_in_force,
+    with_rule_signals,
+)
 from tillhouse.sources.tables import stream_table, stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
@@ -20,10 +26,13 @@ from tillhouse.streaming.tables import SnapshotTable, UpsertTable, open_table
 
 ROW_KEYS = ["dim_table", "row_key"]
 
+_IS_COMPLETE = "source_table != '' AND sink_table != ''"
 
-def cell_writes(decoded: DataFrame, rule_changes: DataFrame) -> DataFrame:
+
+def cell_writes(topic: DataFrame, rule_changes: DataFrame, database: str) -> DataFrame:
     """What each change writes under its rule: non-empty cells, or a null qualifier for a row's deletion."""
-    rows = of_shop(decoded).select("source_table", "op", "ts_ms", "position", "image")
+    decoded = changes(topic.where(may_be_routed(rule_changes)))
+    rows = of_shop(decoded, database).select("source_table", "op", "ts_ms", "position", "image")
     ruled = with_rule_in_force(rows, rule_changes, DIMENSION_RULE_KEYS)
     return (
         ruled.where("image[sink_row_key] != ''")
@@ -66,50 +75,65 @@ def surviving_rows(latest_writes: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 class DimensionLoader(StreamJob):
-    """Applies the shop's changes to the dimension tables, starting from the cells of `initial_store`.
+    """Applies the changes of `database` to the dimension tables, starting from the cells of `initial_store`.
 
     A new rule creates its table, an altered rule recreates it empty, and a removed rule drops it. The
     outcome is as if rules and changes were applied one by one in time order: every cell remembers when it
-    was written, so late changes fall into place. Rules are read anew for each batch, and govern the changes
-    from that batch on.
+    was written, so late changes fall into place. So do late rules: the tables that a new rule bears on are
+    worked out again from `history`, the topic or its landed copy as a table.
     """
 
     name = "dim_tables"
 
-    def __init__(self, warehouse: Warehouse, config: Loader, initial_store: Loader) -> None:
+    def __init__(
+        self, warehouse: Warehouse, config: Loader, initial_store: Loader, history: Loader, database: str = SHOP_DB
+    ) -> None:
         super().__init__(warehouse)
-        self._config = config
-        self._initial_store = initial_store
-        self._writes = self.state("cell_writes", [*ROW_KEYS, "qualifier"], latest_change)
+        self._config, self._initial_store, self._history = config, initial_store, history
+        self._database = database
+        self._rules = SnapshotTable(self.spark, self.state_path("rules"))
+        self._writes = UpsertTable(self.spark, self.state_path("cell_writes"), [*ROW_KEYS, "qualifier"])
         self.catalogue = SnapshotTable(self.spark, self.output_path("catalogue"))
         self.tables = UpsertTable(self.spark, self.output_path(), ROW_KEYS, partition_by="dim_table")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        rule_changes = dimension_rule_changes(self._config()).where("source_table != '' AND sink_table != ''")
-        writes = cell_writes(changes(batch.where(may_be_routed(rule_changes))), rule_changes)
-        is_first = not self._writes.has_history(version)
-        if is_first:
-            before_all = F.expr("named_struct('ts_ms', -1L, 'msg_seq', -1L)")
-            writes = writes.unionByName(self._initial_store().withColumn("position", before_all))
+        self._rules.replace(version, dimension_rule_changes(self._config()).where(_IS_COMPLETE))
+        rules = self._rules.written_by(version)
         concurrently(
             self.spark,
-            partial(self._writes.merge, version, writes),
-            partial(self.catalogue.replace, version, table_catalogue(rule_changes)),
+            partial(self._write, version, cell_writes(batch, rules, self._database), rules),
+            partial(self.catalogue.replace, version, table_catalogue(rules)),
         )
 
         catalogue = self.catalogue.written_by(version)
-        if is_first:
+        if not self.tables.has_history(version):
             self.tables.upsert(version, surviving_rows(self._writes.read(), catalogue))
             return
-        with cached(self._touched_rows(version, catalogue)) as touched:
+        with cached(self._touched_rows(version)) as touched:
             self.tables.upsert(version, surviving_rows(self._writes.lookup(touched), catalogue), touched)
 
-    def _touched_rows(self, version: int, catalogue: DataFrame) -> DataFrame:
-        """The rows that this batch writes to, and all rows of the tables that were emptied since the last."""
-        emptyings = catalogue.select("dim_table", "emptied_ms").dropna()
-        emptied = emptyings.subtract(self.catalogue.read(version).select(emptyings.columns)).select("dim_table")
-        touched = self._writes.written_by(version).unionByName(self._writes.past_rows(emptied))
-        return touched.select(ROW_KEYS).distinct()
+    def _write(self, version: int, writes: DataFrame, rules: DataFrame) -> None:
+        """Keep the latest write of each cell."""
+        initial = self._initial_store().withColumn("position", F.expr("named_struct('ts_ms', -1L, 'msg_seq', -1L)"))
+        if not self._writes.has_history(version):
+            self._writes.merge(version, writes.unionByName(initial), latest_change)
+        elif (new_rules := self._rules.added_by(version)).isEmpty():
+            self._writes.merge(version, writes, latest_change)
+        else:
+            tables = matching(rules, new_rules.select("source_table")).select("sink_table")
+            feeding = matching(rules, matching(rules, tables).select("source_table"))
+            replayed = cell_writes(self._history(), feeding, self._database).unionByName(initial)
+            stored = self._writes.lookup(tables.toDF("dim_table"), version)
+            # What was written before the new rules' time stands, even if the history no longer reaches that far.
+            standing = stored.where(F.col("position.ts_ms") < new_rules.agg(F.min("position.ts_ms")).first()[0])
+            writes = writes.unionByName(standing).unionByName(matching(replayed, tables.toDF("dim_table")))
+            self._writes.upsert(version, latest_change(writes, self._writes.keys), stored.select(self._writes.keys))
+
+    def _touched_rows(self, version: int) -> DataFrame:
+        """The rows that this batch wrote to or withdrew from, and all rows of the tables emptied since the last."""
+        emptied = self.catalogue.added_by(version).where("emptied_ms IS NOT NULL").select("dim_table")
+        touched = self._writes.keys_changed_by(version).select(ROW_KEYS)
+        return touched.union(self._writes.past_rows(emptied).select(ROW_KEYS)).distinct()
 
     def result(self) -> DataFrame:
         """The stored tables as a dimension store. Passed as a loader, it feeds other jobs' lookups."""
@@ -127,25 +151,25 @@ def store_loader(warehouse: Warehouse, source: str, dimensions: str | None = Non
     return table_loader(warehouse.spark, source, "dim_store")
 
 
-def with_rule_signals(topic: DataFrame, config_stream: DataFrame) -> DataFrame:
-    """`topic` with a null message for every rule change, so that one starts a batch even without data."""
-    signals = config_stream.select("msg_seq")
-    return topic.select("msg_seq", "payload").unionByName(signals, allowMissingColumns=True)
-
-
-def load_dimensions(warehouse: Warehouse, source: str, topic: DataFrame | None = None) -> DimensionLoader:
-    """Bring the dimension tables up to date with `topic`, by default the change stream of `source`."""
+def load_dimensions(
+    warehouse: Warehouse,
+    source: str,
+    topic: DataFrame | None = None,
+    history: Loader | None = None,
+    database: str = SHOP_DB,
+) -> DimensionLoader:
+    """Bring the dimension tables up to date with `topic` and its `history`, by default the changes in `source`."""
     spark = warehouse.spark
-    config, store = (table_loader(spark, source, name) for name in ("config_changes", "dim_store"))
-    loader = DimensionLoader(warehouse, config, store)
+    config, store, raw = (table_loader(spark, source, name) for name in ("config_changes", "dim_store", "topic_db"))
+    loader = DimensionLoader(warehouse, config, store, history or raw, database)
     topic = stream_topic(spark, source, "topic_db") if topic is None else topic
     loader.run(with_rule_signals(topic, stream_table(spark, source, "config_changes")))
     return loader
 
 
-def dim_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dim_load(spark: SparkSession, source: str, output: str | None = None, database: str = SHOP_DB) -> DataFrame:
     """Keep the dimension tables current from the change stream; returns every stored cell."""
-    return load_dimensions(Warehouse(spark, output), source).result()
+    return load_dimensions(Warehouse(spark, output), source, database=database).result()
 
 
 def dim_table_catalogue(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

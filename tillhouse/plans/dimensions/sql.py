@@ -8,11 +8,13 @@ _RULES = f"""(
     FROM {changes("source_table = 'table_process_dim'", "config_changes")}
     WHERE routed_table != '' AND sink_table != '')"""
 
-DIM_LOAD = f"""
+
+def _loaded_from(database: str) -> str:
+    return f"""
     WITH ruled AS (
         SELECT c.*, r.op AS rule_op, r.sink_table AS dim_table, r.sink_columns,
             json_extract_string(image, '$."' || r.sink_row_key || '"') AS row_key
-        FROM {changes("source_db = 'shop'")} c JOIN {_RULES} r
+        FROM {changes(f"source_db = '{database}'")} c JOIN {_RULES} r
             ON r.routed_table = c.source_table AND r.ts_ms <= c.ts_ms
         QUALIFY row_number() OVER (PARTITION BY c.msg_seq ORDER BY r.ts_ms DESC, r.msg_seq DESC) = 1),
     applied AS (FROM ruled WHERE rule_op != 'd' AND row_key != ''),
@@ -31,6 +33,18 @@ DIM_LOAD = f"""
                 AND (d.ts_ms, d.msg_seq) > (w.ts_ms, w.msg_seq))
     {latest("dim_table", "row_key", "qualifier")}"""
 
+
+DIM_LOAD = _loaded_from("shop")
+
+DIM_SOURCE_DATABASE_DIFF = f"""
+    SELECT dim_table, row_key, qualifier,
+        CASE WHEN in_right IS NULL THEN 'left_only' WHEN in_left IS NULL THEN 'right_only' ELSE 'changed' END
+            AS difference,
+        l.cell_text AS left_text, r.cell_text AS right_text
+    FROM (SELECT *, true AS in_left FROM ({DIM_LOAD})) l
+    FULL JOIN (SELECT *, true AS in_right FROM ({_loaded_from("shop_trial")})) r USING (dim_table, row_key, qualifier)
+    WHERE difference != 'changed' OR l.cell_text IS DISTINCT FROM r.cell_text"""
+
 DIM_TABLE_CATALOGUE = f"""
     WITH ruled AS (
         SELECT sink_table AS dim_table, sink_family AS column_family, op = 'd' AS is_dropped,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import member_json
 from tillhouse.operators.folds import last_by
-from tillhouse.sources.changes import changes, of_shop, primary_key
+from tillhouse.sources.changes import SHOP_DB, changes, of_shop, primary_key
 from tillhouse.sources.tables import stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
@@ -20,14 +20,15 @@ class SourceMirror(StreamJob):
     name = "cdc_current_rows"
     aggregates_stream = True
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, database: str = SHOP_DB) -> None:
         super().__init__(warehouse)
+        self._database = database
         self.rows = UpsertTable(self.spark, self.output_path(), ["source_table", "row_id"], partition_by="source_table")
 
     def decode(self, stream: DataFrame) -> DataFrame:
         payload = F.col("payload")
         row_json = F.when(F.size("after") > 0, member_json(payload, "after"))
-        rows = of_shop(changes(stream, keep=["payload"])).select(
+        rows = of_shop(changes(stream, keep=["payload"]), self._database).select(
             "source_table",
             primary_key().alias("row_id"),
             "op",
@@ -45,6 +46,6 @@ class SourceMirror(StreamJob):
         return self.rows.read().select("source_table", "row_id", "op", "ts_ms", "msg_seq", "change_count", "row_json")
 
 
-def cdc_current_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def cdc_current_rows(spark: SparkSession, source: str, output: str | None = None, database: str = SHOP_DB) -> DataFrame:
     """Mirror every table of the shop's database: the latest image of each row that isn't deleted."""
-    return SourceMirror(Warehouse(spark, output)).catch_up(stream_topic(spark, source, "topic_db"))
+    return SourceMirror(Warehouse(spark, output), database).catch_up(stream_topic(spark, source, "topic_db"))

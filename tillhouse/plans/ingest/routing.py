@@ -18,16 +18,16 @@ from tillhouse.sources.rules import (
     fact_rule_changes,
     may_be_routed,
     with_rule_in_force,
+    with_rule_signals,
 )
-from tillhouse.sources.tables import read_table, read_topic, stream_topic
+from tillhouse.sources.tables import read_table, read_topic, stream_table, stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.tables import AppendTable
+from tillhouse.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 
 
-def routed_records(topic: DataFrame, config: DataFrame) -> DataFrame:
+def routed_records(topic: DataFrame, rule_changes: DataFrame) -> DataFrame:
     """Each message that has a rule: its output `sink_table`, and in `data` the rule's fields and `ts`."""
-    rule_changes = fact_rule_changes(config)
     decoded = messages(topic.where(may_be_routed(rule_changes)))
     ruled = with_rule_in_force(decoded, rule_changes, FACT_RULE_KEYS)
     names = F.array_remove(F.array_intersect("sink_columns", F.coalesce(F.map_keys("data"), F.array())), "ts")
@@ -37,29 +37,41 @@ def routed_records(topic: DataFrame, config: DataFrame) -> DataFrame:
 
 
 class FactRouter(StreamJob):
-    """Appends each message as JSON to the output its rule names, under the rules as they stand per batch.
+    """Appends each message as JSON to the output that the rule of its time names.
 
+    A rule may arrive after messages that it governs. Whenever the rules of a source table change, its messages in
+    `history`, the topic or its landed copy as a table, are routed again, and what no longer holds is withdrawn.
     Payloads that are no JSON objects are set aside, or with `strict` stop the job before it writes.
     """
 
     name = "dwd_base_db"
 
-    def __init__(self, warehouse: Warehouse, config: Loader, strict: bool = False) -> None:
+    def __init__(self, warehouse: Warehouse, config: Loader, history: Loader, strict: bool = False) -> None:
         super().__init__(warehouse)
-        self._config = config
+        self._config, self._history = config, history
         self._strict = strict
-        self.outputs = AppendTable(self.spark, self.output_path(), partition_by="sink_table", file_format="json")
+        self._rules = SnapshotTable(self.spark, self.state_path("rules"))
+        self.outputs = UpsertTable(
+            self.spark, self.output_path(), ["sink_table", "msg_seq"], partition_by="sink_table", file_format="json"
+        )
         self.rejected = AppendTable(self.spark, self.output_path("rejected"))
 
     def process(self, batch: DataFrame, version: int) -> None:
         broken = broken_messages(batch).select("msg_seq", "payload")
         if self._strict and (example := broken.first()):
             raise ValueError(f"message {example.msg_seq} is not a JSON object")
-        concurrently(
-            self.spark,
-            partial(self.outputs.append, version, routed_records(batch, self._config())),
-            partial(self.rejected.append, version, broken),
-        )
+        concurrently(self.spark, partial(self._route, batch, version), partial(self.rejected.append, version, broken))
+
+    def _route(self, batch: DataFrame, version: int) -> None:
+        self._rules.replace(version, fact_rule_changes(self._config()))
+        rules = self._rules.written_by(version)
+        records, withdrawn = routed_records(batch, rules), None
+        if self._rules.has_history(version) and not (new_rules := self._rules.added_by(version)).isEmpty():
+            earlier = self._history().where(may_be_routed(new_rules))
+            is_governed = F.col("data.ts").cast("bigint") >= new_rules.agg(F.min("position.ts_ms")).first()[0]
+            records = records.union(routed_records(earlier, rules).where(is_governed)).dropDuplicates(["msg_seq"])
+            withdrawn = routed_records(earlier, self._rules.read(version)).where(is_governed).select(self.outputs.keys)
+        self.outputs.upsert(version, records, replacing=withdrawn)
 
     def result(self) -> DataFrame:
         entries = self.outputs.read().select("*", F.explode("data").alias("field_name", "field_text"))
@@ -68,8 +80,9 @@ class FactRouter(StreamJob):
 
 def dwd_base_db(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Route simple facts to one output per rule; returns one row per routed message and field."""
-    router = FactRouter(Warehouse(spark, output), table_loader(spark, source, "config_changes"), strict)
-    return router.catch_up(stream_topic(spark, source, "topic_db"))
+    config, history = (table_loader(spark, source, name) for name in ("config_changes", "topic_db"))
+    topic = with_rule_signals(stream_topic(spark, source, "topic_db"), stream_table(spark, source, "config_changes"))
+    return FactRouter(Warehouse(spark, output), config, history, strict).catch_up(topic)
 
 
 def routing_rule_coverage(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.functions.clock import shop_date
 from tillhouse.functions.values import money_total
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.dimensions.loader import load_dimensions
-from tillhouse.plans.ingest.landing import UNFILED, land_changes, stream_landed
+from tillhouse.plans.ingest.landing import UNFILED, land_changes, read_landed, stream_landed
 from tillhouse.plans.trade.order_lines import LINE_INPUTS, OrderLines
 from tillhouse.plans.trade.order_outcomes import CancelledLines, PaidLines
 from tillhouse.session import cached, concurrently
@@ -54,15 +54,19 @@ def warehouse_trade_daily(spark: SparkSession, source: str, output: str | None =
     All of it lies in the subfolder `trade_daily`, apart from the jobs that read the topic directly.
     """
     warehouse = Warehouse(spark, Warehouse(spark, output).path("trade_daily"))
-    landed = stream_landed(spark, land_changes(warehouse, source))
+    folder, is_change = land_changes(warehouse, source), F.col("folder") != UNFILED
+    landed = stream_landed(spark, folder)
+
+    def history() -> DataFrame:
+        return read_landed(spark, folder).where(is_change)
 
     def folders_of(*extracts: Extract) -> DataFrame:
-        return landed.where(F.col("source_table").isin([extract.table for extract in extracts]))
+        return landed.where(F.col("folder").isin([extract.table for extract in extracts]))
 
     order_lines = OrderLines(warehouse)
     dimensions, lines = concurrently(
         spark,
-        lambda: load_dimensions(warehouse, source, landed.where(F.col("source_table") != UNFILED)).result(),
+        lambda: load_dimensions(warehouse, source, landed.where(is_change), history).result(),
         lambda: order_lines.catch_up(folders_of(*LINE_INPUTS)),
     )
     dictionary = table_loader(spark, source, "dim_store")

@@ -124,9 +124,9 @@ def _is_change(ops: str = ALL_OPS) -> Column:
     return has_op_and_table & epoch_ms("message.ts_ms").isNotNull()
 
 
-def of_shop(decoded: DataFrame) -> DataFrame:
-    """The changes of the live database, without those of trial copies."""
-    return decoded.where(F.col("source_db") == SHOP_DB)
+def of_shop(decoded: DataFrame, database: str = SHOP_DB) -> DataFrame:
+    """The changes of one database: by default the live one, without those of trial copies."""
+    return decoded.where(F.col("source_db") == database)
 
 
 def field(name: str) -> Column:

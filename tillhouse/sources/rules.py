@@ -14,8 +14,6 @@ from tillhouse.sources.changes import changes, field, fields
 DIMENSION_RULE_KEYS = ["source_table"]
 FACT_RULE_KEYS = ["source_table", "change_type"]
 
-_MAX_TABLES_IN_TEXT_FILTER = 64
-
 
 def dimension_rule_changes(config: DataFrame) -> DataFrame:
     """Changes of the rules that say which source table feeds which dimension table."""
@@ -50,8 +48,11 @@ def with_rule_in_force(rows: DataFrame, rule_changes: DataFrame, keys: Sequence[
 
 def may_be_routed(rule_changes: DataFrame) -> Column:
     """A test that needs no parsing: false for a message that names no table for which there has been a rule."""
-    tables = rule_changes.select("source_table").dropna().distinct().take(_MAX_TABLES_IN_TEXT_FILTER + 1)
-    names = [row.source_table for row in tables]
-    if len(names) > _MAX_TABLES_IN_TEXT_FILTER or any('"' in name for name in names):
-        return F.lit(True)
-    return may_mention(F.col("payload"), names)
+    names = [name for (name,) in rule_changes.select("source_table").dropna().distinct().collect()]
+    return F.lit(True) if any('"' in name for name in names) else may_mention(F.col("payload"), names)
+
+
+def with_rule_signals(topic: DataFrame, config_stream: DataFrame) -> DataFrame:
+    """`topic` with a null message for every rule change, so that one starts a batch even without data."""
+    signals = config_stream.select("msg_seq")
+    return topic.select("msg_seq", "payload").unionByName(signals, allowMissingColumns=True)
