@@ -43,15 +43,21 @@ def spark(shared_folder) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The source folder of the sample shop."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -101,16 +107,17 @@ def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def _start_side_by_side(request) -> Iterator[None]:
+def _start_side_by_side(request, tmp_path_factory) -> Iterator[None]:
     """Start the tests marked `side_by_side` in threads, since one tiny Spark job leaves most cores idle."""
 
     def arguments(item: pytest.Function) -> dict[str, object]:
-        given = item.callspec.params
+        folder = tmp_path_factory.mktemp("own")
+        given = {"tmp_path": folder, "shop": Shop(folder), **(item.callspec.params if hasattr(item, "callspec") else {})}
         names = inspect.signature(item.function).parameters
         return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
 
     calls = {item: arguments(item) for item in request.session.items if _runs_side_by_side(item)}
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(7)
     for item, values in calls.items():
         item.stash[_OUTCOME] = pool.submit(item.function, **values)
     yield

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.catalogue import all_jobs
 from tillhouse.sources.tables import SCHEMAS
 
 SECOND, MINUTE, HOUR, DAY = 1_000, 60_000, 3_600_000, 86_400_000
@@ -69,6 +72,10 @@ class Shop:
         self.output = str(folder / "warehouse")
         self._last_seq = 0
 
+    def runner(self, spark: SparkSession) -> Callable[..., DataFrame]:
+        """A function that runs a job, by its name, on this shop's source and warehouse."""
+        return lambda name, **parameters: all_jobs()[name](spark, self.source, self.output, **parameters)
+
     def add(self, **rows_by_input: list[tuple]) -> None:
         write_inputs(Path(self.source), **rows_by_input)
 

@@ -1,12 +1,17 @@
 """The watermarked jobs wait for late rows only so long, also across restarts."""
 
+import itertools
 from collections import Counter
 
-from tests.comparing import rows_of
-from tests.inputs import DAY, HOUR, MINUTE, SECOND, change, event, search
-from tillhouse.plans.live.daily_firsts import live_home_detail_window
+import pytest
+
+from tests.comparing import JOBS, STATEMENTS, assert_same_rows, rows_of, run_sql
+from tests.inputs import DAY, HOUR, MINUTE, SECOND, change, event, search, write_inputs
+from tillhouse.plans.live.daily_firsts import live_cart_user_window, live_home_detail_window
 from tillhouse.plans.live.feeds import live_comment_order_fact, live_keyword_window, live_sku_order_window
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_a_window_is_emitted_once_and_then_takes_no_more(spark, shop):
     def feed_after(text, arrival):
@@ -18,6 +23,17 @@ def test_a_window_is_emitted_once_and_then_takes_no_more(spark, shop):
     closed = Counter([("2025-03-01 00:00:00", "tea", 2)])
     assert feed_after("cup", 13 * SECOND) == closed
     assert feed_after("tea", 9 * SECOND) == closed
+    assert rows_of(spark.read.json(f"{shop.output}/live_keyword_window_late"), "dropped") == Counter([(1,)])
+
+
+def test_keywords_are_cut_with_a_dictionary_of_any_size(spark, shop):
+    letters, long_word = [chr(0x4E00 + number) for number in range(27)], "茶" * 101
+    words = [long_word, *map("".join, itertools.product(letters, repeat=4))]
+    shop.add(word_files=[("large.dic", "\n".join(words))])
+    shop.send("topic_log", search(long_word + words[1] + words[-1]))
+    shop.send("topic_log", search("cup"), arrival=MINUTE)
+    feed = live_keyword_window(spark, shop.source, shop.output)
+    assert len(words) > 500_000 and rows_of(feed, "keyword") == Counter([(long_word,), (words[1],), (words[-1],)])
 
 
 def test_a_line_sent_again_replaces_itself_while_its_window_is_open(spark, shop):
@@ -28,9 +44,17 @@ def test_a_line_sent_again_replaces_itself_while_its_window_is_open(spark, shop)
     assert rows_of(feed, "stt", "sku_id", "order_amount") == Counter([("2025-03-01 00:00:00", "4", 8)])
 
 
+def test_a_line_sent_again_across_a_windows_edge_counts_once(spark, shop):
+    for line_id, at in [(1, 9 * SECOND), (1, 11 * SECOND), (2, 400 * DAY), (3, 20 * SECOND), (4, MINUTE)]:
+        shop.send("topic_db", change("order_detail", "c", at, {"id": line_id, "split_total_amount": 10 * line_id}))
+        feed = live_sku_order_window(spark, shop.source, shop.output)
+    assert rows_of(feed, "stt", "order_amount") == Counter([("2025-03-01 00:00:10", 10), ("2025-03-01 00:00:20", 30)])
+    assert rows_of(spark.read.parquet(f"{shop.output}/live_sku_order_window_ahead"), "msg_seq") == Counter([(3,)])
+
+
 def test_the_join_forgets_rows_that_are_out_of_reach(spark, shop):
     def pairs_after(*payloads):
-        shop.send("topic_db", *payloads)
+        shop.send("topic_db", *payloads, arrival=HOUR)
         return sorted(row.order_id for row in live_comment_order_fact(spark, shop.source, shop.output).collect())
 
     def comment(order_id, at):
@@ -45,7 +69,7 @@ def test_the_join_forgets_rows_that_are_out_of_reach(spark, shop):
 
 def test_a_visitor_counts_once_a_day_and_past_days_are_forgotten(spark, shop):
     def windows_after(*visits):
-        shop.send("topic_log", *(event(mid, at, page_id="home") for mid, at in visits))
+        shop.send("topic_log", *(event(mid, at, page_id="home") for mid, at in visits), arrival=2 * DAY)
         return dict(live_home_detail_window(spark, shop.source, shop.output).select("stt", "home_uv_ct").collect())
 
     windows_after(("a", HOUR), ("a", 9 * HOUR))
@@ -55,3 +79,31 @@ def test_a_visitor_counts_once_a_day_and_past_days_are_forgotten(spark, shop):
     assert windows_after(("a", DAY + MINUTE)) == both_days
     assert windows_after(("c", DAY - 1)) == both_days
     assert spark.read.format("statestore").load(f"{shop.output}/jobs/live_home_detail_window/checkpoint").count() == 1
+
+
+def test_an_event_from_the_future_is_set_aside_and_blocks_nobody(spark, shop):
+    ahead = event("wrong clock", 400 * DAY, page_id="home")
+    for payloads in ([ahead], [event("a", 0, page_id="home")], [event("b", 0, page_id="home")]):
+        shop.send("topic_log", *payloads)
+        windows = live_home_detail_window(spark, shop.source, shop.output)
+    assert rows_of(windows, "stt", "home_uv_ct") == Counter([("2025-03-01 00:00:00", 2)])
+    assert rows_of(spark.read.parquet(f"{shop.output}/live_home_detail_window_ahead"), "payload") == Counter([(ahead,)])
+
+
+def test_cart_users_of_past_days_are_forgotten_and_their_late_rows_reported(spark, shop):
+    for user_id, at in [(1, 0), (1, DAY + MINUTE), (2, HOUR)]:
+        shop.send("topic_db", change("cart_info", "c", at, {"id": at, "user_id": user_id}), arrival=2 * DAY)
+        windows = live_cart_user_window(spark, shop.source, shop.output)
+    assert rows_of(windows, "cur_date", "cart_add_uu_ct") == Counter([("2025-03-01", 1), ("2025-03-02", 1)])
+    assert spark.read.format("statestore").load(f"{shop.output}/jobs/live_cart_user_window/checkpoint").count() == 1
+    assert rows_of(spark.read.json(f"{shop.output}/live_cart_user_window_late"), "dropped") == Counter([(1,)])
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("live_") and "keyword" not in name])
+def test_on_odd_rows_of_which_none_is_ahead(spark, odd_inputs, tmp_path_factory, name):
+    delayed = {
+        topic: [(seq, arrival + 10**13, *rest) for seq, arrival, *rest in odd_inputs[topic]]
+        for topic in ("topic_log", "topic_db")
+    }
+    source = write_inputs(tmp_path_factory.mktemp(name), **odd_inputs | delayed)
+    assert_same_rows(JOBS[name](spark, source), run_sql(STATEMENTS[name], source))

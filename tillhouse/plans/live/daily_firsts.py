@@ -1,16 +1,21 @@
 """First visits and first cart additions of the day, with state that lasts only until the day is over.
 
 Whoever has been counted stays in their window, even if an earlier event of theirs arrives afterwards. A day's
-total is exact unless rows arrive more than `wait_ms` after its end.
+total is exact unless rows arrive more than `wait_ms` after its end. What is left out is recorded as `losses`
+describes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.plans.live.losses import RAW_MESSAGE, set_aside_ahead, wait_and_report_late
 from tillhouse.plans.trade.carts import CartUserSummary
 from tillhouse.plans.traffic.delivery import WAIT_MS
 from tillhouse.plans.traffic.windows import HomeDetailSummary
+from tillhouse.sources.changes import changes
+from tillhouse.sources.events import views_of
 from tillhouse.sources.tables import stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.summaries import DailyFirstsJob, added
@@ -32,6 +37,9 @@ class _Forgetting(DailyFirstsJob):
     def process(self, batch: DataFrame, version: int) -> None:
         self.add(version, added(batch).withColumns(self.counts()))
 
+    def wait_for(self, query: StreamingQuery) -> None:
+        wait_and_report_late(self.warehouse, self.name, query)
+
 
 class LiveHomeDetailSummary(_Forgetting, HomeDetailSummary):
     name = "live_home_detail_window"
@@ -46,7 +54,9 @@ def live_home_detail_window(
 ) -> DataFrame:
     """Count the day's first visitors of home and product pages per ten seconds, forgetting past days."""
     job = LiveHomeDetailSummary(Warehouse(spark, output), wait_ms)
-    return job.catch_up(stream_topic(spark, source, "topic_log", whole_backlog=True))
+    log = stream_topic(spark, source, "topic_log", whole_backlog=True)
+    set_aside_ahead(job.warehouse, job.name, views_of(log, *job.pages, columns=RAW_MESSAGE), "ts").awaitTermination()
+    return job.catch_up(log)
 
 
 def live_cart_user_window(
@@ -54,4 +64,7 @@ def live_cart_user_window(
 ) -> DataFrame:
     """Count the users with their first cart addition of the day per two seconds, forgetting past days."""
     job = LiveCartUserSummary(Warehouse(spark, output), wait_ms)
-    return job.catch_up(stream_topic(spark, source, "topic_db", whole_backlog=True))
+    topic = stream_topic(spark, source, "topic_db", whole_backlog=True)
+    carts = changes(topic, "cart_info", ops="cu", keep=RAW_MESSAGE)
+    set_aside_ahead(job.warehouse, job.name, carts, "commit_ms").awaitTermination()
+    return job.catch_up(topic)

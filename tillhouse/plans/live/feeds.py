@@ -1,73 +1,115 @@
 """Append-only feeds of closed windows and of matched pairs.
 
 Each function works off the backlog as one batch, in which nothing is late, and returns what the feed holds.
-With a `trigger`, such as '2 seconds', it goes on following the input and doesn't return. Word lists and
-dimensions are those at the start of the run.
+With a `trigger`, such as '2 seconds', it goes on following the input and doesn't return. Dimensions are those
+at the start of the run. What a feed leaves out is recorded as `losses` describes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import MINUTE_MS
 from tillhouse.functions.values import money_total
 from tillhouse.operators.folds import latest_change
 from tillhouse.plans.comments.facts import comment_messages, decoded_pairs, order_messages, pair_records
+from tillhouse.plans.live.losses import RAW_MESSAGE, set_aside_ahead, wait_and_report_late
 from tillhouse.plans.search.keywords import KeywordSummary, keywords
 from tillhouse.plans.trade.order_lines import original_amount
 from tillhouse.plans.trade.windows import SKU_AMOUNTS, SkuSummary, described_skus
 from tillhouse.plans.traffic.delivery import WAIT_MS
 from tillhouse.session import state_store_defaults
 from tillhouse.sources.changes import changes
+from tillhouse.sources.dimensions import Loader, table_loader
 from tillhouse.sources.events import searches
 from tillhouse.sources.extracts import LINES
 from tillhouse.sources.tables import read_table, stream_topic
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.job import triggered
-from tillhouse.streaming.watermarks import interval_join_streams, once_per_window, watermarked, window_totals
+from tillhouse.streaming.job import StreamJob, triggered
+from tillhouse.streaming.tables import AppendTable
+from tillhouse.streaming.watermarks import interval_join_streams, once_when_quiet, watermarked, window_totals
+
+
+class SearchedKeywords(StreamJob):
+    """Appends the keywords of every search to a log. The dictionary, of any size, is read anew for each batch."""
+
+    name = "dwd_traffic_keyword"
+
+    def __init__(self, warehouse: Warehouse, word_files: Loader) -> None:
+        super().__init__(warehouse)
+        self._word_files = word_files
+        self.log = AppendTable(self.spark, self.output_path())
+
+    def decode(self, stream: DataFrame) -> DataFrame:
+        return searches(stream, "append_ms")
+
+    def process(self, batch: DataFrame, version: int) -> None:
+        self.log.append(version, keywords(batch, self._word_files()).select("msg_seq", "append_ms", "keyword"))
+
+    def result(self) -> DataFrame:
+        return self.log.read()
 
 
 def live_keyword_window(
     spark: SparkSession, source: str, output: str | None = None, wait_ms: int = WAIT_MS, trigger: str | None = None
 ) -> DataFrame:
     """Emit the keyword counts of each ten seconds as the window closes."""
-    rows = searches(stream_topic(spark, source, "topic_log", whole_backlog=True), "append_ms")
-    occurrences = watermarked(keywords(rows, read_table(spark, source, "word_files")), "append_ms", wait_ms)
+    warehouse, log = Warehouse(spark, output), stream_topic(spark, source, "topic_log", whole_backlog=True)
+    cutter = SearchedKeywords(warehouse, table_loader(spark, source, "word_files"))
+    cutter.run(log)
+    occurrences = watermarked(cutter.log.stream(), "append_ms", wait_ms)
     counts = window_totals(occurrences, KeywordSummary.windows.length_ms, ["keyword"], keyword_count=F.count("*"))
-    return _feed(Warehouse(spark, output), "live_keyword_window", counts, trigger)
+    return _feed(warehouse, "live_keyword_window", counts, trigger, *([cutter.start(log, trigger)] if trigger else []))
 
 
 def live_sku_order_window(
     spark: SparkSession, source: str, output: str | None = None, wait_ms: int = WAIT_MS, trigger: str | None = None
 ) -> DataFrame:
-    """Emit each SKU's order amounts as each ten seconds close, from the lines alone, each counted once."""
-    length_ms = SkuSummary.windows.length_ms
-    versions = LINES.every(stream_topic(spark, source, "topic_db", whole_backlog=True))
-    lines = once_per_window(watermarked(versions, "commit_ms", wait_ms), length_ms, LINES.keys, latest_change)
-    sums = {name: money_total(column) for name, column in SKU_AMOUNTS.items()}
-    totals = window_totals(lines.withColumn("split_original_amount", original_amount()), length_ms, ["sku_id"], **sums)
+    """Emit each SKU's order amounts as each ten seconds close, from the lines alone, each counted once.
+
+    A line that is sent again within ten seconds counts as its latest version, in the window of its last commit.
+    Waiting for that, a window closes ten seconds later than it otherwise would.
+    """
+    warehouse, name, length_ms = Warehouse(spark, output), "live_sku_order_window", SkuSummary.windows.length_ms
+    topic = stream_topic(spark, source, "topic_db", whole_backlog=True)
+    versions = watermarked(LINES.every(topic, ["append_ms"]), "commit_ms", wait_ms)
+    lines = once_when_quiet(versions, length_ms, LINES.keys, latest_change)
+    sums = {amount: money_total(column) for amount, column in SKU_AMOUNTS.items()}
+    priced = lines.withColumn("split_original_amount", original_amount())
+    totals = window_totals(priced, length_ms, ["sku_id"], held_windows=1, **sums)
     described = described_skus(totals, read_table(spark, source, "dim_store"))
-    return _feed(Warehouse(spark, output), "live_sku_order_window", described, trigger)
+    messages = changes(topic, LINES.table, ops=LINES.ops, keep=RAW_MESSAGE)
+    return _feed(warehouse, name, described, trigger, set_aside_ahead(warehouse, name, messages, "commit_ms", trigger))
 
 
 def live_comment_order_fact(
     spark: SparkSession, source: str, output: str | None = None, wait_ms: int = WAIT_MS, trigger: str | None = None
 ) -> DataFrame:
     """Emit each comment with its order's changes within a minute, holding both for only about that long."""
+    warehouse, name = Warehouse(spark, output), "live_comment_order"
     topic = stream_topic(spark, source, "topic_db", whole_backlog=True)
-    comments, orders = comment_messages(changes(topic, "comment_info")), order_messages(changes(topic, "order_info"))
+    comments = comment_messages(changes(topic, "comment_info", keep=["append_ms"]), "append_ms")
+    orders = order_messages(changes(topic, "order_info", keep=["append_ms"]), "append_ms")
     pairs = interval_join_streams(comments, orders, ["order_key"], "ts_ms", "info_tm_ms", MINUTE_MS, wait_ms)
     records = pair_records(pairs, read_table(spark, source, "dim_store"))
-    return decoded_pairs(_feed(Warehouse(spark, output), "live_comment_order", records, trigger, "text"))
+    messages = changes(topic, "comment_info", "order_info", keep=RAW_MESSAGE)
+    ahead = set_aside_ahead(warehouse, name, messages, "ts_ms", trigger)
+    return decoded_pairs(_feed(warehouse, name, records, trigger, ahead, file_format="text"))
 
 
 def _feed(
-    warehouse: Warehouse, name: str, stream: DataFrame, trigger: str | None, file_format: str = "json"
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    trigger: str | None,
+    *helpers: StreamingQuery,
+    file_format: str = "json",
 ) -> DataFrame:
-    """Append `stream` exactly once to the table `name`, and return the stored table."""
+    """Append `stream` exactly once to the table `name` while its `helpers` run, and return the stored table."""
     writer = triggered(stream.writeStream, trigger).format(file_format)
     with state_store_defaults(warehouse.spark):
         query = writer.start(warehouse.path(name), checkpointLocation=warehouse.path("jobs", name, "checkpoint"))
-    query.awaitTermination()
+    wait_and_report_late(warehouse, name, query, *helpers)
     return warehouse.spark.read.load(warehouse.path(name), file_format, stream.schema)

@@ -4,25 +4,42 @@ from tillhouse.plans.comments.sql import COMMENT_ORDER_FACT
 from tillhouse.plans.search.sql import DWS_TRAFFIC_KEYWORD_WINDOW, KEYWORD_TOKENS
 from tillhouse.plans.trade.sql import DWS_TRADE_CART_ADD_UU_WINDOW, LINE_INSERTS, sku_windows
 from tillhouse.plans.traffic.sql import DWS_TRAFFIC_HOME_DETAIL_WINDOW
-from tillhouse.sources.sql import latest, shop_time
+from tillhouse.sources.sql import epoch_ms, latest, objects, shop_time, text
 
 
-def _closed(windows: str, time: str, inputs: str) -> str:
-    return f"FROM ({windows}) WHERE edt <= (SELECT {shop_time(f'max({time}) - 3000')} FROM {inputs})"
+def _closed(windows: str, time: str, inputs: str, wait_ms: int) -> str:
+    return f"FROM ({windows}) WHERE edt <= (SELECT {shop_time(f'max({time}) - {wait_ms}')} FROM {inputs})"
 
 
-_LINES_ONCE_PER_WINDOW = f"""
-    SELECT * REPLACE (commit_ms AS ts_ms), sku_num * order_price AS split_original_amount
-    FROM (FROM {LINE_INSERTS} {latest("id", "commit_ms // 10000")})"""
+def _believed(statement: str, topic: str, time: str) -> str:
+    """The statement over only those messages whose `time` isn't more than a minute after their arrival."""
+    return f"""
+        WITH {topic} AS (
+            SELECT * EXCLUDE (parsed, body) FROM ({objects(f"main.{topic}")})
+            WHERE NOT coalesce({epoch_ms(text("body", time))} > append_ms + 60000, false))
+        FROM ({statement})"""
+
+
+_LINE_BURSTS = f"""(
+    SELECT *, count(*) FILTER (pause > 10000) OVER (PARTITION BY id ORDER BY commit_ms) AS burst
+    FROM (
+        SELECT *, commit_ms - lag(commit_ms) OVER (PARTITION BY id ORDER BY commit_ms) AS pause
+        FROM {LINE_INSERTS} WHERE id IS NOT NULL AND commit_ms IS NOT NULL))"""
+
+_LINES_ONCE = f"""
+    SELECT * REPLACE (last_ms AS ts_ms), sku_num * order_price AS split_original_amount
+    FROM (SELECT *, max(commit_ms) OVER (PARTITION BY id, burst) AS last_ms FROM {_LINE_BURSTS} {latest("id", "burst")})"""
 
 LIVE_KEYWORD_WINDOW = _closed(
-    DWS_TRAFFIC_KEYWORD_WINDOW, "append_ms", f"topic_log SEMI JOIN ({KEYWORD_TOKENS}) USING (msg_seq)"
+    DWS_TRAFFIC_KEYWORD_WINDOW, "append_ms", f"topic_log SEMI JOIN ({KEYWORD_TOKENS}) USING (msg_seq)", 3_000
 )
 
-LIVE_SKU_ORDER_WINDOW = _closed(sku_windows(_LINES_ONCE_PER_WINDOW), "commit_ms", f"({_LINES_ONCE_PER_WINDOW})")
+LIVE_SKU_ORDER_WINDOW = _believed(
+    _closed(sku_windows(_LINES_ONCE), "commit_ms", _LINE_BURSTS, 13_000), "topic_db", "source.ts_ms"
+)
 
-LIVE_COMMENT_ORDER_FACT = COMMENT_ORDER_FACT
+LIVE_COMMENT_ORDER_FACT = _believed(COMMENT_ORDER_FACT, "topic_db", "ts_ms")
 
-LIVE_HOME_DETAIL_WINDOW = DWS_TRAFFIC_HOME_DETAIL_WINDOW
+LIVE_HOME_DETAIL_WINDOW = _believed(DWS_TRAFFIC_HOME_DETAIL_WINDOW, "topic_log", "ts")
 
-LIVE_CART_USER_WINDOW = DWS_TRADE_CART_ADD_UU_WINDOW
+LIVE_CART_USER_WINDOW = _believed(DWS_TRADE_CART_ADD_UU_WINDOW, "topic_db", "source.ts_ms")

@@ -55,10 +55,10 @@ class Extract:
         chosen = (F.col("source_table") == self.table) & F.col("op").isin(*self.ops) & F.expr(self.condition)
         return chosen & (F.col(self.status[0]) == self.status[1]) if self.status else chosen
 
-    def every(self, topic: DataFrame) -> DataFrame:
+    def every(self, topic: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """All records in a topic or stream, with their `position`. Those with a null key are skipped."""
-        chosen = changes(topic.where(self.may_take())).where(self.takes())
-        return chosen.select(*self.columns(), "position").dropna(subset=list(self.keys))
+        chosen = changes(topic.where(self.may_take()), keep=keep).where(self.takes())
+        return chosen.select(*self.columns(), "position", *keep).dropna(subset=list(self.keys))
 
     def among(self, records: DataFrame) -> DataFrame:
         """This extract's share of what `records_of` returns."""
@@ -72,11 +72,11 @@ class Extract:
         return latest_change(records, self.keys)
 
 
-def records_of(topic: DataFrame, *extracts: Extract) -> DataFrame:
+def records_of(topic: DataFrame, *extracts: Extract, keep: Sequence[str] = ()) -> DataFrame:
     """The records of several extracts in one pass: a struct column for each, null in the rows of the others."""
     candidates = topic.where(reduce(or_, (each.may_take() for each in extracts)))
     structs = [F.when(each.takes(), F.struct(*each.columns(), "position")).alias(each.name) for each in extracts]
-    return changes(candidates).select(*structs)
+    return changes(candidates, keep=keep).select(*structs, *keep)
 
 
 def stored_records(topic: DataFrame, *extracts: Extract) -> DataFrame:

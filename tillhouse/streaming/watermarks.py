@@ -1,7 +1,8 @@
 """Stream operators that trade late rows for bounded state.
 
 A watermark trails the greatest event time by a chosen wait. Once it has passed the end of a window, Spark drops
-the window from its state store, and rows that come for it later are lost.
+the window from its state store, and rows that come for it later are lost. One wrong clock could so close all
+windows for good. A row that is dated more than a minute after its arrival is therefore kept out of these operators.
 """
 
 from __future__ import annotations
@@ -11,31 +12,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import SHOP_OFFSET_HOURS, window_labels
+from tillhouse.functions.clock import MINUTE_MS, SHOP_OFFSET_HOURS, window_labels
 from tillhouse.operators.folds import Fold
 from tillhouse.operators.joins import interval_join
 
 EVENT_TIME = "event_time"
 
 
+def is_ahead(time: str) -> Column:
+    """Whether the epoch ms `time` lies too far after the row's arrival, `append_ms`, to be believed."""
+    return (F.col(time) > F.col("append_ms") + MINUTE_MS).eqNullSafe(True)
+
+
 def watermarked(stream: DataFrame, time: str, wait_ms: int, name: str = EVENT_TIME) -> DataFrame:
-    """Add the epoch ms `time` as the timestamp `name`, with a watermark that trails it by `wait_ms`."""
-    timed = stream.dropna(subset=[time]).withColumn(name, F.timestamp_millis(time))
+    """Replace `append_ms` by the epoch ms `time` as the timestamp `name`, with a watermark `wait_ms` behind it."""
+    believed = stream.dropna(subset=[time]).where(~is_ahead(time))
+    timed = believed.withColumn(name, F.timestamp_millis(time)).drop("append_ms")
     return timed.withWatermark(name, f"{wait_ms} milliseconds")
 
 
-def window_totals(stream: DataFrame, length_ms: int, groups: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Aggregate a watermarked stream per tumbling window, labelled by stt, edt and cur_date."""
+def window_totals(
+    stream: DataFrame, length_ms: int, groups: Sequence[str], *, held_windows: int = 0, **aggregates: Column
+) -> DataFrame:
+    """Aggregate a watermarked stream per tumbling window, labelled by stt, edt and cur_date.
+
+    `held_windows` says by how many windows an earlier operator has put off the rows' event time.
+    """
     windows = stream.groupBy(F.window(EVENT_TIME, f"{length_ms} milliseconds"), *groups)
     totals = windows.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    labels = window_labels(F.unix_millis("window.start"), length_ms)
+    labels = window_labels(F.unix_millis("window.start") - held_windows * length_ms, length_ms)
     return totals.withColumns(labels).select(*labels, *groups, *aggregates)
 
 
-def once_per_window(stream: DataFrame, length_ms: int, keys: Sequence[str], fold: Fold) -> DataFrame:
-    """Fold each key's rows of a window into one, which is passed on as the window closes."""
-    windowed = stream.withColumn("window", F.window(EVENT_TIME, f"{length_ms} milliseconds")).drop(EVENT_TIME)
-    return fold(windowed, ["window", *keys]).withColumn(EVENT_TIME, F.window_time("window")).drop("window")
+def once_when_quiet(stream: DataFrame, quiet_ms: int, keys: Sequence[str], fold: Fold) -> DataFrame:
+    """Fold a key's rows into one for as long as they follow each other within `quiet_ms`.
+
+    The row is passed on when that time has gone by, and its event time is `quiet_ms` after that of the last.
+    """
+    session = F.session_window(EVENT_TIME, f"{quiet_ms * 1000 + 1} microseconds")
+    folded = fold(stream.withColumn("session", session).drop(EVENT_TIME), ["session", *keys])
+    return folded.withColumn(EVENT_TIME, F.window_time("session")).drop("session")
 
 
 def first_of_day(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
