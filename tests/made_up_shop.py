@@ -176,6 +176,19 @@ class _Maker(random.Random):
         message = {"table": "favor_info", "type": kind, "ts": self.time() // SECOND, "old": old}
         return self.spoil({**message, "data": self.choice([self.row("favor_info")] * 5 + [{}])})
 
+    def coupon_claims(self) -> list[tuple]:
+        """A topic of claims in both shapes of message, most of which are sent several times."""
+        messages = []
+        for _ in range(80):
+            at = self.time()
+            times = {name: self.choice([self.time(), "2025-03-01 23:59:59", "soon", None]) for name in _CLAIM_TIMES}
+            row = {"id": self.id(30), "coupon_id": self.id(3), "user_id": self.id(6), **times}
+            op, kind = self.choice([("c", "insert"), ("u", "update"), ("u", "update"), ("d", "delete")])
+            envelope = {"after": row, "source": {"db": "shop", "table": "coupon_use"}, "op": op, "ts_ms": at}
+            flat = {"table": "coupon_use", "type": kind, "ts": at // SECOND, "data": row}
+            messages.append(self.choice([envelope, flat]))
+        return self.topic(messages)
+
     def rules(self) -> list[dict]:
         def dim(source: str, sink: str, columns: str | None, key: str = "id") -> tuple[str, dict]:
             rule = {"source_table": source, "sink_table": sink, "sink_columns": columns, "sink_row_key": key}
@@ -221,6 +234,7 @@ class _Maker(random.Random):
         return rows + self.sample(rows, len(rows) // 4)
 
 
+_CLAIM_TIMES = ("get_time", "used_time")
 _TABLE_WEIGHTS = {
     "order_info": 16,
     "order_detail": 14,
@@ -266,6 +280,11 @@ _WORD_FILES = [
 ]
 
 
+def _followed_by(topic: list[tuple], further: list[tuple]) -> list[tuple]:
+    last_seq, last_arrival, _ = topic[-1]
+    return topic + [(last_seq + seq, last_arrival, payload) for seq, _, payload in further]
+
+
 def inputs(seed: int) -> dict[str, list[tuple]]:
     """The rows of every input."""
     make = _Maker(seed)
@@ -280,7 +299,7 @@ def inputs(seed: int) -> dict[str, list[tuple]]:
     birthdays = [(1919, 12, 31), (1920, 1, 1), (2000, 2, 29), (1990, 12, 22), (1990, 6, 1), (2016, 1, 1), (1, 1, 1)]
     return {
         "topic_log": make.topic([make.event() for _ in range(900)], keyed=True),
-        "topic_db": make.topic(database),
+        "topic_db": _followed_by(make.topic(database), _Maker(seed).coupon_claims()),
         "config_changes": make.topic(make.rules(), broken=False),
         "dim_store": [
             (table, key, qualifier, text)

@@ -11,7 +11,7 @@ from tests.inputs import write_inputs
 
 pytestmark = pytest.mark.side_by_side
 
-STREAMS = ("topic_log", "topic_db", "ods_user_behavior_log")
+STREAMS = ("topic_log", "topic_db", "config_changes", "ods_user_behavior_log")
 
 IN_ANY_ORDER = [
     "ods_cdc_relay",
@@ -44,8 +44,15 @@ IN_ANY_ORDER = [
     "comment_order_fact",
     "comment_moderation",
     "profile_incremental_refresh",
+    "buyer_lifetime_totals",
+    "warehouse_summaries_from_facts",
+]
+IN_ARRIVAL_ORDER = [
+    "order_detail_retract",
+    "order_detail_timed_dedup",
+    "order_detail_expiring_join",
+    "log_redelivery_dedup",
 ]
-IN_ARRIVAL_ORDER = ["order_detail_retract", "order_detail_timed_dedup", "log_redelivery_dedup"]
 
 
 def deliveries(inputs, name, shares):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SECOND_MS, shop_date, shop_time
@@ -40,19 +40,26 @@ def original_amount() -> Column:
     return (F.col("sku_num") * F.col("order_price")).cast(MONEY_TOTAL)
 
 
+def line_columns() -> list[Column | str]:
+    """The columns of the order-line fact, from a line joined with its partners."""
+    return [
+        "id",
+        *LINE_SUBJECT,
+        shop_date("create_ms").alias("date_id"),
+        shop_time("create_ms").alias("create_time"),
+        "sku_num",
+        original_amount().alias("split_original_amount"),
+        "split_activity_amount",
+        "split_coupon_amount",
+        "split_total_amount",
+        F.col("commit_ms").alias("ts_ms"),
+    ]
+
+
 def assemble_lines(lines: DataFrame, orders: DataFrame, activities: DataFrame, coupons: DataFrame) -> DataFrame:
     """Each line whose order is known, with its activity and coupon if it has any. `ts_ms` is its commit time."""
     promoted = lines.join(activities.drop("position"), "id", "left").join(coupons.drop("position"), "id", "left")
-    joined = join_lookup(promoted, orders.drop("position"), ["order_id"], "inner")
-    derived = {
-        "date_id": shop_date("create_ms"),
-        "create_time": shop_time("create_ms"),
-        "split_original_amount": original_amount(),
-        "ts_ms": F.col("commit_ms"),
-    }
-    return joined.withColumns(derived).select(
-        "id", *LINE_SUBJECT, "date_id", "create_time", *LINE_PRICING, "split_total_amount", "ts_ms"
-    )
+    return join_lookup(promoted, orders.drop("position"), ["order_id"], "inner").select(line_columns())
 
 
 def order_lines(records: DataFrame) -> DataFrame:

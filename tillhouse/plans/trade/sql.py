@@ -3,6 +3,7 @@
 from tillhouse.plans.comments.sql import DWD_INTERACTION_COMMENT_INFO
 from tillhouse.plans.dimensions.sql import SKU_DIM_SNOWFLAKE, with_sku_attributes
 from tillhouse.sources.sql import (
+    MESSAGES,
     PAGE_VIEWS,
     amounts,
     cell,
@@ -392,3 +393,56 @@ WAREHOUSE_TRADE_DAILY = f"""
     FROM ({DWD_TRADE_ORDER_DETAIL})
     LEFT JOIN categories USING (sku_id) LEFT JOIN cancelled_lines USING (id) LEFT JOIN paid_lines USING (id)
     GROUP BY ALL"""
+
+COUPON_REDEMPTION = f"""
+    SELECT get_date, coupon_id, {cell("dim_coupon_info", "coupon_id", "coupon_name")} AS coupon_name,
+        * EXCLUDE (get_date, coupon_id)
+    FROM (
+        SELECT {shop_date("get_ms")} AS get_date, coupon_id, count(*) AS claim_count,
+            count(DISTINCT user_id) AS user_count, count(used_ms) AS used_count,
+            {ratio("count(used_ms)", "count(*)")} AS redemption_rate, avg(used_ms - get_ms) AS avg_wait_ms
+        FROM (
+            SELECT {fields("id", "coupon_id", "user_id")}, change_type,
+                {time_field("get_time")} AS get_ms, {time_field("used_time")} AS used_ms
+            FROM {MESSAGES} WHERE source_table = 'coupon_use' {latest("id")})
+        WHERE change_type != 'delete'
+        GROUP BY ALL)"""
+
+
+def _arrived(inserts: str) -> str:
+    return f"(FROM {inserts} JOIN (SELECT msg_seq, append_ms FROM topic_db) USING (msg_seq))"
+
+
+def _last_met(partners: str, key: str, columns: str) -> str:
+    return f"""(
+        SELECT l.msg_seq, {columns}
+        FROM {_arrived(LINE_INSERTS)} l JOIN {_arrived(partners)} p USING ({key})
+        WHERE abs(p.append_ms - l.append_ms) < 10000
+        QUALIFY row_number() OVER (PARTITION BY l.msg_seq ORDER BY p.append_ms DESC, p.msg_seq DESC) = 1)"""
+
+
+ORDER_DETAIL_EXPIRING_JOIN = f"""
+    SELECT msg_seq, if(has_order, 'joined', 'expired') AS outcome, id, {_SUBJECT},
+        {shop_date("create_ms")} AS date_id, {shop_time("create_ms")} AS create_time, sku_num,
+        (sku_num * order_price::DECIMAL(26, 2))::DECIMAL(26, 2) AS split_original_amount,
+        split_activity_amount, split_coupon_amount, split_total_amount, commit_ms AS ts_ms
+    FROM {LINE_INSERTS}
+    LEFT JOIN {_last_met(_ORDERS, "order_id", "user_id, province_id, true AS has_order")} USING (msg_seq)
+    LEFT JOIN {_last_met(_ACTIVITIES, "id", "activity_id, activity_rule_id")} USING (msg_seq)
+    LEFT JOIN {_last_met(_COUPONS, "id", "coupon_id")} USING (msg_seq)
+    WHERE id IS NOT NULL"""
+
+BUYER_LIFETIME_TOTALS = f"""
+    SELECT user_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+        count(DISTINCT order_date) AS order_days, count(DISTINCT order_id) AS order_count,
+        {money_total("split_total_amount")} AS order_amount, count(DISTINCT paid_id) AS paid_order_count,
+        {money_total("split_payment_amount")} AS paid_amount, {money_total("refunded")} AS refund_amount,
+        (paid_amount - refund_amount)::DECIMAL(26, 2) AS net_amount
+    FROM (
+        SELECT user_id, order_id, {shop_date("ts_ms")} AS order_date, split_total_amount FROM ({DWD_TRADE_ORDER_DETAIL})
+        UNION ALL BY NAME
+        SELECT user_id, order_id AS paid_id, split_payment_amount FROM ({DWD_TRADE_ORDER_PAYMENT_SUCCESS})
+        UNION ALL BY NAME
+        SELECT user_id, refund_amount AS refunded FROM ({DWD_TRADE_ORDER_REFUND}))
+    WHERE user_id IS NOT NULL
+    GROUP BY user_id HAVING order_count > 0"""
