@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import by_id, prose, with_clashes, write_source
 from tillhouse.llm.tables import read_corpus_table
@@ -10,6 +12,7 @@ def english(seed: int, words: int = 80) -> str:
     return prose(seed, words, "abcdefgh")
 
 
+@pytest.mark.side_by_side
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     clean = {n: english(n) for n in range(10)} | {n: prose(n, 80, "mnopqrst") for n in range(10, 20)}
     question = english(99, 25)
@@ -36,5 +39,6 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert encoded.keys() == clean.keys() and all(row["round_trip"] for row in encoded.values())
 
 
+@pytest.mark.side_by_side
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, documents=[], benchmark=[])).count() == 0
