@@ -21,11 +21,16 @@ _CART_DAY = ["id", "ds"]
 _CART_STATE = ("is_ordered", "sku_num", "create_time", "user_id", "sku_id", "sku_name", "operate_time")
 
 
+def adds_to_cart() -> Column:
+    """Whether an insert or update of a cart is an addition: any insert, or an update that doesn't lower the quantity."""
+    return (F.col("op") == "c") | (whole_number("after.sku_num") >= whole_number("before.sku_num"))
+
+
 def cart_additions(topic: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Cart inserts, and updates that don't lower the quantity, each with the quantity `sku_num` it added."""
+    """The cart additions, each with the quantity `sku_num` it added."""
     before, after = (whole_number(f"{side}.sku_num") for side in ("before", "after"))
     is_insert = F.col("op") == "c"
-    adds = changes(topic, "cart_info", ops="cu", keep=keep).where(is_insert | (after >= before))
+    adds = changes(topic, "cart_info", ops="cu", keep=keep).where(adds_to_cart())
     additions = adds.select(
         "msg_seq",
         *fields("id", "user_id", "sku_id"),

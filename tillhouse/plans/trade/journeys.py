@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import DAY_MS, MINUTE_MS, shop_date, window_start
 from tillhouse.operators.folds import last_by
 from tillhouse.operators.joins import as_of_join
-from tillhouse.plans.trade.carts import cart_additions
+from tillhouse.plans.trade.carts import adds_to_cart
 from tillhouse.sources.changes import changes, field
 from tillhouse.sources.events import mentioning, page_views, views_of
 from tillhouse.sources.extracts import ORDERS, PAYMENT_SUCCEEDED
@@ -44,11 +44,14 @@ def conversion_funnel_daily(spark: SparkSession, source: str) -> DataFrame:
     views = views_of(mentioning(log, "uid"), "home", "good_detail", columns=["uid"]).selectExpr(
         "uid AS user_id", "ts", "if(page_id = 'home', 1, 2) AS stage"
     )
-    carts = cart_additions(topic).selectExpr("user_id", "ts_ms", "3")
-    orders = changes(topic, "order_info", ops="c").selectExpr("image.user_id", "commit_ms", "4")
-    successes = changes(topic, "payment_info", ops="u").where(field("payment_status") == PAYMENT_SUCCEEDED)
-    payments = successes.selectExpr("image.user_id", "commit_ms", "5")
-    acts = views.union(carts).union(orders).union(payments).dropna().where("user_id != ''")
+    table, op = F.col("source_table"), F.col("op")
+    stage = (
+        F.when((table == "cart_info") & adds_to_cart() & field("id").isNotNull(), 3)
+        .when((table == "order_info") & (op == "c"), 4)
+        .when((table == "payment_info") & (op == "u") & (field("payment_status") == PAYMENT_SUCCEEDED), 5)
+    )
+    trade = changes(topic, "cart_info", "order_info", "payment_info", ops="cu").select("image.user_id", "commit_ms", stage)
+    acts = views.union(trade).dropna().where("user_id != ''")
     days = (
         funnel_progress(acts, len(_FUNNEL))
         .groupBy("cur_date")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import shop_date
-from tillhouse.functions.values import MONEY_TOTAL
+from tillhouse.functions.values import money, money_total
 from tillhouse.operators.folds import latest_change
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources import extracts
@@ -75,7 +75,8 @@ def order_lifecycle(spark: SparkSession, source: str, output: str | None = None)
         "latest.op = 'd' AS is_deleted",
     )
     table = UpsertTable(spark, Warehouse(spark, output).path("dwd_trade_order_lifecycle"), ["order_id"])
-    table.upsert(table.next_version(), lifecycles)
+    version = table.next_version()
+    table.upsert(version, lifecycles.subtract(table.read()) if version else lifecycles)
     return table.read()
 
 
@@ -84,34 +85,35 @@ def order_amount_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
     The problem is 'no_order', 'no_lines', 'bad_amount' (an amount is missing or unreadable) or 'mismatch'.
     """
-    topic = read_topic(spark, source, "topic_db")
-
-    def current(table: str, order_id: str, amount: str) -> DataFrame:
-        rows = changes(topic, table).select(
-            field("id"), field(order_id).alias("order_id"), *extracts.amounts(amount), "op", "position"
+    is_order = F.col("source_table") == "order_info"
+    rows = changes(read_topic(spark, source, "topic_db"), "order_info", "order_detail").select(
+        is_order.alias("is_order"),
+        field("id"),
+        F.when(is_order, field("id")).otherwise(field("order_id")).alias("order_id"),
+        money(F.when(is_order, field("total_amount")).otherwise(field("split_total_amount"))).alias("amount"),
+        "op",
+        "position",
+    )
+    current = latest_change(rows.where("id IS NOT NULL"), ["is_order", "id"])
+    line_amount = F.when(~F.col("is_order"), F.col("amount"))
+    orders = (
+        current.where("op != 'd' AND order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            F.bool_or("is_order").alias("has_order"),
+            F.max(F.when(F.col("is_order"), F.col("amount"))).alias("total_amount"),
+            F.count_if(~F.col("is_order")).alias("line_count"),
+            F.count(line_amount).alias("amount_count"),
+            money_total(line_amount).alias("line_amount"),
         )
-        return latest_change(rows.where("id IS NOT NULL"), ["id"]).where("op != 'd' AND order_id IS NOT NULL")
-
-    orders = current("order_info", "id", "total_amount")
-    lines = current("order_detail", "order_id", "split_total_amount")
-    line_totals = lines.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        F.count("split_total_amount").alias("amount_count"),
-        F.sum("split_total_amount").alias("line_amount"),
     )
     problem = (
-        F.when(F.isnull("id"), "no_order")
-        .when(F.isnull("line_count"), "no_lines")
+        F.when(~F.col("has_order"), "no_order")
+        .when(F.col("line_count") == 0, "no_lines")
         .when(F.expr("total_amount IS NULL OR amount_count < line_count"), "bad_amount")
         .when(F.expr("total_amount != line_amount"), "mismatch")
     )
-    compared = orders.join(line_totals, "order_id", "full").select(
-        "order_id",
-        problem.alias("problem"),
-        "total_amount",
-        F.zeroifnull("line_count").alias("line_count"),
-        F.zeroifnull("line_amount").cast(MONEY_TOTAL).alias("line_amount"),
-    )
+    compared = orders.select("order_id", problem.alias("problem"), "total_amount", "line_count", "line_amount")
     return compared.where("problem IS NOT NULL")
 
 

@@ -20,7 +20,7 @@ from tillhouse.streaming.tables import UpsertTable
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
 # No longer than the pause, so that inside a slice only entry pages start a session.
-_SLICE_MS = 5 * MINUTE_MS
+_SLICE_MS = MINUTE_MS
 
 
 def sessions(views: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ class SessionAssembler(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self._views = self.state("page_views", ["mid", "ts", "delivery"], first_by("msg_seq"))
-        self.table = UpsertTable(self.spark, self.output_path(), ["first_seq"], internal=["last_seq"])
+        # The first view alone tells a session. With its device in front, a device's sessions are stored together.
+        self.table = UpsertTable(self.spark, self.output_path(), ["mid", "first_seq"], internal=["last_seq"])
 
     def decode(self, stream: DataFrame) -> DataFrame:
         views = page_views(stream, "uid", "ch", "page_id", "last_page_id", "during_time", "payload")
@@ -90,7 +91,7 @@ class SessionAssembler(StreamJob):
             self.table.upsert(version, sessions(arrived))
             return
         with cached(self._sessions_near(arrived, version)) as stale:
-            self.table.upsert(version, sessions(self._views_to_cut(arrived, stale)), stale.select("first_seq"))
+            self.table.upsert(version, sessions(self._views_to_cut(arrived, stale)), stale.select(self.table.keys))
 
     def _sessions_near(self, arrived: DataFrame, version: int) -> DataFrame:
         reach = arrived.groupBy("mid").agg(
@@ -100,10 +101,10 @@ class SessionAssembler(StreamJob):
         def within_reach(stored: DataFrame) -> DataFrame:
             return join_lookup(stored, reach, ["mid"], "inner").where("end_ts >= from_ts AND start_ts <= to_ts")
 
-        recent = self.table.past_rows(before=version).where(
+        recent = self.table.past_rows(arrived.select("mid"), version).where(
             F.col("end_ts") >= reach.agg(F.min("from_ts")).first()[0]
         )
-        return within_reach(self.table.lookup(within_reach(recent).select("first_seq"), version))
+        return within_reach(self.table.lookup(within_reach(recent).select(self.table.keys), version))
 
     def _views_to_cut(self, arrived: DataFrame, stale: DataFrame) -> DataFrame:
         """Per device, all views from the first to the last that has just arrived or is in a stale session."""
