@@ -6,6 +6,7 @@ import importlib
 import io
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -55,6 +56,12 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no join without a key, and no Python that is called row by row."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
 def components_of(links: list[tuple]) -> list[set]:
     """The sets of nodes that `links` connect, found by a plain walk."""
     neighbours = defaultdict(set)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up_shop
+from tests.comparing import assert_scalable
 from tests.inputs import Shop, write_inputs
 from tillhouse.session import LOCAL_DISK_SETTINGS, build_session
 from tillhouse.streaming.tables import VersionedTable
@@ -78,13 +79,17 @@ def empty_source(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def failing_warehouses():
-    """A set of warehouse folders in which a job dies each time that it has committed to one more table."""
+    """A set of warehouse folders in which a job dies each time that it has committed to one more table.
+
+    The plan of each such commit is checked too, since a job's result shows only how its table is read.
+    """
     folders = set()
     publish = VersionedTable._publish
 
     def publish_then_fail(table, segment, rows):
         publish(table, segment, rows)
         if table.path.startswith(tuple(folders)):
+            assert_scalable(rows)
             raise RuntimeError("power cut")
 
     with pytest.MonkeyPatch.context() as patch:

@@ -1,16 +1,11 @@
 """Every job whose result can be stated exactly returns what its SQL statement does."""
 
-import re
-
 import pytest
 
-from tests.comparing import JOBS, STATEMENTS, assert_same_rows, run_sql
+from tests.comparing import JOBS, STATEMENTS, assert_same_rows, assert_scalable, run_sql
 
 pytestmark = pytest.mark.side_by_side
 
-# Joins without a key, and Python that is called row by row.
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
-
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_shop(spark, sample, name):
@@ -27,7 +22,7 @@ def _compare(spark, name, source):
     assert expected.num_rows > 0
     result = JOBS[name](spark, source)
     assert_same_rows(result, expected)
-    assert not UNSCALABLE.search(spark.sql("EXPLAIN SELECT * FROM {result}", result=result).first().plan)
+    assert_scalable(result)
 
 
 @pytest.mark.parametrize("name", JOBS)
