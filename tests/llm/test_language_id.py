@@ -15,9 +15,10 @@ def model() -> LanguageModel:
     return LanguageModel(*zip(*TRAINING, strict=True), FAMILIES)
 
 
-def test_machines_pair_families_and_then_only_relatives(model):
+def test_there_is_a_machine_per_family_and_per_pair_of_relatives(model):
     assert len(model.between.machines) == 3
-    assert {family: len(vote.machines) for family, vote in model.within.items()} == {"Germanic": 3, "Romance": 1, "xx": 0}
+    pairs = {family: len(vote.machines) for family, vote in model.within.items()}
+    assert pairs == {"Germanic": 3, "Romance": 1, "xx": 0}
     languages, scores = model.predict([prose(99, 15, letters).upper() for letters in LETTERS.values()])
     assert languages.tolist() == list(LETTERS) and scores.min() > 0.8
 

@@ -1,7 +1,8 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Each step is a vote of linear support vector machines, one for every pair of rivals. The second step's machines see
-only their two related languages, so they learn the small differences that the first step has no use for.
+One linear support vector machine per family sets it against all others. Within the family, a machine for every
+pair of languages votes. These see only their two relatives, so they learn small differences that the first step has no
+use for, and there are far fewer of them than pairs of all languages.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def drop_unidentified(documents: DataFrame, model: LanguageModel, *, min_score:
 
 
 class LanguageModel:
-    """A vote between the families, and one within each. A few words of each text are a second, harder example."""
+    """A choice between the families, and a vote within each. A few words of each text are a second, harder example."""
 
     def __init__(self, texts: Sequence[str], languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> None:
         self.within: dict[str, PairwiseVote] = {}
@@ -81,7 +82,7 @@ class LanguageModel:
             bags = _features([*texts, *map(_excerpt, texts)])
             labels = np.array([*languages, *languages], object)
             groups = np.array([family_of.get(language, language) for language in labels], object)
-            self.between = PairwiseVote(bags, groups)
+            self.between = OneAgainstRest(bags, groups)
             for family in self.between.classes:
                 rows = np.flatnonzero(groups == family)
                 self.within[family] = PairwiseVote(bags.take(rows), labels[rows])
@@ -100,6 +101,20 @@ class LanguageModel:
         return languages, scores
 
 
+class OneAgainstRest:
+    """One linear support vector machine for each class."""
+
+    def __init__(self, bags: Bags, labels: np.ndarray) -> None:
+        self.classes = np.unique(labels)
+        self.machines = [_support_vector_weights(bags, np.where(labels == label, 1, -1)) for label in self.classes]
+
+    def predict(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+        """The class with the greatest margin, and the `_confidence` of half its lead."""
+        margins = np.stack([*map(bags.dot, self.machines), np.full(len(bags), -np.inf)])
+        second, first = np.sort(margins, axis=0)[-2:]
+        return self.classes[margins.argmax(axis=0)], _confidence((first - second) / 2)
+
+
 class PairwiseVote:
     """One linear support vector machine for each pair of classes."""
 
@@ -111,18 +126,23 @@ class PairwiseVote:
             self.machines[one, other] = _support_vector_weights(bags.take(rows), np.where(numbers[rows] == one, 1, -1))
 
     def predict(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
-        """The class that wins most pairs, and a confidence from its narrowest margin: 0.5 at 0, and 0.98 at 1."""
+        """The class that wins most pairs, and the `_confidence` of its narrowest margin."""
         wins = np.zeros((len(self.classes), len(bags)))
         narrowest = np.full(wins.shape, np.inf)
         for (one, other), weights in self.machines.items():
             margins = bags.dot(weights) * [[1], [-1]]
             wins[[one, other]] += margins > 0
             narrowest[[one, other]] = np.minimum(narrowest[[one, other]], margins)
-        confidence = (1 + np.tanh(2 * narrowest)) / 2
+        confidence = _confidence(narrowest)
         winners = (2 * wins + confidence).argmax(axis=0)
         return self.classes[winners], confidence[winners, np.arange(len(bags))]
 
 
+def _confidence(margins: np.ndarray) -> np.ndarray:
+    """A logistic curve: 0.5 on a machine's boundary, and 0.98 on its margin."""
+    return (1 + np.tanh(2 * margins)) / 2
+
+
 def _support_vector_weights(bags: Bags, signs: np.ndarray, cost: float = 1.0, epochs: int = 10) -> np.ndarray:
     """Minimise the regularised hinge loss by coordinate descent on the dual problem (Hsieh et al., ICML 2008)."""
     weights, duals = np.zeros(2**_SUBWORDS.bits, np.float32), [0.0] * len(bags)
