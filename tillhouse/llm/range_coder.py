@@ -196,7 +196,7 @@ class _Output:
     def __init__(self, lengths: np.ndarray) -> None:
         self._low, self._range = np.zeros(len(lengths), np.int64), np.full(len(lengths), 1 << _LOW_BITS + _WORD_BITS)
         # Word i of every lane lies in row i, since the lanes fill up at about the same speed.
-        self._words = np.zeros((2 * lengths.max() + 2, len(lengths)), np.int64)
+        self._words = np.zeros((lengths.max() + 2, len(lengths)), np.int64)
         self._cursor, self._counts = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
         self._ending = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
         self._coded = 0

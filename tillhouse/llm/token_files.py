@@ -99,7 +99,8 @@ def _written_frames(definition: str, end_id: int, batches: Iterator[pa.RecordBat
         positions = position + offsets_of([frame.lengths.sum() for frame in group])
         position = positions[-1]
         documents = offsets_of([len(frame.lengths) for frame in group])
-        coded = encode_blocks([block for frame in group for block in frame.blocks], vocabulary)
+        steps = _steps([block for frame in group for block in frame.blocks])
+        coded = [block for step in steps for block in encode_blocks(step, vocabulary)]
         yield pa.record_batch(
             {
                 "shard": np.full(len(group), TaskContext.get().partitionId(), np.int32),
@@ -114,7 +115,8 @@ def _written_frames(definition: str, end_id: int, batches: Iterator[pa.RecordBat
 def _read_documents(with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     frames = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
     for group in _in_step(frames, lambda frame: len(frame["blocks"])):
-        ids = np.concatenate(decode_blocks([block for frame in group for block in frame["blocks"]]))
+        steps = _steps([block for frame in group for block in frame["blocks"]])
+        ids = np.concatenate([block for step in steps for block in decode_blocks(step)])
         lengths = np.concatenate([frame["lengths"] for frame in group])
         offsets = offsets_of(lengths)
         if offsets[-1] != len(ids):
@@ -140,3 +142,8 @@ def _in_step(frames: Iterable[Item], count_blocks: Callable[[Item], int]) -> Ite
             group, blocks = [], 0
     if group:
         yield group
+
+
+def _steps(blocks: list[Item]) -> Iterator[list[Item]]:
+    """Cut the blocks of a very long document, so that the coder's tables stay bounded."""
+    return (blocks[start : start + 2 * _BLOCKS_IN_STEP] for start in range(0, len(blocks), 2 * _BLOCKS_IN_STEP))

@@ -76,7 +76,8 @@ def _is_plain_byte_level(tokenizer: Tokenizer, ids: dict[str, int]) -> bool:
         and splitting.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and isinstance(model, models.BPE)
         and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and not any(token.lstrip or token.rstrip or token.single_word or re.match(_WORD, token.content) for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(re.match(_WORD, token.content) or token.content.isspace() for token in added)
         and [token for token in ids if chr(_SEPARATOR) in token] == [chr(_SEPARATOR)]
     )
 
