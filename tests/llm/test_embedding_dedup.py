@@ -73,7 +73,7 @@ def test_table_look_ups_give_the_distance_within_each_code_s_error():
 
 @pytest.mark.side_by_side
 def test_odd_rows(spark):
-    lonely = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [np.inf, 1.0], [1.0, 0.0, 0.0]]
+    lonely = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [np.inf, 1.0], [1, 0, 0]]
     close = [[1.0, 0.0], [1.0, -0.0], [1e300, 1e299], [1e-300, 0.0]]
     rows = vectors(spark, [*lonely, *close, close[0], [-1.0, 0.0], close[0]], [*range(13), 9, 9, None])
     found = by_id(embedding_components(with_clashes(rows, "node", "root", "n_links", "list")), "vec_id")

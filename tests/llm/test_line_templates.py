@@ -1,5 +1,7 @@
 """All log lines, names and addresses are made up for the tests."""
 
+from collections import Counter
+
 import duckdb
 import pytest
 
@@ -31,7 +33,8 @@ def test_variable_fields_are_generalised_and_prose_in_the_same_leaf_stays(spark)
     found = by_id(drop_template_lines(rows, keep_first=True))
     assert found.pop(0)["text"] == "\n".join(page(0))
     for number, row in found.items():
-        assert (row["text"].split("\n"), row["n_lines"], row["n_dropped"]) == ([page(number)[n] for n in (1, 2, 4)], 5, 2)
+        assert row["text"].split("\n") == [page(number)[n] for n in (1, 2, 4)]
+        assert (row["n_lines"], row["n_dropped"]) == (5, 2)
 
 
 @pytest.mark.side_by_side
@@ -51,7 +54,7 @@ def test_odd_rows(spark):
     cleaned = drop_template_lines(rows)
     assert cleaned.columns == [*rows.columns, "n_dropped"]
     expected = [*ODD_TEXTS, "mine alone\n" * 30_000, "", "", *NAMES]
-    assert sorted(map(tuple, cleaned.select("doc_id", "text").collect()), key=str) == sorted(zip(ids, expected), key=str)
+    assert Counter(cleaned.select("doc_id", "text").collect()) == Counter(zip(ids, expected, strict=True))
 
 
 @pytest.mark.side_by_side

@@ -84,4 +84,5 @@ def test_an_impossible_threshold_is_refused(spark):
 def test_the_sample_equals_the_sql(spark, sample):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample}/documents.parquet").create_view("documents")
-        assert sorted(minhash_duplicates(spark, sample).collect()) == sorted(database.sql(sql.MINHASH_DUPLICATES).fetchall())
+        expected = database.sql(sql.MINHASH_DUPLICATES).fetchall()
+    assert sorted(minhash_duplicates(spark, sample).collect()) == sorted(expected)

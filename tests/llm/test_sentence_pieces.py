@@ -1,4 +1,5 @@
 import itertools
+import random
 
 import pytest
 import sentencepiece
@@ -33,7 +34,10 @@ def whole_text_viterbi(text: str, pieces: dict[str, tuple[int, int]], byte_ids:
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.dictionaries(st.text("ab", min_size=1, max_size=5), st.integers(1, 4), min_size=1), st.text("aaabbé", max_size=60))
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=5), st.integers(1, 4), min_size=1),
+    st.text("aaabbé", max_size=60),
+)
 def test_streaming_equals_viterbi_over_the_whole_text(costs, text):
     pieces = {piece: (number, cost) for number, (piece, cost) in enumerate(costs.items(), 256)}
     byte_ids = {byte: byte for byte in range(256)}
@@ -65,6 +69,20 @@ def test_odd_rows_get_the_best_path_and_decode_exactly(spark, vocabulary):
     ]
 
 
+def test_a_unigram_model_gets_the_ids_of_the_library_s_own_search(spark, tmp_path):
+    model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    model.ParseFromString(tokenizer_file(PIECE_MODEL).read_bytes())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    # Made-up log-probabilities, in steps that add up exactly.
+    rng = random.Random(1)
+    for piece in model.pieces:
+        piece.score = -rng.randrange(64, 256) / 16
+    (tmp_path / "unigram.model").write_bytes(model.SerializeToString())
+    texts = [*(prose(seed, 40) for seed in range(50)), *(text for text in ODD_TEXTS[1:] if "▁" not in text)]
+    found = encode_pieces(documents(spark, texts), tmp_path / "unigram.model").toArrow()["piece_ids"].to_pylist()
+    assert found == sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString()).encode(texts)
+
+
 def test_decoding_odd_ids(spark):
     rows = spark.createDataFrame([(None,), ([1, 272, 2],), ([272, None, 10**6],), ([272, 3 + 0xFF],)], "ids ARRAY<INT>")
     found = [text for (text,) in rows.select(decoded_pieces("ids", tokenizer_file(PIECE_MODEL))).collect()]

@@ -46,7 +46,8 @@ def test_each_order_saves_bits_on_what_only_it_can_predict():
     few_ids, cycle = random.choice(ids[:4], BLOCK_IDS), np.resize(ids[:64], BLOCK_IDS)
     # Every id is followed by several others, but every pair of ids by one only.
     pairs = np.resize(ids[np.outer(np.arange(1, 7), np.arange(7)).ravel() % 7], BLOCK_IDS)
-    noise, *bits = (8 * len(block) / BLOCK_IDS for block in encode_blocks([ids[:BLOCK_IDS], few_ids, cycle, pairs], 50_000))
+    coded = encode_blocks([ids[:BLOCK_IDS], few_ids, cycle, pairs], 50_000)
+    noise, *bits = (8 * len(block) / BLOCK_IDS for block in coded)
     assert noise > 15 and bits[0] < 4 and bits[1] < 1.5 and bits[2] < 1
 
 

@@ -2,7 +2,7 @@
 
 Only the components are wanted, so a pair need be looked at only while its documents are still apart:
 
-1. Documents with the same set are one from the start.
+1. Documents whose whole sets have the same 128-bit digest are one from the start.
 2. Each document is checked against the most similar of its buckets' first documents. That contracts a group of near
    copies, however large, with one check per member.
 3. Buckets that still hold several components are cut into tiles of bounded size, and every pair from different
@@ -183,8 +183,8 @@ def _sketched(threshold: float, batch: pa.RecordBatch) -> Iterator[tuple[pa.Stru
     components = members.field("component").to_numpy()
     sketches = members.field("sketch").flatten().to_numpy().reshape(-1, odd_sketch.SKETCH_WORDS)
     for start, end in itertools.pairwise(offsets.tolist()):
-        own = components[start:end]
-        yield members[start:end], own, (odd_sketch.sketch_distances(sketches[start:end]) <= limit) & (own[:, None] != own)
+        own, distances = components[start:end], odd_sketch.sketch_distances(sketches[start:end])
+        yield members[start:end], own, (distances <= limit) & (own[:, None] != own)
 
 
 def _near_members(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

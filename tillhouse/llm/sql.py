@@ -13,7 +13,8 @@ WITH RECURSIVE words AS (
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)
@@ -32,7 +33,8 @@ WITH lines AS (
         generate_subscripts(string_split(text, chr(10)), 1) AS line_no
     FROM (SELECT DISTINCT text FROM documents)
 ), masked AS (
-    SELECT *, [if(regexp_matches(t, '[0-9]'), '<*>', t) FOR t IN regexp_extract_all(line, '[^\x20\x09-\x0D]+')] AS tokens,
+    SELECT *,
+        [if(regexp_matches(t, '[0-9]'), '<*>', t) FOR t IN regexp_extract_all(line, '[^\x20\x09-\x0D]+')] AS tokens,
         md5(array_to_string(tokens, ' ')) AS line_key
     FROM lines
 ), placed AS (

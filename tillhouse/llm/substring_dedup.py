@@ -20,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import binary_array, byte_lengths, flat_bytes, offsets_of, ranges, run_starts, scrambled, slices
+from tillhouse.llm.arrays import (
+    binary_array,
+    byte_lengths,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    run_starts,
+    scrambled,
+    slices,
+)
 from tillhouse.llm.suffix_array import common_prefixes, suffix_array
 from tillhouse.llm.tables import one_row_per_id, spare_name, with_fields
 from tillhouse.operators.joins import join_lookup
