@@ -25,15 +25,15 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that aren't, more likely than not, in one of the labelled languages. Fill in a missing lang."""
+    """Keep the documents that are more likely than not in one labelled language, and fill in a missing lang."""
     kept = drop_unidentified(docs.select(COLUMNS), fit_language_model(docs))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all but the first document that has them, and documents of which nothing is left."""
-    cleaned = drop_template_lines(docs.select(COLUMNS), keep_first=True)
-    return cleaned.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    cleaned = drop_template_lines(docs.select(COLUMNS), keep_first=True).where(F.col("text").rlike(r"\S"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
