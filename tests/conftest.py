@@ -117,7 +117,8 @@ def _start_side_by_side(request, tmp_path_factory) -> Iterator[None]:
 
     def arguments(item: pytest.Function) -> dict[str, object]:
         folder = tmp_path_factory.mktemp("own")
-        given = {"tmp_path": folder, "shop": Shop(folder), **(item.callspec.params if hasattr(item, "callspec") else {})}
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        given = {"tmp_path": folder, "shop": Shop(folder), **parameters}
         names = inspect.signature(item.function).parameters
         return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
 

@@ -13,6 +13,8 @@ from tillhouse.sources.connectors import Connector, kafka_records, messages_from
 from tillhouse.streaming.publishing import start_publishing
 from tillhouse.streaming.tables import UpsertTable
 
+KAFKA_RECORD = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
+
 
 def test_settings_move_an_input_for_batch_and_streaming_jobs(spark, tmp_path):
     payload = change("cart_info", "c", 0, {"id": 1, "sku_id": 4, "sku_num": 2})
@@ -29,7 +31,7 @@ def test_kafka_records_become_messages_with_unique_positions(spark):
     sent = datetime(1970, 1, 1, 0, 0, 5, tzinfo=UTC)
     records = spark.createDataFrame(
         [(b"phone", "茶".encode(), 0, 0, sent), (None, None, 1, 0, sent), (None, b"\xff", 0, 1, sent)],
-        "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP",
+        KAFKA_RECORD,
     )
     assert rows_of(messages_from_kafka(records)) == Counter(
         [(0, 5_000, "phone", "茶"), (1, 5_000, None, None), (65_536, 5_000, None, "�")]
@@ -39,7 +41,7 @@ def test_kafka_records_become_messages_with_unique_positions(spark):
 def test_jobs_that_go_by_arrival_refuse_a_topic_of_several_partitions(spark):
     def in_order(*places):
         rows = [(None, b"%d" % n, *place, datetime(2025, 3, 1, 0, n, tzinfo=UTC)) for n, place in enumerate(places)]
-        records = spark.createDataFrame(rows, "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP")
+        records = spark.createDataFrame(rows, KAFKA_RECORD)
         return [row.payload for row in of_one_partition(messages_from_kafka(records)).orderBy("msg_seq").collect()]
 
     assert in_order((0, 5), (0, 900), (0, 901)) == ["0", "1", "2"]

@@ -85,7 +85,8 @@ def test_summaries_follow_stored_facts_and_their_corrections_without_the_topics(
 
     shop.send("topic_log", event("a", 0, "1"), search("tea"))
     run("dwd_base_log")
-    assert summary(*audience) == Counter([("2025-03-01", "1", 1, 1), ("2025-03-01", "0", 1, 1), ("2025-03-02", "0", 1, 1)])
+    corrected = [("2025-03-01", "1", 1, 1), ("2025-03-01", "0", 1, 1), ("2025-03-02", "0", 1, 1)]
+    assert summary(*audience) == Counter(corrected)
     assert summary("dws_traffic_home_detail_window", "home_uv_ct") == Counter([("2025-03-02", 1)])
     assert summary("dws_user_login_window", "uu_ct") == Counter([("2025-03-02", 1)])
     assert summary("dws_traffic_keyword_window", "keyword") == Counter([("2025-03-01", "tea")])
@@ -138,7 +139,7 @@ def test_the_expiring_join_waits_just_under_its_retention_and_then_forgets(spark
 @pytest.mark.side_by_side
 def test_a_user_without_a_profile_loses_their_tags(spark, shop, tmp_path):
     for folder, users in [("both", (1, 2)), ("one", (1,))]:
-        source = write_inputs(tmp_path / folder, ods_user_profile=[(user, 1990, "F", None, None, None) for user in users])
+        source = write_inputs(tmp_path / folder, ods_user_profile=[(user, 1990, *[None] * 4) for user in users])
         tags = JOBS["ads_user_profile_tag"](spark, source, shop.output)
     assert rows_of(tags, "user_id") == Counter([(1,)])
 

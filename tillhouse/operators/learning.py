@@ -19,7 +19,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def feature_slots(rows: DataFrame, feature: str) -> DataFrame:
-    """Each different value of `feature` with a `slot` of its own, from 0. It has as many rows as a model has weights."""
+    """Each different value of `feature` with a `slot` of its own, from 0: as many rows as a model has weights."""
     return rows.select(feature).distinct().withColumn("slot", F.row_number().over(Window.orderBy(feature)) - 1)
 
 

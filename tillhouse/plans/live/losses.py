@@ -42,10 +42,14 @@ def wait_and_report_late(warehouse: Warehouse, name: str, query: StreamingQuery,
                 dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
                 if dropped and progress.batchId > reported:
                     reported = progress.batchId
-                    _log.warning("%s dropped %d late rows in batch %d", name, dropped, reported)
-                    report = {"batch_id": reported, "watermark": progress.eventTime["watermark"], "dropped": dropped}
-                    row = warehouse.spark.range(1, numPartitions=1).select([F.lit(v).alias(k) for k, v in report.items()])
-                    row.write.json(warehouse.path(f"{name}_late"), mode="append")
+                    _report(warehouse, name, reported, progress.eventTime["watermark"], dropped)
     finally:
         for each in running:
             each.stop()
+
+
+def _report(warehouse: Warehouse, name: str, batch_id: int, watermark: str, dropped: int) -> None:
+    _log.warning("%s dropped %d late rows in batch %d", name, dropped, batch_id)
+    row = {"batch_id": F.lit(batch_id), "watermark": F.lit(watermark), "dropped": F.lit(dropped)}
+    report = warehouse.spark.range(1, numPartitions=1).withColumns(row).drop("id")
+    report.write.json(warehouse.path(f"{name}_late"), mode="append")

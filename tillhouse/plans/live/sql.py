@@ -28,7 +28,9 @@ _LINE_BURSTS = f"""(
 
 _LINES_ONCE = f"""
     SELECT * REPLACE (last_ms AS ts_ms), sku_num * order_price AS split_original_amount
-    FROM (SELECT *, max(commit_ms) OVER (PARTITION BY id, burst) AS last_ms FROM {_LINE_BURSTS} {latest("id", "burst")})"""
+    FROM (
+        SELECT *, max(commit_ms) OVER (PARTITION BY id, burst) AS last_ms
+        FROM {_LINE_BURSTS} {latest("id", "burst")})"""
 
 LIVE_KEYWORD_WINDOW = _closed(
     DWS_TRAFFIC_KEYWORD_WINDOW, "append_ms", f"topic_log SEMI JOIN ({KEYWORD_TOKENS}) USING (msg_seq)", 3_000

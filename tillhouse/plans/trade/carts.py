@@ -22,7 +22,7 @@ _CART_STATE = ("is_ordered", "sku_num", "create_time", "user_id", "sku_id", "sku
 
 
 def adds_to_cart() -> Column:
-    """Whether an insert or update of a cart is an addition: any insert, or an update that doesn't lower the quantity."""
+    """Which of a cart's inserts and updates are additions: all but the updates that lower the quantity."""
     return (F.col("op") == "c") | (whole_number("after.sku_num") >= whole_number("before.sku_num"))
 
 

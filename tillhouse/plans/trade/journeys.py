@@ -50,8 +50,8 @@ def conversion_funnel_daily(spark: SparkSession, source: str) -> DataFrame:
         .when((table == "order_info") & (op == "c"), 4)
         .when((table == "payment_info") & (op == "u") & (field("payment_status") == PAYMENT_SUCCEEDED), 5)
     )
-    trade = changes(topic, "cart_info", "order_info", "payment_info", ops="cu").select("image.user_id", "commit_ms", stage)
-    acts = views.union(trade).dropna().where("user_id != ''")
+    trade = changes(topic, "cart_info", "order_info", "payment_info", ops="cu")
+    acts = views.union(trade.select("image.user_id", "commit_ms", stage)).dropna().where("user_id != ''")
     days = (
         funnel_progress(acts, len(_FUNNEL))
         .groupBy("cur_date")

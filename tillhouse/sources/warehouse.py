@@ -43,8 +43,9 @@ class Warehouse:
         If `rows` are all there is for the values that `covering` accepts, the others of these are left empty.
         """
         folders, table, prefix = Folders(self.spark, self.root), self.path(name), f"{partition_by}="
-        values = [each.removeprefix(prefix) for each in folders.names(table) if covering and each.startswith(prefix)]
-        before = {path: folders.names(path) for path in (f"{table}/{prefix}{value}" for value in filter(covering, values))}
+        listed = [each for each in folders.names(table) if each.startswith(prefix)] if covering else []
+        covered = [f"{table}/{each}" for each in listed if covering(each.removeprefix(prefix))]
+        before = {path: folders.names(path) for path in covered}
         stored = self._write(name, rows, file_format, partition_by, "dynamic")
         untouched = [path for path, files in before.items() if set(files) & set(folders.names(path))]
         for path in untouched:
