@@ -67,9 +67,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
-    """The rows of `identify_languages` that have a language with a score of at least `min_score`."""
+    """The rows of `identify_languages` that have a language with a score above `min_score`, which a tie hasn't."""
     identified = identify_languages(documents, model)
-    return identified.where((identified["lang_pred"] != UNDETERMINED) & (identified["score"] >= min_score))
+    return identified.where((identified["lang_pred"] != UNDETERMINED) & (identified["score"] > min_score))
 
 
 class LanguageModel:
