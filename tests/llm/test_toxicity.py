@@ -39,7 +39,7 @@ def test_odd_rows_all_get_a_score_from_the_whole_text(spark, model):
 @pytest.mark.parametrize(("label", "score"), [(None, 0), (0, 0), (1, 1)])
 def test_without_both_labels_the_score_is_constant(spark, label, score):
     rows = documents(spark, ["some", "texts", None]).withColumn("toxic", F.lit(label).cast("int"))
-    assert {row.score for row in score_toxicity(rows, fit_toxicity_model(rows)).collect()} == {score}
+    assert {row.score for row in score_toxicity(rows, fit_toxicity_model(rows, rows)).collect()} == {score}
 
 
 def test_texts_that_say_nothing_about_their_labels():

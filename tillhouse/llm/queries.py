@@ -16,7 +16,7 @@ from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.tables import read_corpus_table, valid_text
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.toxicity import fit_toxicity_model, score_toxicity
-from tillhouse.session import Scratch, scratch_folder
+from tillhouse.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -70,9 +70,7 @@ def token_file_index(
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's toxicity, by a model that hasn't seen the labels of the held-out quarter."""
     documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
-    labels = read_corpus_table(spark, source, "labels").where(~_held_out()).groupBy("doc_id")
-    with Scratch(spark, "labelled-texts") as scratch:
-        model = fit_toxicity_model(scratch.store(documents.join(labels.agg(F.max("toxic").alias("toxic")), "doc_id")))
+    model = fit_toxicity_model(documents, read_corpus_table(spark, source, "labels").where(~_held_out()))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return score_toxicity(documents, model).select("doc_id", _held_out().alias("held_out"), "score", predicted)
 

@@ -11,26 +11,31 @@ from tillhouse.llm.tables import valid_text
 from tillhouse.operators.joins import join_lookup
 
 
-def labelled_sample(rows: DataFrame, label: str, max_texts: int, max_bytes: int) -> tuple[list[str], list]:
+def labelled_sample(
+    documents: DataFrame, label: str, max_texts: int, max_bytes: int, labels: DataFrame | None = None
+) -> tuple[list[str], list]:
     """At most `max_texts` whole texts of `max_bytes` in all, and their labels, in a pseudo-random order.
 
+    `label` is a column of `documents`, or else of `labels`, which is joined by doc_id to the texts' hashes only.
     The labels take turns, so each gets an equal share unless it runs out. Copies of a text count once, with their
     greatest label. Rows without a label or a text aren't drawn, nor is a text that alone would take up more than a
     tenth of the bytes. The choice depends on the texts alone, not on their ids or partitions.
     """
-    labelled = rows.select(valid_text().alias("text"), F.col(label).alias("label")).where(F.isnotnull("label"))
-    labelled = labelled.withColumns({"key": F.xxhash64("text"), "bytes": F.octet_length("text")})
-    different = labelled.where(F.col("bytes").between(1, max_bytes // 10)).groupBy("key", "bytes")
-    different = different.agg(F.max("label").alias("label"))
+    keyed = documents.withColumn("text", valid_text()).select(
+        "text", F.xxhash64("text").alias("key"), F.octet_length("text").alias("bytes"), "doc_id" if labels else label
+    )
+    labelled = join_lookup(keyed.drop("text"), labels, ["doc_id"], "inner") if labels else keyed
+    usable = labelled.where(F.isnotnull(label) & F.col("bytes").between(1, max_bytes // 10))
+    different = usable.groupBy("key", "bytes").agg(F.max(label).alias("label"))
     # About the rank that a text has within its label when they are ordered by key.
     rank = F.pmod("key", F.lit(2**53)) / 2**53 * F.col("count")
     ranked = join_lookup(different, different.groupBy("label").count(), ["label"], "inner")
     drawn = ranked.where(rank <= max_texts).orderBy(rank, "key").limit(max_texts).collect()
 
     totals = itertools.accumulate(row["bytes"] for row in drawn)
-    labels = {row["key"]: row["label"] for row, total in zip(drawn, totals, strict=True) if total <= max_bytes}
-    if not labels:
+    chosen = {row["key"]: row["label"] for row, total in zip(drawn, totals, strict=True) if total <= max_bytes}
+    if not chosen:
         return [], []
-    chosen = labelled.where(f"key IN ({', '.join(map(str, labels))})").select("key", "text").distinct().toArrow()
-    texts = dict(zip(chosen["key"].to_pylist(), chosen["text"].to_pylist(), strict=True))
-    return [texts[key] for key in labels], list(labels.values())
+    found = keyed.where(f"key IN ({', '.join(map(str, chosen))})").select("key", "text").distinct().toArrow()
+    texts = dict(zip(found["key"].to_pylist(), found["text"].to_pylist(), strict=True))
+    return [texts[key] for key in chosen], list(chosen.values())

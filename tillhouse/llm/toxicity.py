@@ -27,13 +27,15 @@ _PRIOR_USES = 3
 _LEAST_PACE = 1e-3
 
 
-def fit_toxicity_model(labelled: DataFrame, *, max_texts: int = 8000, max_bytes: int = 12 * 2**20) -> ToxicityModel:
-    """Learn from a `labelled_sample` of `labelled` (text, toxic): at most `max_texts` texts of `max_bytes` in all.
+def fit_toxicity_model(
+    documents: DataFrame, labels: DataFrame, *, max_texts: int = 8000, max_bytes: int = 12 * 2**20
+) -> ToxicityModel:
+    """Learn from a `labelled_sample` of `documents` (doc_id, text): at most `max_texts` texts of `max_bytes` in all.
 
-    A label other than 0 means toxic, and rows without one teach nothing.
+    A document is toxic if any of its rows in `labels` (doc_id, toxic) isn't 0. Null ids and labels teach nothing.
     """
-    flagged = labelled.select("text", (F.col("toxic").cast("long") != 0).alias("toxic"))
-    return ToxicityModel(*labelled_sample(flagged, "toxic", max_texts, max_bytes))
+    flags = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("long") != 0).alias("toxic"))
+    return ToxicityModel(*labelled_sample(documents, "toxic", max_texts, max_bytes, flags))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -50,7 +52,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 class ToxicityModel:
-    """The `vectors` of the n-gram `buckets` that have one, the `output` layer and its `bias`. Other vectors are zero."""
+    """The `vectors` of the n-gram `buckets` that have one, the `output` layer and its `bias`. Others are zero."""
 
     def __init__(self, texts: Sequence[str], labels: Sequence[bool]) -> None:
         self._constant = None if len(set(labels)) == 2 else float(any(labels))
