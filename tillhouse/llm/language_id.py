@@ -66,8 +66,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_fields(documents, predictions, "lang_pred STRING, score DOUBLE")
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
-    """The rows of `identify_languages` that have a language with a score above `min_score`, which a tie hasn't."""
+def drop_unidentified(documents: DataFrame, model: LanguageModel, *, min_score: float = 0.65) -> DataFrame:
+    """The rows of `identify_languages` that have a language with a score above `min_score`.
+
+    A text in a script that the model has never seen lies about every boundary, and so scores about 0.5 at most.
+    """
     identified = identify_languages(documents, model)
     return identified.where((identified["lang_pred"] != UNDETERMINED) & (identified["score"] > min_score))
 
