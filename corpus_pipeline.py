@@ -25,7 +25,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one labelled language, and fill in a missing lang."""
+    """Keep the documents that are clearly in one of the labelled languages, and fill in a missing lang."""
     kept = drop_unidentified(docs.select(COLUMNS), fit_language_model(docs))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
