@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tillhouse.llm import chunks
 from tillhouse.llm.queries import BYTE_TOKENIZER, token_file_index
-from tillhouse.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from tillhouse.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.word_tokenizer import WordTokenizer
 
@@ -29,37 +29,34 @@ def by_words(library) -> WordTokenizer:
 
 
 @pytest.mark.parametrize("vocabulary", [1, 2, 300, 50_257, 2**19])
-def test_blocks_round_trip_together_and_alone(vocabulary):
+def test_blocks_round_trip(vocabulary):
     random = np.random.default_rng(vocabulary)
-    blocks = [np.full(BLOCK_IDS, vocabulary - 1), np.zeros(BLOCK_IDS, int), np.arange(BLOCK_IDS) % min(7, vocabulary)]
-    for length in (1, 2, 63, 64, 65, 769, BLOCK_IDS - 1, BLOCK_IDS):
+    blocks = [np.full(2048, vocabulary - 1), np.zeros(2048, int), np.arange(2048) % min(7, vocabulary)]
+    for length in (1, 2, 65, 511, 512, 513, 100_000):
         blocks += [random.integers(0, vocabulary, length), random.zipf(1.3, length) % vocabulary]
-    coded = encode_blocks(blocks, vocabulary)
-    assert all(map(np.array_equal, decode_blocks(coded), blocks))
-    assert encode_blocks(blocks[12:13], vocabulary) == coded[12:13]
-    assert np.array_equal(decode_blocks(coded[12:13])[0], blocks[12])
+    for ids in blocks:
+        assert np.array_equal(decode_block(encode_block(ids, vocabulary)), ids)
 
 
 def test_each_order_saves_bits_on_what_only_it_can_predict():
     random = np.random.default_rng(1)
     ids = random.permutation(50_000)
-    few_ids, cycle = random.choice(ids[:4], BLOCK_IDS), np.resize(ids[:64], BLOCK_IDS)
+    few_ids, cycle = random.choice(ids[:4], 20_000), np.resize(ids[:61], 20_000)
     # Every id is followed by several others, but every pair of ids by one only.
-    pairs = np.resize(ids[np.outer(np.arange(1, 7), np.arange(7)).ravel() % 7], BLOCK_IDS)
-    coded = encode_blocks([ids[:BLOCK_IDS], few_ids, cycle, pairs], 50_000)
-    noise, *bits = (8 * len(block) / BLOCK_IDS for block in coded)
-    assert noise > 15 and bits[0] < 4 and bits[1] < 1.5 and bits[2] < 1
+    pairs = np.resize(ids[np.outer(np.arange(1, 7), np.arange(7)).ravel() % 7], 20_000)
+    noise, *bits = (8 * len(encode_block(block, 50_000)) / len(block) for block in (ids, few_ids, cycle, pairs))
+    assert noise > 15 and bits[0] < 3 and bits[1] < 1 and bits[2] < 1
 
 
 def test_damage_and_ids_outside_the_vocabulary_are_refused():
-    (block,) = encode_blocks([np.arange(100)], 100)
+    block = encode_block(np.arange(100), 100)
     # Deliberately corrupted: one bit flipped at each place, or the end cut off.
     damaged = [block[:n] + bytes([block[n] ^ 1]) + block[n + 1 :] for n in range(len(block))]
     for bad in [*damaged, block[:-4], b""]:
         with pytest.raises(ValueError, match="damaged"):
-            decode_blocks([block, bad])
+            decode_block(bad)
     with pytest.raises(ValueError, match="vocabulary"):
-        encode_blocks([np.array([100])], 100)
+        encode_block(np.array([100]), 100)
 
 
 @settings(deadline=None, max_examples=300)
@@ -93,6 +90,14 @@ def test_odd_rows_come_back_in_order_from_ordered_files(spark, tmp_path, library
     assert stored["doc_ids"].combine_chunks().flatten().to_pylist() == read["doc_id"].to_pylist()
 
 
+def test_a_document_longer_than_a_block(spark, tmp_path, library):
+    rows = documents(spark, ["before", " a b" * (BLOCK_IDS // 2 + 5), "after"])
+    write_token_files(rows, str(tmp_path / "ids"), chunks.tokenizer_file(BYTE_TOKENIZER), end_id=2)
+    ids = np.append(np.tile(library.encode(" a b").ids, BLOCK_IDS // 2 + 5), 2).astype("<u4")
+    _, long, last = sorted(read_token_files(spark, str(tmp_path / "ids"), with_ids=False).collect())
+    assert long == (1, 2, len(ids), zlib.crc32(ids)) and last.start == 2 + len(ids)
+
+
 def test_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "ids"), chunks.tokenizer_file(BYTE_TOKENIZER), end_id=2)
     assert read_token_files(spark, str(tmp_path / "ids")).count() == 0

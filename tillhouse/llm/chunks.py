@@ -24,22 +24,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def pair_cuts(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each two neighbouring bytes a and b, `table[a, b]`."""
+    return table.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:], mode="clip")
+
+
 class ChunkEncoder:
     """Gives UTF-8 texts the ids that `encode` gives their chunks.
 
-    `cuts[a, b]` says that a text may be cut between the bytes a and b. `encode` takes chunks as a binary array and
+    `cuts` takes bytes and says between which neighbours they may be cut. `encode` takes chunks as a binary array and
     returns their ids and the offsets of these. A short chunk is looked up by all its bytes, in the one slot that its
     hash names. Everything is forgotten when the memory is full.
     """
 
-    def __init__(self, cuts: np.ndarray, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> None:
-        self._cuts, self._encode = cuts.ravel(), encode
+    def __init__(
+        self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    ) -> None:
+        self._cuts, self._encode = cuts, encode
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = flat_bytes(texts)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = self._cuts(data)
         is_cut[text_offsets] = True
         chunk_offsets = np.flatnonzero(is_cut)
         spans = self._spans(data, chunk_offsets)
@@ -65,20 +72,26 @@ class ChunkEncoder:
         missing = np.flatnonzero((first | second | third != 0) | (lengths >= _KEY_BYTES))
         if len(missing):
             new = binary_array(data, offsets).take(missing).dictionary_encode()
-            ids, id_offsets = self._encode(new.dictionary)
-            spans[missing] = (self._n_ids + id_offsets[:-1] << 32 | np.diff(id_offsets))[new.indices.to_numpy()]
-            wanted[missing, 3] = spans[missing]
-            self._slots[slots[missing]] = self._n_entries + np.arange(len(missing))
-            self._entries = _written(self._entries, self._n_entries, wanted[missing])
-            self._ids = _written(self._ids, self._n_ids, ids)
-            self._n_entries, self._n_ids = self._n_entries + len(missing), self._n_ids + len(ids)
+            numbers, examples = new.indices.to_numpy(), np.empty(len(new.dictionary), np.int64)
+            examples[numbers] = missing
+            spans[missing] = self._remember(new.dictionary, wanted.take(examples, axis=0), slots[examples])[numbers]
+        return spans
+
+    def _remember(self, chunks: pa.Array, entries: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Encode different chunks, complete their entries and put these into their slots. Returns their spans."""
+        ids, offsets = self._encode(chunks)
+        entries[:, 3] = spans = self._n_ids + offsets[:-1] << 32 | np.diff(offsets)
+        self._slots[slots] = self._n_entries + np.arange(len(chunks))
+        self._entries = _written(self._entries, self._n_entries, entries)
+        self._ids = _written(self._ids, self._n_ids, ids)
+        self._n_entries, self._n_ids = self._n_entries + len(chunks), self._n_ids + len(ids)
         return spans
 
     def _forget(self) -> None:
         """An entry is three words of key and a span. Only entry 0 is left, the empty chunk, which no chunk equals."""
         self._slots = np.zeros(2**_SLOT_BITS, np.int32)
-        self._entries, self._n_entries = np.zeros((1, 4), np.uint64), 1
-        self._ids, self._n_ids = np.zeros(0, np.int32), 0
+        self._entries, self._n_entries = np.zeros((2 * _MEMORY_CHUNKS, 4), np.uint64), 1
+        self._ids, self._n_ids = np.zeros(2 * _MEMORY_IDS, np.int32), 0
 
 
 def _written(store: np.ndarray, start: int, rows: np.ndarray) -> np.ndarray:

@@ -1,39 +1,36 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
-The coder's interval is shared among three predictions of the next id: the ids that last followed the same two ids
-(order 2) and the same one id (order 1), and the frequencies of all ids so far (order 0). Their weights in this mixture
-follow how often predictions with the same record have come true. Everything starts afresh in each block, so blocks
-decode independently, and a task codes many of them in step, as the lanes of numpy arrays. Only integers are used,
-so all machines agree.
-
-A block is, in little-endian 32-bit words: the CRC-32 of its other bytes, the number of ids, the size of the
-vocabulary, the CRC-32 of the ids, and the coder's output.
+An id's probability is a weighted sum of three predictions: its frequency so far (order 0), and the ids that last
+followed the same one id (order 1) and the same two ids (order 2). The weights follow how often predictions with the
+same record have come true. The model starts afresh in each block, so blocks decode independently.
+
+A block is cut into lanes of equal length. Each has a coder of its own, and all advance in step, as numpy arrays,
+while sharing the model. Only integers are used, so all machines agree.
+
+Stored, a block is four 32-bit numbers (the CRC-32 of its other bytes, the number of ids, the size of the vocabulary,
+the CRC-32 of the ids), each lane's number of words in 16 bits, and the lanes' 32-bit words. All are little-endian.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from tillhouse.llm.arrays import offsets_of
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 2**21
 
-_ID_BITS = 19
-_HEADER, _HEADER_BYTES = "<4I", 16
+_LANE_IDS = 512
+_ID_BITS, _SLOT_BITS = 19, 16
 _FREQUENCY_BITS, _WEIGHT_BITS = 20, 8
 _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
-# The coder's range stays between 2^30 and 2^62, and gives off a word of 32 bits whenever it falls below.
+# A coder's range stays between 2^30 and 2^62, and gives off a word of 32 bits whenever it falls below.
 _LOW_BITS, _WORD_BITS = 30, 32
-# The positions at which the frequencies are counted anew, and the count that is set aside for unseen ids.
-_RECOUNTS = (0, 64, 256, 768)
-_UNSEEN_COUNT = 200
-_SLOT_BITS = 10
-_RATE_BITS, _RATE_INERTIA = 15, 5
+# The steps before which order 0 is laid out anew.
+_RECOUNTS = (0, 1, 4, 16, 64, 256)
 
 
 def ids_crc32(ids: np.ndarray) -> int:
@@ -41,204 +38,153 @@ def ids_crc32(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<i4"))
 
 
-def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int) -> list[bytes]:
-    """Code blocks of 1 to BLOCK_IDS ids, each below `vocabulary`. No block's bytes depend on the others."""
-    lengths = np.array([len(block) for block in blocks])
-    ids = np.zeros((len(blocks), lengths.max()), np.int32)
-    for row, block in zip(ids, blocks, strict=True):
-        row[: len(block)] = block
+def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
+    """Code from 1 to BLOCK_IDS ids, each below `vocabulary`."""
     if not (0 <= ids.min() and ids.max() < vocabulary <= 1 << _ID_BITS):
         raise ValueError(f"ids must lie within a vocabulary of at most {1 << _ID_BITS}")
-
-    mixer, output = _Mixer(len(blocks)), _Output(lengths)
-    for start, end in _stretches(ids.shape[1]):
-        intervals = _Frequencies(ids[:, :start], vocabulary).intervals(ids[:, start:end])
-        for current, interval in zip(_transposed(ids[:, start:end]), _transposed(intervals), strict=True):
-            mixer.predict()
-            output.narrow(*mixer.learn(current, interval))
-    bodies = (
-        struct.pack("<3I", len(block), vocabulary, ids_crc32(block)) + words.tobytes()
-        for block, words in zip(blocks, output.words(), strict=True)
-    )
-    return [struct.pack("<I", zlib.crc32(body)) + body for body in bodies]
-
-
-def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of blocks of one vocabulary. Raises ValueError for a block that doesn't match its checksums."""
-    if any(len(block) <= _HEADER_BYTES or block[:4] != struct.pack("<I", zlib.crc32(block[4:])) for block in blocks):
+    steps, lanes = _shape(len(ids))
+    by_step = _transposed(np.pad(ids.astype(np.int32, copy=False), (0, steps * lanes - len(ids))).reshape(lanes, steps))
+    model, output = _Model(by_step, vocabulary), _Output(steps, lanes)
+    for step in range(steps):
+        model.predict(step)
+        output.narrow(*model.learn(step))
+    body = struct.pack("<3I", len(ids), vocabulary, ids_crc32(ids)) + output.finish()
+    return struct.pack("<I", zlib.crc32(body)) + body
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """A block's ids. Raises ValueError if it doesn't match its checksums."""
+    if len(block) < 16 or block[:4] != struct.pack("<I", zlib.crc32(block[4:])):
         raise ValueError("a block of token ids is damaged: its bytes don't match their checksum")
-    _, lengths, vocabularies, checksums = zip(*(struct.unpack_from(_HEADER, block) for block in blocks), strict=True)
-
-    ids = np.zeros((len(blocks), max(lengths)), np.int32)
-    mixer, source = _Mixer(len(blocks)), _Input([block[_HEADER_BYTES:] for block in blocks])
-    for start, end in _stretches(ids.shape[1]):
-        frequencies = _Frequencies(ids[:, :start], vocabularies[0])
-        by_position = np.empty((end - start, len(blocks)), np.int32)
-        for current in by_position:
-            mixer.predict()
-            current[:], interval = mixer.identify(source.target(), frequencies)
-            source.narrow(*mixer.learn(current, interval))
-        ids[:, start:end] = _transposed(by_position)
-
-    decoded = [row[:length] for row, length in zip(ids, lengths, strict=True)]
-    if tuple(map(ids_crc32, decoded)) != checksums:
+    count, vocabulary, checksum = struct.unpack("<3I", block[4:16])
+    by_step = np.empty(_shape(count), np.int32)
+    model, source = _Model(by_step, vocabulary), _Input(block[16:], by_step.shape[1])
+    for step in range(len(by_step)):
+        model.predict(step)
+        by_step[step] = model.identify(source.targets())
+        source.narrow(*model.learn(step))
+    ids = _transposed(by_step).ravel()[:count]
+    if ids_crc32(ids) != checksum:
         raise ValueError("a block of token ids is damaged: its ids don't match their checksum")
-    return decoded
+    return ids
 
 
-class _Frequencies:
-    """Order 0: per lane, an interval of a scale of 2^20 for every id, given as its start times 2^32 plus its width.
+class _Model:
+    """The probabilities of each lane's next id, given the rows of `by_step` so far.
 
-    The ids of the lane's history come first, as wide as they are frequent. The rest is shared equally.
+    Order 0 gives every id, in order, an interval of a scale of 2^20. The mixture stretches that scale by the weight
+    of order 0, and widens the intervals of the ids that orders 1 and 2 predict by the weights of these. Arrays with
+    two rows have order 1 in the first and order 2 in the second. Conditions are masks of all ones or all zeros.
     """
 
-    def __init__(self, history: np.ndarray, vocabulary: int) -> None:
-        lanes, count = history.shape
-        scale, self._vocabulary = 1 << _FREQUENCY_BITS, vocabulary
-        self._unseen_width = max(1, scale * _UNSEEN_COUNT // (count + _UNSEEN_COUNT) // vocabulary)
-        self._seen_width = (scale - self._unseen_width * vocabulary) // count if count else 1
-        self._seen_end, self._rows = count * self._seen_width, np.arange(lanes + 1) * count
-
-        ranked = np.sort(history, axis=1)
-        is_new = np.ones(ranked.shape, bool)
-        is_new[:, 1:] = ranked[:, 1:] != ranked[:, :-1]
-        self._firsts = np.flatnonzero(is_new)
-        counts = np.diff(self._firsts, append=ranked.size)
-        self._ids = ranked.take(self._firsts).astype(np.int64)
-        ranks = self._firsts - np.repeat(self._rows[:-1], is_new.sum(axis=1))
-        self._intervals = (ranks << 32 | counts) * self._seen_width
-        # For each place in the sorted histories: the id there, above its rank and count.
-        self._places = np.repeat(self._ids << 44 | ranks << 32 | counts, counts) if count else np.ones(1, np.int64)
-
-    def intervals(self, ids: np.ndarray) -> np.ndarray:
-        """The intervals of each lane's row of ids."""
-        unseen = self._unseen(np.arange(self._vocabulary))
-        by_id, restored, found = unseen.copy(), unseen[self._ids], np.empty(ids.shape, np.int64)
-        bounds = itertools.pairwise(np.searchsorted(self._firsts, self._rows).tolist())
-        for row, own, (first, last) in zip(ids, found, bounds, strict=True):
-            seen = self._ids[first:last]
-            by_id[seen] = self._intervals[first:last]
-            by_id.take(row, out=own, mode="clip")
-            by_id[seen] = restored[first:last]
-        return found
-
-    def at(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The id whose interval holds each lane's point, and that interval."""
-        unseen = ((points - self._seen_end) // self._unseen_width).astype(np.int64)
-        places = self._places.take(self._rows[:-1] + points // self._seen_width, mode="clip")
-        is_seen = unseen >> 63
-        intervals = _chosen(is_seen, (places & (1 << 44) - 1) * self._seen_width, self._unseen(unseen))
-        return _chosen(is_seen, places >> 44, unseen).astype(np.int32), intervals
-
-    def _unseen(self, ids: np.ndarray) -> np.ndarray:
-        return ids * (self._unseen_width << 32) + (self._seen_end << 32 | self._unseen_width)
-
-
-class _Mixer:
-    """Orders 1 and 2, in rows 0 and 1, and the mixture: on a scale of 2^28, order 0's part, then 1's, then 2's."""
-
-    def __init__(self, lanes: int) -> None:
-        # Each order and lane has tables of its own. They are interleaved, which keeps common entries in the cache.
-        self._tables = np.arange(2 * lanes, dtype=np.int32).reshape(2, lanes)
-        # A hash table of contexts. An entry holds more bits of the hash, a record from 1 to 3 of how often in a row
-        # the same id has followed, and that id.
-        self._contexts = np.zeros(self._tables.size << _SLOT_BITS, np.int32)
-        self._hashes = np.zeros((2, lanes), np.int32)
-        # For each pair of records, how often the prediction has come true.
-        self._all_rates = np.full(self._tables.size << 4, 1 << _RATE_BITS - 3, np.int32)
-
-    def predict(self) -> None:
-        self._slots = self._places(self._hashes >> 32 - _SLOT_BITS & (1 << _SLOT_BITS) - 1)
+    def __init__(self, by_step: np.ndarray, vocabulary: int) -> None:
+        self._by_step, self._counts, self._counted = by_step, np.zeros(vocabulary, np.int64), 0
+        # A hash table of contexts per order. An entry holds more bits of the hash, a record from 1 to 3 of how often
+        # in a row the same id has followed, and that id.
+        self._contexts = np.zeros((2, 1 << _SLOT_BITS), np.int32)
+        self._hashes = np.zeros((2, by_step.shape[1]), np.int32)
+        # For each pair of records, how often neither prediction came true, order 1's alone, order 2's alone, or both.
+        self._outcomes = np.tile(np.int32([2, 0, 0, 0]), (16, 1))
+
+    def predict(self, step: int) -> None:
+        if step in _RECOUNTS:
+            self._recount(step)
+        self._slots = (self._hashes.view(np.uint32) >> 32 - _SLOT_BITS).astype(np.intp)
+        self._slots[1] += 1 << _SLOT_BITS
         self._checks = self._hashes << _ID_BITS + 2
         entries = self._contexts.take(self._slots, mode="clip") ^ self._checks
-        entries *= (entries >> _ID_BITS + 2 == 0).astype(np.int32)
+        entries *= entries >> _ID_BITS + 2 == 0
         self._records, self._predicted = entries >> _ID_BITS, entries & (1 << _ID_BITS) - 1
-        self._states = self._places(self._records[0] << 2 | self._records[1])
-        self._rates = self._all_rates.take(self._states, mode="clip")
-        # Order 2 takes its share of the weight, order 1 its share of the rest, and order 0 what remains.
-        rates = self._rates & -self._records >> 31
-        rest = (1 << _WEIGHT_BITS) - (rates[1] >> _RATE_BITS - _WEIGHT_BITS)
-        self._stretch = rest - (rates[0] * rest >> _RATE_BITS)
-        self._first_start, self._second_start = self._stretch << _FREQUENCY_BITS, rest << _FREQUENCY_BITS
-
-    def identify(self, targets: np.ndarray, frequencies: _Frequencies) -> tuple[np.ndarray, np.ndarray]:
-        """The id that each lane's target stands for, and its interval of order 0 if that is where it lies."""
-        ids, intervals = frequencies.at((targets / self._stretch).astype(np.int32))
-        predicted = _chosen(targets - self._second_start >> 31, *self._predicted)
-        return _chosen(targets - self._first_start >> 31, ids & (1 << _ID_BITS) - 1, predicted), intervals
-
-    def learn(self, ids: np.ndarray, intervals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Take in each lane's next id. Returns the start and width of what the mixture gave it.
-
-        That is the parts of the higher orders that predicted it or, if these are empty, its interval of order 0.
-        """
+        self._states = self._records[0] << 2 | self._records[1]
+
+        shares = (self._outcomes << _WEIGHT_BITS) // self._outcomes.sum(axis=1, keepdims=True, dtype=np.int32)
+        weights = np.stack([shares[:, 1], shares[:, 2] + shares[:, 3]]).take(self._states, axis=1, mode="clip")
+        self._stretch, self._widenings = (1 << _WEIGHT_BITS) - weights[0] - weights[1], weights << _FREQUENCY_BITS
+
+    def identify(self, targets: np.ndarray) -> np.ndarray:
+        """The id whose mixed interval holds each lane's target."""
+        places = self._starts.take(self._predicted, mode="clip") * self._stretch
+        second_is_less = self._predicted[1] - self._predicted[0] >> 31
+        places[0] += self._widenings[1] & second_is_less
+        places[1] += self._widenings[0] & ~second_is_less
+        passed = np.minimum(np.maximum(targets, places) - places, self._widenings)
+        if self._id_at is None:
+            ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._id_at = np.repeat(ids, self._widths)
+        return self._id_at.take((targets - passed[0] - passed[1]) // self._stretch, mode="clip")
+
+    def learn(self, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Take in a step's ids. Returns the start and width of the mixed intervals that they had."""
+        ids = self._by_step[step]
         came_true = (self._predicted ^ ids) - 1 >> 31
-        start = _chosen(came_true[0], self._first_start, self._second_start)
-        width = _chosen(came_true[1], 1 << _TOTAL_BITS, self._second_start) - start
-        missed, (own_width, own_start) = width - 1 >> 31, intervals.view("<i4").reshape(-1, 2).T
+        before, own = self._widenings & self._predicted - ids >> 31, self._widenings & came_true
+        places = ids.astype(np.intp)
+        start = self._starts.take(places, mode="clip") * self._stretch + before[0] + before[1]
+        width = self._widths.take(places, mode="clip") * self._stretch + own[0] + own[1]
 
-        steps = (came_true & (1 << _RATE_BITS) - 1) - self._rates >> _RATE_INERTIA
-        steps[0] &= ~came_true[1]
-        self._all_rates[self._states.ravel()] = (self._rates + steps).ravel()
+        self._outcomes += np.bincount(4 * self._states - came_true[0] - 2 * came_true[1], minlength=64).reshape(16, 4)
         records = (self._records - (self._records + 1 >> 2) & came_true) + 1
-        self._contexts[self._slots.ravel()] = (self._checks | records << _ID_BITS | ids).ravel()
+        # Of lanes that share a context, the last one's entry stays.
+        self._contexts.put(self._slots, self._checks | records << _ID_BITS | ids, mode="clip")
         self._hashes[1] = (self._hashes[0] + ids) * 0x2C1B3C6D
         self._hashes[0] = ids * 0x61C88647
-        return _chosen(missed, self._stretch * own_start, start), width | self._stretch * own_width & missed
+        return start, width
 
-    def _places(self, rows: np.ndarray) -> np.ndarray:
-        return (rows * self._tables.size + self._tables).astype(np.intp)
+    def _recount(self, step: int) -> None:
+        """Widths go by the counts so far. All ids share equally what is set aside for those not yet seen."""
+        self._counts += np.bincount(self._by_step[self._counted : step].ravel(), minlength=len(self._counts))
+        scale, total, singles = 1 << _FREQUENCY_BITS, int(self._counts.sum()), np.count_nonzero(self._counts == 1)
+        least = max(1, scale * (singles + 1) // (total + singles + 1) // len(self._counts))
+        self._widths = (least + self._counts * (scale - least * len(self._counts)) // max(total, 1)).astype(np.int32)
+        self._starts = offsets_of(self._widths).astype(np.int32)
+        self._counted, self._id_at = step, None
 
 
 class _Output:
-    """The encoding ends of the lanes. What a lane writes after its last id is ignored."""
+    """The encoding ends of the lanes."""
 
-    def __init__(self, lengths: np.ndarray) -> None:
-        self._low, self._range = np.zeros(len(lengths), np.int64), np.full(len(lengths), 1 << _LOW_BITS + _WORD_BITS)
+    def __init__(self, steps: int, lanes: int) -> None:
+        self._low, self._range = np.zeros(lanes, np.int64), np.full(lanes, 1 << _LOW_BITS + _WORD_BITS)
         # Word i of every lane lies in row i, since the lanes fill up at about the same speed.
-        self._words = np.zeros((lengths.max() + 2, len(lengths)), np.int64)
-        self._cursor, self._counts = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
-        self._ending = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
-        self._coded = 0
+        self._words, self._cursor = np.zeros((steps + 1, lanes), np.int64), np.arange(lanes)
 
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
-        lanes, words = len(self._cursor), self._words.ravel()
         self._range >>= _TOTAL_BITS
         self._low += self._range * start
         self._range *= width
         is_narrow = self._range - (1 << _LOW_BITS) >> 63
-        words[self._cursor] = self._low >> _LOW_BITS
-        self._cursor += is_narrow & lanes
+        self._words.put(self._cursor, self._low >> _LOW_BITS, mode="clip")
+        self._cursor += is_narrow & len(self._cursor)
         self._low &= ~(is_narrow << _LOW_BITS)
         self._low <<= (shift := is_narrow & _WORD_BITS)
         self._range <<= shift
-        self._coded += 1
-        if (done := self._ending.get(self._coded)) is not None:
-            words[self._cursor[done]] = -(-self._low[done] >> _LOW_BITS)
-            self._cursor[done] += lanes
-            self._counts[done] = self._cursor[done] // lanes
-
-    def words(self) -> list[np.ndarray]:
-        """Each lane's words, after adding every overflow to the word before."""
-        words = self._words[: self._counts.max()]
+
+    def finish(self) -> bytes:
+        """End each lane with a word that lies in its range, and add every word's overflow to the word before."""
+        self._words.put(self._cursor, -(-self._low >> _LOW_BITS))
+        counts = self._cursor // len(self._cursor) + 1
+        words = self._words[: counts.max()]
         for row in range(len(words) - 1, 0, -1):
-            words[row - 1] += (words[row] >> _WORD_BITS) * (row < self._counts)
-        return [own[:count] for own, count in zip(_transposed(words.astype("<u4")), self._counts, strict=True)]
+            words[row - 1] += words[row] >> _WORD_BITS
+        by_lane = _transposed(words.astype("<u4"))
+        return counts.astype("<u2").tobytes() + by_lane[np.arange(len(words)) < counts[:, None]].tobytes()
 
 
 class _Input:
-    """The decoding ends of the lanes. A lane that is past its last id reads on, harmlessly, whatever follows."""
+    """The decoding ends of the lanes."""
 
-    def __init__(self, payloads: Sequence[bytes]) -> None:
-        words = np.frombuffer(bytes(8).join([*payloads, b""]), "<u4")
-        self._cursor = offsets_of([len(payload) // 4 + 2 for payload in payloads])[:-1]
+    def __init__(self, stored: bytes, lanes: int) -> None:
+        offsets = offsets_of(np.frombuffer(stored, "<u2", lanes))
+        # A decoder reads one word ahead, so each lane gets a word of zeros at its end.
+        words = np.insert(np.frombuffer(stored[2 * lanes :], "<u4"), offsets[1:], 0)
+        self._cursor = offsets[:-1] + np.arange(lanes)
         self._refills = words[:-1] << _LOW_BITS | words[1:] >> _WORD_BITS - _LOW_BITS
         self._code = words[self._cursor].astype(np.int64) << _LOW_BITS | self._refills[self._cursor]
-        self._range = np.full(len(payloads), 1 << _LOW_BITS + _WORD_BITS)
+        self._range = np.full(lanes, 1 << _LOW_BITS + _WORD_BITS)
 
-    def target(self) -> np.ndarray:
+    def targets(self) -> np.ndarray:
         self._range >>= _TOTAL_BITS
-        return (self._code // self._range).astype(np.int32) & (1 << _TOTAL_BITS) - 1
+        return (self._code.view(np.uint64) // self._range.view(np.uint64)).astype(np.int32)
 
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
         self._code -= self._range * start
@@ -250,13 +196,9 @@ class _Input:
         self._range <<= shift
 
 
-def _stretches(length: int) -> Iterator[tuple[int, int]]:
-    return itertools.pairwise([*(start for start in _RECOUNTS if start < length), length])
-
-
-def _chosen(mask: np.ndarray, where_set: np.ndarray | int, otherwise: np.ndarray) -> np.ndarray:
-    """Choose by a mask of all ones or all zeros, which unlike `numpy.where` takes no branches."""
-    return (where_set ^ otherwise) & mask ^ otherwise
+def _shape(count: int) -> tuple[int, int]:
+    """The steps and lanes of a block of so many ids."""
+    return min(count, _LANE_IDS), math.ceil(count / _LANE_IDS)
 
 
 def _transposed(rows: np.ndarray) -> np.ndarray:

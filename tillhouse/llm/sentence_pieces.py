@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import binary_array, flat_bytes, flat_lists
-from tillhouse.llm.chunks import ChunkEncoder
+from tillhouse.llm.chunks import ChunkEncoder, pair_cuts
 from tillhouse.llm.tables import with_text_fields
 
 _SPACE_MARK = "▁"
@@ -41,7 +42,7 @@ def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         vocabulary = Vocabulary(model)
         search = StreamingViterbi(vocabulary.pieces, vocabulary.byte_ids, vocabulary.unknown_id)
-        encoder = ChunkEncoder(vocabulary.cuts(), search.encode_all)
+        encoder = ChunkEncoder(partial(pair_cuts, vocabulary.cuts()), search.encode_all)
         for texts in batches:
             prefixed = pc.binary_replace_slice(texts, 0, 0, vocabulary.prefix)
             yield [encoder(pc.if_else(pc.equal(texts, ""), texts, prefixed))]

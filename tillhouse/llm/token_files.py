@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
-from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
 from tillhouse.llm.arrays import byte_lengths, flat_lists, list_array, offsets_of, slices
-from tillhouse.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks, ids_crc32
+from tillhouse.llm.range_coder import BLOCK_IDS, decode_block, encode_block, ids_crc32
 from tillhouse.llm.tables import valid_text
 from tillhouse.llm.word_tokenizer import WordTokenizer
 
 _FRAMES = "shard INT, position BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, blocks ARRAY<BINARY>"
-_FRAME_IDS = 64 * BLOCK_IDS
-_BLOCKS_IN_STEP = 2000
 _TEXT_BYTES_AT_ONCE = 2**18
-
-Item = TypeVar("Item")
-
-
-class _Frame(NamedTuple):
-    doc_ids: pa.Array
-    lengths: np.ndarray
-    blocks: list
+# Frames are a few megabytes each, so the writer must check its sizes after every row.
+_LAYOUT = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(2**23),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def write_token_files(
@@ -59,8 +55,7 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "tie", "text")
     )
     frames = ordered.mapInArrow(partial(_written_frames, Path(tokenizer_file).read_text("utf-8"), end_id), _FRAMES)
-    layout = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(2**24)}
-    frames.write.options(**layout).parquet(path)
+    frames.write.options(**_LAYOUT).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, *, with_ids: bool = True) -> DataFrame:
@@ -81,69 +76,52 @@ def read_token_files(spark: SparkSession, path: str, *, with_ids: bool = True) -
 
 
 def _written_frames(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordTokenizer(definition)
+    tokenizer, position = WordTokenizer(definition), 0
     vocabulary = max(tokenizer.vocabulary, end_id + 1)
-
-    def frames() -> Iterator[_Frame]:
-        for batch in batches:
-            for part in slices(byte_lengths(batch["text"]), _TEXT_BYTES_AT_ONCE):
-                ids, offsets = flat_lists(tokenizer.encode(batch["text"][part]))
-                ids, offsets = np.insert(ids.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
-                for rows in slices(lengths := np.diff(offsets), _FRAME_IDS):
-                    own = ids[offsets[rows.start] : offsets[rows.stop]]
-                    blocks = np.split(own, range(BLOCK_IDS, len(own), BLOCK_IDS))
-                    yield _Frame(batch["doc_id"][part][rows], lengths[rows], blocks)
-
-    position = 0
-    for group in _in_step(frames(), lambda frame: len(frame.blocks)):
-        positions = position + offsets_of([frame.lengths.sum() for frame in group])
-        position = positions[-1]
-        documents = offsets_of([len(frame.lengths) for frame in group])
-        steps = _steps([block for frame in group for block in frame.blocks])
-        coded = [block for step in steps for block in encode_blocks(step, vocabulary)]
+    for frame in _tokenised(tokenizer, batches):
+        ids, offsets = flat_lists(frame["ids"])
+        ids = np.insert(ids.to_numpy(), offsets[1:], end_id)
+        blocks = [encode_block(block, vocabulary) for block in np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS))]
         yield pa.record_batch(
             {
-                "shard": np.full(len(group), TaskContext.get().partitionId(), np.int32),
-                "position": positions[:-1],
-                "doc_ids": list_array(pa.concat_arrays([frame.doc_ids for frame in group]), documents),
-                "lengths": list_array(np.concatenate([frame.lengths for frame in group]), documents),
-                "blocks": list_array(pa.array(coded), offsets_of([len(frame.blocks) for frame in group])),
+                "shard": pa.array([TaskContext.get().partitionId()], pa.int32()),
+                "position": [position],
+                "doc_ids": list_array(frame["doc_id"], np.array([0, len(frame)])),
+                "lengths": [np.diff(offsets) + 1],
+                "blocks": [blocks],
             }
         )
+        position += len(ids)
+
+
+def _tokenised(tokenizer: WordTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents' doc_id and ids, about as many at a time as fill a block."""
+    waiting, count = [], 0
+    for batch in batches:
+        for part in slices(byte_lengths(batch["text"]), _TEXT_BYTES_AT_ONCE):
+            rows = pa.record_batch({"doc_id": batch["doc_id"][part], "ids": tokenizer.encode(batch["text"][part])})
+            added = len(rows) + len(rows["ids"].flatten())
+            if waiting and count + added > BLOCK_IDS:
+                yield pa.concat_batches(waiting)
+                waiting, count = [], 0
+            waiting.append(rows)
+            count += added
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _read_documents(with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    frames = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-    for group in _in_step(frames, lambda frame: len(frame["blocks"])):
-        steps = _steps([block for frame in group for block in frame["blocks"]])
-        ids = np.concatenate([block for step in steps for block in decode_blocks(step)])
-        lengths = np.concatenate([frame["lengths"] for frame in group])
+    for frame in (frame for batch in batches for frame in batch.to_struct_array()):
+        ids = np.concatenate([decode_block(block) for block in frame["blocks"].as_py()])
+        lengths = frame["lengths"].values.to_numpy()
         offsets = offsets_of(lengths)
         if offsets[-1] != len(ids):
             raise ValueError("a frame of token ids is damaged: its documents' lengths don't add up to its ids")
         columns = {
-            "shard": pa.array([frame["shard"] for frame in group for _ in frame["lengths"]], pa.int32()),
-            "position": np.concatenate([frame["position"] + offsets_of(frame["lengths"])[:-1] for frame in group]),
-            "doc_id": pa.array([doc_id for frame in group for doc_id in frame["doc_ids"]], pa.int64()),
+            "shard": pa.repeat(frame["shard"], len(lengths)),
+            "position": frame["position"].as_py() + offsets[:-1],
+            "doc_id": frame["doc_ids"].values,
             "n_tokens": lengths,
             "ids_crc32": [ids_crc32(ids[start:end]) for start, end in itertools.pairwise(offsets)],
         }
         yield pa.record_batch(columns | ({"ids": list_array(ids, offsets)} if with_ids else {}))
-
-
-def _in_step(frames: Iterable[Item], count_blocks: Callable[[Item], int]) -> Iterator[list[Item]]:
-    """Gather frames until they have enough blocks to fill the coder's lanes."""
-    group, blocks = [], 0
-    for frame in frames:
-        group.append(frame)
-        blocks += count_blocks(frame)
-        if blocks >= _BLOCKS_IN_STEP:
-            yield group
-            group, blocks = [], 0
-    if group:
-        yield group
-
-
-def _steps(blocks: list[Item]) -> Iterator[list[Item]]:
-    """Cut the blocks of a very long document, so that the coder's tables stay bounded."""
-    return (blocks[start : start + 2 * _BLOCKS_IN_STEP] for start in range(0, len(blocks), 2 * _BLOCKS_IN_STEP))

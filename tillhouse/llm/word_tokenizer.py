@@ -7,6 +7,7 @@ import os
 import re
 import string
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models
 
 from tillhouse.llm.arrays import as_text, flat_bytes, flat_lists, list_array
-from tillhouse.llm.chunks import ChunkEncoder
+from tillhouse.llm.chunks import ChunkEncoder, pair_cuts
 
 # Latin letters after an optional space, which the byte-level split pattern leaves in one piece.
 _WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # A byte that UTF-8 never uses, so that nothing merges with it.
 _SEPARATOR = 0xC0
 _WORDS_PER_CALL = 64
+# The first byte of U+00C0 to U+00FF, which are all letters but × and ÷.
+_ACCENTED = 0xC3
 
 # Byte-level BPE writes a visible Latin-1 byte as that character, and the other bytes as U+0100 and onwards.
 _IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
@@ -41,7 +44,7 @@ class WordTokenizer:
         self._by_chunks = None
         if _is_plain_byte_level(tokenizer, ids):
             self._merges_only, self._separator_id = Tokenizer(tokenizer.model), ids[chr(_SEPARATOR)]
-            self._by_chunks = ChunkEncoder(_byte_level_cuts(tokenizer), self._encode_chunks)
+            self._by_chunks = ChunkEncoder(partial(_cuts, _parted_pairs(tokenizer)), self._encode_chunks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._by_chunks(texts) if self._by_chunks else _encoded(self._tokenizer, texts.to_pylist())
@@ -77,12 +80,25 @@ def _is_plain_byte_level(tokenizer: Tokenizer, ids: dict[str, int]) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and not any(re.match(_WORD, token.content) or token.content.isspace() for token in added)
+        and all(re.fullmatch("[!-~]+", token.content) and not token.content.isalpha() for token in added)
         and [token for token in ids if chr(_SEPARATOR) in token] == [chr(_SEPARATOR)]
     )
 
 
-def _byte_level_cuts(tokenizer: Tokenizer) -> np.ndarray:
+def _cuts(parted_pairs: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Two kinds of place take three bytes to tell: after an accented letter, and after a lone line feed."""
+    cuts = pair_cuts(parted_pairs, data)
+    accented = np.flatnonzero(data[:-2] == _ACCENTED) + 1
+    letters = accented[(data[accented] != "×".encode()[1]) & (data[accented] != "÷".encode()[1])]
+    cuts[letters] = parted_pairs[ord("a"), data[letters + 1]]
+    line_feeds = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    following = data[line_feeds + 1]
+    is_visible = ((following > ord(" ")) & (following <= ord("~"))) | (following == _ACCENTED)
+    cuts[line_feeds] = cuts[line_feeds - 1] & is_visible
+    return cuts
+
+
+def _parted_pairs(tokenizer: Tokenizer) -> np.ndarray:
     """Pairs of bytes that the split pattern always parts, and that lie in no added token."""
     last_of_white_space = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
     cuts = np.zeros((256, 256), bool)
