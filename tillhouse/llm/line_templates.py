@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import any_of
 from tillhouse.llm.tables import spare_name
 from tillhouse.operators.joins import join_lookup
 from tillhouse.session import Scratch, materialize
@@ -41,7 +42,7 @@ def template_lines(
     with Scratch(documents.sparkSession, "line-templates") as scratch:
         candidates = scratch.store(
             join_lookup(lines, leaves.select("leaf"), ["leaf"], "inner")
-            .withColumn("line", F.array_join(_masked(_tokens()), " "))
+            .withColumn("line", F.array_join(_masked(F.split("line", " ")), " "))
             .groupBy("text_key", "line_no", "leaf", "line")
             .agg(F.min("doc_id").alias("doc_id"))
             .withColumn("line_key", F.xxhash64("line"))
@@ -49,8 +50,10 @@ def template_lines(
         templates = _templates(candidates, min_documents, similarity)
         parsed = scratch.store(join_lookup(candidates.drop("line"), templates, ["leaf", "line_key"], "inner"))
         recurring = (
-            parsed.groupBy("template")
-            .agg(F.count_distinct("text_key").alias("n_documents"), F.min(F.struct("doc_id", "text_key")).alias("first"))
+            parsed.groupBy("template", "text_key")
+            .agg(F.min("doc_id").alias("doc_id"))
+            .groupBy("template")
+            .agg(F.count("*").alias("n_documents"), F.min(F.struct("doc_id", "text_key")).alias("first"))
             .where(F.col("n_documents") >= min_documents)
         )
         is_first = (F.col("text_key") == F.col("first.text_key")).alias("is_first")
@@ -81,9 +84,15 @@ def drop_template_lines(documents: DataFrame, *, keep_first: bool = False, **par
 
 
 def _with_leaf(lines: DataFrame, leading_tokens: int) -> DataFrame:
-    """Add each line's path through the tree, as a hash."""
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, leading_tokens)))
-    return lines.withColumn("tokens", _tokens()).withColumn("leaf", leaf).drop("tokens")
+    """Part each line's tokens by single spaces, and add its path through the tree, as a hash.
+
+    This sees every line of the corpus, so it counts spaces and spares nearly all of them a regular expression.
+    """
+    is_irregular = any_of([F.col("line").contains(gap) for gap in ("  ", *"\t\v\f\r")])
+    spaced = F.trim(F.when(is_irregular, F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line")))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leaders = _masked(F.split(F.substring_index("line", " ", leading_tokens), " "))
+    return lines.withColumn("line", spaced).withColumn("leaf", F.xxhash64(spaces, leaders))
 
 
 def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
@@ -115,9 +124,5 @@ def _text_key() -> Column:
     return F.unhex(F.md5("text"))
 
 
-def _tokens() -> Column:
-    return F.array_remove(F.split("line", r"\s"), "")
-
-
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), FIELD).otherwise(token))
