@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,8 @@ def with_hold_start(arrivals: DataFrame, key: str, time: str, hold_ms: int, name
     offsets = F.sort_array(F.collect_set((F.col(time) - F.col("_slot")).cast("int")))
     key_type = arrivals.schema[key].dataType.simpleString()
     holds = (
-        slotted.groupBy(key, "_slot")
+        slotted.dropna(subset=[key, time])
+        .groupBy(key, "_slot")
         .agg(offsets.alias("offsets"))
         .repartition(key)
         .sortWithinPartitions(key, "_slot")
@@ -41,23 +42,19 @@ def _slot_walker(hold_ms: int) -> Callable[[Batches], Batches]:
     """For each slot, the start of the key's latest hold before it and after it; a slot opens one at most."""
 
     def walk(batches: Batches) -> Batches:
-        current_key = start = None
+        last_key = last_start = None
         for batch in batches:
-            earlier, latest = [], []
             keys, slots, offset_lists = batch.columns
-            offsets, bounds = offset_lists.values.to_numpy(), pairwise(offset_lists.offsets.to_pylist())
-            for key, slot, (first, end) in zip(keys.to_pylist(), slots.to_pylist(), bounds, strict=True):
-                if key != current_key:
-                    current_key, start = key, None
-                earlier.append(start)
-                opener = first if start is None else bisect_left(offsets, start + hold_ms - slot, first, end)
-                if opener < end:
-                    start = slot + int(offsets[opener])
-                latest.append(start)
-            yield (
-                batch.select([0, 1])
-                .append_column("_earlier", pa.array(earlier, pa.int64()))
-                .append_column("_latest", pa.array(latest, pa.int64()))
-            )
+            slots, offsets, bounds = slots.to_numpy(), offset_lists.values.to_numpy(), offset_lists.offsets.to_numpy()
+            # A key's first slot, which for most keys is the only one, opens a hold with its first arrival.
+            latest = slots + offsets[bounds[:-1]]
+            earlier = latest.copy()
+            keys_before = pa.concat_arrays([pa.array([last_key], keys.type), keys[:-1]])
+            for row in pc.indices_nonzero(pc.equal(keys, keys_before)).to_pylist():
+                earlier[row] = latest[row - 1] if row else last_start
+                opener = bisect_left(offsets, earlier[row] + hold_ms - slots[row], bounds[row], bounds[row + 1])
+                latest[row] = slots[row] + offsets[opener] if opener < bounds[row + 1] else earlier[row]
+            last_key, last_start = keys[-1].as_py(), latest[-1]
+            yield pa.record_batch([keys, slots, earlier, latest], [*batch.schema.names[:2], "_earlier", "_latest"])
 
     return walk
