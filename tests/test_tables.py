@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tillhouse.operators.folds import aggregating
-from tillhouse.streaming.tables import SNAPSHOT_EVERY, AppendTable, SnapshotTable, StateTable, UpsertTable, open_table
+from tillhouse.streaming.tables import (
+    SNAPSHOT_EVERY,
+    AppendTable,
+    FactTable,
+    SnapshotTable,
+    StateTable,
+    UpsertTable,
+    open_table,
+)
 
 ADD_UP = aggregating(amount=F.sum)
 
@@ -113,3 +121,15 @@ def test_any_text_can_be_a_partition_value(spark, tmp_path, amounts):
     table.upsert(1, amounts(*rows))
     table.merge(2, amounts(*rows[:3]), ADD_UP)
     assert rows_of(table.read()) == Counter([*((key, 2) for key, _ in rows[:3]), *rows[3:]])
+
+
+def test_a_facts_followers_see_what_each_write_replaced(spark, tmp_path, amounts):
+    table = FactTable(spark, str(tmp_path / "fact"), ["key"])
+    table.upsert(1, amounts(("a", 1), ("b", 1), ("c", 1)))
+    table.upsert(2, amounts(("a", 2)), replacing=amounts(("a", 0), ("b", 0)).select("key"))
+    assert rows_of(open_table(spark, table.path).read()) == Counter([("a", 2), ("c", 1)])
+
+    writer = table.signed_stream().writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    signed = [("a", 1, 1), ("b", 1, 1), ("c", 1, 1), ("a", 1, -1), ("a", 2, 1), ("b", 1, -1)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "copy"))) == Counter(signed)

@@ -66,7 +66,7 @@ def trade_summary_publish(
     warehouse = Warehouse(spark, output)
     fact, store = maintained_order_lines(warehouse, source, lines), store_loader(warehouse, source, dimensions)
     jobs = [summary(warehouse, store).publishing() for summary in (SkuSummary, ProvinceSummary)]
-    concurrently(spark, *(partial(job.run, fact.stream()) for job in jobs))
+    concurrently(spark, *(partial(job.run, fact.signed_stream()) for job in jobs))
     return reduce(DataFrame.unionByName, map(_published_lines, jobs))
 
 

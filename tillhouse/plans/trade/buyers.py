@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import shop_date
 from tillhouse.functions.values import MONEY_TOTAL, money_total, total
-from tillhouse.operators.folds import aggregating, last_by
+from tillhouse.operators.folds import aggregating
 from tillhouse.plans.trade.order_lines import maintained_order_lines
 from tillhouse.plans.trade.order_outcomes import PaidLines
 from tillhouse.plans.trade.refunds import RefundRequests
@@ -19,25 +19,21 @@ from tillhouse.sources.dimensions import table_loader
 from tillhouse.sources.tables import stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.tables import UpsertTable
+from tillhouse.streaming.tables import FactTable, UpsertTable
 
 
 class MoneyFacts(NamedTuple):
-    ordered: UpsertTable
-    paid: UpsertTable
-    refunded: UpsertTable
-
-    def stream(self) -> DataFrame:
-        """What is written to the three facts, as `kind` and `id`. A removed row has no user any more."""
-        columns = [
-            ("id", "split_total_amount AS amount"),
-            ("order_detail_id AS id", "split_payment_amount AS amount"),
-            ("id", "refund_amount AS amount"),
-        ]
-        shared = ["version", "if(deleted, NULL, user_id) AS user_id", "order_id", "ts_ms"]
+    ordered: FactTable
+    paid: FactTable
+    refunded: FactTable
+
+    def signed_stream(self) -> DataFrame:
+        """The signed rows of all three, with the fact's name as `kind` and its own `amount`."""
+        amounts = ("split_total_amount", "split_payment_amount", "refund_amount")
+        shared = ("sign", "user_id", "order_id", "ts_ms")
         streams = (
-            fact.stream().selectExpr(f"'{kind}' AS kind", *own, *shared)
-            for kind, fact, own in zip(self._fields, self, columns, strict=True)
+            fact.signed_stream().selectExpr(f"'{kind}' AS kind", f"{amount} AS amount", *shared)
+            for kind, fact, amount in zip(self._fields, self, amounts, strict=True)
         )
         return reduce(DataFrame.unionByName, streams)
 
@@ -54,7 +50,7 @@ def maintained_money_facts(warehouse: Warehouse, source: str) -> MoneyFacts:
 
 
 class BuyerTotals(StreamJob):
-    """Follows `MoneyFacts.stream`. A fact row that comes again takes back what it added, for whichever user.
+    """Follows `MoneyFacts.signed_stream`. A fact row that comes again takes back what it added, for whichever user.
 
     Rows are counted per user and order, and per user and day of ordering. An order or a day stands as long as it
     has rows, which keeps the distinct counts right under corrections.
@@ -64,14 +60,12 @@ class BuyerTotals(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._counted = self.state("counted_rows", ["id", "kind"], last_by("version"))
         sums = aggregating(row_ct=total, amount=money_total)
         self._members = self.state("members", ["user_id", "kind", "member"], sums)
         self.buyers = UpsertTable(self.spark, self.output_path(), ["user_id"])
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self._counted.merge(version, batch)
-        rows = self._counted.revisions(version).where("user_id IS NOT NULL").withColumn("day", shop_date("ts_ms"))
+        rows = batch.where("user_id IS NOT NULL").withColumn("day", shop_date("ts_ms"))
         members = "stack(2, kind, order_id, 'day', if(kind = 'ordered', day, NULL)) AS (kind, member)"
         terms = rows.selectExpr("user_id", members, "sign AS row_ct", "sign * amount AS amount")
         self._members.merge(version, terms.where("kind != 'day' OR member IS NOT NULL"))
@@ -104,4 +98,4 @@ def buyer_lifetime_totals(spark: SparkSession, source: str, output: str | None =
     Cancelled orders count as ordered, nothing expires, and `net_amount` is what was paid less what was asked back.
     """
     warehouse = Warehouse(spark, output)
-    return BuyerTotals(warehouse).catch_up(maintained_money_facts(warehouse, source).stream())
+    return BuyerTotals(warehouse).catch_up(maintained_money_facts(warehouse, source).signed_stream())

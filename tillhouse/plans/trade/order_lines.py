@@ -15,7 +15,7 @@ from tillhouse.sources.extracts import LINE_ACTIVITIES, LINE_COUPONS, LINES, ORD
 from tillhouse.sources.tables import stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.joins import JoinedFactJob
-from tillhouse.streaming.tables import UpsertTable
+from tillhouse.streaming.tables import FactTable
 
 RETENTION_MS = 10 * SECOND_MS
 
@@ -79,13 +79,13 @@ class OrderLines(JoinedFactJob):
         return assemble_lines(*inputs)
 
 
-def maintained_order_lines(warehouse: Warehouse, source: str, lines: str | None = None) -> UpsertTable:
+def maintained_order_lines(warehouse: Warehouse, source: str, lines: str | None = None) -> FactTable:
     """The order-line fact, for other jobs to read or follow.
 
     It is the table `lines` if another process keeps that current, and otherwise is brought up to date first.
     """
     if lines:
-        return UpsertTable(warehouse.spark, lines, LINES.keys)
+        return FactTable(warehouse.spark, lines, LINES.keys)
     job = OrderLines(warehouse)
     job.run(stream_topic(warehouse.spark, source, "topic_db"))
     return job.fact

@@ -31,7 +31,7 @@ from tillhouse.sources.tables import stream_topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.joins import IntervalPairs, refresh_fact
-from tillhouse.streaming.tables import AppendTable, SnapshotTable, UpsertTable
+from tillhouse.streaming.tables import AppendTable, FactTable, SnapshotTable, UpsertTable
 
 # Orders must be paid within this time, and the clocks of two services may differ by that much.
 TIME_TO_PAY_MS = 30 * MINUTE_MS
@@ -77,11 +77,11 @@ class _LineOutcome(StreamJob):
     fact_key: ClassVar[str]
     reuses_batch = True
 
-    def __init__(self, warehouse: Warehouse, lines: UpsertTable) -> None:
+    def __init__(self, warehouse: Warehouse, lines: FactTable) -> None:
         super().__init__(warehouse)
         self._lines = lines
         self._outcomes = self.state("outcomes", self.outcome.keys, latest_change)
-        self.fact = UpsertTable(self.spark, self.output_path(), [self.fact_key])
+        self.fact = FactTable(self.spark, self.output_path(), [self.fact_key])
 
     @abstractmethod
     def assemble(self, lines: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ class PaidLines(_LineOutcome):
     outcome = PAYMENTS
     fact_key = "order_detail_id"
 
-    def __init__(self, warehouse: Warehouse, lines: UpsertTable, store: Loader) -> None:
+    def __init__(self, warehouse: Warehouse, lines: FactTable, store: Loader) -> None:
         super().__init__(warehouse, lines)
         self._store = store
 

@@ -1,19 +1,17 @@
 """Order summaries by SKU, by province and by minute of the day.
 
-These jobs follow the order-line fact's stream. When a line comes again or is removed, what it added before
-is taken back, so every line counts once, in the window of its commit time.
+These jobs follow the order-line fact's signed stream. When a line comes again or is removed, what it added
+before is taken back, so every line counts once, in the window of its commit time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import MINUTE_MS, SECOND_MS, shop_date, shop_time, window_start
 from tillhouse.functions.values import MONEY_TOTAL, money_total, total
-from tillhouse.operators.folds import aggregating, last_by
+from tillhouse.operators.folds import aggregating
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.dimensions.loader import store_loader
 from tillhouse.plans.trade.order_lines import maintained_order_lines
@@ -32,21 +30,9 @@ SKU_AMOUNTS = {
 }
 
 
-class _CountedLines:
-    """The version of each order line that a job has counted, reduced to the `columns` (SQL) it needs."""
-
-    def __init__(self, job: StreamJob, columns: Sequence[str]) -> None:
-        self._columns = columns
-        self._lines = job.state("counted_lines", ["id"], last_by("version"))
-
-    def narrow(self, line_stream: DataFrame) -> DataFrame:
-        lines = line_stream.where("id IS NOT NULL")
-        return lines.selectExpr("id", "version", "if(deleted, NULL, ts_ms) AS ts", *self._columns)
-
-    def signed(self, version: int, batch: DataFrame) -> DataFrame:
-        """The batch's lines with `sign` 1, and the versions that they replace with `sign` -1."""
-        self._lines.merge(version, batch)
-        return self._lines.revisions(version).where("ts IS NOT NULL")
+def _timed(signed_lines: DataFrame, *columns: str) -> DataFrame:
+    """The lines that have a commit time, as `ts`, with their `sign` and `columns` (SQL)."""
+    return signed_lines.selectExpr("sign", "ts_ms AS ts", *columns).where("ts IS NOT NULL")
 
 
 def described_skus(window_rows: DataFrame, store: DataFrame) -> DataFrame:
@@ -65,14 +51,12 @@ class SkuSummary(SummaryJob):
     def __init__(self, warehouse: Warehouse, store: Loader) -> None:
         super().__init__(warehouse)
         self._store = store
-        amounts = [f"{column} AS {name}" for name, column in SKU_AMOUNTS.items()]
-        self._lines = _CountedLines(self, ["sku_id", *amounts])
 
     def decode(self, stream: DataFrame) -> DataFrame:
-        return self._lines.narrow(stream)
+        return _timed(stream, "sku_id", *(f"{column} AS {name}" for name, column in SKU_AMOUNTS.items()))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.add(version, self._lines.signed(version, batch))
+        self.add(version, batch)
 
     def describe(self, window_rows: DataFrame) -> DataFrame:
         return described_skus(window_rows, self._store())
@@ -87,19 +71,17 @@ class ProvinceSummary(SummaryJob):
     def __init__(self, warehouse: Warehouse, store: Loader) -> None:
         super().__init__(warehouse)
         self._store = store
-        self._lines = _CountedLines(self, ["province_id", "order_id", "split_total_amount AS order_amount"])
         # An order counts in a window for as long as it has lines there.
         self._orders = self.state("orders", ["ts", "province_id", "order_id"], aggregating(line_ct=total))
 
     def decode(self, stream: DataFrame) -> DataFrame:
-        return self._lines.narrow(stream)
+        return _timed(stream, "province_id", "order_id", "split_total_amount AS order_amount")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        lines = self._lines.signed(version, batch)
         in_windows = {"ts": window_start("ts", self.windows.length_ms), "line_ct": F.col("sign")}
-        self._orders.merge(version, lines.withColumns(in_windows))
+        self._orders.merge(version, batch.withColumns(in_windows))
         orders = self._orders.revisions(version).where("line_ct > 0").withColumn("order_count", F.lit(1))
-        self.add(version, lines.unionByName(orders, allowMissingColumns=True))
+        self.add(version, batch.unionByName(orders, allowMissingColumns=True))
 
     def describe(self, window_rows: DataFrame) -> DataFrame:
         return with_province_name(window_rows, self._store()).select(
@@ -118,17 +100,16 @@ class OrderBoard(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._lines = _CountedLines(self, ["order_id", "user_id", "split_total_amount"])
         self._members = self.state("members", ["cur_date", "kind", "member", "minute"], aggregating(line_ct=total))
         sums = aggregating(line_ct=total, minute_amount=money_total, new_orders=total, new_buyers=total)
         self._minutes = self.state("minutes", ["cur_date", "minute"], sums)
         self.board = UpsertTable(self.spark, self.output_path(), ["stt"], internal=["line_ct"])
 
     def decode(self, stream: DataFrame) -> DataFrame:
-        return self._lines.narrow(stream)
+        return _timed(stream, "order_id", "user_id", "split_total_amount")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        lines = self._lines.signed(version, batch).withColumns(
+        lines = batch.withColumns(
             {
                 "cur_date": shop_date("ts"),
                 "minute": window_start("ts", MINUTE_MS),
@@ -176,7 +157,7 @@ def dws_trade_sku_order_window(
     """Sum order amounts per ten seconds and SKU, with product, trademark and categories attached."""
     warehouse = Warehouse(spark, output)
     job = SkuSummary(warehouse, store_loader(warehouse, source, dimensions))
-    return job.catch_up(maintained_order_lines(warehouse, source, lines).stream())
+    return job.catch_up(maintained_order_lines(warehouse, source, lines).signed_stream())
 
 
 def dws_trade_province_order_window(
@@ -185,7 +166,7 @@ def dws_trade_province_order_window(
     """Count orders and sum their amounts per four seconds and province."""
     warehouse = Warehouse(spark, output)
     job = ProvinceSummary(warehouse, store_loader(warehouse, source, dimensions))
-    return job.catch_up(maintained_order_lines(warehouse, source, lines).stream())
+    return job.catch_up(maintained_order_lines(warehouse, source, lines).signed_stream())
 
 
 def running_daily_order_amount(
@@ -193,4 +174,4 @@ def running_daily_order_amount(
 ) -> DataFrame:
     """Feed a live board with the day's order amount, orders and buyers so far, minute by minute."""
     warehouse = Warehouse(spark, output)
-    return OrderBoard(warehouse).catch_up(maintained_order_lines(warehouse, source, lines).stream())
+    return OrderBoard(warehouse).catch_up(maintained_order_lines(warehouse, source, lines).signed_stream())

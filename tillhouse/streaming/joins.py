@@ -15,11 +15,11 @@ from tillhouse.session import cached, concurrently
 from tillhouse.sources.extracts import Extract, records_of
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.tables import AppendTable, KeyedTable, StateTable, UpsertTable
+from tillhouse.streaming.tables import AppendTable, FactTable, KeyedTable, StateTable
 
 
 def refresh_fact(
-    fact: UpsertTable,
+    fact: FactTable,
     version: int,
     assemble: Callable[..., DataFrame],
     main: KeyedTable,
@@ -57,7 +57,7 @@ class JoinedFactJob(StreamJob):
         super().__init__(warehouse)
         self._extracts = (main, *sides)
         self._inputs = [self.state(extract.name, extract.keys, latest_change) for extract in self._extracts]
-        self.fact = UpsertTable(self.spark, self.output_path(), main.keys)
+        self.fact = FactTable(self.spark, self.output_path(), main.keys)
 
     @abstractmethod
     def assemble(self, *inputs: DataFrame) -> DataFrame:

@@ -298,12 +298,8 @@ class UpsertTable(KeyedTable):
         Stored rows that match a row of `replacing`, and whose key isn't among `rows`, are removed too.
         """
         rows = rows.withColumn("deleted", F.when(F.lit(False) if unless is None else unless, True))
-        if replacing is not None and self.has_history(version):
-            removals = self.lookup(replacing, version).select(*self.keys, F.lit(True).alias("deleted"))
-            candidates = rows.unionByName(removals, allowMissingColumns=True)
-            rows_first = candidates.withColumn("_wins", F.isnull("deleted"))
-            rows = last_by("_wins")(rows_first, self.keys).select(rows.columns)
-        self._commit(version, rows)
+        has_stored = replacing is not None and self.has_history(version)
+        self._commit(version, self._in_place_of(rows, self.lookup(replacing, version) if has_stored else None))
 
     def merge(self, version: int, rows: DataFrame, fold: Fold) -> None:
         """Fold `rows` into the stored rows of their keys."""
@@ -314,6 +310,14 @@ class UpsertTable(KeyedTable):
             stored = self.lookup(rows.select(self.keys), version)
             self.upsert(version, fold(rows.unionByName(stored), self.keys))
 
+    def _in_place_of(self, rows: DataFrame, stored: DataFrame | None, *carried: str) -> DataFrame:
+        """`rows`, and a removal for each other key of `stored`. Both take the `carried` columns from `stored`."""
+        if stored is None:
+            return rows
+        removals = stored.select(*self.keys, *carried, F.lit(True).alias("deleted"))
+        candidates = rows.unionByName(removals, allowMissingColumns=True).withColumn("_wins", F.isnull("deleted"))
+        return last_by("_wins", **dict.fromkeys(carried, F.max))(candidates, self.keys).select(rows.columns)
+
     def _fold(self, stored: DataFrame) -> DataFrame:
         return last_by(_SEGMENT)(stored, self.keys)
 
@@ -321,6 +325,27 @@ class UpsertTable(KeyedTable):
         return super()._resolve(stored, segment_count).where("deleted IS NULL").drop("deleted")
 
 
+class FactTable(UpsertTable):
+    """An upsert table that stores with each write the row that it replaced, so its followers needn't remember any.
+
+    Every upsert must name all the keys that it writes in `replacing`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout: Any) -> None:
+        super().__init__(spark, path, keys, **layout | {"internal": ["replaced"]})
+
+    def signed_stream(self) -> DataFrame:
+        """Each row that is written with `sign` 1, and each that is replaced or removed with `sign` -1."""
+        written = F.when(F.isnull("deleted"), F.struct(*self._schema()["replaced"].dataType.names))
+        both = F.stack(F.lit(2), written, F.lit(1), F.col("replaced"), F.lit(-1)).alias("row", "sign")
+        return self.stream().select(both).where("row IS NOT NULL").select("row.*", "sign")
+
+    def _in_place_of(self, rows: DataFrame, stored: DataFrame | None, *carried: str) -> DataFrame:
+        row = F.struct(*rows.drop("deleted").columns)
+        stored = None if stored is None else stored.withColumn("replaced", row)
+        return super()._in_place_of(rows.withColumn("replaced", F.when(F.lit(False), row)), stored, "replaced")
+
+
 def _may_be_among(column: Column, least: list) -> Column:
     """True for null, for each of the `least` wanted values and, if there may be more, for all above them.
 
@@ -333,7 +358,7 @@ def _may_be_among(column: Column, least: list) -> Column:
 def open_table(spark: SparkSession, path: str) -> VersionedTable:
     """An output table of any job, for reading or following. Its segments say what kind it is."""
     description = VersionedTable(spark, path)._description()
-    for kind in (AppendTable, SnapshotTable, UpsertTable):
+    for kind in (AppendTable, SnapshotTable, UpsertTable, FactTable):
         if kind.__name__ == description["kind"]:
             return kind(spark, path, **description["layout"])
     raise ValueError(f"{path} is the state of a job, which only that job can read")
