@@ -56,7 +56,7 @@ def longest_match(text: str, spans: list[Span]) -> list[str]:
 def smart(text: str, spans: list[Span], quantity: re.Pattern = _QUANTITY) -> list[str]:
     """Choose the best cut of the whole text, and keep decimals and numbers with their units in one piece.
 
-    The best cut leaves the fewest Han characters outside words, then has the fewest keywords, then the
+    The best cut leaves the fewest characters outside words, then has the fewest keywords, then the
     most even lengths. Of equally good cuts the one with its longer words further right wins.
     """
     word_ends = defaultdict(set)
@@ -67,7 +67,8 @@ def smart(text: str, spans: list[Span], quantity: re.Pattern = _QUANTITY) -> lis
     best = {len(text): ((0, 0, 0), len(text))}
     for start in reversed(range(len(text))):
         if not _SMALLEST_TOKEN.match(text[start]):
-            best[start] = (best[start + 1][0], start + 1)
+            strays, *rest = best[start + 1][0]
+            best[start] = ((strays + 1, *rest), start + 1)
             continue
         continues_latin = start > 0 and _LATIN_TOKEN.fullmatch(text, start - 1, start + 1)
         patterns = () if continues_latin else (_LATIN_TOKEN, quantity)

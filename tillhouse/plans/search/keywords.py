@@ -14,7 +14,7 @@ from tillhouse.functions.text import fold_width_and_case, trim
 from tillhouse.operators import heavy_hitters
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.word_search import with_word_spans
-from tillhouse.plans.traffic.facts import page_stream
+from tillhouse.plans.traffic.facts import read_page_stream
 from tillhouse.sources.dimensions import Loader, table_loader
 from tillhouse.sources.events import searches
 from tillhouse.sources.tables import read_table, read_topic, stream_topic
@@ -99,7 +99,7 @@ def dws_traffic_keyword_window(
 ) -> DataFrame:
     """Count searched keywords per ten seconds."""
     job = KeywordSummary(Warehouse(spark, output), table_loader(spark, source, "word_files"))
-    return job.catch_up(page_stream(spark, source, pages))
+    return job.catch_up(read_page_stream(spark, source, pages))
 
 
 class HotKeywords(StreamJob):

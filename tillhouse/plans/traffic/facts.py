@@ -152,7 +152,7 @@ class LogSplitter(StreamJob):
         return records.fillna({"element_no": 0}).select("branch", "msg_seq", "element_no", "mid", "is_new", "ts")
 
 
-def page_stream(spark: SparkSession, source: str, pages: str | None = None) -> DataFrame:
+def read_page_stream(spark: SparkSession, source: str, pages: str | None = None) -> DataFrame:
     """What a traffic summary follows: the page fact that another job keeps in the folder `pages`, or else the log."""
     return open_table(spark, pages).stream() if pages else stream_topic(spark, source, "topic_log")
 

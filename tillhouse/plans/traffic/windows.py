@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SECOND_MS
 from tillhouse.operators.folds import aggregating, first_by
-from tillhouse.plans.traffic.facts import dated, page_stream
+from tillhouse.plans.traffic.facts import dated, read_page_stream
 from tillhouse.plans.traffic.new_visitors import NewVisitorRepair
 from tillhouse.sources.events import EVENT_ORDER, events, is_entry, is_page_fact, logins, views_of
 from tillhouse.sources.warehouse import Warehouse
@@ -120,18 +120,18 @@ def dws_traffic_vc_ch_ar_is_new_window(
     spark: SparkSession, source: str, output: str | None = None, pages: str | None = None
 ) -> DataFrame:
     """Summarise traffic per ten seconds, app version, channel, area and new-visitor flag."""
-    return AudienceSummary(Warehouse(spark, output)).catch_up(page_stream(spark, source, pages))
+    return AudienceSummary(Warehouse(spark, output)).catch_up(read_page_stream(spark, source, pages))
 
 
 def dws_traffic_home_detail_window(
     spark: SparkSession, source: str, output: str | None = None, pages: str | None = None
 ) -> DataFrame:
     """Count per ten seconds the devices that see the home page, or a product page, first that day."""
-    return HomeDetailSummary(Warehouse(spark, output)).catch_up(page_stream(spark, source, pages))
+    return HomeDetailSummary(Warehouse(spark, output)).catch_up(read_page_stream(spark, source, pages))
 
 
 def dws_user_login_window(
     spark: SparkSession, source: str, output: str | None = None, pages: str | None = None
 ) -> DataFrame:
     """Count per ten seconds the users who log in first that day, and those back after eight days or more."""
-    return LoginSummary(Warehouse(spark, output)).catch_up(page_stream(spark, source, pages))
+    return LoginSummary(Warehouse(spark, output)).catch_up(read_page_stream(spark, source, pages))
