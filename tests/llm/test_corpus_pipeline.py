@@ -39,6 +39,17 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert encoded.keys() == clean.keys() and all(row["round_trip"] for row in encoded.values())
 
 
+@pytest.mark.side_by_side
+def test_a_quotation_is_caught_after_line_dedup_has_cut_its_middle_out(spark, tmp_path):
+    question = f"a faded cab hedged a bag\n{english(99, 30)}\neach deaf chef ached badly"
+    quoting = [(n, f"{english(n)} {question} {english(n + 50)}", "en", None, None) for n in range(6)]
+    clean = (6, f"{english(6)} a faded cab hedged a bag", "en", None, None)
+    source = write_source(spark, tmp_path, documents=[*quoting, clean], benchmark=[(1, question), (2, None)])
+    cut = corpus_pipeline.drop_boilerplate(spark, read_corpus_table(spark, source, "documents"), source)
+    assert sum(question in row.text for row in cut.collect()) == 1
+    assert list(by_id(corpus_pipeline.drop_benchmark_leaks(spark, cut, source))) == [6]
+
+
 @pytest.mark.side_by_side
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, documents=[], benchmark=[])).count() == 0

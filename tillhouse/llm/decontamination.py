@@ -64,6 +64,18 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, **matching: float)
     return documents.join(matches, F.col("doc_id").eqNullSafe(F.col(quoting)), "left_anti")
 
 
+def with_fragments(benchmark: DataFrame, *, min_chars: int = 40) -> DataFrame:
+    """Each item, and under its id what line deduplication may leave of a quotation of it.
+
+    That is any one of its lines, or the first and the last together, if they have at least `min_chars` characters.
+    """
+    lines = F.split(valid_text(), "\n")
+    ends = F.array_join(F.array_distinct(F.array(lines[0], F.element_at(lines, -1))), "\n")
+    fragments = F.filter(F.array_append(lines, ends), lambda fragment: F.length(fragment) >= min_chars)
+    texts = F.array_distinct(F.array_append(fragments, valid_text()))
+    return benchmark.select("item_id", F.explode(texts).alias("text"))
+
+
 def _item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
     block, size = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), valid_text()).toLocalIterator():
