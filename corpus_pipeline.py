@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.decontamination import decontaminate
+from tillhouse.llm.decontamination import decontaminate, with_fragments
 from tillhouse.llm.language_id import drop_unidentified, fit_language_model
 from tillhouse.llm.line_templates import drop_template_lines
 from tillhouse.llm.minhash_dedup import drop_near_duplicates
@@ -42,8 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the source folder's `benchmark`."""
-    return decontaminate(docs.select(COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that quote an item of the source folder's `benchmark`, or what line dedup left of one."""
+    return decontaminate(docs.select(COLUMNS), with_fragments(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
