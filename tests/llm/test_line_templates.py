@@ -37,6 +37,13 @@ def test_variable_fields_are_generalised_and_prose_in_the_same_leaf_stays(spark)
         assert (row["n_lines"], row["n_dropped"]) == (5, 2)
 
 
+@pytest.mark.side_by_side
+def test_a_field_is_generalised_even_if_one_value_has_the_majority(spark):
+    texts = [f"{prose(number, 5)}\nThis page was written by {name}" for number, name in enumerate(["ada"] * 4 + ["bo"])]
+    found = template_lines(documents(spark, texts)).collect()
+    assert [row.template for row in found] == ["This page was written by <*>"] * 5
+
+
 @pytest.mark.side_by_side
 def test_only_different_texts_count_towards_the_least_number(spark):
     texts = [f"{prose(number, 5)}\nin five texts" + "\nin four texts" * bool(number) for number in range(5)]

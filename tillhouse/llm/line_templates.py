@@ -27,8 +27,8 @@ def template_lines(
     Lines end at line feeds, and tokens at ASCII white space; blank lines have no template. A token with a digit is
     a field from the start. A token's count is the number of times that texts have it at its position in its leaf,
     each different line counting once per text. A line's support is the count that a `similarity` share of its
-    tokens reach, and tokens with at most half that count become fields too. A template with fields must keep a
-    letter, so rows of numbers are left alone.
+    tokens reach, and the tokens that fall short of it become fields too. A template with fields must keep a letter,
+    so rows of numbers are left alone.
 
     Equal texts count once: copies of a whole document are a matter for document deduplication. Returns text_key
     (the MD5 of the text), line_no (from 0), template, n_documents, and is_first for the text with the least doc_id.
@@ -107,7 +107,7 @@ def _templates(lines: DataFrame, min_documents: int, similarity: float) -> DataF
     agreeing = F.greatest(F.ceil(F.size("tokens") * similarity - 1e-9), F.lit(1)).cast("int")
 
     def generalised(token: Column) -> Column:
-        return F.when(2 * token["n"] > F.col("support"), token["token"]).otherwise(FIELD)
+        return F.when(token["n"] >= F.col("support"), token["token"]).otherwise(FIELD)
 
     return (
         counted.groupBy("leaf", "line_key")

@@ -46,7 +46,7 @@ WITH lines AS (
 ), supports AS (
     SELECT line_key, list(n ORDER BY n DESC)[(7 * count(*) + 9) // 10] AS support FROM counted GROUP BY line_key
 ), templates AS (
-    SELECT line_key, string_agg(if(2 * n > support, token, '<*>'), ' ' ORDER BY place) AS template
+    SELECT line_key, string_agg(if(n >= support, token, '<*>'), ' ' ORDER BY place) AS template
     FROM counted JOIN supports USING (line_key) WHERE support >= 5 GROUP BY line_key
 ), recurring AS (
     SELECT template FROM masked JOIN templates USING (line_key)
