@@ -53,6 +53,12 @@ def test_ids_are_committed_while_an_endless_text_is_read(vocabulary):
     assert next(read) - committed <= max(lengths.values())
 
 
+def test_paths_that_part_at_the_start_of_a_long_run_are_decided_by_its_end():
+    pieces = {"x": (1, 1), "xa": (2, 1), "aa": (3, 1)}
+    for length, first in [(400_000, 1), (400_001, 2)]:
+        assert list(StreamingViterbi(pieces, {}, 0).encode("x" + "a" * length + "x")) == [first, *[3] * 200_000, 1]
+
+
 def test_without_byte_pieces_a_strange_character_is_unknown():
     assert list(StreamingViterbi({"a": (5, 1)}, {}, 0).encode("a汉a")) == [5, 0, 5]
 

@@ -116,6 +116,7 @@ class StreamingViterbi:
     def __init__(self, pieces: Mapping[str, tuple[int, int]], byte_ids: Mapping[int, int], unknown_id: int) -> None:
         self._byte_ids, self._unknown_id = byte_ids, unknown_id
         self._fallback_cost = max(cost for _, cost in pieces.values()) + _FALLBACK_PENALTY
+        self._horizon = 16 * max(map(len, pieces))
         # A trie. Each node is its children by character, and the id and cost of the piece that ends there, if any.
         self._root: dict[str, list] = {}
         for text, piece in pieces.items():
@@ -130,10 +131,13 @@ class StreamingViterbi:
         The window holds the boundaries at which a piece that may still grow has begun, so it is never longer than
         the longest piece. Each has the cost of its best path, and the boundaries of that path as the bits of a
         number. Once all share a boundary, the ids up to it are committed and their back pointers dropped.
+
+        In a long run of one character, paths may stay apart until it ends. Their pointers then have to wait, but
+        the oldest bits are let go, so each step still takes constant time.
         """
         root, window = self._root, []
         pointers: list[tuple[int, int | str]] = []
-        cost, path = 0, 1
+        cost, path, newest = 0, 1, 0
         for character in characters:
             window.append((root, cost, path))
             cost, piece = cost + self._fallback_cost, character
@@ -149,14 +153,20 @@ class StreamingViterbi:
                         growing.append((children, start_cost, start_path))
                         shared &= start_path
             window = growing
-            pointers.append((len(pointers) + 2 - path.bit_length(), piece))
-            path |= 1 << len(pointers)
+            newest += 1
+            pointers.append((newest + 1 - path.bit_length(), piece))
+            path |= 1 << newest
             if (shared := shared & path) > 1:
-                boundary = shared.bit_length() - 1
+                passed = shared.bit_length() - 1
+                boundary = len(pointers) - newest + passed
                 yield from self._traced(pointers, boundary)
                 del pointers[:boundary]
-                path >>= boundary
-                window = [(children, start_cost, start >> boundary) for children, start_cost, start in window]
+            elif newest > 2 * self._horizon:
+                passed = self._horizon
+            else:
+                continue
+            path, newest = path >> passed, newest - passed
+            window = [(children, start_cost, start_path >> passed) for children, start_cost, start_path in window]
         yield from self._traced(pointers, len(pointers))
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
