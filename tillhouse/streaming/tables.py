@@ -7,7 +7,7 @@ Every `spark.tillhouse.snapshotEvery` versions, 64 by default, a keyed table is
 that reads needn't go further back. Logs are never rewritten, and nothing is ever deleted here.
 
 A keyed segment is sorted by its keys and has small Parquet pages. A lookup hands the batch's keys to the reader,
-which skips the pages that hold none of them, so a small batch reads about as much of a long history as of a short one.
+which skips the pages that hold none of them, so a small batch reads about a page per key and segment.
 
 Like Spark's own streaming checkpoints, this needs a single writer and a file system with atomic renames.
 """
