@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import offsets_of, ranges, run_starts
 
-_ROWS_AT_ONCE = 2**13
+_ROWS_AT_ONCE = 2**12
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -20,7 +21,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     runs = run_starts(data)
     rises = np.append(data[runs[:-1]] < data[runs[1:]], False)
     smaller = np.flatnonzero(np.repeat(rises, np.diff(runs, append=len(data))))
-    smaller = smaller[np.argsort(_prefixes(data, depth)[smaller].view(f"V{depth}")[:, 0], kind="stable")]
+    smaller = _sorted_directly(data, smaller, depth)
 
     bounds = offsets_of(np.bincount(data, minlength=256))
     counts = np.bincount(data[smaller], minlength=256)
@@ -47,15 +48,27 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to `depth`, each of the suffixes shares with the one before it; 0 for the first."""
-    prefixes = _prefixes(data, depth)
+    words = depth // 8 + 1
+    prefixes = _prefixes(data, 8 * words)
     lengths = np.zeros(len(suffixes), np.int64)
     for start in range(1, len(suffixes), _ROWS_AT_ONCE):
-        rows = prefixes[suffixes[start - 1 : start + _ROWS_AT_ONCE]]
-        differs = np.ones((len(rows) - 1, depth + 1), bool)
-        np.not_equal(rows[1:], rows[:-1], out=differs[:, :depth])
-        lengths[start : start + _ROWS_AT_ONCE] = differs.argmax(axis=1)
-    return lengths
+        rows = prefixes[suffixes[start - 1 : start + _ROWS_AT_ONCE]].view("<u8")
+        differences = rows[words:] ^ rows[:-words]
+        # The last byte lies beyond the depth; marking it ends every comparison.
+        differences[words - 1 :: words] |= 1 << 63
+        word = (differences != 0).reshape(-1, words).argmax(axis=1)
+        bits = differences[np.arange(0, len(differences), words) + word]
+        lengths[start : start + _ROWS_AT_ONCE] = 8 * word + np.bitwise_count(bits - 1 & ~bits) // 8
+    return np.minimum(lengths, depth)
 
 
-def _prefixes(data: np.ndarray, depth: int) -> np.ndarray:
-    return sliding_window_view(np.concatenate([data, np.zeros(depth, np.uint8)]), depth)
+def _sorted_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """Equal prefixes are common here and the dearest to compare, so only the different ones are ranked."""
+    prefixes = pa.py_buffer(_prefixes(data, depth)[suffixes])
+    rows = pa.Array.from_buffers(pa.binary(depth), len(suffixes), [None, prefixes]).dictionary_encode()
+    ranks = pc.rank(rows.dictionary).to_numpy().astype(np.int64)[rows.indices.to_numpy()]
+    return np.sort(ranks << 32 | suffixes) & 2**32 - 1
+
+
+def _prefixes(data: np.ndarray, length: int) -> np.ndarray:
+    return np.ndarray(len(data), f"V{length}", np.pad(data, (0, length)), strides=1)
