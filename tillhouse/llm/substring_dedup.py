@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,8 +37,8 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.session import Scratch, materialize
 
 _ANCHOR_BYTES = 40
-_SCAN_BYTES = 2**17
-_ANCHORS = "doc_id BIGINT, piece INT, start INT, windows INT, anchor BIGINT, places INT"
+_SCAN_BYTES = 2**16
+_RUNS = "doc_id BIGINT, piece INT, start INT, windows INT, anchor BIGINT"
 _VERDICTS = "doc_id BIGINT, start INT, windows INT, is_repeat BOOLEAN, bytes BINARY"
 
 
@@ -75,7 +76,8 @@ def remove_repeats(documents: DataFrame, **matching: int) -> DataFrame:
     found = repeated_spans(documents, **matching).groupBy("doc_id")
     marked = documents.join(found.agg(F.collect_list(F.struct("start", "end")).alias(spans)), "doc_id", "left")
     removed = F.sort_array(F.coalesce(spans, F.array()))
-    kept = F.arrow_udf(_without, "binary")(F.coalesce("text", F.lit("")).cast("binary"), removed)
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    kept = F.coalesce(F.arrow_udf(_without, "binary")(F.when(F.isnotnull(spans), whole), removed), whole)
     return with_fields(marked, F.struct(removed.alias("removed_spans"), kept.alias("kept_bytes"))).drop(spans)
 
 
@@ -90,13 +92,17 @@ def _pieces(documents: DataFrame, min_bytes: int, piece_windows: int) -> DataFra
 
 def _routes(pieces: DataFrame, scratch: Scratch, min_bytes: int, anchor_bytes: int, group_bytes: int) -> DataFrame:
     """The runs of windows that may be repeated, each with its home and the number of parts which that needs."""
-    runs = pieces.mapInArrow(partial(_anchor_runs, min_bytes, anchor_bytes), _ANCHORS)
-    recurring = runs.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
-    runs = scratch.store(join_lookup(runs.drop("places"), recurring, ["anchor"], "inner"))
+    # Sorting gives a task that is run again the same batches, and so sends its runs to the same places.
+    runs = pieces.sortWithinPartitions("doc_id", "piece").mapInArrow(
+        partial(_salted_runs, min_bytes, anchor_bytes), f"{_RUNS}, salt INT"
+    )
+    by_anchor = runs.repartition("anchor", F.zeroifnull("salt")).sortWithinPartitions("anchor")
+    runs = scratch.store(by_anchor.mapInArrow(_recurring, _RUNS))
 
-    # Once windows are their own anchors, a home has no more different windows than a block has bytes. With blocks
-    # of this size, what is left of a part fills half a group at most, so the passes come to an end.
-    block = F.xxhash64("doc_id", F.floor(F.col("start") / (group_bytes // (2 * min_bytes))))
+    # Once windows are their own anchors, a home has no more different windows than a block has bytes. With small
+    # blocks, what is left of a part then fills half a group at most, so the passes come to an end.
+    block_bytes = group_bytes // (2 * min_bytes if anchor_bytes == min_bytes else 32)
+    block = F.xxhash64("doc_id", F.floor(F.col("start") / block_bytes))
     homes = runs.groupBy("anchor").agg(F.min(block).alias("home"))
     place = ["doc_id", "piece", "home"]
     skipped = F.col("start") + F.col("windows") - F.sum("windows").over(Window.partitionBy(place).orderBy("start"))
@@ -138,34 +144,56 @@ def _covered(repeats: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _anchor_runs(min_bytes: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _salted_runs(min_bytes: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run's salt is null unless its anchor is seen to recur within the batch.
+
+    Then one run has the salt 0, to meet those of other batches, and the rest have salts of their own. So however
+    common an anchor is, one task gets only one of its runs per batch.
+    """
+    for batch in batches:
+        parts = slices(byte_lengths(batch["bytes"]), _SCAN_BYTES)
+        runs = pa.concat_batches([_anchor_runs(batch[part], min_bytes, anchor_bytes) for part in parts])
+        numbers, _ = pd.factorize(runs["anchor"].to_numpy())
+        is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+        is_alone = np.bincount(numbers, runs["places"].to_numpy())[numbers] == 1
+        salts = pa.array(np.arange(len(runs), dtype=np.int32) * ~is_first, mask=is_alone)
+        yield runs.drop_columns("places").append_column("salt", salts)
+
+
+def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of runs in order of anchor, those with a salt or an equal neighbour. At a batch's edge there may be one."""
+    for runs in batches:
+        is_equal = np.pad(np.diff(runs["anchor"].to_numpy()) == 0, 1, constant_values=True)
+        has_salt = runs["salt"].is_valid().to_numpy(zero_copy_only=False)
+        yield runs.drop_columns("salt").filter(has_salt | is_equal[:-1] | is_equal[1:])
+
+
+def _anchor_runs(pieces: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> pa.RecordBatch:
     """Runs of neighbouring windows with equal anchors, and at how many places those anchors stand.
 
     A window's anchor is, of its substrings of `anchor_bytes`, the first one whose first eight bytes hash least.
     """
-    for batch in batches:
-        for part in slices(byte_lengths(batch["bytes"]), _SCAN_BYTES):
-            data, offsets = flat_bytes(batch["bytes"][part])
-            eights = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
-            keys = eights * 0x9E3779B97F4A7C15 & 0xFFFFFFFF00000000 | np.arange(len(eights), dtype=np.uint64)
-            rows, starts = _windows(offsets, min_bytes)
-            chosen = _sliding_least(keys, min_bytes - anchor_bytes + 1).astype(np.uint32)[starts]
-            firsts = run_starts(chosen)
-            places, anchors = chosen[firsts], np.zeros(len(firsts), np.uint64)
-            for shift in [*range(0, anchor_bytes - 8, 8), anchor_bytes - 8]:
-                anchors = scrambled(anchors + eights[places + shift])
-            merged = run_starts(anchors, rows[firsts])
-            runs = _runs(batch[part], "piece", offsets, rows, starts, firsts[merged])
-            yield pa.record_batch(
-                {
-                    "doc_id": runs["doc_id"],
-                    "piece": batch["piece"][part].take(rows[firsts[merged]]),
-                    "start": runs["start"],
-                    "windows": runs["windows"],
-                    "anchor": anchors[merged].view(np.int64),
-                    "places": np.diff(merged, append=len(firsts)).astype(np.int32),
-                }
-            )
+    data, offsets = flat_bytes(pieces["bytes"])
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
+    keys = eights * 0x9E3779B97F4A7C15 & 0xFFFFFFFF00000000 | np.arange(len(eights), dtype=np.uint64)
+    rows, starts = _windows(offsets, min_bytes)
+    chosen = _sliding_least(keys, min_bytes - anchor_bytes + 1).astype(np.uint32)[starts]
+    firsts = run_starts(chosen)
+    places, anchors = chosen[firsts].astype(np.intp), np.zeros(len(firsts), np.uint64)
+    for shift in [*range(0, anchor_bytes - 8, 8), anchor_bytes - 8]:
+        anchors = scrambled(anchors + eights[places + shift])
+    merged = run_starts(anchors, rows[firsts])
+    runs = _runs(pieces, "piece", offsets, rows, starts, firsts[merged])
+    return pa.record_batch(
+        {
+            "doc_id": runs["doc_id"],
+            "piece": pieces["piece"].take(rows[firsts[merged]]),
+            "start": runs["start"],
+            "windows": runs["windows"],
+            "anchor": anchors[merged].view(np.int64),
+            "places": np.diff(merged, append=len(firsts)).astype(np.int32),
+        }
+    )
 
 
 def _judged(min_bytes: int, group_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +248,11 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def rest(text: bytes, removed: list[dict[str, int]]) -> bytes:
+    """The texts less their spans. One that loses nothing needn't be sent, and stays null."""
+
+    def rest(text: bytes | None, removed: list[dict[str, int]]) -> bytes | None:
+        if text is None:
+            return None
         bounds = [0, *(bound for span in removed for bound in (span["start"], span["end"])), len(text)]
         return b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True))
 
