@@ -9,12 +9,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
+from tillhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, scrambled
 
 _KEY_BYTES = 24
 _SLOT_BITS = 22
 _MEMORY_CHUNKS = 3 * 2**19
 _MEMORY_IDS = 2**23
+_MULTIPLIERS = scrambled(np.arange(1, 5, dtype=np.uint64)) | 1
 # For each length, the mask that keeps so many bytes of a key.
 _KEY_MASKS = (np.tri(_KEY_BYTES + 1, 32, -1, np.uint8) * 255).view(np.uint64)
 
@@ -51,8 +52,10 @@ class ChunkEncoder:
         chunk_offsets = np.flatnonzero(is_cut)
         spans = self._spans(data, chunk_offsets)
         counts = spans & 2**32 - 1
-        ids = self._ids.take(ranges(spans >> 32, counts), mode="clip")
-        return list_array(ids, offsets_of(counts)[np.searchsorted(chunk_offsets, text_offsets)])
+        id_offsets = offsets_of(counts)
+        places = np.repeat((spans >> 32) - id_offsets[:-1], counts)
+        places += np.arange(len(places))
+        return list_array(self._ids.take(places), id_offsets[np.searchsorted(chunk_offsets, text_offsets)])
 
     def _spans(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where each chunk's ids are in the memory, as start times 2^32 plus count, after adding those not found."""
@@ -63,10 +66,7 @@ class ChunkEncoder:
         windows = np.ndarray(len(data), "V32", np.pad(data + 1, (0, 32)), strides=1)
         wanted = windows[offsets[:-1]].view(np.uint64).reshape(-1, 4)
         wanted &= _KEY_MASKS.take(lengths, axis=0, mode="clip")
-        hashes = np.zeros(len(wanted), np.uint64)
-        for column in wanted.T[:3]:
-            hashes = ((hashes >> 29) + hashes + column) * 0x9E3779B97F4A7C15
-        slots = (hashes >> 64 - _SLOT_BITS).view(np.int64)
+        slots = (wanted @ _MULTIPLIERS >> 64 - _SLOT_BITS).view(np.int64)
 
         first, second, third, spans = (self._entries.take(self._slots.take(slots), axis=0) ^ wanted).view(np.int64).T
         missing = np.flatnonzero((first | second | third != 0) | (lengths >= _KEY_BYTES))

@@ -24,13 +24,17 @@ from tillhouse.llm.arrays import offsets_of
 BLOCK_IDS = 2**21
 
 _LANE_IDS = 512
-_ID_BITS, _SLOT_BITS = 19, 16
+_MAX_VOCABULARY = 2**19
+_SLOT_BITS = 16
 _FREQUENCY_BITS, _WEIGHT_BITS = 20, 8
 _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 # A coder's range stays between 2^30 and 2^62, and gives off a word of 32 bits whenever it falls below.
 _LOW_BITS, _WORD_BITS = 30, 32
-# The steps before which order 0 is laid out anew.
-_RECOUNTS = (0, 1, 4, 16, 64, 256)
+# The steps before which order 0 is laid out anew, and those after which the weights are.
+_RECOUNTS = (0, 1, 4, 16, 96)
+_REWEIGHINGS = frozenset([*range(8), *range(8, _LANE_IDS, 7)])
+# A prediction's record: the one before it in its context failed, or came true, or the context is new.
+_FAILED, _CAME_TRUE, _NEW = range(3)
 
 
 def ids_crc32(ids: np.ndarray) -> int:
@@ -40,8 +44,8 @@ def ids_crc32(ids: np.ndarray) -> int:
 
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     """Code from 1 to BLOCK_IDS ids, each below `vocabulary`."""
-    if not (0 <= ids.min() and ids.max() < vocabulary <= 1 << _ID_BITS):
-        raise ValueError(f"ids must lie within a vocabulary of at most {1 << _ID_BITS}")
+    if not (0 <= ids.min() and ids.max() < vocabulary <= _MAX_VOCABULARY):
+        raise ValueError(f"ids must lie within a vocabulary of at most {_MAX_VOCABULARY}")
     steps, lanes = _shape(len(ids))
     by_step = _transposed(np.pad(ids.astype(np.int32, copy=False), (0, steps * lanes - len(ids))).reshape(lanes, steps))
     model, output = _Model(by_step, vocabulary), _Output(steps, lanes)
@@ -79,64 +83,74 @@ class _Model:
 
     def __init__(self, by_step: np.ndarray, vocabulary: int) -> None:
         self._by_step, self._counts, self._counted = by_step, np.zeros(vocabulary, np.int64), 0
-        # A hash table of contexts per order. An entry holds more bits of the hash, a record from 1 to 3 of how often
-        # in a row the same id has followed, and that id.
-        self._contexts = np.zeros((2, 1 << _SLOT_BITS), np.int32)
+        # A hash table of contexts per order. An entry holds more bits of the hash, a record, and the start of the
+        # interval of the id that followed last.
+        self._contexts = np.zeros(2 << _SLOT_BITS, np.int32)
         self._hashes = np.zeros((2, by_step.shape[1]), np.int32)
-        # For each pair of records, how often neither prediction came true, order 1's alone, order 2's alone, or both.
-        self._outcomes = np.tile(np.int32([2, 0, 0, 0]), (16, 1))
+        # For each pair of records, how often neither prediction came true, order 1's alone, order 2's alone, or both,
+        # and the weights that this gives the orders 1, 2 and 0.
+        self._outcomes = np.tile([2, 0, 0, 0], (9, 1))
+        self._weights = np.tile(np.int16([0, 0, 1 << _WEIGHT_BITS, 0]), (9, 1))
 
     def predict(self, step: int) -> None:
         if step in _RECOUNTS:
             self._recount(step)
-        self._slots = (self._hashes.view(np.uint32) >> 32 - _SLOT_BITS).astype(np.intp)
-        self._slots[1] += 1 << _SLOT_BITS
-        self._checks = self._hashes << _ID_BITS + 2
-        entries = self._contexts.take(self._slots, mode="clip") ^ self._checks
-        entries *= entries >> _ID_BITS + 2 == 0
-        self._records, self._predicted = entries >> _ID_BITS, entries & (1 << _ID_BITS) - 1
-        self._states = self._records[0] << 2 | self._records[1]
-
-        shares = (self._outcomes << _WEIGHT_BITS) // self._outcomes.sum(axis=1, keepdims=True, dtype=np.int32)
-        weights = np.stack([shares[:, 1], shares[:, 2] + shares[:, 3]]).take(self._states, axis=1, mode="clip")
-        self._stretch, self._widenings = (1 << _WEIGHT_BITS) - weights[0] - weights[1], weights << _FREQUENCY_BITS
+        slots = self._hashes.view(np.uint32) >> 32 - _SLOT_BITS
+        slots[1] += 1 << _SLOT_BITS
+        self._slots, self._checks = slots.ravel().astype(np.intp), self._hashes << _FREQUENCY_BITS + 2
+        entries = self._contexts.take(self._slots).reshape(slots.shape) ^ self._checks
+        entries = np.minimum(entries.view(np.uint32), _NEW << _FREQUENCY_BITS).view(np.int32)
+        records, self._predicted = entries >> _FREQUENCY_BITS, entries & (1 << _FREQUENCY_BITS) - 1
+        self._states = 3 * records[0] + records[1]
+        weights = self._weights.take(self._states, axis=0).T[:3].astype(np.int32, order="C")
+        self._widenings, self._stretch = weights[:2] << _FREQUENCY_BITS, weights[2]
 
     def identify(self, targets: np.ndarray) -> np.ndarray:
         """The id whose mixed interval holds each lane's target."""
-        places = self._starts.take(self._predicted, mode="clip") * self._stretch
+        places = self._predicted * self._stretch
         second_is_less = self._predicted[1] - self._predicted[0] >> 31
         places[0] += self._widenings[1] & second_is_less
         places[1] += self._widenings[0] & ~second_is_less
         passed = np.minimum(np.maximum(targets, places) - places, self._widenings)
         if self._id_at is None:
             ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
-            self._id_at = np.repeat(ids, self._widths)
-        return self._id_at.take((targets - passed[0] - passed[1]) // self._stretch, mode="clip")
+            self._id_at = np.repeat(ids, self._intervals[:, 1])
+        return self._id_at.take((targets - passed[0] - passed[1]).view(np.uint32) // self._stretch.view(np.uint32))
 
-    def learn(self, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """Take in a step's ids. Returns the start and width of the mixed intervals that they had."""
+    def learn(self, step: int) -> np.ndarray:
+        """Take in a step's ids. Returns the starts and widths of the mixed intervals that they had."""
         ids = self._by_step[step]
-        came_true = (self._predicted ^ ids) - 1 >> 31
-        before, own = self._widenings & self._predicted - ids >> 31, self._widenings & came_true
-        places = ids.astype(np.intp)
-        start = self._starts.take(places, mode="clip") * self._stretch + before[0] + before[1]
-        width = self._widths.take(places, mode="clip") * self._stretch + own[0] + own[1]
-
-        self._outcomes += np.bincount(4 * self._states - came_true[0] - 2 * came_true[1], minlength=64).reshape(16, 4)
-        records = (self._records - (self._records + 1 >> 2) & came_true) + 1
+        own = np.ascontiguousarray(self._intervals.take(ids, axis=0).T)
+        came_true = (self._predicted ^ own[0]) - 1 >> 31
+        before, within = self._widenings & self._predicted - own[0] >> 31, self._widenings & came_true
+        mixed = own * self._stretch
+        mixed[0] += before[0] + before[1]
+        mixed[1] += within[0] + within[1]
+
+        if step in _REWEIGHINGS:
+            self._reweigh(4 * self._states - came_true[0] - 2 * came_true[1])
         # Of lanes that share a context, the last one's entry stays.
-        self._contexts.put(self._slots, self._checks | records << _ID_BITS | ids, mode="clip")
-        self._hashes[1] = (self._hashes[0] + ids) * 0x2C1B3C6D
-        self._hashes[0] = ids * 0x61C88647
-        return start, width
+        self._contexts[self._slots] = (self._checks | came_true & _CAME_TRUE << _FREQUENCY_BITS | own[0]).ravel()
+        np.multiply(self._hashes[0] + ids, 0x2C1B3C6D, out=self._hashes[1])
+        np.multiply(ids, 0x61C88647, out=self._hashes[0])
+        return mixed.astype(np.int64)
+
+    def _reweigh(self, outcomes: np.ndarray) -> None:
+        self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(self._outcomes.shape)
+        _, first, second, both = (self._outcomes.T << _WEIGHT_BITS) // self._outcomes.sum(axis=1)
+        self._weights.T[:3] = first, second + both, (1 << _WEIGHT_BITS) - first - second - both
 
     def _recount(self, step: int) -> None:
-        """Widths go by the counts so far. All ids share equally what is set aside for those not yet seen."""
+        """Widths go by the counts so far. All ids share equally what is set aside for those not yet seen.
+
+        The contexts point into the old layout, and are forgotten.
+        """
         self._counts += np.bincount(self._by_step[self._counted : step].ravel(), minlength=len(self._counts))
         scale, total, singles = 1 << _FREQUENCY_BITS, int(self._counts.sum()), np.count_nonzero(self._counts == 1)
         least = max(1, scale * (singles + 1) // (total + singles + 1) // len(self._counts))
-        self._widths = (least + self._counts * (scale - least * len(self._counts)) // max(total, 1)).astype(np.int32)
-        self._starts = offsets_of(self._widths).astype(np.int32)
+        widths = least + self._counts * (scale - least * len(self._counts)) // max(total, 1)
+        self._intervals = np.stack([offsets_of(widths)[:-1], widths], axis=1, dtype=np.int32)
+        self._contexts[:] = _NEW << _FREQUENCY_BITS
         self._counted, self._id_at = step, None
 
 
@@ -153,7 +167,7 @@ class _Output:
         self._low += self._range * start
         self._range *= width
         is_narrow = self._range - (1 << _LOW_BITS) >> 63
-        self._words.put(self._cursor, self._low >> _LOW_BITS, mode="clip")
+        self._words.ravel()[self._cursor] = self._low >> _LOW_BITS
         self._cursor += is_narrow & len(self._cursor)
         self._low &= ~(is_narrow << _LOW_BITS)
         self._low <<= (shift := is_narrow & _WORD_BITS)
@@ -192,7 +206,7 @@ class _Input:
         is_narrow = self._range - (1 << _LOW_BITS) >> 63
         self._cursor -= is_narrow
         self._code <<= (shift := is_narrow & _WORD_BITS)
-        self._code |= self._refills.take(self._cursor, mode="clip") & is_narrow
+        self._code |= self._refills.take(self._cursor) & is_narrow
         self._range <<= shift
 
 

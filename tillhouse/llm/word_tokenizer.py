@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models
 
 from tillhouse.llm.arrays import as_text, flat_bytes, flat_lists, list_array
-from tillhouse.llm.chunks import ChunkEncoder, pair_cuts
+from tillhouse.llm.chunks import ChunkEncoder
 
 # Latin letters after an optional space, which the byte-level split pattern leaves in one piece.
 _WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
@@ -86,12 +86,14 @@ def _is_plain_byte_level(tokenizer: Tokenizer, ids: dict[str, int]) -> bool:
 
 
 def _cuts(parted_pairs: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Two kinds of place take three bytes to tell: after an accented letter, and after a lone line feed."""
-    cuts = pair_cuts(parted_pairs, data)
-    accented = np.flatnonzero(data[:-2] == _ACCENTED) + 1
-    letters = accented[(data[accented] != "×".encode()[1]) & (data[accented] != "÷".encode()[1])]
-    cuts[letters] = parted_pairs[ord("a"), data[letters + 1]]
-    line_feeds = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    """Cut before the spaces, line feeds and marks that are parted from what precedes, and after a lone line feed."""
+    cuts = data[1:] < ord("0")
+    places = np.flatnonzero(cuts)
+    before, after = data.take(places), data[1:].take(places)
+    accented = np.flatnonzero(data.take(places - 1) == _ACCENTED)
+    before[accented[~np.isin(before[accented], list("×÷".encode()[1::2]))]] = ord("a")
+    cuts[places] = parted_pairs.take(before.astype(np.intp) << 8 | after)
+    line_feeds = places[(after == ord("\n")) & (places < len(cuts) - 1)] + 1
     following = data[line_feeds + 1]
     is_visible = ((following > ord(" ")) & (following <= ord("~"))) | (following == _ACCENTED)
     cuts[line_feeds] = cuts[line_feeds - 1] & is_visible
