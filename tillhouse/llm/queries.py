@@ -11,9 +11,9 @@ from tillhouse.llm.embedding_dedup import embedding_components
 from tillhouse.llm.language_id import fit_language_model, identify_languages
 from tillhouse.llm.line_templates import drop_template_lines
 from tillhouse.llm.minhash_dedup import near_duplicate_components
-from tillhouse.llm.sentence_pieces import decoded_pieces, encode_pieces
+from tillhouse.llm.sentence_pieces import encode_pieces
 from tillhouse.llm.substring_dedup import remove_repeats
-from tillhouse.llm.tables import read_corpus_table, valid_text
+from tillhouse.llm.tables import read_corpus_table
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.toxicity import fit_toxicity_model, score_toxicity
 from tillhouse.session import scratch_folder
@@ -78,8 +78,8 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Every document's language, by a model that hasn't seen the held-out quarter."""
     documents = read_corpus_table(spark, source, "documents")
-    identified = identify_languages(documents.select("doc_id", "text"), fit_language_model(documents.where(~_held_out())))
-    return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+    model = fit_language_model(documents.where(~_held_out()))
+    return identify_languages(documents, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
 def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
@@ -102,13 +102,8 @@ def sentence_piece_ids(spark: SparkSession, source: str, *, tokenizers: str | No
 
 def piece_ids_with_round_trip(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Per row: doc_id, piece_ids, n_tokens, and round_trip, which says that the ids decode to the text."""
-    model = tokenizer_file(PIECE_MODEL, tokenizers)
-    return encode_pieces(documents.select("doc_id", "text"), model).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_tokens"),
-        (decoded_pieces("piece_ids", model) == valid_text()).alias("round_trip"),
-    )
+    encoded = encode_pieces(documents.select("doc_id", "text"), tokenizer_file(PIECE_MODEL, tokenizers), verify=True)
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def _held_out() -> Column:

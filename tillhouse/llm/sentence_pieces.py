@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import binary_array, flat_bytes, flat_lists
+from tillhouse.llm.arrays import binary_array, flat_bytes, flat_lists, slices
 from tillhouse.llm.chunks import ChunkEncoder, pair_cuts
 from tillhouse.llm.tables import with_text_fields
 
@@ -28,14 +28,16 @@ _SPACE_MARK = "▁"
 # Costs are whole numbers, so that a sum, and with it the winner of a tie, is the same wherever a word stands.
 _COST_UNITS = 2**16
 _FALLBACK_PENALTY = 10 * _COST_UNITS
+_IDS_AT_ONCE = 2**19
 
 
-def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_file: str | Path, *, verify: bool = False) -> DataFrame:
     """Add piece_ids, the cheapest segmentation of each row's text, in place of any column of that name.
 
     Texts aren't normalised. A character without a piece is written as byte pieces if the model has them, and then
     `decoded_pieces` restores every text exactly; otherwise it becomes the unknown id. Of equally cheap
     segmentations, the one whose last piece is longer wins. A null or empty text has no ids, and every row stays.
+    With `verify`, the ids are decoded at once, and round_trip says whether that gave the text back.
     """
     model = Path(model_file).read_bytes()
 
@@ -45,9 +47,10 @@ def encode_pieces(documents: DataFrame, model_file: str | Path) -> DataFrame:
         encoder = ChunkEncoder(partial(pair_cuts, vocabulary.cuts()), search.encode_all)
         for texts in batches:
             prefixed = pc.binary_replace_slice(texts, 0, 0, vocabulary.prefix)
-            yield [encoder(pc.if_else(pc.equal(texts, ""), texts, prefixed))]
+            ids = encoder(pc.if_else(pc.equal(texts, ""), texts, prefixed))
+            yield [ids, pc.equal(vocabulary.decode(ids), texts.cast(pa.binary()))] if verify else [ids]
 
-    return with_text_fields(documents, piece_ids, "piece_ids ARRAY<INT>")
+    return with_text_fields(documents, piece_ids, "piece_ids ARRAY<INT>" + (", round_trip BOOLEAN" if verify else ""))
 
 
 def decoded_pieces(piece_ids: Column | str, model_file: str | Path) -> Column:
@@ -59,7 +62,10 @@ def decoded_pieces(piece_ids: Column | str, model_file: str | Path) -> Column:
     model = Path(model_file).read_bytes()
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Vocabulary(model).decode, batches)
+        vocabulary = Vocabulary(model)
+        for lists in batches:
+            for part in slices(np.diff(flat_lists(lists)[1]), _IDS_AT_ONCE):
+                yield vocabulary.decode(lists[part])
 
     return F.make_valid_utf8(F.arrow_udf(decode, "binary")(piece_ids).cast("string"))
 
@@ -178,7 +184,7 @@ class StreamingViterbi:
         return np.asarray(ids), np.asarray(offsets)
 
     def _traced(self, pointers: list[tuple[int, int | str]], boundary: int) -> list[int]:
-        """The ids on the best path to a boundary. A pointer is a length with an id, or with a character that has none."""
+        """The ids on the best path to a boundary. A pointer is a length and an id, or a character that has none."""
         ids = []
         while boundary:
             length, piece = pointers[boundary - 1]
