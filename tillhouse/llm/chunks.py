@@ -27,7 +27,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 def pair_cuts(table: np.ndarray, data: np.ndarray) -> np.ndarray:
     """For each two neighbouring bytes a and b, `table[a, b]`."""
-    return table.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:], mode="clip")
+    return table.ravel().take((data[:-1].astype(np.uint16) << 8) | data[1:], mode="clip")
 
 
 class ChunkEncoder:
@@ -51,7 +51,7 @@ class ChunkEncoder:
         is_cut[text_offsets] = True
         chunk_offsets = np.flatnonzero(is_cut)
         spans = self._spans(data, chunk_offsets)
-        counts = spans & 2**32 - 1
+        counts = spans & (2**32 - 1)
         id_offsets = offsets_of(counts)
         places = np.repeat((spans >> 32) - id_offsets[:-1], counts)
         places += np.arange(len(places))
@@ -66,10 +66,10 @@ class ChunkEncoder:
         windows = np.ndarray(len(data), "V32", np.pad(data + 1, (0, 32)), strides=1)
         wanted = windows[offsets[:-1]].view(np.uint64).reshape(-1, 4)
         wanted &= _KEY_MASKS.take(lengths, axis=0, mode="clip")
-        slots = (wanted @ _MULTIPLIERS >> 64 - _SLOT_BITS).view(np.int64)
+        slots = ((wanted @ _MULTIPLIERS) >> (64 - _SLOT_BITS)).view(np.int64)
 
         first, second, third, spans = (self._entries.take(self._slots.take(slots), axis=0) ^ wanted).view(np.int64).T
-        missing = np.flatnonzero((first | second | third != 0) | (lengths >= _KEY_BYTES))
+        missing = np.flatnonzero(((first | second | third) != 0) | (lengths >= _KEY_BYTES))
         if len(missing):
             new = binary_array(data, offsets).take(missing).dictionary_encode()
             numbers, examples = new.indices.to_numpy(), np.empty(len(new.dictionary), np.int64)
@@ -80,7 +80,7 @@ class ChunkEncoder:
     def _remember(self, chunks: pa.Array, entries: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """Encode different chunks, complete their entries and put these into their slots. Returns their spans."""
         ids, offsets = self._encode(chunks)
-        entries[:, 3] = spans = self._n_ids + offsets[:-1] << 32 | np.diff(offsets)
+        entries[:, 3] = spans = ((self._n_ids + offsets[:-1]) << 32) | np.diff(offsets)
         self._slots[slots] = self._n_entries + np.arange(len(chunks))
         self._entries = _written(self._entries, self._n_entries, entries)
         self._ids = _written(self._ids, self._n_ids, ids)

@@ -22,12 +22,12 @@ class BitPatterns:
         masks: dict[int, int] = defaultdict(int)
         for number, pattern in enumerate(patterns):
             for place, character in enumerate(pattern):
-                masks[number << _POINT_BITS | ord(character)] |= 1 << place
+                masks[(number << _POINT_BITS) | ord(character)] |= 1 << place
         self.lengths = np.array([len(pattern) for pattern in patterns])
         kind = np.uint64 if self.lengths.max() <= WORD_BITS else object
         self._keys = pd.Index(list(masks))
         self._masks = np.array([*masks.values(), 0], kind)
-        self._last_bits = np.array([1 << len(pattern) - 1 for pattern in patterns], kind)
+        self._last_bits = np.array([1 << (len(pattern) - 1) for pattern in patterns], kind)
 
     def least_distances(
         self, patterns: np.ndarray, points: np.ndarray, starts: np.ndarray, ends: np.ndarray
@@ -42,11 +42,11 @@ class BitPatterns:
         distance = self.lengths[patterns]
         least = distance.copy()
         for column, n in enumerate(np.searchsorted(-spans, -np.arange(spans.max(initial=0))).tolist()):
-            equal = self._masks[self._keys.get_indexer(patterns[:n] << _POINT_BITS | points[starts[:n] + column])]
+            equal = self._masks[self._keys.get_indexer((patterns[:n] << _POINT_BITS) | points[starts[:n] + column])]
             rises, falls = rises[:n], falls[:n]
             same_as_diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
             grown, shrunk = falls | ~(same_as_diagonal | rises), rises & same_as_diagonal
-            distance = distance[:n] + (grown & last_bit[:n] != 0) - (shrunk & last_bit[:n] != 0)
+            distance = distance[:n] + ((grown & last_bit[:n]) != 0) - ((shrunk & last_bit[:n]) != 0)
             np.minimum(least[:n], distance, out=least[:n])
             grown, shrunk = grown << 1, shrunk << 1
             rises = (shrunk | ~(same_as_diagonal | grown)) & all_bits[:n]

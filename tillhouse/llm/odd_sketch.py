@@ -36,7 +36,10 @@ def hashed_shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 def numbered_shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Each text's different shingles as small numbers, which among these texts are equal only for equal words."""
     return _shingle_sets(
-        texts, size, lambda words: np.arange(1, len(words) + 1), lambda start, word: pd.factorize(start << 32 | word)[0]
+        texts,
+        size,
+        lambda words: np.arange(1, len(words) + 1),
+        lambda start, word: pd.factorize((start << 32) | word)[0],
     )
 
 
@@ -74,7 +77,7 @@ def minhash_samples(sets: list[np.ndarray]) -> np.ndarray:
         keys = scrambled(shingles).astype(np.uint32)[:, None] | 1
         for start in range(0, len(keys), _SHINGLES_AT_ONCE):
             np.minimum(row, (keys[start : start + _SHINGLES_AT_ONCE] * _MULTIPLIERS).min(axis=0), out=row)
-    return scrambled(np.arange(SAMPLES, dtype=np.uint64) << 32 | least)
+    return scrambled((np.arange(SAMPLES, dtype=np.uint64) << 32) | least)
 
 
 def band_keys(samples: np.ndarray, threshold: float, miss: float = 1e-6) -> np.ndarray:

@@ -95,12 +95,12 @@ class _Model:
     def predict(self, step: int) -> None:
         if step in _RECOUNTS:
             self._recount(step)
-        slots = self._hashes.view(np.uint32) >> 32 - _SLOT_BITS
+        slots = self._hashes.view(np.uint32) >> (32 - _SLOT_BITS)
         slots[1] += 1 << _SLOT_BITS
-        self._slots, self._checks = slots.ravel().astype(np.intp), self._hashes << _FREQUENCY_BITS + 2
+        self._slots, self._checks = slots.ravel().astype(np.intp), self._hashes << (_FREQUENCY_BITS + 2)
         entries = self._contexts.take(self._slots).reshape(slots.shape) ^ self._checks
         entries = np.minimum(entries.view(np.uint32), _NEW << _FREQUENCY_BITS).view(np.int32)
-        records, self._predicted = entries >> _FREQUENCY_BITS, entries & (1 << _FREQUENCY_BITS) - 1
+        records, self._predicted = entries >> _FREQUENCY_BITS, entries & ((1 << _FREQUENCY_BITS) - 1)
         self._states = 3 * records[0] + records[1]
         weights = self._weights.take(self._states, axis=0).T[:3].astype(np.int32, order="C")
         self._widenings, self._stretch = weights[:2] << _FREQUENCY_BITS, weights[2]
@@ -108,7 +108,7 @@ class _Model:
     def identify(self, targets: np.ndarray) -> np.ndarray:
         """The id whose mixed interval holds each lane's target."""
         places = self._predicted * self._stretch
-        second_is_less = self._predicted[1] - self._predicted[0] >> 31
+        second_is_less = (self._predicted[1] - self._predicted[0]) >> 31
         places[0] += self._widenings[1] & second_is_less
         places[1] += self._widenings[0] & ~second_is_less
         passed = np.minimum(np.maximum(targets, places) - places, self._widenings)
@@ -121,8 +121,8 @@ class _Model:
         """Take in a step's ids. Returns the starts and widths of the mixed intervals that they had."""
         ids = self._by_step[step]
         own = np.ascontiguousarray(self._intervals.take(ids, axis=0).T)
-        came_true = (self._predicted ^ own[0]) - 1 >> 31
-        before, within = self._widenings & self._predicted - own[0] >> 31, self._widenings & came_true
+        came_true = ((self._predicted ^ own[0]) - 1) >> 31
+        before, within = self._widenings & ((self._predicted - own[0]) >> 31), self._widenings & came_true
         mixed = own * self._stretch
         mixed[0] += before[0] + before[1]
         mixed[1] += within[0] + within[1]
@@ -130,7 +130,7 @@ class _Model:
         if step in _REWEIGHINGS:
             self._reweigh(4 * self._states - came_true[0] - 2 * came_true[1])
         # Of lanes that share a context, the last one's entry stays.
-        self._contexts[self._slots] = (self._checks | came_true & _CAME_TRUE << _FREQUENCY_BITS | own[0]).ravel()
+        self._contexts[self._slots] = (self._checks | (came_true & (_CAME_TRUE << _FREQUENCY_BITS)) | own[0]).ravel()
         np.multiply(self._hashes[0] + ids, 0x2C1B3C6D, out=self._hashes[1])
         np.multiply(ids, 0x61C88647, out=self._hashes[0])
         return mixed.astype(np.int64)
@@ -158,7 +158,7 @@ class _Output:
     """The encoding ends of the lanes."""
 
     def __init__(self, steps: int, lanes: int) -> None:
-        self._low, self._range = np.zeros(lanes, np.int64), np.full(lanes, 1 << _LOW_BITS + _WORD_BITS)
+        self._low, self._range = np.zeros(lanes, np.int64), np.full(lanes, 1 << (_LOW_BITS + _WORD_BITS))
         # Word i of every lane lies in row i, since the lanes fill up at about the same speed.
         self._words, self._cursor = np.zeros((steps + 1, lanes), np.int64), np.arange(lanes)
 
@@ -166,7 +166,7 @@ class _Output:
         self._range >>= _TOTAL_BITS
         self._low += self._range * start
         self._range *= width
-        is_narrow = self._range - (1 << _LOW_BITS) >> 63
+        is_narrow = (self._range - (1 << _LOW_BITS)) >> 63
         self._words.ravel()[self._cursor] = self._low >> _LOW_BITS
         self._cursor += is_narrow & len(self._cursor)
         self._low &= ~(is_narrow << _LOW_BITS)
@@ -192,9 +192,9 @@ class _Input:
         # A decoder reads one word ahead, so each lane gets a word of zeros at its end.
         words = np.insert(np.frombuffer(stored[2 * lanes :], "<u4"), offsets[1:], 0)
         self._cursor = offsets[:-1] + np.arange(lanes)
-        self._refills = words[:-1] << _LOW_BITS | words[1:] >> _WORD_BITS - _LOW_BITS
-        self._code = words[self._cursor].astype(np.int64) << _LOW_BITS | self._refills[self._cursor]
-        self._range = np.full(lanes, 1 << _LOW_BITS + _WORD_BITS)
+        self._refills = (words[:-1] << _LOW_BITS) | (words[1:] >> (_WORD_BITS - _LOW_BITS))
+        self._code = (words[self._cursor].astype(np.int64) << _LOW_BITS) | self._refills[self._cursor]
+        self._range = np.full(lanes, 1 << (_LOW_BITS + _WORD_BITS))
 
     def targets(self) -> np.ndarray:
         self._range >>= _TOTAL_BITS
@@ -203,7 +203,7 @@ class _Input:
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
         self._code -= self._range * start
         self._range *= width
-        is_narrow = self._range - (1 << _LOW_BITS) >> 63
+        is_narrow = (self._range - (1 << _LOW_BITS)) >> 63
         self._cursor -= is_narrow
         self._code <<= (shift := is_narrow & _WORD_BITS)
         self._code |= self._refills.take(self._cursor) & is_narrow

@@ -175,7 +175,7 @@ def _anchor_runs(pieces: pa.RecordBatch, min_bytes: int, anchor_bytes: int) -> p
     """
     data, offsets = flat_bytes(pieces["bytes"])
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
-    keys = eights * 0x9E3779B97F4A7C15 & 0xFFFFFFFF00000000 | np.arange(len(eights), dtype=np.uint64)
+    keys = ((eights * 0x9E3779B97F4A7C15) & 0xFFFFFFFF00000000) | np.arange(len(eights), dtype=np.uint64)
     rows, starts = _windows(offsets, min_bytes)
     chosen = _sliding_least(keys, min_bytes - anchor_bytes + 1).astype(np.uint32)[starts]
     firsts = run_starts(chosen)

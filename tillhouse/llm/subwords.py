@@ -79,10 +79,10 @@ class Subwords:
             merged, places = np.unique(np.concatenate([open_keys, keys[:own]]), return_inverse=True)
             sums = np.bincount(places, np.concatenate([open_counts, counts[:own]]))
             keys, counts = np.concatenate([merged, keys[own:]]), np.concatenate([sums, counts[own:]])
-            closed = np.searchsorted(keys, rows[1] - 1 << self.bits)
+            closed = np.searchsorted(keys, (rows[1] - 1) << self.bits)
             open_keys, open_counts, keys = keys[closed:], counts[closed:], keys[:closed]
             lengths = np.diff(np.searchsorted(keys, np.arange(rows[0] - 1, rows[1]) << self.bits))
-            done.append((lengths, (keys & 2**self.bits - 1).astype(np.int32), counts[:closed].astype(np.float32)))
+            done.append((lengths, (keys & (2**self.bits - 1)).astype(np.int32), counts[:closed].astype(np.float32)))
         lengths, buckets, counts = map(np.concatenate, zip(*done, strict=True))
         return Bags(offsets_of(lengths), buckets, counts)
 
@@ -94,11 +94,11 @@ class Subwords:
         in_word = stretch != SPACE
         hashes, keys = np.zeros(len(rows), np.uint32), []
         for length in range(1, self.lengths[-1] + 1):
-            hashes = ((hashes ^ hashes >> 15) + stretch[length - 1 :][: len(rows)]) * 0x9E3779B1
+            hashes = ((hashes ^ (hashes >> 15)) + stretch[length - 1 :][: len(rows)]) * 0x9E3779B1
             if length <= 2:
                 is_valid = in_word[: len(rows)] | in_word[length - 1 :][: len(rows)]
             else:
                 is_valid = is_valid & in_word[length - 2 :][: len(rows)]
             if length in self.lengths:
-                keys.append((rows | hashes >> 32 - self.bits)[is_valid])
+                keys.append((rows | (hashes >> (32 - self.bits)))[is_valid])
         return np.concatenate(keys)

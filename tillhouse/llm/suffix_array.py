@@ -58,7 +58,7 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nd
         differences[words - 1 :: words] |= 1 << 63
         word = (differences != 0).reshape(-1, words).argmax(axis=1)
         bits = differences[np.arange(0, len(differences), words) + word]
-        lengths[start : start + _ROWS_AT_ONCE] = 8 * word + np.bitwise_count(bits - 1 & ~bits) // 8
+        lengths[start : start + _ROWS_AT_ONCE] = 8 * word + np.bitwise_count((bits - 1) & ~bits) // 8
     return np.minimum(lengths, depth)
 
 
@@ -67,7 +67,7 @@ def _sorted_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.n
     prefixes = pa.py_buffer(_prefixes(data, depth)[suffixes])
     rows = pa.Array.from_buffers(pa.binary(depth), len(suffixes), [None, prefixes]).dictionary_encode()
     ranks = pc.rank(rows.dictionary).to_numpy().astype(np.int64)[rows.indices.to_numpy()]
-    return np.sort(ranks << 32 | suffixes) & 2**32 - 1
+    return np.sort((ranks << 32) | suffixes) & (2**32 - 1)
 
 
 def _prefixes(data: np.ndarray, length: int) -> np.ndarray:

@@ -92,7 +92,7 @@ def _cuts(parted_pairs: np.ndarray, data: np.ndarray) -> np.ndarray:
     before, after = data.take(places), data[1:].take(places)
     accented = np.flatnonzero(data.take(places - 1) == _ACCENTED)
     before[accented[~np.isin(before[accented], list("×÷".encode()[1::2]))]] = ord("a")
-    cuts[places] = parted_pairs.take(before.astype(np.intp) << 8 | after)
+    cuts[places] = parted_pairs.take((before.astype(np.intp) << 8) | after)
     line_feeds = places[(after == ord("\n")) & (places < len(cuts) - 1)] + 1
     following = data[line_feeds + 1]
     is_visible = ((following > ord(" ")) & (following <= ord("~"))) | (following == _ACCENTED)
