@@ -6,7 +6,9 @@ Only the components are wanted, so a pair need be looked at only while its docum
 2. Each document is checked against the most similar of its buckets' first documents. That contracts a group of near
    copies, however large, with one check per member.
 3. Buckets that still hold several components are cut into tiles of bounded size, and every pair from different
-   components is compared by its sketches. Those that pass are checked.
+   components is compared by its sketches.
+4. The documents with a near sketch are pooled by their bucket's largest component, so that a text travels once
+   rather than once per band. The pools are tiled in the same way, and their pairs checked.
 
 Pairs exist only inside a tile; what leaves it is at most one link per document.
 """
@@ -32,6 +34,7 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.session import Scratch, materialize
 
 _SIGNATURE = "n_shingles BIGINT, set_key BINARY, bands ARRAY<BIGINT>, sketch ARRAY<BIGINT>"
+_MEMBERS = "bucket BIGINT, doc_id BIGINT"
 # A document counts as at least this many shingles, which bounds the documents in a block as well as their size.
 _LEAST_WEIGHT = 500
 
@@ -62,11 +65,14 @@ def near_duplicate_components(
         weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
         candidates = signed.select("doc_id", "sketch", weight).join(members, "doc_id", "left_semi")
         candidates = scratch.store(texts.join(candidates, "doc_id"))
-        confirmed = partial(_confirmed, shingle_words=shingle_words, threshold=threshold)
+        confirmed = partial(_confirmed, candidates, shingle_words, threshold)
 
-        roots = component_roots(confirmed(_leader_pairs(members, candidates, threshold), _apart(candidates)))
-        placed = _in_components(candidates, roots)
-        roots = component_roots(roots.union(confirmed(_open_tiles(members, placed, threshold, block_shingles), placed)))
+        roots = component_roots(confirmed(_leader_pairs(members, candidates, threshold)))
+        placed = candidates.select("doc_id", "weight").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        tiled = partial(_tiles, placed.withColumn("component", F.coalesce("root", "doc_id")), block_shingles)
+        sketches = _gathered(tiled(members), candidates, "doc_id", "largest", "component", "sketch")
+        pools = scratch.store(sketches.mapInArrow(partial(_near_members, threshold), _MEMBERS).distinct())
+        roots = component_roots(roots.union(confirmed(tiled(pools))))
 
         grouped = join_lookup(signed.select("doc_id", "n_shingles", "set_key"), firsts, ["set_key"], "left")
         grouped = grouped.withColumn("node", F.coalesce("first", "doc_id")).join(roots, "node", "left")
@@ -88,17 +94,8 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     return join_lookup(members, buckets.where("size > 1").drop("size"), ["bucket"], "inner")
 
 
-def _apart(candidates: DataFrame) -> DataFrame:
-    return candidates.withColumn("component", F.col("doc_id"))
-
-
-def _in_components(candidates: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = candidates.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
-
-
 def _leader_pairs(members: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """Each document and the leader whose sketch is nearest to its own, if that is near enough, as doc_ids."""
+    """A tile for each document and the leader whose sketch is nearest to its own, if that is near enough."""
     leaders = candidates.select(F.col("doc_id").alias("leader"), F.col("sketch").alias("leader_sketch"))
     differing = F.zip_with("sketch", "leader_sketch", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
     return (
@@ -111,12 +108,13 @@ def _leader_pairs(members: DataFrame, candidates: DataFrame, threshold: float) -
         .groupBy("doc_id")
         .agg(F.min(F.struct("distance", "leader")).alias("nearest"))
         .where(F.col("nearest.distance") <= odd_sketch.greatest_distance(threshold))
-        .select(F.array("nearest.leader", "doc_id").alias("doc_ids"))
+        .select(F.col("doc_id").alias("tile"), F.explode(F.array("nearest.leader", "doc_id")).alias("doc_id"))
+        .withColumn("component", F.col("doc_id"))
     )
 
 
-def _open_tiles(members: DataFrame, placed: DataFrame, threshold: float, block_shingles: int) -> DataFrame:
-    """Per tile, as doc_ids, the documents whose sketch is near one from another component.
+def _tiles(placed: DataFrame, block_shingles: int, members: DataFrame) -> DataFrame:
+    """Deal out the members of buckets so that every two from different components of a bucket share a `tile`.
 
     A tile is two blocks of a bucket. The bucket's largest component has blocks of its own, which meet all other
     blocks but not each other, so a large group of copies costs work in proportion to its size.
@@ -138,27 +136,25 @@ def _open_tiles(members: DataFrame, placed: DataFrame, threshold: float, block_s
     in_largest, spread = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
     block = F.when(in_largest, -1 - F.pmod(spread, "own_blocks")).otherwise(F.pmod(spread, "other_blocks"))
     partners = F.sequence(F.when(in_largest, 0).otherwise(-F.col("own_blocks")), F.col("other_blocks") - 1)
-    tiles = (
+    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    return (
         join_lookup(members, mixed, ["bucket"], "inner")
-        .join(placed.select("doc_id", "sketch"), "doc_id")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.array_remove(partners, F.col("block"))))
-        .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.collect_list(F.struct("doc_id", "component", "sketch")).alias("members"))
+        .select(tile.alias("tile"), "doc_id", "component", "largest")
     )
-    return tiles.select("members").mapInArrow(partial(_near_members, threshold), "doc_ids ARRAY<BIGINT>").distinct()
 
 
-def _confirmed(groups: DataFrame, candidates: DataFrame, *, shingle_words: int, threshold: float) -> DataFrame:
-    """Links between components that join all that the full sets link within each list of doc_ids."""
-    gathered = (
-        groups.select(F.xxhash64("doc_ids").alias("group"), F.explode("doc_ids").alias("doc_id"))
-        .join(candidates, "doc_id")
-        .repartition("group")
-        .groupBy("group")
-        .agg(F.collect_list(F.struct("component", "sketch", "text")).alias("members"))
-    )
-    return gathered.mapInArrow(partial(_exact_links, shingle_words, threshold), "node BIGINT, root BIGINT")
+def _gathered(tiles: DataFrame, candidates: DataFrame, *columns: str) -> DataFrame:
+    """One row per tile, with the `columns` of its `members`."""
+    rows = tiles.join(candidates, "doc_id").repartition("tile")
+    return rows.groupBy("tile").agg(F.collect_list(F.struct(*columns)).alias("members"))
+
+
+def _confirmed(candidates: DataFrame, shingle_words: int, threshold: float, tiles: DataFrame) -> DataFrame:
+    """Links between components that join all that the full sets link within each tile."""
+    texts = _gathered(tiles, candidates, "component", "sketch", "text")
+    return texts.mapInArrow(partial(_exact_links, shingle_words, threshold), "node BIGINT, root BIGINT")
 
 
 def _signatures(shingle_words: int, threshold: float, batches: Iterator[pa.Array]) -> Iterator[list]:
@@ -189,12 +185,9 @@ def _sketched(threshold: float, batch: pa.RecordBatch) -> Iterator[tuple[pa.Stru
 
 def _near_members(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [
-            np.sort(members.field("doc_id").to_numpy()[near.any(axis=1)])
-            for members, _, near in _sketched(threshold, batch)
-            if near.any()
-        ]
-        yield pa.record_batch({"doc_ids": pa.array(found, pa.list_(pa.int64()))})
+        is_near = np.concatenate([near.any(axis=1) for _, _, near in _sketched(threshold, batch)])
+        found = batch["members"].flatten().filter(is_near)
+        yield pa.record_batch({"bucket": found.field("largest"), "doc_id": found.field("doc_id")})
 
 
 def _exact_links(shingle_words: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
