dwd_base_log: join only events flagged as new, and only once

Symptom: Each batch was joined to its devices' first events twice, once whole to repair is_new and once to find the claims to remember, and the whole batch was then cached a second time.
Evidence: On the large input (1,462,419 messages) the repair join alone shuffled 1,490,098 rows, 147 of the job's 348 MB, and had its largest task, at 126 MB.
Fix: Only a '1' can be wrong, so only those events are joined and cached, and the claims come from that same join. The lookup side holds dates instead of text, which makes it narrower.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1882 -> 1222 s, shuffle 1.90 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 24.07 -> 23.77 GB, longest task 64 -> 41 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 11085 -> 7261 s, shuffle 36.74 -> 28.92 GB, spill 3.38 -> 2.29 GB, read 134.48 -> 135.65 GB, longest task 91 -> 64 s, peak JVM execution memory of a task 1242 -> 872 MB; with hot keys, at 1 GB of input CPU 1897 -> 1310 s, shuffle 1.89 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 24.06 -> 23.75 GB, longest task 65 -> 40 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import shop_date
+from tillhouse.functions.clock import shop_date, shop_day
 from tillhouse.operators.folds import first_by
 from tillhouse.operators.joins import join_lookup
-from tillhouse.session import cached, concurrently
+from tillhouse.session import cached
 from tillhouse.sources.events import EVENT_ORDER
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.tables import AppendTable
@@ -32,8 +31,8 @@ def first_events(events: DataFrame) -> DataFrame:
 def repaired(events: DataFrame, firsts: DataFrame) -> DataFrame:
     """`events` with `is_new` repaired according to `firsts`, the first events of their devices."""
     extra = [column for column in firsts.columns if column not in FIRST_EVENT]
-    new_on = firsts.select("mid", F.when(F.col("is_new") == "1", shop_date("ts")).alias("_new_on"), *extra)
-    is_wrong = (F.col("is_new") == "1") & ~shop_date("ts").eqNullSafe(F.col("_new_on"))
+    new_on = firsts.select("mid", F.when(F.col("is_new") == "1", shop_day("ts")).alias("_new_on"), *extra)
+    is_wrong = (F.col("is_new") == "1") & ~shop_day("ts").eqNullSafe(F.col("_new_on"))
     judged = join_lookup(events, new_on, ["mid"], "inner")
     return judged.withColumn("is_new", F.when(is_wrong, "0").otherwise(F.col("is_new"))).drop("_new_on")
 
@@ -54,18 +53,21 @@ class NewVisitorRepair:
         """Repair a batch of events with their `cur_date`, once for all actions inside the block.
 
         With them come, marked by `is_correction`, the earlier events whose flag now flips between '0' and '1'.
+        Only a '1' can be wrong, so all other events pass by the join and aren't kept a second time.
         """
         self._firsts.merge(version, events.select(*FIRST_EVENT))
+        arrived, says_new = events.withColumn("is_correction", F.lit(False)), F.col("is_new").eqNullSafe("1")
         with cached(self._firsts.revisions(version)) as revisions:
-            firsts = revisions.where("sign = 1").drop("sign")
-            first_dates = firsts.select("mid", shop_date("ts").alias("cur_date"))
-            claims = join_lookup(events.where("is_new = '1'"), first_dates, ["mid", "cur_date"], "left_semi")
-            judged = repaired(events, firsts).withColumn("is_correction", F.lit(False))
+            firsts = revisions.where("sign = 1").drop("sign").withColumn("first_day", shop_day("ts"))
+            judged = repaired(arrived.where(says_new), firsts)
             if self._claims.has_history(version):
-                judged = judged.unionByName(self._flipped(version, revisions).withColumn("is_correction", F.lit(True)))
+                flipped = self._flipped(version, revisions).withColumn("is_correction", F.lit(True))
+                judged = judged.unionByName(flipped, allowMissingColumns=True)
             with cached(judged):
-                concurrently(events.sparkSession, judged.count, partial(self._claims.append, version, claims))
-                yield judged
+                # Claims are stored as they were made. Writing them also fills the cache for the caller's actions.
+                claims = judged.where(shop_day("ts") == F.col("first_day")).withColumn("is_new", F.lit("1"))
+                self._claims.append(version, claims.select(events.columns))
+                yield arrived.where(~says_new).unionByName(judged.drop("first_day"))
 
     def _flipped(self, version: int, revisions: DataFrame) -> DataFrame:
         net = revisions.groupBy(*FIRST_EVENT).agg(F.sum("sign").alias("sign"))
