@@ -4,11 +4,12 @@ from collections import Counter
 
 import pytest
 
-from tests.comparing import plan_of, rows_of
-from tests.inputs import DAY, HOUR, MIDNIGHT, event
-from tillhouse.plans.traffic.facts import LogSplitter, dated, parsed_for_split, valid_events
+from tests.comparing import STATEMENTS, assert_same_rows, plan_of, rows_of, run_sql
+from tests.inputs import DAY, HOUR, MIDNIGHT, event, search
+from tillhouse.plans.traffic.facts import PAGES, LogSplitter, dated, parsed_for_split, valid_events
 from tillhouse.plans.traffic.new_visitors import NewVisitorRepair
-from tillhouse.sources.tables import read_topic
+from tillhouse.sources.events import logins, searches, views_of
+from tillhouse.sources.tables import read_topic, stream_topic
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -57,3 +58,29 @@ def test_a_refused_claim_is_judged_anew_by_each_earlier_first_event(spark, shop)
     assert flags_after(event("a", 3 * HOUR, None), event("a", 4 * HOUR, "1")) == [None, "0"]
     assert flags_after(event("a", 2 * HOUR, "1")) == [None, "1", "1"]
     assert flags_after(event("a", HOUR, "0")) == [None, "0", "0", "0"]
+
+
+@pytest.mark.side_by_side
+def test_readers_of_the_page_fact_skip_the_views_of_other_pages(spark, shop):
+    others = [event("a", 0, uid="7", page_id=page, last_page_id="mine") for page in ("cart", "good_list", "trade")]
+    visit = [event("a", 0, uid="7", page_id="home"), search("tea"), *others * 6]
+    shop.send("topic_log", *visit * 300)
+    log = LogSplitter(Warehouse(spark, shop.output))
+    log.run(stream_topic(spark, shop.source, "topic_log"))
+    pages = log.facts[PAGES].written_by(1)
+    for wanted in (views_of(pages, "home", "good_detail"), searches(pages), logins(pages)):
+        assert len(wanted.collect()) == 300
+        (scan,) = leaves_of(wanted._jdf.queryExecution().executedPlan())
+        assert scan.metrics().apply("numOutputRows").value() < 2 * 300
+
+
+@pytest.mark.side_by_side
+def test_summaries_count_repeated_views_with_null_or_empty_pages(spark, shop):
+    kinds = [(page, last) for page in (None, "", "home") for last in (None, "", "login", "home")]
+    views = [event(str(at), at, uid=str(at), page_id=page, last_page_id=last) for at, (page, last) in enumerate(kinds)]
+    shop.send("topic_log", *views * 2, event("a", 0, uid=""), event("a", 0))
+    shop.add(topic_db=[], word_files=[])
+    result = shop.runner(spark)("warehouse_summaries_from_facts")
+    assert_same_rows(result, run_sql(STATEMENTS["warehouse_summaries_from_facts"], shop.source))
+    measures = dict(result.select("measure", "measure_value").collect())
+    assert measures.items() >= {"pv_ct": 26, "home_uv_ct": 4, "uu_ct": 9}.items()

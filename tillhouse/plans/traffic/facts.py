@@ -35,7 +35,7 @@ class Branch:
     """One fact table: the events that meet `condition`, or the elements of their `array`.
 
     `needs` are the event columns that it is made from, and `details` its columns beyond the visitor's.
-    A streamed table also has the event columns `for_followers`.
+    A streamed table also has the event columns `for_followers`, and is sorted by those that its readers `filter_on`.
     """
 
     name: str
@@ -44,6 +44,7 @@ class Branch:
     details: Callable[[], Sequence[Column | str]]
     array: str | None = None
     for_followers: Sequence[str] = ()
+    filter_on: Sequence[str] = ()
 
     @property
     def table(self) -> str:
@@ -62,7 +63,12 @@ class Branch:
 
 
 PAGES = Branch(
-    "page", "NOT is_start", ("is_start", *_PAGE), lambda: _PAGE, for_followers=("append_ms", "is_correction")
+    "page",
+    "NOT is_start",
+    ("is_start", *_PAGE),
+    lambda: _PAGE,
+    for_followers=("append_ms", "is_correction"),
+    filter_on=("page_id", "last_page_id"),
 )
 STARTS = Branch("start", "is_start", ("is_start", *_START), lambda: _START)
 ERRORS = Branch("err", "has_error", ("has_error", *_ERROR), lambda: _ERROR)
@@ -125,6 +131,7 @@ class LogSplitter(StreamJob):
                 f"{self.output_path()}/{branch.name}",
                 ["cur_date", *branch.keys],
                 partition_by="cur_date",
+                sort_by=branch.filter_on,
                 internal=branch.for_followers,
             )
             for branch in BRANCHES

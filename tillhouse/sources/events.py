@@ -94,7 +94,7 @@ def searches(log: DataFrame, *columns: str) -> DataFrame:
 def logins(log: DataFrame) -> DataFrame:
     """The page views by which a user (`uid`) comes in: after the login page, or already signed in."""
     views = page_views(mentioning(log, "uid"), "uid", "last_page_id")
-    return views.where("uid != '' AND coalesce(last_page_id, '') IN ('', 'login')").drop("last_page_id")
+    return views.where("uid != '' AND (last_page_id IS NULL OR last_page_id IN ('', 'login'))").drop("last_page_id")
 
 
 def mentioning(log: DataFrame, *words: str) -> DataFrame:

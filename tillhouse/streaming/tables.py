@@ -218,11 +218,17 @@ class SnapshotTable(VersionedTable):
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key. A partition column must be one of the keys."""
+    """A table with one row per key. A partition column must be one of the keys.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout: Any) -> None:
+    Files are sorted by `sort_by` ahead of the keys, so that readers who filter on those columns skip the other rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], *, sort_by: Sequence[str] = (), **layout: Any
+    ) -> None:
         super().__init__(spark, path, **layout)
         self.keys = list(keys)
+        self._file_order = [*sort_by, *keys]
 
     def past_rows(self, wanted: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Stored rows, outdated ones included, that match `wanted` in any of their columns.
@@ -246,9 +252,9 @@ class KeyedTable(VersionedTable):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self._partition_by:
-            ordered = clustered(rows, self._partition_by).sortWithinPartitions(self._partition_by, *self.keys)
+            ordered = clustered(rows, self._partition_by).sortWithinPartitions(self._partition_by, *self._file_order)
         else:
-            ordered = rows.repartitionByRange(*self.keys).sortWithinPartitions(self.keys)
+            ordered = rows.repartitionByRange(*self.keys).sortWithinPartitions(self._file_order)
         return ordered.write.options(**_SMALL_PAGES)
 
 
