@@ -1,6 +1,7 @@
 """The layered jobs join, read and add up no more rows than they need. All messages are made up for the tests."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.comparing import STATEMENTS, assert_same_rows, plan_of, rows_of, run_
 from tests.inputs import DAY, HOUR, MIDNIGHT, event, search
 from tillhouse.plans.traffic.facts import PAGES, LogSplitter, dated, parsed_for_split, valid_events
 from tillhouse.plans.traffic.new_visitors import NewVisitorRepair
+from tillhouse.plans.traffic.windows import LoginSummary
 from tillhouse.sources.events import logins, searches, views_of
 from tillhouse.sources.tables import read_topic, stream_topic
 from tillhouse.sources.warehouse import Warehouse
@@ -84,3 +86,14 @@ def test_summaries_count_repeated_views_with_null_or_empty_pages(spark, shop):
     assert_same_rows(result, run_sql(STATEMENTS["warehouse_summaries_from_facts"], shop.source))
     measures = dict(result.select("measure", "measure_value").collect())
     assert measures.items() >= {"pv_ct": 26, "home_uv_ct": 4, "uu_ct": 9}.items()
+
+
+def test_a_batch_is_added_up_once_and_stores_only_the_windows_it_changes(spark, tmp_path, monkeypatch):
+    job = LoginSummary(Warehouse(spark, str(tmp_path)))
+    publish = Mock(wraps=job._sums._publish)
+    monkeypatch.setattr(job._sums, "_publish", publish)
+    signed = [(1, 0, None, 1), (1, 0, None, 1), (1, HOUR, 1, 1), (-1, HOUR, 1, 1), (1, None, None, None)]
+    job.add(1, spark.createDataFrame(signed, "sign INT, ts BIGINT, back_ct INT, uu_ct INT"))
+    assert rows_of(job._sums.read()) == Counter([(0, 0, 2, 2), (None, 0, 0, 1)])
+    _, sums = publish.call_args.args
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1

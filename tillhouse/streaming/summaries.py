@@ -88,7 +88,8 @@ class SummaryJob(StreamJob):
     def add(self, version: int, signed: DataFrame) -> None:
         """Apply signed rows to their windows. A window that nothing supports any more is removed."""
         deltas = self.windows.add_up(self.windows.terms(signed), self.windows.keys)
-        self._sums.merge(version, deltas.where(" OR ".join(f"{n} != 0" for n in [*self.windows.measures, "input_ct"])))
+        changes_a_sum = " OR ".join(f"{name} != 0" for name in [*self.windows.measures, "input_ct"])
+        self._sums.merge_folded(version, deltas.where(changes_a_sum))
         rows = self.describe(self.windows.labelled(self._sums.touched_by(version)))
         rows = rows.withColumn("deleted", F.col("input_ct") == 0).drop("input_ct")
         self.table.upsert(version, rows, unless=F.col("deleted"))

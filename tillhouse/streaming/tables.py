@@ -271,6 +271,10 @@ class StateTable(KeyedTable):
     def merge(self, version: int, rows: DataFrame) -> None:
         self._commit(version, self._fold(rows))
 
+    def merge_folded(self, version: int, rows: DataFrame) -> None:
+        """Merge rows that the caller has folded to one per key already."""
+        self._commit(version, rows)
+
     def touched_by(self, version: int) -> DataFrame:
         """The rows of the keys that `version` merged into, as they stand after it."""
         merged = self.written_by(version)
