@@ -1,18 +1,22 @@
 """The layered jobs join, read and add up no more rows than they need. All messages are made up for the tests."""
 
 from collections import Counter
+from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
 
 from tests.comparing import STATEMENTS, assert_same_rows, plan_of, rows_of, run_sql
 from tests.inputs import DAY, HOUR, MIDNIGHT, event, search
+from tillhouse.plans.layers.products import product_days
+from tillhouse.plans.trade.buyers import MoneyFacts
 from tillhouse.plans.traffic.facts import PAGES, LogSplitter, dated, parsed_for_split, valid_events
 from tillhouse.plans.traffic.new_visitors import NewVisitorRepair
 from tillhouse.plans.traffic.windows import LoginSummary
 from tillhouse.sources.events import logins, searches, views_of
 from tillhouse.sources.tables import read_topic, stream_topic
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.tables import FactTable
 
 
 def leaves_of(plan) -> list:
@@ -97,3 +101,25 @@ def test_a_batch_is_added_up_once_and_stores_only_the_windows_it_changes(spark,
     assert rows_of(job._sums.read()) == Counter([(0, 0, 2, 2), (None, 0, 0, 1)])
     _, sums = publish.call_args.args
     assert sums._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
+@pytest.mark.side_by_side
+def test_product_days_count_repeated_and_null_ids_without_copying_rows(spark, tmp_path):
+    def trade(columns, *rows):
+        numbered = [(number, "1", MIDNIGHT, *row) for number, row in enumerate(rows)]
+        return spark.createDataFrame(numbered, f"id INT, sku_id STRING, ts_ms BIGINT, {columns}")
+
+    money = MoneyFacts(*(FactTable(spark, str(tmp_path / name), ["id"]) for name in MoneyFacts._fields))
+    lines = [("a", 1, Decimal("0.10")), ("a", 2, Decimal("0.20")), ("b", None, None), (None, 4, Decimal(1))]
+    money.ordered.upsert(1, trade("order_id STRING, sku_num INT, split_total_amount DECIMAL(16,2)", *lines))
+    money.paid.upsert(1, trade("split_payment_amount DECIMAL(16,2)", (None,)))
+    money.refunded.upsert(1, trade("refund_amount DECIMAL(16,2)"))
+    views = [("1", "a"), ("1", "a"), ("1", "b"), ("1", None), ("2", "a"), ("", "a"), (None, "a")]
+    pages = spark.createDataFrame(
+        [("2025-03-01", "good_detail", "sku_id", *view) for view in views],
+        "cur_date STRING, page_id STRING, item_type STRING, item STRING, mid STRING",
+    )
+    days = product_days(pages, pages, trade("sku_num INT", (2,), (2,), (None,)), money)
+    expected = [("1", 4, 3, 2, 4, 2, 7, Decimal("1.30"), 0, 0), ("2", 1, 1, 1, 0, 0, 0, 0, 0, 0)]
+    assert rows_of(days) == Counter(("2025-03-01", *row) for row in expected)
+    assert "Expand" not in plan_of(days)

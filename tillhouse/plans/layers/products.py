@@ -35,18 +35,26 @@ def product_days(displays: DataFrame, pages: DataFrame, additions: DataFrame, mo
         trade(money.paid.read(), "split_payment_amount AS paid_amount"),
         trade(money.refunded.read(), "refund_amount"),
     ]
+    amounts = ("order_amount", "paid_amount", "refund_amount")
+    # Viewers and orders are grouped first and then counted. For two distinct counts Spark would triple every row.
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), terms)
         .where("cur_date IS NOT NULL AND sku_id != ''")
-        .groupBy("cur_date", "sku_id")
+        .groupBy("cur_date", "sku_id", "viewer", "order_id")
         .agg(
             F.count("shown").alias("display_count"),
             F.count("viewer").alias("view_count"),
-            F.count_distinct("viewer").alias("viewer_count"),
+            *(F.sum(name).alias(name) for name in ("cart_num", "order_num", *amounts)),
+        )
+        .groupBy("cur_date", "sku_id")
+        .agg(
+            total("display_count").alias("display_count"),
+            total("view_count").alias("view_count"),
+            F.count("viewer").alias("viewer_count"),
             total("cart_num").alias("cart_num"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.count("order_id").alias("order_count"),
             total("order_num").alias("order_num"),
-            *(money_total(name).alias(name) for name in ("order_amount", "paid_amount", "refund_amount")),
+            *(money_total(name).alias(name) for name in amounts),
         )
     )
 
